@@ -48,12 +48,6 @@ def code_break(rows: DataFrame) -> DataFrame:
     return keep_where(rows, F.lit(True))
 
 
-def spread(rows: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Repartitions a stored input that is too small to occupy half the cores. Larger ones are not shuffled."""
-    tasks = tasks or rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks) if 2 * rows.rdd.getNumPartitions() < tasks else rows
-
-
 def pages(rows: DataFrame, key: str, size: int) -> Iterator[list[Row]]:
     """Fetches rows in the order of a unique, non-null key, never more than ``size`` at a time."""
     page = rows.orderBy(key).limit(size).collect()

@@ -12,6 +12,8 @@ from clickcast.distributed.workspace import materialize, stage
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+_SAMPLED_PER_SHARE = 200
+
 
 class Lookup:
     """The smaller side of a join, of scalar columns, computed and measured once."""
@@ -49,11 +51,15 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Da
     facts = stage(facts.withColumn("_row", F.monotonically_increasing_id()), "facts")
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(facts.count() / tasks, 1)
-    # Fewer than `tasks` keys can exceed that share, and each is reduced to its hash.
+    fraction = min(_SAMPLED_PER_SHARE / share, 1.0)
+    # The sample only decides how widely a key is dealt. Every fact is joined, whether its key is listed or not.
     hot = materialize(
-        facts.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / share).alias("_salts"))
+        facts.sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("_key"))
+        .agg(F.ceil(F.count("*") / (fraction * share)).alias("_salts"))
         .where("_salts > 1")
+        .orderBy(F.desc("_salts"))
+        .limit(tasks)
     )
 
     def salted(rows: DataFrame, salt_sql: str) -> DataFrame:

@@ -25,8 +25,8 @@ class Options:
     """How a job treats its inputs.
 
     ``strict`` fails on malformed lines instead of only setting them aside. ``scale_on_train`` fits the scaler on
-    the training split alone, so that no statistic of held-out lines reaches the model. ``limit`` scores only that
-    many examples, the first in input order.
+    the training split alone, so that no statistic of held-out lines reaches the model. ``limit`` reports on and
+    exports only that many scored lines, the first in input order.
     """
 
     seed: int = DEFAULT_SEED

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.distributed.frames import concurrently, spread
+from clickcast.distributed.frames import concurrently
 from clickcast.functions.draws import SPLIT_WEIGHTS, split_name
 from clickcast.jobs.common import Options, check_strictly, line_counts, quarantine, write_report
 from clickcast.layouts import Layout
@@ -55,7 +55,7 @@ def prepare(lines: DataFrame, layout: Layout, output: str, standardize: bool, op
 
     report = Journal(spark, f"{output}/report").latest() or {}
     if (report.get("fingerprint"), report.get("examples")) != (fingerprint, final.latest_folder()):
-        stored = parsed.replace(_parse_and_split(spread(lines), layout, options.seed))
+        stored = parsed.replace(_parse_and_split(lines, layout, options.seed))
         examples = stored.where(F.col("split") != _REJECTED)
         rejected, sizes, scaling = concurrently(
             spark,

@@ -6,14 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from clickcast.distributed.frames import concurrently, local_frame, spread
+from clickcast.distributed.frames import code_break, concurrently, local_frame
 from clickcast.jobs.common import Options, check_strictly, line_counts, quarantine, write_report
 from clickcast.layouts import Layout
 from clickcast.models.serving import Model
 from clickcast.operators.evaluation import evaluate
-from clickcast.operators.lines import INPUT_ORDER, first_in_input_order, in_input_order, valid_examples
+from clickcast.operators.lines import INPUT_ORDER, first_in_input_order, imputed_features, in_input_order, parse
 from clickcast.sources.exports import metrics_csv, predictions_csv
-from clickcast.sources.store import publish
+from clickcast.sources.store import SnapshotTable
+
+_SCORE_SCHEMA = """
+    file_name string, line_no bigint, line_id bigint, label double, probability double, prediction double,
+    line_text string, status string"""
 
 
 @dataclass(frozen=True)
@@ -33,16 +37,19 @@ def score(
     replaced. The report names the folders that hold their files.
     """
     spark = lines.sparkSession
-    examples = valid_examples(spread(lines), layout).select(*INPUT_ORDER, "label", "features")
-
-    def store_scores() -> tuple[DataFrame, dict]:
-        chosen = examples if options.limit is None else first_in_input_order(examples, options.limit)
-        rows = publish(model.score(chosen).select(*INPUT_ORDER, "label", "probability", "prediction"), f"{output}/scores")
-        return in_input_order(rows) if export else rows, evaluate(rows).first().asDict()
-
-    (scored, metrics), rejected = concurrently(spark, [store_scores, lambda: quarantine(lines, layout, output)])
+    stored = SnapshotTable(spark, f"{output}/scores", _SCORE_SCHEMA, ["status"]).replace(_score_lines(lines, layout, model))
+    valid = stored.where("status = 'scored'").drop("status", "line_text")
+    chosen = valid if options.limit is None else first_in_input_order(valid, options.limit)
+    rejected, metrics, scored = concurrently(
+        spark,
+        [
+            lambda: quarantine(stored.where("status = 'rejected'"), layout, output),
+            lambda: evaluate(chosen).first().asDict(),
+            lambda: in_input_order(chosen) if export and options.limit is None else chosen,
+        ],
+    )
     scored_lines = metrics["correct"] + metrics["wrong"]
-    counts = line_counts(rejected, scored_lines if options.limit is None else examples.count())
+    counts = line_counts(rejected, scored_lines if options.limit is None else valid.count())
     check_strictly(counts, output, options)
 
     report = {"lines": {**counts, "scored_lines": scored_lines}, "metrics": metrics}
@@ -52,10 +59,23 @@ def score(
     return Scored(scored, report)
 
 
+def _score_lines(lines: DataFrame, layout: Layout, model: Model) -> DataFrame:
+    """Scores for the valid lines and the text of the others, so that the input is parsed only once."""
+    parsed = code_break(parse(lines, layout)).withColumn("features", imputed_features(layout))
+    return model.score(parsed).selectExpr(
+        *INPUT_ORDER,
+        "label",
+        "if(is_valid, probability, NULL) AS probability",
+        "if(is_valid, prediction, NULL) AS prediction",
+        "if(is_valid, NULL, line_text) AS line_text",
+        "if(is_valid, 'scored', 'rejected') AS status",
+    )
+
+
 def _export(numbered: DataFrame, metrics: dict, output: str) -> dict[str, str]:
     spark = numbered.sparkSession
     predictions, summary = predictions_csv(spark, output), metrics_csv(spark, output)
     row = [metrics[name] for name in ("error_rate", "tp", "fn", "fp", "tn")]
-    predictions.replace(numbered)
-    summary.replace(local_frame(spark, [row], summary.schema).coalesce(1))
+    one_row = local_frame(spark, [row], summary.schema).coalesce(1)
+    concurrently(spark, [lambda: predictions.replace(numbered), lambda: summary.replace(one_row)])
     return {"predictions": predictions.latest_folder(), "metrics": summary.latest_folder()}

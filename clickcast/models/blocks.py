@@ -16,27 +16,43 @@ from pyspark import cloudpickle
 BLOCK_SCHEMA = "group_no int, pivot binary, features binary, labels binary, keys binary"
 SUMS_SCHEMA = "model_no int, sums array<double>"
 
+_PIVOT_STRIDE = 16
+
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One block for each run of rows with the same ``group_no``.
 
     Features are stored relative to a typical value, the pivot, so that a large offset costs no precision when a
-    model's scaler is folded into its weights.
+    model's scaler is folded into its weights. They are compressed feature by feature, since moving a block from
+    the cache to Python takes longer than the arithmetic on it.
     """
     for batch in batches:
         groups, labels, keys = (batch[name].to_numpy() for name in ("group_no", "label", "key"))
         features = batch["features"].flatten().to_numpy().reshape(len(groups), -1)
         edges = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]
         for rows in map(slice, edges, edges[1:]):
-            pivot = np.quantile(features[rows], 0.5, axis=0, method="lower")
-            arrays = {"pivot": pivot, "features": (features[rows] - pivot).T, "labels": labels[rows], "keys": keys[rows]}
-            buffers = {name: [array.tobytes()] for name, array in arrays.items()}
-            yield pa.RecordBatch.from_pydict({"group_no": groups[rows][:1], **buffers})
+            pivot = np.quantile(features[rows][::_PIVOT_STRIDE], 0.5, axis=0, method="lower")
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "group_no": groups[rows][:1],
+                    "pivot": [pivot.tobytes()],
+                    "features": [pa.compress((features[rows] - pivot).T.tobytes(), "lz4", asbytes=True)],
+                    "labels": [labels[rows].astype(np.int8).tobytes()],
+                    "keys": [keys[rows].astype(np.uint32).tobytes()],
+                }
+            )
+
+
+def _unpack(pivot, features, labels, keys) -> tuple[np.ndarray, ...]:
+    """A block's binary values as arrays. The features have one row per feature."""
+    pivot, labels = np.frombuffer(pivot.as_buffer()), np.frombuffer(labels.as_buffer(), np.int8)
+    features = np.frombuffer(pa.decompress(features.as_buffer(), pivot.nbytes * len(labels), "lz4"))
+    return pivot, features.reshape(len(pivot), -1), labels, np.frombuffer(keys.as_buffer(), np.uint32)
 
 
 def batch_draws(keys: np.ndarray, iteration: int) -> np.ndarray:
     """A number from 0 to 1 for each row key, new in every iteration. The constants are those of SplitMix64."""
-    bits = keys + np.uint64(iteration * 0x9E3779B97F4A7C15 % 2**64)
+    bits = keys.astype(np.uint64) + np.uint64(iteration * 0x9E3779B97F4A7C15 % 2**64)
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
     return (bits >> 11) * 2.0**-53
@@ -59,8 +75,7 @@ def sum_gradients(
     sums = np.zeros((len(centers), 2 + centers.shape[1]))
     for batch in batches:
         for group, *buffers in zip(*batch.columns, strict=True):
-            pivot, features, labels, keys = (np.frombuffer(buffer.as_buffer()) for buffer in buffers)
-            features = features.reshape(len(pivot), -1)
+            pivot, features, labels, keys = _unpack(*buffers)
             mine = np.flatnonzero((group_ranges[:, 0] <= group.as_py()) & (group.as_py() < group_ranges[:, 1]))
             offsets = pivot - centers[mine]
             margins = coefficients[mine] @ features
@@ -69,7 +84,7 @@ def sum_gradients(
             in_batch = np.ones(margins.shape, dtype=bool)
             for iteration in np.unique(iterations[mine][fractions[mine] < 1]):
                 drawing = iterations[mine] == iteration
-                in_batch[drawing] = batch_draws(keys.view(np.uint64), int(iteration)) < fractions[mine][drawing, None]
+                in_batch[drawing] = batch_draws(keys, int(iteration)) < fractions[mine][drawing, None]
             sums[mine, 0] += np.count_nonzero(in_batch, axis=1)
             if with_loss:
                 losses = np.maximum(margins * (1 - 2 * labels), 0) + np.log1p(np.exp(-np.abs(margins)))

@@ -19,7 +19,7 @@ from clickcast.functions.trees import node_depth
 NODE_COLUMNS = ("model_id", "node_no", "feature_no", "threshold", "node_class", "click_prob")
 LEAF = -1
 
-MAX_INLINE_NODES = 50_000
+MAX_INLINE_NODES = 4096
 
 _LEVELS_PER_METHOD = 8
 

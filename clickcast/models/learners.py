@@ -67,7 +67,6 @@ class TreeLearner:
     validation: DataFrame
     folder: str
     seed: int = DEFAULT_SEED
-    fits_at_once: int = 4
 
     settings_type: ClassVar[type] = TreeSettings
 
@@ -77,7 +76,9 @@ class TreeLearner:
             families[settings.impurity, settings.max_bins].append(settings)
         with cached_vectors(self.train) as vectors:
             fits = [partial(self._run_family, vectors, family, record) for family in families.values()]
-            concurrently(vectors.sparkSession, fits, self.fits_at_once)
+            # Each fit caches its own binned copy, so only as many run at once as it takes to keep the cores busy.
+            cores = vectors.sparkSession.sparkContext.defaultParallelism
+            concurrently(vectors.sparkSession, fits, at_once=2 + 2 * cores // max(vectors.rdd.getNumPartitions(), 1))
 
     def _run_family(self, vectors: DataFrame, family: Sequence[TreeSettings], record: Recorder) -> None:
         started = time.perf_counter()

@@ -7,7 +7,7 @@ stands. Every other invalid line is *malformed*.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,18 +99,30 @@ def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 def typed_records(lines: DataFrame, layout: Layout) -> DataFrame:
     """The valid lines with one named, typed column for each field. Missing and unreadable values are null."""
 
-    def typed(field_no: int, name: str) -> Column:
-        if name in layout.features:
-            return F.expr(f"nanvl(get(readings, {layout.features.index(name)}), NULL)")
-        if name == layout.label:
-            return F.col("label").cast("int")
-        text = F.get("_fields", field_no)
-        if name.endswith("_id"):
-            return text.try_cast("bigint")
-        return parse_timestamp(text) if name.endswith("_at") else text
-
-    columns = [typed(field_no, name).alias(name) for field_no, name in enumerate(layout.fields)]
-    return valid_examples(lines, layout).withColumn("_fields", split_line()).select("file_name", "line_no", *columns)
+    def typed(texts: str, names: Sequence[str]) -> Iterator[Column]:
+        for place, name in enumerate(names):
+            text = F.get(texts, place)
+            if name.endswith("_id"):
+                yield text.try_cast("bigint").alias(name)
+            else:
+                yield (parse_timestamp(text) if name.endswith("_at") else text).alias(name)
+
+    outer_fields = {
+        "_leading": split_line(F.substring_index("line_text", ",", len(layout.leading))),
+        "_trailing": split_line(F.substring_index("line_text", ",", -len(layout.trailing))),
+    }
+    return (
+        valid_examples(lines, layout)
+        .withColumns(outer_fields)
+        .select(
+            "file_name",
+            "line_no",
+            *typed("_leading", layout.leading),
+            *[F.expr(f"nanvl(get(readings, {place}), NULL) AS {name}") for place, name in enumerate(layout.features)],
+            F.col("label").cast("int").alias(layout.label),
+            *typed("_trailing", layout.trailing),
+        )
+    )
 
 
 def in_input_order(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes ``(spark, data_dir)``, reads the tables in that folder and returns a DataFrame.
 
-Queries that store results use a new location in the cluster's checkpoint folder; run the jobs directly to choose
-one. The ``*_sql`` modules state the same results independently, in DuckDB's SQL, for the tests to compare with.
+Those that store something also take ``output``. Without it they use a new location in the cluster's checkpoint
+folder; with the same one again, searches and streams carry on where they were. The ``*_sql`` modules state the
+same results independently, in DuckDB's SQL, for the tests to compare with.
 """

@@ -94,7 +94,7 @@ def click_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_label_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merges late clicks, late bookings and cancellations into a stored table of final labels."""
-    store = LabelStore(spark, scratch_path(spark, "labels"))
+    store = LabelStore(spark, output or scratch_path(spark, "labels"))
     return store.merge(read_table(spark, data_dir, "impressions"), read_table(spark, data_dir, "label_updates"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcast.distributed.frames import spread
 from clickcast.models.forest import Forest
 from clickcast.models.linear import LinearModel, newest_linear_model
 from clickcast.operators.evaluation import usable_scores
@@ -13,7 +12,7 @@ from clickcast.sources.tables import LINE_TABLES, read_table
 
 
 def read_examples(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return valid_examples(spread(read_table(spark, data_dir, table)), LINE_TABLES[table])
+    return valid_examples(read_table(spark, data_dir, table), LINE_TABLES[table])
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:

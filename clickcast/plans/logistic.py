@@ -25,20 +25,21 @@ def _training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_examples(spark, data_dir, "booking_train_lines")
 
 
-def _saved_weights(spark: SparkSession, descent: Descent) -> DataFrame:
-    saved = publish(descent.model.to_table(spark, model_id=1), scratch_path(spark, "booking-model"))
+def _saved_weights(spark: SparkSession, descent: Descent, output: str | None) -> DataFrame:
+    saved = publish(descent.model.to_table(spark, model_id=1), output or scratch_path(spark, "booking-model"))
     return saved.select("feature_no", "weight", F.lit(descent.iteration).alias("iterations")).where("iterations > 0")
 
 
-def logreg_sgd_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def logreg_sgd_train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The weights of the default mini-batch descent on the training split alone."""
     train = _training_examples(spark, data_dir).where(split_name() == "train")
-    return _saved_weights(spark, fit_logistic(train, BOOKING.width, LOGISTIC_SPACE.default))
+    return _saved_weights(spark, fit_logistic(train, BOOKING.width, LOGISTIC_SPACE.default), output)
 
 
-def booking_logreg_full_batch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_logreg_full_batch_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Trains on all lines by full-batch descent, saves the model with its scaler, and returns the weights."""
-    return _saved_weights(spark, fit_logistic(_training_examples(spark, data_dir), BOOKING.width, DescentSettings()))
+    descent = fit_logistic(_training_examples(spark, data_dir), BOOKING.width, DescentSettings())
+    return _saved_weights(spark, descent, output)
 
 
 def booking_logreg_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +56,9 @@ def booking_logreg_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, points, schema)
 
 
-def booking_logreg_warm_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_logreg_warm_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refreshes the newest saved model on new lines. It pauses once and goes on from its stored progress alone."""
-    saved, output = read_table(spark, data_dir, "linear_weights"), scratch_path(spark, "refresh")
+    saved, output = read_table(spark, data_dir, "linear_weights"), output or scratch_path(spark, "refresh")
     with TrainingSet(_training_examples(spark, data_dir)) as training_set:
         ModelRefresh(saved, output).run(training_set, pause_after=1)
         resumed = ModelRefresh(saved, output)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickcast.distributed.frames import spread, union_all, union_tagged
+from clickcast.distributed.frames import union_all, union_tagged
 from clickcast.distributed.workspace import scratch_path
 from clickcast.functions import metrics
 from clickcast.layouts import BOOKING, CLICK, Layout
@@ -24,7 +24,7 @@ def _held_out(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
 
 
 def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "impressions"))
+    return read_table(spark, data_dir, "impressions")
 
 
 def _score_impressions(spark: SparkSession, data_dir: str, layout: Layout, model: Model) -> DataFrame:
@@ -48,9 +48,9 @@ def score_label_align(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("line_id", "file_name", "prediction", "label")
 
 
-def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_save(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Saves the newest model of each kind on its own, as for a release, and scores with the reloaded copies."""
-    output = scratch_path(spark, "release")
+    output = output or scratch_path(spark, "release")
     tree = Forest(publish(read_click_tree(spark, data_dir).nodes, f"{output}/tree"))
     model_id, logistic = newest_linear_model(read_table(spark, data_dir, "linear_weights"))
     _, logistic = newest_linear_model(publish(logistic.to_table(spark, model_id), f"{output}/logistic"))

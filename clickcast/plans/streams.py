@@ -16,9 +16,9 @@ from clickcast.streaming.online import OnlineLogistic
 from clickcast.streaming.scoring import TreeScoring
 
 
-def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_extract_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Routes arriving booking lines to an example or a reject table, and sums both up by file and status."""
-    job = LineIngest(spark, scratch_path(spark, "ingest"), BOOKING)
+    job = LineIngest(spark, output or scratch_path(spark, "ingest"), BOOKING)
     return (
         job.catch_up(stream_table(spark, data_dir, "booking_train_lines"))
         .groupBy("file_name", "status")
@@ -30,37 +30,37 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_click_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_click_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scores click lines with the newest saved tree as they land."""
-    job = TreeScoring(spark, scratch_path(spark, "click-stream"), CLICK, read_click_tree(spark, data_dir))
+    job = TreeScoring(spark, output or scratch_path(spark, "click-stream"), CLICK, read_click_tree(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "click_score_lines"))
 
 
-def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_confusion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keeps each served model's daily confusion matrix, error and AUC up to date."""
-    job = DailyConfusion(spark, scratch_path(spark, "daily-confusion"))
+    job = DailyConfusion(spark, output or scratch_path(spark, "daily-confusion"))
     return job.catch_up(stream_table(spark, data_dir, "score_log"))
 
 
-def stream_scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scaler_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watches arriving booking lines for drift away from the newest saved scaler."""
-    job = ScalerDrift(spark, scratch_path(spark, "scaler-drift"), BOOKING, read_booking_model(spark, data_dir).scaler)
+    job = ScalerDrift(spark, output or scratch_path(spark, "scaler-drift"), BOOKING, read_booking_model(spark, data_dir).scaler)
     return job.catch_up(stream_table(spark, data_dir, "booking_score_lines"))
 
 
-def stream_property_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_property_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintains every property's running click and booking rates from a log that delivers some rows twice."""
-    job = PropertyRates(spark, scratch_path(spark, "property-rates"))
+    job = PropertyRates(spark, output or scratch_path(spark, "property-rates"))
     return job.catch_up(stream_table(spark, data_dir, "impressions"))
 
 
-def stream_late_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_label_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pairs served scores with the labels that arrive for them within a week."""
-    job = LateLabelJoin(spark, scratch_path(spark, "late-labels"))
+    job = LateLabelJoin(spark, output or scratch_path(spark, "late-labels"))
     return job.catch_up(stream_table(spark, data_dir, "score_log"), stream_table(spark, data_dir, "label_updates"))
 
 
-def stream_online_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_logreg(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keeps the newest booking model current with one gradient step for each day of landed lines."""
-    job = OnlineLogistic(spark, scratch_path(spark, "online"), BOOKING, read_booking_model(spark, data_dir))
+    job = OnlineLogistic(spark, output or scratch_path(spark, "online"), BOOKING, read_booking_model(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "booking_train_lines"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.distributed.frames import concurrently, local_frame
@@ -22,12 +22,12 @@ _TREE_SETTINGS = ("impurity", "max_depth", "max_bins")
 _DESCENT_SETTINGS = ("num_iterations", "step_size", "batch_fraction")
 
 
-def _click_job(spark: SparkSession) -> ClickJob:
-    return ClickJob(spark, scratch_path(spark, "click"))
+def _click_job(spark: SparkSession, output: str | None = None) -> ClickJob:
+    return ClickJob(spark, output or scratch_path(spark, "click"))
 
 
-def _booking_job(spark: SparkSession) -> BookingJob:
-    return BookingJob(spark, scratch_path(spark, "booking"))
+def _booking_job(spark: SparkSession, output: str | None = None) -> BookingJob:
+    return BookingJob(spark, output or scratch_path(spark, "booking"))
 
 
 def _lines(job: TrainingJob, data_dir: str, role: str) -> DataFrame:
@@ -39,7 +39,7 @@ def _run(job: TrainingJob, data_dir: str, mode: Mode) -> Outcome:
     return job.run(_lines(job, data_dir, "train"), score_lines, mode)
 
 
-def _valid_lines(outcome: Outcome, stage: str):
+def _valid_lines(outcome: Outcome, stage: str) -> Column:
     return F.lit(outcome.report[stage]["lines"]["valid_lines"]).cast("bigint")
 
 
@@ -67,45 +67,45 @@ def _example_table(job: TrainingJob, data_dir: str) -> DataFrame:
     return examples.select("line_id", "split", "label", *named_elements("features", job.layout.features))
 
 
-def click_tree_default_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_tree_default_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fits, tests and saves the default click tree, and returns its prediction for every line of the second input."""
-    return _run(_click_job(spark), data_dir, Mode.DEFAULT).scored.select("line_id", "label", "prediction")
+    return _run(_click_job(spark, output), data_dir, Mode.DEFAULT).scored.select("line_id", "label", "prediction")
 
 
-def click_tree_tuned_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_tree_tuned_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Searches 72 click trees. The winner is tested, saved and applied to the second input."""
-    return _search_table(_run(_click_job(spark), data_dir, Mode.TUNE), _TREE_SETTINGS)
+    return _search_table(_run(_click_job(spark, output), data_dir, Mode.TUNE), _TREE_SETTINGS)
 
 
-def click_tree_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_tree_sweep_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shows how validation AUC responds to each tree setting while the others stay at their defaults."""
-    return _sweep_table(_run(_click_job(spark), data_dir, Mode.SWEEP), _TREE_SETTINGS)
+    return _sweep_table(_run(_click_job(spark, output), data_dir, Mode.SWEEP), _TREE_SETTINGS)
 
 
-def booking_logreg_default_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_logreg_default_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fits, tests and saves the default booking model, and returns its score for every line of the second input."""
-    scored = _run(_booking_job(spark), data_dir, Mode.DEFAULT).scored
+    scored = _run(_booking_job(spark, output), data_dir, Mode.DEFAULT).scored
     return scored.select("line_id", "label", "probability", "prediction")
 
 
-def booking_logreg_tuned_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_logreg_tuned_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Searches 36 gradient descents. The winner is tested, saved and applied to the second input."""
-    return _search_table(_run(_booking_job(spark), data_dir, Mode.TUNE), _DESCENT_SETTINGS)
+    return _search_table(_run(_booking_job(spark, output), data_dir, Mode.TUNE), _DESCENT_SETTINGS)
 
 
-def booking_logreg_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_logreg_sweep_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shows how validation AUC responds to iterations, step size and batch fraction, one at a time."""
-    return _sweep_table(_run(_booking_job(spark), data_dir, Mode.SWEEP), _DESCENT_SETTINGS)
+    return _sweep_table(_run(_booking_job(spark, output), data_dir, Mode.SWEEP), _DESCENT_SETTINGS)
 
 
-def click_prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_prepare_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stores the click training lines as numeric examples with a repeatable split."""
-    return _example_table(_click_job(spark), data_dir)
+    return _example_table(_click_job(spark, output), data_dir)
 
 
-def booking_prepare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_prepare_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stores the booking training lines as standardized examples with a repeatable split."""
-    return _example_table(_booking_job(spark), data_dir)
+    return _example_table(_booking_job(spark, output), data_dir)
 
 
 def prepare_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,16 +133,16 @@ def holdout_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, schema)
 
 
-def click_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scores the second click input with the newest saved tree, and exports predictions and metrics."""
-    job = _click_job(spark)
+    job = _click_job(spark, output)
     scored = job.score(_lines(job, data_dir, "score"), read_click_tree(spark, data_dir))
     return scored.lines.select("line_id", "seq_no", "label", "prediction")
 
 
-def booking_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scores the second booking input with the newest saved logistic model and its own scaler."""
-    job = _booking_job(spark)
+    job = _booking_job(spark, output)
     scored = job.score(_lines(job, data_dir, "score"), read_booking_model(spark, data_dir))
     return scored.lines.select("line_id", "label", "probability", "prediction")
 
