@@ -12,7 +12,8 @@ from clickcast.distributed.workspace import materialize, stage
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-_SAMPLED_PER_SHARE = 200
+_PIECES_PER_TASK = 8
+_SAMPLED_PER_PIECE = 50
 
 
 class Lookup:
@@ -47,19 +48,19 @@ def _size_in_bytes(rows: DataFrame) -> int:
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A shuffle join in which a key with more than one task's share of the facts is dealt over several tasks."""
+    """A shuffle join in which the facts of a hot key are dealt into pieces well below one task's share."""
     facts = stage(facts.withColumn("_row", F.monotonically_increasing_id()), "facts")
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(facts.count() / tasks, 1)
-    fraction = min(_SAMPLED_PER_SHARE / share, 1.0)
+    pieces = _PIECES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = max(facts.count() / pieces, 1)
+    fraction = min(_SAMPLED_PER_PIECE / piece_rows, 1.0)
     # The sample only decides how widely a key is dealt. Every fact is joined, whether its key is listed or not.
     hot = materialize(
         facts.sample(fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / (fraction * share)).alias("_salts"))
+        .agg(F.ceil(F.count("*") / (fraction * piece_rows)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
-        .limit(tasks)
+        .limit(pieces)
     )
 
     def salted(rows: DataFrame, salt_sql: str) -> DataFrame:

@@ -98,5 +98,6 @@ def _standardize(examples: DataFrame, layout: Layout, table: SnapshotTable, outp
     sample = examples.where("split = 'train'") if options.scale_on_train else examples
     scaler = Scaler.from_moments(publish(moments(sample), f"{output}/scaler").collect(), layout.width)
     table.replace(examples.withColumn("features", scaler.scaled()))
-    first = examples.orderBy(*INPUT_ORDER).limit(1).select("line_id", "features", scaler.scaled().alias("scaled")).first()
+    preview = examples.orderBy(*INPUT_ORDER).limit(1)
+    first = preview.select("line_id", "features", scaler.scaled().alias("scaled")).first()
     return {"scaler": asdict(scaler), "first_example": first and first.asDict()}

@@ -37,7 +37,8 @@ def score(
     replaced. The report names the folders that hold their files.
     """
     spark = lines.sparkSession
-    stored = SnapshotTable(spark, f"{output}/scores", _SCORE_SCHEMA, ["status"]).replace(_score_lines(lines, layout, model))
+    table = SnapshotTable(spark, f"{output}/scores", _SCORE_SCHEMA, partition_by=["status"])
+    stored = table.replace(_score_lines(lines, layout, model))
     valid = stored.where("status = 'scored'").drop("status", "line_text")
     chosen = valid if options.limit is None else first_in_input_order(valid, options.limit)
     rejected, metrics, scored = concurrently(

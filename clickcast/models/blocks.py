@@ -96,7 +96,8 @@ def sum_gradients(
             residuals *= in_batch
             sums[mine, 2:] += (residuals @ features.T + offsets * residuals.sum(axis=1, keepdims=True)) / 2
     reached = np.flatnonzero(sums[:, 0]).astype(np.int32)
-    yield pa.RecordBatch.from_pydict({"model_no": reached, "sums": pa.array(list(sums[reached]), pa.list_(pa.float64()))})
+    totals = pa.array(list(sums[reached]), pa.list_(pa.float64()))
+    yield pa.RecordBatch.from_pydict({"model_no": reached, "sums": totals})
 
 
 # These functions travel with their tasks, so executors do not need the package installed.

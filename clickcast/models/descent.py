@@ -69,7 +69,7 @@ class Descent:
     converged: bool = False
 
     @classmethod
-    def start(cls, scaler: Scaler, settings: DescentSettings = DescentSettings(), groups: range = ALL_GROUPS) -> Descent:
+    def start(cls, scaler: Scaler, settings: DescentSettings, groups: range = ALL_GROUPS) -> Descent:
         return cls(LinearModel.untrained(scaler), settings, groups)
 
     @property

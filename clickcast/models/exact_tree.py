@@ -45,7 +45,8 @@ def _gain(impurity: str) -> Column:
 def best_split_per_feature(examples: DataFrame) -> DataFrame:
     """The lowest threshold with the highest gain, for each impurity and each feature that varies."""
     gains = [column for impurity in IMPURITIES for column in (F.lit(impurity), _gain(impurity))]
-    candidates = _candidates(examples, []).select("*", F.stack(F.lit(len(IMPURITIES)), *gains).alias("impurity", "gain"))
+    by_impurity = F.stack(F.lit(len(IMPURITIES)), *gains).alias("impurity", "gain")
+    candidates = _candidates(examples, []).select("*", by_impurity)
     best = first_near_best(candidates, ["impurity", "feature_no"], "gain", ["threshold"], parts=[SLICE])
     return best.select("impurity", "feature_no", "threshold", "gain", "left_lines", "left_clicks")
 

@@ -54,7 +54,8 @@ class Forest:
 
     def score_by_id(self, examples: DataFrame) -> DataFrame:
         """Like ``score``, but each example walks only the tree that its ``model_id`` names."""
-        return self._walk(examples.selectExpr("*", f"int(array_position({self._ids_sql}, bigint(model_id))) - 1 AS _at"))
+        root = f"int(array_position({self._ids_sql}, bigint(model_id))) - 1"
+        return self._walk(examples.withColumn("_at", F.expr(root)))
 
     def _walk(self, rows: DataFrame) -> DataFrame:
         """``_at`` is a row's place in ``self._top``, where siblings are neighbours and leaves lead to themselves."""
@@ -75,7 +76,8 @@ class Forest:
 
         outputs = {"leaf_no": _lookup(top.node_no, "bigint")}
         if self._is_inline:
-            outputs |= {"probability": _lookup(top.click_prob, "double"), "prediction": _lookup(top.node_class, "double")}
+            outputs["probability"] = _lookup(top.click_prob, "double")
+            outputs["prediction"] = _lookup(top.node_class, "double")
         # The generator keeps later filters from being rewritten through every level, which grows exponentially.
         rows = rows.selectExpr("* EXCEPT (_at)", f"stack(1, {', '.join(outputs.values())}) AS ({', '.join(outputs)})")
         return rows if self._is_inline else self._walk_by_joins(rows)
@@ -88,7 +90,7 @@ class Forest:
         for _ in range(self._top.depth.max(), self.nodes.agg(F.max(node_depth())).first()[0]):
             rows = nodes.attach(rows).select(*carried, child)
         return nodes.attach(rows).select(
-            *carried, F.expr("stack(1, leaf_no, _click_prob, double(_node_class)) AS (leaf_no, probability, prediction)")
+            *carried, "stack(1, leaf_no, _click_prob, double(_node_class)) AS (leaf_no, probability, prediction)"
         )
 
 

@@ -139,7 +139,7 @@ class LogisticLearner:
 
     def _validate(self, arrivals: Sequence[tuple[Descent, float]]) -> list[Trial]:
         started = time.perf_counter()
-        scored = score_with_each(self.validation, {number: descent.model for number, (descent, _) in enumerate(arrivals)})
+        scored = score_with_each(self.validation, dict(enumerate(descent.model for descent, _ in arrivals)))
         rows = {row.model_id: row for row in confusion(scored, ["model_id"]).select("*", metrics.auc()).collect()}
         elapsed = time.perf_counter() - started
         return [

@@ -40,7 +40,7 @@ def outage_impact(model: Model, examples: DataFrame, width: int) -> DataFrame:
         .selectExpr("label", "prediction AS base", "features", f"explode(sequence(0, {width - 1})) AS feature_no")
         .withColumn("features", zeroed)
     )
-    outcomes = model.score(outages).groupBy("feature_no", "label", "base", "prediction").agg(F.expr("count(*) AS lines"))
+    outcomes = model.score(outages).groupBy("feature_no", "label", "base", "prediction").count()
     features = examples.sparkSession.range(width, numPartitions=1).selectExpr("int(id) AS feature_no")
     return (
         features.join(outcomes, "feature_no", "left")
@@ -64,7 +64,7 @@ def scaling_audit(models: Mapping[int, LinearModel], examples: DataFrame) -> Dat
         .groupBy("model_id", "label", "scaled", F.col("prediction").alias("raw"))
         .agg(F.count("*").alias("lines"))
     )
-    model_ids = examples.sparkSession.range(1).select(F.explode(F.lit(list(models)).cast("array<bigint>")).alias("model_id"))
+    model_ids = local_frame(examples.sparkSession, [(model_id,) for model_id in models], "model_id bigint")
     return (
         model_ids.join(outcomes, "model_id", "left")
         .selectExpr("*", "stack(2, 'scaled', scaled, 'raw', raw) AS (scaling, prediction)")

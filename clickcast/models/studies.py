@@ -108,10 +108,12 @@ def backtest_by_month(impressions: DataFrame, settings: DescentSettings = Descen
     counts = ", ".join(f"{cell} bigint" for cell in metrics.CELLS)
     results = [local_frame(examples.sparkSession, [], f"model_id int, {counts}, train_count bigint")]
     for lot in pages(months, "month_no", linear.MAX_MODELS_PER_PASS):
-        starts = [Descent.start(Scaler.from_moments(row.moments, BOOKING.width), settings, range(row.month_no)) for row in lot]
-        with TrainingSet(examples.where(F.col("month_no") < lot[-1].month_no), "impression_id", "month_no") as training_set:
+        starts = [
+            Descent.start(Scaler.from_moments(row.moments, BOOKING.width), settings, range(row.month_no)) for row in lot
+        ]
+        with TrainingSet(examples.where(month_no < lot[-1].month_no), "impression_id", "month_no") as training_set:
             models = {row.month_no: end.model for row, end in zip(lot, training_set.finish(starts), strict=True)}
-        tested = examples.where(F.col("month_no").between(min(models), max(models))).withColumnRenamed("month_no", "model_id")
+        tested = examples.where(month_no.between(min(models), max(models))).withColumn("model_id", month_no)
         train_counts = F.create_map(*[F.lit(value) for row in lot for value in (row.month_no, row.example_count)])
         matrices = confusion(score_by_id(tested, models), ["model_id"])
         results.append(matrices.withColumn("train_count", train_counts[F.col("model_id")].cast("bigint")))
@@ -130,7 +132,8 @@ def click_feature_uplift(impressions: DataFrame, settings: DescentSettings = Des
     examples = (
         with_click_history(distinct, ["property"])
         .where(metrics.is_known("booked"))
-        .select("impression_id", F.expr(_MONTH_NO), F.expr("booked AS label"), feature_vector(sources).alias("features"))
+        .withColumn("features", feature_vector(sources))
+        .selectExpr("impression_id", _MONTH_NO, "booked AS label", "features")
     )
     return _compare_on_latest_month(materialize(examples), len(sources), hidden, settings)
 

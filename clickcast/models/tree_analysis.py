@@ -80,7 +80,8 @@ def feature_importance(traffic: DataFrame, width: int) -> DataFrame:
             ).alias("decrease")
         )
     )
-    splits = traffic.join(sides, ["model_id", "node_no"]).selectExpr("model_id", "feature_no", "1 AS splits", "decrease")
+    inner_nodes = traffic.join(sides, ["model_id", "node_no"])
+    splits = inner_nodes.selectExpr("model_id", "feature_no", "1 AS splits", "decrease")
     every_feature = traffic.where("node_no = 1").selectExpr(
         "model_id", f"explode(sequence(0, {width - 1})) AS feature_no", "0 AS splits", "0D AS decrease"
     )

@@ -57,7 +57,8 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str], by: str) -> DataF
         .groupBy(by, "column_no", F.expr(f"bits & {_SKETCH_BUCKETS - 1} AS bucket"))
         .agg(F.expr("count(bits) AS value_count"), F.expr("min(shiftrightunsigned(bits, 14)) / pow(2, 50) AS lowest"))
     )
-    merged = buckets.groupingSets([[by, "column_no", "bucket"], ["column_no", "bucket"]], by, "column_no", "bucket").agg(
+    keys = [by, "column_no", "bucket"]
+    merged = buckets.groupingSets([keys, keys[1:]], *keys).agg(
         F.expr(f"if(grouping({by}) = 1, 'all', '{by}') AS grain"),
         F.expr("sum(value_count) AS value_count"),
         F.expr("min(lowest) AS lowest"),

@@ -49,7 +49,8 @@ def base_rates(impressions: DataFrame) -> DataFrame:
     }
     sums = [F.expr(f"sum({name}) AS {name}") for name in tallies]
     keys = ["search_id", "site", "destination_id"]
-    grain = "CASE WHEN grouping(site) = 1 THEN 'all' WHEN grouping(destination_id) = 1 THEN 'site' ELSE 'destination' END"
+    grain = """CASE WHEN grouping(site) = 1 THEN 'all'
+                    WHEN grouping(destination_id) = 1 THEN 'site' ELSE 'destination' END"""
     return (
         distinct_impressions(impressions, *keys, "clicked", "booked")
         .groupBy(*keys)

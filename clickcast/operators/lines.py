@@ -62,7 +62,8 @@ def invalid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     ``reason`` is ``field_count``, ``bad_feature`` or ``bad_label``. For the last two, ``field_no`` and
     ``field_text`` give the leftmost offending field.
     """
-    rejected = keep_where(parse(lines, layout), ~F.col("is_valid")).select(*lines.columns, split_line().alias("_fields"))
+    invalid = keep_where(parse(lines, layout), ~F.col("is_valid"))
+    rejected = invalid.select(*lines.columns, split_line().alias("_fields"))
     features = F.slice("_fields", layout.first_feature_field + 1, layout.width)
     unreadable = F.transform(features, lambda text: (text != MISSING) & parse_number(text).isNull())
     bad_feature = F.nullif(F.array_position(unreadable, True), F.lit(0)) + (layout.first_feature_field - 1)

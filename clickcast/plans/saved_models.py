@@ -20,7 +20,8 @@ from clickcast.sources.tables import read_table
 
 
 def _held_out(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    return read_examples(spark, data_dir, f"{layout.name}_score_lines").select("line_id", "file_name", "label", "features")
+    examples = read_examples(spark, data_dir, f"{layout.name}_score_lines")
+    return examples.select("line_id", "file_name", "label", "features")
 
 
 def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_impressions(spark: SparkSession, data_dir: str, layout: Layout, model: Model) -> DataFrame:
-    scored = model.score(_impressions(spark, data_dir).select("impression_id", feature_vector(layout.features).alias("features")))
+    scored = model.score(_impressions(spark, data_dir).withColumn("features", feature_vector(layout.features)))
     return distinct_impressions(scored, "probability", "prediction")
 
 
@@ -58,7 +59,8 @@ def model_save(spark: SparkSession, data_dir: str, output: str | None = None) ->
         "tree": tree.score(_held_out(spark, data_dir, CLICK)),
         "logistic": logistic.score(_held_out(spark, data_dir, BOOKING)),
     }
-    return union_tagged("learner", {name: rows.select("line_id", "probability", "prediction") for name, rows in scored.items()})
+    columns = ["line_id", "probability", "prediction"]
+    return union_tagged("learner", {name: rows.select(columns) for name, rows in scored.items()})
 
 
 def predicted_rates_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each newest model loses when the feed of one feature fails."""
     impact = {
         "tree": outage_impact(read_click_tree(spark, data_dir), _held_out(spark, data_dir, CLICK), CLICK.width),
-        "logistic": outage_impact(read_booking_model(spark, data_dir), _held_out(spark, data_dir, BOOKING), BOOKING.width),
+        "logistic": outage_impact(logistic, _held_out(spark, data_dir, BOOKING), BOOKING.width),
     }
     return union_tagged("learner", impact)
 

@@ -44,7 +44,8 @@ def stream_daily_confusion(spark: SparkSession, data_dir: str, output: str | Non
 
 def stream_scaler_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watches arriving booking lines for drift away from the newest saved scaler."""
-    job = ScalerDrift(spark, output or scratch_path(spark, "scaler-drift"), BOOKING, read_booking_model(spark, data_dir).scaler)
+    scaler = read_booking_model(spark, data_dir).scaler
+    job = ScalerDrift(spark, output or scratch_path(spark, "scaler-drift"), BOOKING, scaler)
     return job.catch_up(stream_table(spark, data_dir, "booking_score_lines"))
 
 

@@ -158,7 +158,8 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
         table = f"{layout.name}_score_lines"
         lines, cap = read_table(spark, data_dir, table), SCORING_CAPS[table]
         outcome = score(lines, layout, model, scratch_path(spark, table), False, Options(limit=cap)).report
-        return {"table_name": table, **outcome["lines"], **outcome["metrics"], "error_over_cap": outcome["metrics"]["wrong"] / cap}
+        metrics = outcome["metrics"]
+        return {"table_name": table, **outcome["lines"], **metrics, "error_over_cap": metrics["wrong"] / cap}
 
     rows = concurrently(
         spark,
@@ -173,7 +174,8 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export_click_scores(spark: SparkSession, data_dir: str) -> str:
     output = scratch_path(spark, "click-scores")
-    score(read_table(spark, data_dir, "click_score_lines"), CLICK, read_click_tree(spark, data_dir), output, export=True)
+    lines = read_table(spark, data_dir, "click_score_lines")
+    score(lines, CLICK, read_click_tree(spark, data_dir), output, export=True)
     return output
 
 

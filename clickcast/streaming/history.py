@@ -85,7 +85,10 @@ class PropertyRates(StreamJob):
             totals = (
                 totals.unionByName(earlier.select(*totals.columns))
                 .groupBy("property_id")
-                .agg(*[F.sum(name).alias(name) for name in self._TALLIES], F.expr("max(last_search_date) last_search_date"))
+                .agg(
+                    *[F.sum(name).alias(name) for name in self._TALLIES],
+                    F.max("last_search_date").alias("last_search_date"),
+                )
             )
         rates = {
             "click_rate": F.try_divide("click_count", "click_known"),
@@ -120,7 +123,8 @@ class LateLabelJoin(StreamJob):
         )
         updates = label_updates.where(is_known("clicked") | is_known("booked"))
         both = scores.unionByName(updates, allowMissingColumns=True)
-        return both.withColumn("day", F.to_date(F.coalesce("scored_at", "updated_at"))).writeStream.foreachBatch(self._join)
+        dated = both.withColumn("day", F.to_date(F.coalesce("scored_at", "updated_at")))
+        return dated.writeStream.foreachBatch(self._join)
 
     def _join(self, batch: DataFrame, batch_no: int) -> None:
         new_scores, new_updates = concurrently(
@@ -147,7 +151,8 @@ class LateLabelJoin(StreamJob):
         scores = scores.selectExpr("* EXCEPT (day)", f"{period} AS period")
         updates = updates.selectExpr("* EXCEPT (day)", f"explode(array({period} - 1, {period})) AS period")
         in_window = f"updated_at BETWEEN scored_at AND scored_at + INTERVAL {self._window_days} DAYS"
-        return lookup_join(scores, updates, ["impression_id", "period"]).where(in_window).select(*self.pairs.schema.names)
+        pairs = lookup_join(scores, updates, ["impression_id", "period"]).where(in_window)
+        return pairs.select(*self.pairs.schema.names)
 
     def result(self) -> DataFrame:
         return self.pairs.read()

@@ -70,4 +70,5 @@ class OnlineLogistic(StreamJob):
         return self._start.resumed({"weights": last.weights, "iteration": last.step, "converged": False})
 
     def result(self) -> DataFrame:
-        return self.versions.read().selectExpr("landed_date", "posexplode(weights) AS (feature_no, weight)", "line_count")
+        weights = F.posexplode("weights").alias("feature_no", "weight")
+        return self.versions.read().select("landed_date", weights, "line_count")
