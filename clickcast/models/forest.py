@@ -89,7 +89,7 @@ class Forest:
         child = F.expr("coalesce(2 * leaf_no + int(get(features, _feature_no) > _threshold), leaf_no) AS leaf_no")
         for _ in range(self._top.depth.max(), self.nodes.agg(F.max(node_depth())).first()[0]):
             rows = nodes.attach(rows).select(*carried, child)
-        return nodes.attach(rows).select(
+        return nodes.attach(rows).selectExpr(
             *carried, "stack(1, leaf_no, _click_prob, double(_node_class)) AS (leaf_no, probability, prediction)"
         )
 

@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcast.distributed.frames import local_frame
 from clickcast.functions import metrics
 from clickcast.functions.arrays import array_of
 from clickcast.layouts import CLICK_FEATURES
@@ -25,9 +26,9 @@ class Model(Protocol):
 
 
 def _weighted_confusion(prediction: str) -> list:
-    """Confusion counts over rows that each stand for ``lines`` examples."""
+    """Confusion counts over rows that each stand for ``count`` examples."""
     return [
-        F.expr(f"sum(if(label = {label} AND {prediction} = {predicted}, lines, 0)) AS {cell}")
+        F.expr(f"sum(if(label = {label} AND {prediction} = {predicted}, count, 0)) AS {cell}")
         for cell, (label, predicted) in metrics.CELLS.items()
     ]
 
@@ -41,12 +42,12 @@ def outage_impact(model: Model, examples: DataFrame, width: int) -> DataFrame:
         .withColumn("features", zeroed)
     )
     outcomes = model.score(outages).groupBy("feature_no", "label", "base", "prediction").count()
-    features = examples.sparkSession.range(width, numPartitions=1).selectExpr("int(id) AS feature_no")
+    features = local_frame(examples.sparkSession, [(number,) for number in range(width)], "feature_no int")
     return (
         features.join(outcomes, "feature_no", "left")
         .groupBy("feature_no")
         .agg(
-            F.expr("sum(if(base != prediction, lines, 0)) AS changed_lines"),
+            F.expr("sum(if(base != prediction, count, 0)) AS changed_lines"),
             F.struct(*_weighted_confusion("base")).alias("before"),
             *_weighted_confusion("prediction"),
         )
@@ -62,14 +63,14 @@ def scaling_audit(models: Mapping[int, LinearModel], examples: DataFrame) -> Dat
     outcomes = (
         score_by_id(scaled, unscaled)
         .groupBy("model_id", "label", "scaled", F.col("prediction").alias("raw"))
-        .agg(F.count("*").alias("lines"))
+        .count()
     )
     model_ids = local_frame(examples.sparkSession, [(model_id,) for model_id in models], "model_id bigint")
     return (
         model_ids.join(outcomes, "model_id", "left")
         .selectExpr("*", "stack(2, 'scaled', scaled, 'raw', raw) AS (scaling, prediction)")
         .groupBy("model_id", "scaling")
-        .agg(*_weighted_confusion("prediction"), F.expr("sum(if(scaled != raw, lines, 0)) AS differing_lines"))
+        .agg(*_weighted_confusion("prediction"), F.expr("sum(if(scaled != raw, count, 0)) AS differing_lines"))
         .select("model_id", "scaling", *metrics.CELLS, metrics.error_rate(), "differing_lines")
     )
 

@@ -105,6 +105,7 @@ def backtest_by_month(impressions: DataFrame, settings: DescentSettings = Descen
     examples = materialize(examples.selectExpr("impression_id", _MONTH_NO, "label", "features"))
     months = _one_row_per_group(_moments_of_earlier_months(examples), "month_no")
 
+    month_no = F.col("month_no")
     counts = ", ".join(f"{cell} bigint" for cell in metrics.CELLS)
     results = [local_frame(examples.sparkSession, [], f"model_id int, {counts}, train_count bigint")]
     for lot in pages(months, "month_no", linear.MAX_MODELS_PER_PASS):

@@ -102,8 +102,9 @@ def saved_models_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each newest model loses when the feed of one feature fails."""
+    tree, logistic = read_click_tree(spark, data_dir), read_booking_model(spark, data_dir)
     impact = {
-        "tree": outage_impact(read_click_tree(spark, data_dir), _held_out(spark, data_dir, CLICK), CLICK.width),
+        "tree": outage_impact(tree, _held_out(spark, data_dir, CLICK), CLICK.width),
         "logistic": outage_impact(logistic, _held_out(spark, data_dir, BOOKING), BOOKING.width),
     }
     return union_tagged("learner", impact)

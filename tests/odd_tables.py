@@ -23,7 +23,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_CHANNELS = ["app", "App", " app", "", "?", "café", "café", '"', "a b", "\U0001f3e8", "～", "x" * 3000]
+_CHANNELS = ["app", "App", " app", "", "?", "café", "cafe\u0301", '"', "a\u2028b", "\U0001f3e8", "\uff5e", "x" * 3000]
 _TIMES = ["2024-03-09 17:05:00", "2024-02-29 23:59:59", "2024-02-30 10:00:00", "2024-3-9 17:05:00", "?", ""]
 
 Tables = dict[str, list[dict]]
@@ -68,7 +68,7 @@ def _lines(draw: random.Random, layout: Layout) -> list[dict]:
 
     def body(count: int) -> list[str]:
         lines = [_line(draw, layout) for _ in range(count)]
-        return lines + lines[:3] + [header, header.upper(), "﻿" + header, header + " "]
+        return lines + lines[:3] + [header, header.upper(), "\ufeff" + header, header + " "]
 
     # Each file's first line number and its lines. The last two names order differently in UTF-8 and UTF-16.
     files = {
@@ -77,7 +77,7 @@ def _lines(draw: random.Random, layout: Layout) -> list[dict]:
         "header only.csv": (1, [header]),
         "headless.csv": (1, body(30)),
         "blank first line.csv": (1, ["", *body(10), ""]),
-        "～ starts late.csv": (4090, [header, *body(30)]),
+        "\uff5e starts late.csv": (4090, [header, *body(30)]),
         "\U0001f3e8.csv": (1, [header, *body(30)]),
     }
     rows = [
@@ -131,7 +131,7 @@ def _update(draw: random.Random, number: int) -> dict:
 
 
 def _score(draw: random.Random, number: int) -> dict:
-    model = draw.choice(["live", "live", "Live", "～", "\U0001f3e8", "no positives", "no negatives", "unusable"])
+    model = draw.choice(["live", "live", "Live", "\uff5e", "\U0001f3e8", "no positives", "no negatives", "unusable"])
     outcome = {"no positives": 0, "no negatives": 1, "unusable": None}.get(model, _label(draw))
     awkward = [0.0, -0.0, 0.1, 0.3, 0.5, 0.7, 1.0, None, NAN, -1.0, INF]
     score = draw.choice([draw.choice(awkward), draw.random(), 0.5 + 1e-13 * draw.randrange(9), 0.8 * (outcome == 1)])
@@ -198,10 +198,15 @@ def _models(draw: random.Random) -> Tables:
 def odd(seed: int = 1) -> Tables:
     """Nulls, NaN, ties, exact copies, hot keys, boundary times and every kind of malformed line."""
     draw = random.Random(seed)
-    logs = {"impressions": (_impression, 500), "label_updates": (_update, 150), "score_log": (_score, 900), "trial_log": (_attempt, 300)}
+    logs = {
+        "impressions": [_impression(draw, number) for number in range(500)],
+        "label_updates": [_update(draw, number) for number in range(150)],
+        "score_log": [_score(draw, number) for number in range(900)],
+        "trial_log": [_attempt(draw, number) for number in range(300)],
+    }
     return {
         **{name: _lines(draw, layout) for name, layout in LINE_TABLES.items()},
-        **{name: _with_copies(draw, [row(draw, number) for number in range(count)]) for name, (row, count) in logs.items()},
+        **{name: _with_copies(draw, rows) for name, rows in logs.items()},
         **_models(draw),
     }
 

@@ -26,7 +26,7 @@ def test_rows_are_numbered_in_order_by_many_tasks(skewed):
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_carry_across_slices(skewed, descending):
     groups = defaultdict(list)
-    for row in sorted(running_totals(skewed, ["key"], "place", ["id"], descending).collect(), key=lambda row: row.place):
+    for row in running_totals(skewed, ["key"], "place", ["id"], descending).orderBy("place").collect():
         groups[row.key].append(row)
     assert sum(map(len, groups.values())) == 3000
     assert len({row[SLICE] for row in groups[3]}) >= 4

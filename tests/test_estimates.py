@@ -82,7 +82,8 @@ def test_summaries_follow_crowded_and_tied_scores(spark, shape):
 def test_the_interval_matches_resampling_the_rows_themselves(spark, odd_dir):
     scores = read_scores(spark, odd_dir).toPandas()
     rows = served_models.auc_bootstrap_interval(spark, odd_dir).collect()
-    assert {row.model_name for row in rows} == {name for name, own in scores.groupby("model_name") if own.label.nunique() == 2}
+    outcomes = scores.groupby("model_name").label.nunique()
+    assert {row.model_name for row in rows} == set(outcomes.index[outcomes == 2])
     for row in rows:
         own = scores[scores.model_name == row.model_name]
         labels, predictions = own.label.to_numpy(), own.prediction.to_numpy()

@@ -45,7 +45,9 @@ def splits_of(job, data_dir):
     return [examples.only(row.line_id for row in rows if row.split == name) for name in ("train", "validation", "test")]
 
 
-@pytest.mark.parametrize(("query", "layout"), [(workflows.click_prepare_job, CLICK), (workflows.booking_prepare_job, BOOKING)])
+@pytest.mark.parametrize(
+    ("query", "layout"), [(workflows.click_prepare_job, CLICK), (workflows.booking_prepare_job, BOOKING)]
+)
 def test_prepared_examples_are_the_valid_lines(spark, odd_dir, tmp_path, query, layout):
     ids, labels, raw = brute_force.examples(odd_dir, f"{layout.name}_train_lines")
     rows = sorted(query(spark, odd_dir, str(tmp_path)).collect())
@@ -59,7 +61,8 @@ def test_prepared_examples_are_the_valid_lines(spark, odd_dir, tmp_path, query,
     assert report["lines"]["malformed_lines"] == spark.read.parquet(f"{tmp_path}/train/quarantine").count() > 0
     if layout is BOOKING:
         first = report["first_example"]
-        assert [first["features"], first["scaled"]] == pytest.approx(np.stack([raw, expected])[:, ids == first["line_id"]][:, 0])
+        place = ids.searchsorted(first["line_id"])
+        assert (first["features"], first["scaled"]) == (raw[place].tolist(), pytest.approx(expected[place]))
 
 
 def test_preparation_is_reused_only_for_the_same_lines_and_options(spark, odd_dir, tmp_path):
@@ -69,7 +72,8 @@ def test_preparation_is_reused_only_for_the_same_lines_and_options(spark, odd_di
     assert job.prepare(lines.repartition(3)).report["examples"] == first.report["examples"]
 
     fewer = job.prepare(lines.where("file_name != 'Upper.csv'").repartition(3))
-    assert set(fewer.examples.select("line_id", "split").collect()) < set(first.examples.select("line_id", "split").collect())
+    before, after = (set(each.examples.select("line_id", "split").collect()) for each in (first, fewer))
+    assert after < before
 
     unleaked = replace(job, options=Options(scale_on_train=True))
     assert unleaked.prepare(lines).scaler.center == pytest.approx(splits_of(unleaked, odd_dir)[0].features.mean(axis=0))
@@ -85,7 +89,8 @@ def test_the_default_click_job_saves_lists_and_exports_what_it_returns(spark, me
 
     expected = [nodes[brute_force.path(nodes, vector)[-1]].node_class for vector in features]
     assert rows == list(zip(ids, labels, expected, strict=True))
-    assert min(report["validation"]["auc"], report["test"]["auc"], brute_force.balanced_accuracy(labels, expected)) > 0.55
+    assert min(report["validation"]["auc"], report["test"]["auc"]) > 0.55
+    assert brute_force.balanced_accuracy(labels, expected) > 0.55
     assert spark.read.parquet(f"{tmp_path}/rules").count() == len(nodes)
 
     exported = csv_rows(report["scoring"]["exports"]["predictions"])
@@ -102,7 +107,8 @@ def test_the_default_booking_job_scores_with_the_training_scaler(spark, medium_d
     train, held_out = (brute_force.examples(medium_dir, f"booking_{role}_lines") for role in ("train", "score"))
 
     margins = brute_force.standardized(held_out.features, by=train.features) @ weights
-    assert np.array(rows)[:, 1:] == pytest.approx(np.stack([held_out.labels, 1 / (1 + np.exp(-margins)), margins > 0], 1))
+    expected = np.column_stack([held_out.labels, 1 / (1 + np.exp(-margins)), margins > 0])
+    assert np.array(rows)[:, 1:] == pytest.approx(expected)
 
     x = brute_force.standardized(train.features, by=train.features)
     reached, lowest = (
@@ -116,7 +122,8 @@ def test_a_rerun_replaces_both_exports(spark, small_dir, tmp_path):
     lines, tree = read_table(spark, small_dir, "click_score_lines"), read_click_tree(spark, small_dir)
     ClickJob(spark, str(tmp_path)).score(lines, tree)
     ClickJob(spark, str(tmp_path), Options(limit=10)).score(lines, tree)
-    assert sorted(row.seq_no for row in predictions_csv(spark, f"{tmp_path}/score").read().collect()) == list(range(1, 11))
+    predictions = predictions_csv(spark, f"{tmp_path}/score").read().collect()
+    assert sorted(row.seq_no for row in predictions) == list(range(1, 11))
     assert [sum(row[1:]) for row in metrics_csv(spark, f"{tmp_path}/score").read().collect()] == [10]
 
 
@@ -125,7 +132,8 @@ def test_the_tree_search_equals_separate_fits(spark, small_dir, tmp_path):
     settings = product(["gini", "entropy"], [3, 5, 10, 15, 20, 25], [3, 5, 10, 50, 100, 200])
     assert [row[:4] for row in rows] == [(number, *point) for number, point in enumerate(settings)]
     best = max(rows, key=lambda row: row.validation_auc)
-    assert all((row == best) == row.is_best == (row.test_auc is not None) == (row.scoring_auc is not None) for row in rows)
+    for row in rows:
+        assert (row == best) == row.is_best == (row.test_auc is not None) == (row.scoring_auc is not None)
 
     prepared = ClickJob(spark, str(tmp_path)).prepare(read_table(spark, small_dir, "click_train_lines"))
     second = read_examples(spark, small_dir, "click_score_lines").selectExpr("label", "features", "'second' AS split")
@@ -141,7 +149,8 @@ def test_the_tree_search_equals_separate_fits(spark, small_dir, tmp_path):
     assert [row.swept for row in sweep] == ["impurity"] * 2 + ["max_depth"] * 6 + ["max_bins"] * 6
     assert {(*row[2:5], row.validation_auc) for row in sweep} <= {(*row[1:4], row.validation_auc) for row in rows}
     by_depth = csv_rows(tmp_path / "sweeps" / "max_depth")
-    assert [(row["max_depth"], float(row["seconds"]) > 0) for row in by_depth] == [(str(row.max_depth), True) for row in sweep[2:8]]
+    assert [int(row["max_depth"]) for row in by_depth] == [row.max_depth for row in sweep[2:8]]
+    assert all(float(row["seconds"]) > 0 for row in by_depth)
 
 
 @pytest.mark.parametrize(
@@ -150,7 +159,11 @@ def test_the_tree_search_equals_separate_fits(spark, small_dir, tmp_path):
         (workflows.booking_logreg_tuned_job, list(product([70, 80, 100], [10, 20, 50, 70], [0.5, 0.8, 1]))),
         (
             workflows.booking_logreg_sweep_job,
-            [*product([5, 15, 20, 60, 100], [10], [1]), *product([100], [10, 50, 100, 200], [1]), *product([100], [100], [0.5, 0.8, 1])],
+            [
+                *product([5, 15, 20, 60, 100], [10], [1]),
+                *product([100], [10, 50, 100, 200], [1]),
+                *product([100], [100], [0.5, 0.8, 1]),
+            ],
         ),
     ],
     ids=["tuned", "sweep"],
@@ -165,7 +178,8 @@ def test_logistic_trials_equal_separate_descents(spark, small_dir, tmp_path, que
         assert (row.examples, row.tp + row.fn + row.fp + row.tn) == (len(everything), len(held_out))
         if row.batch_fraction == 1 and row.step_size <= 50:
             weights = brute_force.descend(x, train.labels, row.num_iterations, row.step_size)
-            assert row.validation_auc == pytest.approx(brute_force.balanced_accuracy(validation.labels, held_out @ weights > 0))
+            auc = brute_force.balanced_accuracy(validation.labels, held_out @ weights > 0)
+            assert row.validation_auc == pytest.approx(auc)
 
 
 class Stop(Exception):
@@ -218,7 +232,8 @@ def test_the_earliest_of_the_best_trials_wins(aucs, best):
 
 
 def test_jobs_without_a_valid_line_report_that_instead_of_failing(spark, barren_dir):
-    assert [row[1:] for row in workflows.holdout_evaluate(spark, barren_dir).collect()] == [(None, 0, 0, 0, 0, None)] * 2
+    tested = workflows.holdout_evaluate(spark, barren_dir).collect()
+    assert [row[1:] for row in tested] == [(None, 0, 0, 0, 0, None)] * 2
     fates = workflows.prepare_data(spark, barren_dir).where("line_count > 0").collect()
     assert sorted(fates) == list(product(["booking", "click"], ["header", "malformed"], [1]))
 
@@ -236,8 +251,10 @@ def test_labels_do_not_depend_on_the_order_or_repetition_of_updates(spark, odd_d
     store = LabelStore(spark, str(tmp_path))
     store.merge(impressions.where("impression_id > 20"), updates.where("update_id % 3 = 0"))
     store.merge(impressions, updates.where("updated_at > '2024-01-05'"))
-    assert_matches_sql(store.merge(impressions, updates.where("updated_at < '2024-02-01'")), LATE_LABEL_MERGE_SQL, odd_dir)
-    assert sorted(store.unmatched.read().collect()) == sorted(updates.where("impression_id >= 500").distinct().collect())
+    labels = store.merge(impressions, updates.where("updated_at < '2024-02-01'"))
+    assert_matches_sql(labels, LATE_LABEL_MERGE_SQL, odd_dir)
+    never_logged = updates.where("impression_id >= 500").distinct()
+    assert sorted(store.unmatched.read().collect()) == sorted(never_logged.collect())
 
 
 @pytest.mark.parametrize("kind", ["click", "booking"])
@@ -250,7 +267,8 @@ def test_the_command_line_trains_on_csv_files_of_any_width_and_scores_later(spar
 
     cli.main(["train", *shared, "--train", str(source), "--score", str(source), "--output", f"{tmp_path}/trained"])
     trained = json.loads(capsys.readouterr().out)
-    cli.main(["score", *shared, "--model", f"{tmp_path}/trained/model", "--input", str(source), "--output", f"{tmp_path}/scored"])
+    model = ["--model", f"{tmp_path}/trained/model"]
+    cli.main(["score", *shared, *model, "--input", str(source), "--output", f"{tmp_path}/scored"])
     scored = json.loads(capsys.readouterr().out)
 
     assert (trained["test"]["auc"], scored["metrics"]["correct"]) == (1.0, 300)
@@ -261,4 +279,5 @@ def test_the_command_line_lists_and_runs_queries(spark, small_dir, tmp_path, cap
     cli.main(["queries"])
     assert "confusion_metrics" in capsys.readouterr().out
     cli.main(["query", "late_label_merge", "--data", small_dir, "--output", str(tmp_path)])
-    assert spark.read.parquet(f"{tmp_path}/result").count() == spark.read.parquet(f"{tmp_path}/stored/labels").count() > 0
+    result, stored = (spark.read.parquet(f"{tmp_path}/{folder}") for folder in ("result", "stored/labels"))
+    assert result.count() == stored.count() > 0

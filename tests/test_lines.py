@@ -50,14 +50,14 @@ def test_a_layout_needs_a_feature():
 def test_every_short_field_is_read_by_the_number_grammar(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
     tokens = ["".join(letters) for length in range(5) for letters in product("-+1.e? ", repeat=length)]
-    tokens += ["NaN", "Infinity", "1d", "0x1p1", "\t1", "1 ", "٣", "9" * 400, "1e308", "1e309", "1e-400"]
+    tokens += ["NaN", "Infinity", "1d", "0x1p1", "\t1", "1\u2028", "٣", "9" * 400, "1e308", "1e309", "1e-400"]
     assert_parsed_by_definition(spark, [f"x,{token},?,1,y" for token in tokens], NARROW)
     assert_parsed_by_definition(spark, [f"?,?,{token}" for token in tokens], BARE)
     values = lines_of(spark, tokens).select(parse_number(F.col("line_text"))).collect()
     assert [row[0] for row in values] == [brute_force.number(token) for token in tokens]
 
 
-FIELD = st.one_of(st.sampled_from(["0", "1", "?"]), st.floats().map(repr), st.text("01.e-+? \"'\\", max_size=4), st.text())
+FIELD = st.sampled_from(["0", "1", "?"]) | st.floats().map(repr) | st.text("01.e-+? \"'\\", max_size=4) | st.text()
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -98,9 +98,11 @@ def test_typed_records_keep_missing_and_unreadable_values_as_null(spark):
 
 @pytest.mark.parametrize("count", [0, 1, 4095, 4096, 5001, 99_999])
 def test_first_rows_follow_file_name_then_line_number(spark, count):
-    rows = spark.range(15_000, numPartitions=4).selectExpr("-id line_id", "'f' || id % 3 file_name", "1 + id div 3 line_no")
+    ids = spark.range(15_000, numPartitions=4)
+    rows = ids.selectExpr("-id AS line_id", "'f' || id % 3 AS file_name", "1 + id div 3 AS line_no")
     expected = [row.line_id for row in sorted(rows.collect(), key=lambda row: row[1:])][:count]
-    assert sorted(first_in_input_order(rows, count).select("seq_no", "line_id").collect()) == list(enumerate(expected, 1))
+    taken = first_in_input_order(rows, count).select("seq_no", "line_id")
+    assert sorted(taken.collect()) == list(enumerate(expected, 1))
 
 
 def test_draws_have_their_chances_and_ignore_partitioning(spark):

@@ -31,7 +31,8 @@ def test_scaling_uses_the_sample_deviation_and_survives_a_large_offset(spark):
 
 def test_extreme_margins_give_probabilities_and_a_zero_margin_predicts_0(spark):
     model = LinearModel(Scaler((0.0, 0.0, 5.0), (1e-3, 1e-3, 0.0)), (2.0, -2.0, 9.0))
-    examples = examples_of(spark, [(1e308, 1e308, 1e308, 0), (1e308, 5e307, 0, 0), (-1e308, 1e308, 0, 0), (49, 49, 7, 0)])
+    points = [(1e308, 1e308, 1e308, 0), (1e308, 5e307, 0, 0), (-1e308, 1e308, 0, 0), (49, 49, 7, 0)]
+    examples = examples_of(spark, points)
     for scored in (model.score(examples), score_with_each(examples, {-3: model})):
         assert scored.select("probability", "prediction").collect() == [(0.5, 0), (1, 1), (0, 0), (0.5, 0)]
 
@@ -85,7 +86,7 @@ def test_the_default_mini_batch_fit_equals_a_plain_loop_over_the_same_batches(sp
     _, labels, raw = brute_force.examples(odd_dir, "booking_train_lines").only(ids)
     keys = np.array(keys).astype(np.uint32)
     expected = brute_force.descend(
-        brute_force.standardized(raw, by=raw), labels, 25, 10, lambda iteration: blocks.batch_draws(keys, iteration) < 0.5
+        brute_force.standardized(raw, by=raw), labels, 25, 10, lambda step: blocks.batch_draws(keys, step) < 0.5
     )
     weights = [row.weight for row in sorted(logistic.logreg_sgd_train(spark, odd_dir).collect())]
     assert weights == pytest.approx(expected, abs=1e-7)

@@ -36,7 +36,8 @@ def forget_that_batch_finished(output, batch_no):
 def test_the_result_is_that_of_the_whole_tables(spark, tmp_path, monkeypatch, query):
     monkeypatch.setattr(KeyedTable, "FULL_EVERY", 2)
     tables, output = odd_tables.odd(seed=2), str(tmp_path / "output")
-    data_dir = odd_tables.write({name: tables.pop(name) for name in ("tree_nodes", "linear_weights")}, tmp_path / "data")
+    models = {name: tables.pop(name) for name in ("tree_nodes", "linear_weights")}
+    data_dir = odd_tables.write(models, tmp_path / "data")
     for rows in tables.values():
         random.Random(0).shuffle(rows)
 
@@ -67,7 +68,8 @@ def test_a_folder_is_loaded_file_by_file_and_only_once(spark, tmp_path):
     folder.mkdir()
     header, features = ",".join(CLICK.fields), ",".join(["1", "?", *["2"] * 14])
     # Made up for the test: a repeated header, a lone quote, a cut-off line and an impossible date.
-    lines = [header, f'1,2024-03-09 17:05:00,2,3,"app,{features},1', header, "1,2024-03", f"1,2024-02-30 10:00:00,2,3,,{features},0"]
+    lines = [header, f'1,2024-03-09 17:05:00,2,3,"app,{features},1', header, "1,2024-03"]
+    lines += [f"1,2024-02-30 10:00:00,2,3,,{features},0"]
     (folder / "a.csv").write_text("\n".join(lines))
     assert job.load(str(folder)).count() == job.load(str(folder)).count() == 2
 

@@ -65,7 +65,8 @@ def test_inputs_with_nothing_to_learn_give_one_leaf(spark, points):
 def test_an_imported_tree_predicts_as_spark_ml_does_and_its_top_is_the_shallower_fit(spark, small_dir, tmp_path):
     examples = read_examples(spark, small_dir, "click_train_lines")
     with cached_vectors(examples, "line_id") as vectors:
-        fitted = {depth: DecisionTreeClassifier(maxDepth=depth).fit(vectors.where("line_id % 3 > 0")) for depth in (4, 25)}
+        train = vectors.where("line_id % 3 > 0")
+        fitted = {depth: DecisionTreeClassifier(maxDepth=depth).fit(train) for depth in (4, 25)}
         fitted[25].save(str(tmp_path / "tree"))
         nodes = import_tree(spark, str(tmp_path / "tree"), model_id=9)
         for depth, model in fitted.items():
@@ -73,7 +74,9 @@ def test_an_imported_tree_predicts_as_spark_ml_does_and_its_top_is_the_shallower
             assert predictions(Forest(cut_at_depth(nodes, depth)), examples) == expected
 
 
-@pytest.mark.parametrize(("inline_nodes", "broadcast_bytes", "depth"), [(4096, 1 << 20, 30), (5, 1 << 20, 30), (20, 0, 4)])
+@pytest.mark.parametrize(
+    ("inline_nodes", "broadcast_bytes", "depth"), [(4096, 1 << 20, 30), (5, 1 << 20, 30), (20, 0, 4)]
+)
 def test_inline_broadcast_and_salted_walks_reach_the_same_leaves(
     spark, odd_dir, monkeypatch, inline_nodes, broadcast_bytes, depth
 ):
@@ -97,7 +100,8 @@ def test_inline_broadcast_and_salted_walks_reach_the_same_leaves(
 def test_listed_counts_are_those_of_the_lines_that_the_splits_lead_there(spark, odd_dir, query):
     examples = brute_force.examples(odd_dir, "click_train_lines")
     if query is trees.tree_train:
-        examples = examples.only(row.line_id for row in extracts.random_split(spark, odd_dir).where("split = 'train'").collect())
+        train = extracts.random_split(spark, odd_dir).where("split = 'train'")
+        examples = examples.only(row.line_id for row in train.collect())
     nodes = {row.node_no: row for row in query(spark, odd_dir).collect()}
     lines, clicks = Counter(), Counter()
     for label, features in zip(examples.labels, examples.features, strict=True):
