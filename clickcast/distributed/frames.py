@@ -16,12 +16,19 @@ from pyspark.sql.types import StructType
 
 from clickcast.distributed.workspace import materialize
 
+_LOCAL_ROWS_PER_PARTITION = 100_000
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str | StructType) -> DataFrame:
-    """A DataFrame of model-sized results. Going through Arrow makes it a local relation that needs no tasks."""
+    """A DataFrame of model-sized results, from tuples or from mappings that may hold further keys."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return arrow_frame(spark, pa.Table.from_pylist(records, to_arrow_schema(struct)))
+
+
+def arrow_frame(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """A local relation, which needs no Python worker, in few enough partitions to be written as few files."""
+    return spark.createDataFrame(table).coalesce(1 + len(table) // _LOCAL_ROWS_PER_PARTITION)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

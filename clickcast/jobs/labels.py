@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcast.operators.labels import settle_labels
+from clickcast.operators.labels import settle_labels, unmatched_updates
 from clickcast.sources.store import AppendTable, SnapshotTable
 from clickcast.sources.tables import SCHEMAS
 
@@ -29,5 +29,5 @@ class LabelStore:
         self.updates.append(updates.distinct().join(self.updates.read(), "update_id", "left_anti"))
         known = self.updates.read()
         labels = self.labels.replace(settle_labels(impressions, known))
-        self.unmatched.replace(known.join(labels.where("update_count > 0"), "impression_id", "left_anti"))
+        self.unmatched.replace(unmatched_updates(labels, known))
         return labels

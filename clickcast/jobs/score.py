@@ -77,6 +77,6 @@ def _export(numbered: DataFrame, metrics: dict, output: str) -> dict[str, str]:
     spark = numbered.sparkSession
     predictions, summary = predictions_csv(spark, output), metrics_csv(spark, output)
     row = [metrics[name] for name in ("error_rate", "tp", "fn", "fp", "tn")]
-    one_row = local_frame(spark, [row], summary.schema).coalesce(1)
+    one_row = local_frame(spark, [row], summary.schema)
     concurrently(spark, [lambda: predictions.replace(numbered), lambda: summary.replace(one_row)])
     return {"predictions": predictions.latest_folder(), "metrics": summary.latest_folder()}

@@ -25,7 +25,7 @@ from clickcast.jobs.common import Options, write_report
 from clickcast.jobs.prepare import Prepared, prepare
 from clickcast.jobs.score import Scored, score
 from clickcast.layouts import BOOKING, CLICK, Layout
-from clickcast.models.forest import NODE_COLUMNS, Forest
+from clickcast.models.forest import Forest
 from clickcast.models.learners import Learner, LogisticLearner, TreeLearner, Trial
 from clickcast.models.linear import Scaler, newest_linear_model
 from clickcast.models.serving import Model
@@ -75,31 +75,14 @@ class TrainingJob(ABC):
         learner = self._learner(prepared, search_folder)
         trials = run_trials(learner, self._candidates(mode), Journal(self.spark, f"{search_folder}/trials"))
         table = publish(trial_table(self.spark, self.space, trials), f"{self.output}/trials", "csv")
-        report = {"mode": mode, "training": prepared.report}
 
-        scored = None
         if mode is Mode.SWEEP:
-            table = self._publish_sweeps(table)
+            table, findings, scored = self._publish_sweeps(table), {}, None
         else:
-            best = trials[best_trial_no(trials)]
-            model = self.load_model(self.model_table().replace(self._model_rows(learner, best, prepared)))
-            test, scored = concurrently(
-                self.spark,
-                [
-                    lambda: evaluate(self._score_stored(model, prepared.split("test"))).first().asDict(),
-                    lambda: None if score_lines is None else self.score(score_lines, model),
-                ],
-            )
-            report |= {
-                "settings": asdict(best.settings),
-                "seconds": best.seconds,
-                "validation": best.validation,
-                "test": test,
-                "model": self.model_table().latest_folder(),
-                "scoring": scored and scored.report,
-            }
+            findings, scored = self._release(learner, trials[best_trial_no(trials)], prepared, score_lines)
+        report = {"mode": mode, "training": prepared.report, **findings}
         write_report(self.spark, self.output, report)
-        return Outcome(table, report, scored and scored.lines)
+        return Outcome(table, report, scored)
 
     def prepare(self, lines: DataFrame) -> Prepared:
         return prepare(lines, self.layout, f"{self.output}/train", self.standardizes, self.options)
@@ -115,6 +98,28 @@ class TrainingJob(ABC):
             return tuple(settings for sweep in self.space.sweeps.values() for settings in sweep)
         return self.space.grid if mode is Mode.TUNE else (self.space.default,)
 
+    def _release(
+        self, learner: Learner, best: Trial, prepared: Prepared, score_lines: DataFrame | None
+    ) -> tuple[dict, DataFrame | None]:
+        """Saves the trial's model as it was fitted, then tests and applies the reloaded copy."""
+        model = self.load_model(self.model_table().replace(self._model_rows(learner, best, prepared)))
+        test, scored, _ = concurrently(
+            self.spark,
+            [
+                lambda: evaluate(self._score_stored(model, prepared.split("test"))).first().asDict(),
+                lambda: None if score_lines is None else self.score(score_lines, model),
+                lambda: self._explain(learner, best),
+            ],
+        )
+        findings = {
+            "settings": asdict(best.settings),
+            "seconds": best.seconds,
+            "validation": best.validation,
+            "test": test,
+            "model": self.model_table().latest_folder(),
+        }
+        return (findings, None) if scored is None else ({**findings, "scoring": scored.report}, scored.lines)
+
     def _publish_sweeps(self, trials: DataFrame) -> DataFrame:
         """Stores one table for each varied setting, and adds that setting's name to the trials as ``swept``."""
         names = [name for name, sweep in self.space.sweeps.items() for _ in sweep]
@@ -140,6 +145,9 @@ class TrainingJob(ABC):
         """Scores prepared examples, whose features may no longer be raw."""
         return model.score(examples)
 
+    def _explain(self, learner: Learner, trial: Trial) -> None:
+        """Stores a readable form of the trial's model, if the saved one is not."""
+
 
 @dataclass(frozen=True)
 class ClickJob(TrainingJob):
@@ -160,10 +168,11 @@ class ClickJob(TrainingJob):
         return TreeLearner(prepared.split("train"), prepared.split("validation"), f"{folder}/trees", self.options.seed)
 
     def _model_rows(self, learner: TreeLearner, trial: Trial, prepared: Prepared) -> DataFrame:
-        nodes = learner.nodes(trial)
-        rules = describe(nodes, self.layout.features).select("print_no", "node_no", "rule", "line_count", "click_rate")
-        publish(rules, f"{self.output}/rules")
-        return nodes.select(*NODE_COLUMNS)
+        return learner.nodes(trial)
+
+    def _explain(self, learner: TreeLearner, trial: Trial) -> None:
+        rules = describe(learner.nodes(trial), self.layout.features)
+        publish(rules.select("print_no", "node_no", "rule", "line_count", "click_rate"), f"{self.output}/rules")
 
 
 @dataclass(frozen=True)

@@ -185,8 +185,8 @@ class TrainingSet:
             descents = [descent.step(gradient) for descent, gradient in measured if not descent.finished]
 
 
-def fit_logistic(examples: DataFrame, width: int, settings: DescentSettings, key: str = "line_id") -> Descent:
+def fit_logistic(examples: DataFrame, width: int, settings: DescentSettings) -> Descent:
     """Standardizes the examples and descends from zero weights."""
     start = Descent.start(Scaler.fit(examples, width), settings)
-    with TrainingSet(examples, key) as training_set:
+    with TrainingSet(examples) as training_set:
         return training_set.finish([start])[0]

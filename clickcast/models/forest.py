@@ -6,12 +6,14 @@ The root is node 1, node n has the children 2n and 2n+1, and a value at most the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.distributed.frames import code_break
+from clickcast.distributed.frames import code_break, pages
 from clickcast.distributed.joins import Lookup
 from clickcast.functions.arrays import numbers_sql
 from clickcast.functions.trees import node_depth
@@ -20,12 +22,13 @@ NODE_COLUMNS = ("model_id", "node_no", "feature_no", "threshold", "node_class",
 LEAF = -1
 
 MAX_INLINE_NODES = 4096
+MAX_TREES_PER_PASS = 1024
 
 _LEVELS_PER_METHOD = 8
 
 
 class Forest:
-    """Any number of trees, each of which predicts on its own.
+    """Trees that are scored in one pass, each predicting on its own.
 
     The top levels, up to ``MAX_INLINE_NODES`` nodes, become constant arrays in the query plan. An example walks
     them in generated code with three lookups per level and no shuffle. Deeper levels, if any, are joined.
@@ -94,6 +97,12 @@ class Forest:
         )
 
 
+def saved_forests(nodes: DataFrame) -> Iterator[Forest]:
+    """All trees of a ``tree_nodes`` table, in lots small enough to score in one pass."""
+    for lot in pages(nodes.where("node_no = 1").select("model_id"), "model_id", MAX_TREES_PER_PASS):
+        yield Forest(nodes.where(F.col("model_id").between(lot[0].model_id, lot[-1].model_id)))
+
+
 def _lookup(values: pd.Series, element_type: str) -> str:
     """SQL for the value at the place ``_at``; null if that lies outside these consecutive places."""
     return f"get({numbers_sql(values, element_type)}, _at - {values.index[0]})"

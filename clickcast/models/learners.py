@@ -84,7 +84,7 @@ class TreeLearner:
         started = time.perf_counter()
         path = f"{self.folder}/{uuid.uuid4().hex}"
         deepest = max(family, key=lambda settings: settings.max_depth)
-        fit_vectors(vectors, deepest, seed=self.seed).coalesce(1).write.parquet(path)
+        fit_vectors(vectors, deepest, seed=self.seed).write.parquet(path)
         curve = depth_curve(node_traffic(Forest(self._read(path)), self.validation))
         by_depth = {row.max_depth: _validation(row) for row in curve.collect()}
         seconds = time.perf_counter() - started

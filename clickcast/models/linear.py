@@ -81,7 +81,7 @@ class LinearModel:
         """The model in the layout of ``linear_weights``."""
         features = zip(self.scaler.center, self.scaler.spread, self.weights, strict=True)
         rows = [(model_id, number, *values) for number, values in enumerate(features)]
-        return local_frame(spark, rows, SCHEMAS["linear_weights"]).coalesce(1)
+        return local_frame(spark, rows, SCHEMAS["linear_weights"])
 
     def _parameters(self) -> list[float]:
         """Center, divisor and weight of each feature in turn. Dividing by infinity gives the 0 of a constant."""

@@ -67,7 +67,7 @@ def fit_per_site(impressions: DataFrame, settings: DescentSettings = DescentSett
                 for row, descent in zip(lot, training_set.finish(starts), strict=True)
                 for feature_no, weight in enumerate(descent.model.weights)
             ]
-        results.append(materialize(local_frame(spark, rows, schema).coalesce(1)))
+        results.append(materialize(local_frame(spark, rows, schema)))
     return union_all(results)
 
 

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.distributed.frames import concurrently, local_frame, union_all
+from clickcast.distributed.frames import arrow_frame, concurrently, local_frame, union_all
 from clickcast.distributed.workspace import scratch_path
 from clickcast.functions.draws import DEFAULT_SEED, fold_number
 from clickcast.models.forest import LEAF, Forest
@@ -90,10 +90,11 @@ def import_tree(spark: SparkSession, path: str, model_id: int) -> DataFrame:
         .sort_by("id")
     )
     node_numbers = [1] * len(saved)
-    for parent, (left, right) in enumerate(zip(saved["leftChild"].to_pylist(), saved["rightChild"].to_pylist())):
+    children = zip(saved["leftChild"].to_pylist(), saved["rightChild"].to_pylist(), strict=True)
+    for parent, (left, right) in enumerate(children):
         if left >= 0:
             node_numbers[left], node_numbers[right] = 2 * node_numbers[parent], 2 * node_numbers[parent] + 1
-    return spark.createDataFrame(saved.append_column("node_no", pa.array(node_numbers, pa.int64()))).selectExpr(
+    return arrow_frame(spark, saved.append_column("node_no", pa.array(node_numbers, pa.int64()))).selectExpr(
         f"bigint({model_id}) AS model_id",
         "node_no",
         "feature_no",
@@ -105,6 +106,18 @@ def import_tree(spark: SparkSession, path: str, model_id: int) -> DataFrame:
     )
 
 
+def import_rdd_tree(spark: SparkSession, path: str, model_id: int) -> DataFrame:
+    """The node table of such a tree saved by the older ``pyspark.mllib``, which already numbers nodes this way."""
+    return spark.read.parquet(f"{path}/data").selectExpr(
+        f"bigint({model_id}) AS model_id",
+        "bigint(nodeId) AS node_no",
+        f"if(isLeaf, {LEAF}, split.feature) AS feature_no",
+        "if(isLeaf, 0D, split.threshold) AS threshold",
+        "int(predict.predict) AS node_class",
+        "if(predict.predict = 1, predict.prob, 1 - predict.prob) AS click_prob",
+    )
+
+
 def cross_validate(
     examples: DataFrame, settings: TreeSettings = TreeSettings(), folds: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:

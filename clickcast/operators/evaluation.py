@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcast.distributed.frames import union_tagged
 from clickcast.functions import metrics
 from clickcast.functions.draws import DEFAULT_SEED
 
@@ -55,6 +56,25 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def rank_models(learners: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Ranks models by AUC within their learner; the lowest ``model_id`` wins a tie.
+
+    Each learner gives its table of saved models and the examples that they scored. A model that scored nothing is
+    still listed.
+    """
+    matrices = {
+        learner: saved.select("model_id").distinct().join(confusion(scored, ["model_id"]), "model_id", "left")
+        for learner, (saved, scored) in learners.items()
+    }
+    standing = Window.partitionBy("learner").orderBy(F.desc_nulls_last("auc"), "model_id")
+    return (
+        union_tagged("learner", matrices)
+        .fillna(0, list(metrics.CELLS))
+        .select("*", metrics.error_rate(), metrics.auc())
+        .withColumn("rank_no", F.row_number().over(standing))
+    )
+
+
 def evaluate_segments(scored: DataFrame) -> DataFrame:
     """Each model's confusion matrix by destination, by week and by both. The coarser two sum the finest."""
     keys = ["model_name", "destination_id", "week_start"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickcast.distributed.joins import lookup_join
 from clickcast.functions.metrics import is_known
 from clickcast.operators.impressions import distinct_impressions
 
@@ -34,3 +35,10 @@ def settle_labels(impressions: DataFrame, updates: DataFrame) -> DataFrame:
             (~unchanged).alias("changed"),
         )
     )
+
+
+def unmatched_updates(settled: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates that name an impression missing from the result of ``settle_labels``."""
+    named = updates.select("impression_id", F.lit(True).alias("is_unknown")).distinct()
+    unknown = named.join(settled.where("update_count > 0"), "impression_id", "left_anti")
+    return lookup_join(updates, unknown, ["impression_id"]).where("is_unknown").select(*updates.columns)

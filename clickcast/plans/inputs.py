@@ -19,10 +19,6 @@ def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_scores(read_table(spark, data_dir, "score_log"))
 
 
-def read_trees(spark: SparkSession, data_dir: str) -> Forest:
-    return Forest(read_table(spark, data_dir, "tree_nodes"))
-
-
 def read_click_tree(spark: SparkSession, data_dir: str) -> Forest:
     """The newest saved tree."""
     return Forest.newest(read_table(spark, data_dir, "tree_nodes"))

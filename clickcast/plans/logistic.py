@@ -13,6 +13,7 @@ from clickcast.functions.draws import split_name
 from clickcast.jobs.refresh import ModelRefresh
 from clickcast.layouts import BOOKING
 from clickcast.models.descent import Descent, DescentSettings, TrainingSet, fit_logistic
+from clickcast.models.estimator import GradientDescentClassifier
 from clickcast.models.linear import Scaler
 from clickcast.models.studies import backtest_by_month, click_feature_uplift, fit_per_site
 from clickcast.models.tuning import LOGISTIC_SPACE
@@ -25,21 +26,18 @@ def _training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_examples(spark, data_dir, "booking_train_lines")
 
 
-def _saved_weights(spark: SparkSession, descent: Descent, output: str | None) -> DataFrame:
-    saved = publish(descent.model.to_table(spark, model_id=1), output or scratch_path(spark, "booking-model"))
-    return saved.select("feature_no", "weight", F.lit(descent.iteration).alias("iterations")).where("iterations > 0")
-
-
-def logreg_sgd_train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The weights of the default mini-batch descent on the training split alone."""
+def logreg_sgd_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of the default mini-batch descent on the training split alone, fitted as a ``pyspark.ml`` stage."""
     train = _training_examples(spark, data_dir).where(split_name() == "train")
-    return _saved_weights(spark, fit_logistic(train, BOOKING.width, LOGISTIC_SPACE.default), output)
+    model = GradientDescentClassifier(keyCol="line_id").fit(train).linear_model
+    return model.to_table(spark, model_id=1).select("feature_no", "center", "spread", "weight")
 
 
 def booking_logreg_full_batch_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Trains on all lines by full-batch descent, saves the model with its scaler, and returns the weights."""
-    descent = fit_logistic(_training_examples(spark, data_dir), BOOKING.width, DescentSettings())
-    return _saved_weights(spark, descent, output)
+    end = fit_logistic(_training_examples(spark, data_dir), BOOKING.width, DescentSettings())
+    saved = publish(end.model.to_table(spark, model_id=1), output or scratch_path(spark, "booking-model"))
+    return saved.select("feature_no", "weight", F.lit(end.iteration).alias("iterations")).where("iterations > 0")
 
 
 def booking_logreg_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:

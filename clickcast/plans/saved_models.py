@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.distributed.frames import union_all, union_tagged
 from clickcast.distributed.workspace import scratch_path
-from clickcast.functions import metrics
 from clickcast.layouts import BOOKING, CLICK, Layout
-from clickcast.models.forest import Forest
+from clickcast.models.forest import Forest, saved_forests
 from clickcast.models.linear import newest_linear_model, saved_linear_models, score_with_each
 from clickcast.models.serving import Model, outage_impact, predicted_rates, rank_results, scaling_audit
-from clickcast.operators.evaluation import confusion
+from clickcast.operators.evaluation import rank_models
 from clickcast.operators.impressions import distinct_impressions, feature_vector
-from clickcast.plans.inputs import read_booking_model, read_click_tree, read_examples, read_trees
+from clickcast.plans.inputs import read_booking_model, read_click_tree, read_examples
 from clickcast.sources.store import publish
 from clickcast.sources.tables import read_table
 
@@ -77,27 +75,11 @@ def two_stage_search_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_models_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks the saved models of each kind by their AUC on the scoring input."""
-    trees, weights = read_trees(spark, data_dir), read_table(spark, data_dir, "linear_weights")
-    bookings = _held_out(spark, data_dir, BOOKING)
-    scored = {
-        "tree": trees.score(_held_out(spark, data_dir, CLICK)),
-        "logistic": union_all(score_with_each(bookings, models) for models in saved_linear_models(weights)),
-    }
-    matrices = union_tagged("learner", {name: confusion(rows, ["model_id"]) for name, rows in scored.items()})
-    entrants = union_tagged(
-        "learner",
-        {
-            "tree": trees.nodes.where("node_no = 1").select("model_id"),
-            "logistic": weights.where("feature_no = 0").select("model_id"),
-        },
-    )
-    standing = Window.partitionBy("learner").orderBy(F.desc_nulls_last("auc"), "model_id")
-    return (
-        entrants.join(matrices, ["learner", "model_id"], "left")
-        .fillna(0, list(metrics.CELLS))
-        .select("*", metrics.error_rate(), metrics.auc())
-        .withColumn("rank_no", F.row_number().over(standing))
-    )
+    nodes, weights = read_table(spark, data_dir, "tree_nodes"), read_table(spark, data_dir, "linear_weights")
+    clicks, bookings = _held_out(spark, data_dir, CLICK), _held_out(spark, data_dir, BOOKING)
+    by_trees = union_all(forest.score(clicks) for forest in saved_forests(nodes))
+    by_weights = union_all(score_with_each(bookings, models) for models in saved_linear_models(weights))
+    return rank_models({"tree": (nodes, by_trees), "logistic": (weights, by_weights)})
 
 
 def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:

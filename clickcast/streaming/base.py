@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickcast.sources.store import KeyedTable
@@ -56,10 +54,5 @@ def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 
 def days_of(rows: DataFrame, column: str) -> list:
-    """The distinct values of a date column, in order. The calendar bounds their number."""
+    """The distinct values of a column of days, in order. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
-
-
-def on_days(column: str, days: Sequence) -> Column:
-    """A filter that Parquet can skip partitions and row groups by."""
-    return F.expr(f"{column} IN ({', '.join(f'DATE{str(day)!r}' for day in days) or 'NULL'})")

@@ -1,16 +1,15 @@
 """Jobs that must remember every row, because a copy or a partner may arrive any time later.
 
 No watermark can bound that memory, and a state store would have to hold the whole log on the executors. So the
-rows seen so far are kept as Parquet on shared storage, partitioned by month, and a batch reads only the days
+rows seen so far are kept as Parquet on shared storage, partitioned by time, and a batch reads only the days
 that its own rows can meet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,7 +19,17 @@ from clickcast.functions.metrics import is_known
 from clickcast.operators.evaluation import has_score, served_prediction
 from clickcast.operators.impressions import search_date
 from clickcast.sources.store import AppendTable, KeyedTable
-from clickcast.streaming.base import StreamJob, days_of, on_days
+from clickcast.streaming.base import StreamJob, days_of
+
+_DAYS_PER_PARTITION = 14
+
+
+def _day_no(time: Column | str) -> Column:
+    return F.unix_date(F.to_date(time)).alias("day")
+
+
+def _one_of(column: str, values: Iterable[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, values)) or 'NULL'})"
 
 
 class SeenRows:
@@ -30,20 +39,23 @@ class SeenRows:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
-        self._table = AppendTable(spark, path, schema + ", day date, month date", ["month"])
+        self._table = AppendTable(spark, path, schema + ", day int, fortnight bigint", ["fortnight"])
         self._key = key
 
     def add(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Stores and returns the rows that no earlier batch brought."""
-        fresh = batch.withColumn("month", F.trunc("day", "month")).select(*self._table.schema.names).distinct()
+        fortnight = F.floor(F.col("day") / _DAYS_PER_PARTITION)
+        fresh = batch.withColumn("fortnight", fortnight).select(*self._table.schema.names).distinct()
         if batch_no:
             fresh = fresh.join(self.read(days_of(batch, "day"), before=batch_no), self._key, "left_anti")
-        self._table.append(fresh.sortWithinPartitions("month", "day"), batch_no)
-        return self._table.read_commit(batch_no).drop("month")
+        self._table.append(fresh.sortWithinPartitions("fortnight", "day"), batch_no)
+        return self._table.read_commit(batch_no).drop("fortnight")
 
-    def read(self, days: Sequence[date], before: int) -> DataFrame:
-        months = sorted({day.replace(day=1) for day in days})
-        return self._table.read(before).where(on_days("month", months) & on_days("day", days)).drop("month")
+    def read(self, days: Sequence[int], before: int) -> DataFrame:
+        """The rows of these days from the batches numbered below ``before``."""
+        fortnights = {day // _DAYS_PER_PARTITION for day in days}
+        rows = self._table.read(before).where(_one_of("fortnight", fortnights)).where(_one_of("day", days))
+        return rows.drop("fortnight")
 
 
 class PropertyRates(StreamJob):
@@ -67,7 +79,7 @@ class PropertyRates(StreamJob):
 
     def _writer(self, impressions: DataFrame) -> DataStreamWriter:
         rows = impressions.where("property_id IS NOT NULL").select(
-            "impression_id", "property_id", search_date(), "clicked", "booked", F.to_date("logged_at").alias("day")
+            "impression_id", "property_id", search_date(), "clicked", "booked", _day_no("logged_at")
         )
         return rows.writeStream.foreachBatch(self._update)
 
@@ -123,7 +135,7 @@ class LateLabelJoin(StreamJob):
         )
         updates = label_updates.where(is_known("clicked") | is_known("booked"))
         both = scores.unionByName(updates, allowMissingColumns=True)
-        dated = both.withColumn("day", F.to_date(F.coalesce("scored_at", "updated_at")))
+        dated = both.select("*", _day_no(F.coalesce("scored_at", "updated_at")))
         return dated.writeStream.foreachBatch(self._join)
 
     def _join(self, batch: DataFrame, batch_no: int) -> None:
@@ -140,14 +152,14 @@ class LateLabelJoin(StreamJob):
             pairs = pairs.unionByName(self._pair(earlier_scores, new_updates))
         self.pairs.append(pairs, batch_no)
 
-    def _reach(self, rows: DataFrame, direction: int) -> list[date]:
+    def _reach(self, rows: DataFrame, direction: int) -> list[int]:
         """The days on which partners of these rows can lie, after them or before them."""
-        steps = [timedelta(days=direction * step) for step in range(self._window_days + 1)]
+        steps = [direction * step for step in range(self._window_days + 1)]
         return sorted({day + step for day in days_of(rows, "day") for step in steps})
 
     def _pair(self, scores: DataFrame, updates: DataFrame) -> DataFrame:
         """Joins on the impression and on a period as long as the window, so rows far apart in time never meet."""
-        period = f"floor(unix_date(day) / {max(self._window_days, 1)})"
+        period = f"floor(day / {max(self._window_days, 1)})"
         scores = scores.selectExpr("* EXCEPT (day)", f"{period} AS period")
         updates = updates.selectExpr("* EXCEPT (day)", f"explode(array({period} - 1, {period})) AS period")
         in_window = f"updated_at BETWEEN scored_at AND scored_at + INTERVAL {self._window_days} DAYS"

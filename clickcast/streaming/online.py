@@ -61,7 +61,7 @@ class OnlineLogistic(StreamJob):
                 (gradient,) = training_set.gradients([descent])
                 descent = descent.step(gradient)
                 versions.append((day, descent.iteration, gradient.rows, descent.model.weights))
-        self.versions.upsert(local_frame(self.spark, versions, self.versions.schema).coalesce(1), batch_no)
+        self.versions.upsert(local_frame(self.spark, versions, self.versions.schema), batch_no)
 
     def _descent_before(self, day: date) -> Descent:
         last = self.versions.read().where(F.col("landed_date") < day).orderBy(F.desc("landed_date")).first()

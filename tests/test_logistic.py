@@ -2,13 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.mllib.classification import LogisticRegressionWithSGD
 from pyspark.mllib.regression import LabeledPoint
 
 from clickcast.functions.draws import random_bits, split_name
 from clickcast.jobs.refresh import ModelRefresh
-from clickcast.models import blocks, descent, linear
+from clickcast.models import blocks, descent, forest, linear
 from clickcast.models.descent import Descent, DescentSettings, TrainingSet
+from clickcast.models.estimator import GradientDescentClassifier
 from clickcast.models.linear import LinearModel, Scaler, newest_linear_model, score_with_each
 from clickcast.plans import logistic, logistic_sql, saved_models, saved_models_sql
 from clickcast.plans.inputs import read_examples
@@ -92,6 +95,20 @@ def test_the_default_mini_batch_fit_equals_a_plain_loop_over_the_same_batches(sp
     assert weights == pytest.approx(expected, abs=1e-7)
 
 
+def test_the_classifier_is_a_stage_of_a_saved_spark_ml_model(spark, tmp_path):
+    rows = examples_of(spark, POINTS).selectExpr("features[0] AS a", "features[1] AS b", "int(label) AS y")
+    classifier = GradientDescentClassifier(featuresCol="x", labelCol="y", miniBatchFraction=1.0, standardization=False)
+    stages = Pipeline(stages=[VectorAssembler(inputCols=["a", "b"], outputCol="x"), classifier])
+    stages.fit(rows, {classifier.maxIter: 2}).save(str(tmp_path / "model"))
+
+    model = PipelineModel.load(str(tmp_path / "model"))
+    scored = model.transform(rows)
+
+    assert model.stages[-1].linear_model.weights == pytest.approx((2.288036, 3.766763), abs=1e-6)
+    assert scored.columns == ["a", "b", "y", "x", "probability", "prediction"]
+    assert [row.prediction for row in scored.collect()] == [0, 0, 1, 0, 1, 1, 1, 1]
+
+
 def test_a_lost_cache_is_rebuilt(spark):
     start = Descent.start(Scaler.identity(2), DescentSettings(3, batch_fraction=0.8))
     with TrainingSet(examples_of(spark, POINTS)) as training_set:
@@ -138,4 +155,5 @@ def test_a_stopped_refresh_resumes_without_repeating_an_iteration(spark, small_d
 )
 def test_more_models_than_fit_in_one_pass_give_the_same_rows(spark, odd_dir, monkeypatch, query, sql):
     monkeypatch.setattr(linear, "MAX_MODELS_PER_PASS", 2)
+    monkeypatch.setattr(forest, "MAX_TREES_PER_PASS", 2)
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir, tolerance=1e-7)

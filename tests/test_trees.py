@@ -12,7 +12,7 @@ from clickcast.models import forest
 from clickcast.models.exact_tree import best_split_per_feature, grow_exact_tree
 from clickcast.models.forest import Forest, cut_at_depth
 from clickcast.models.tree_analysis import describe
-from clickcast.models.tree_fit import TreeSettings, cached_vectors, fit_tree, import_tree
+from clickcast.models.tree_fit import TreeSettings, cached_vectors, fit_tree, import_rdd_tree, import_tree
 from clickcast.plans import extracts, trees
 from clickcast.plans.inputs import read_examples
 from clickcast.sources.store import Journal
@@ -25,11 +25,14 @@ def predictions(model, examples):
     return dict(model.score(examples).select("line_id", "prediction").collect())
 
 
-def independent_predictions(spark, train, features):
-    """From the default tree of the RDD interface."""
+def independent_tree(spark, train):
+    """The default tree, fitted through the RDD interface."""
     points = spark.sparkContext.parallelize(list(map(LabeledPoint, train.labels, train.features)), 1)
-    model = DecisionTree.trainClassifier(points, 2, {}, "entropy", 10, 10)
-    return model.predict(spark.sparkContext.parallelize(features.tolist(), 1)).collect()
+    return DecisionTree.trainClassifier(points, 2, {}, "entropy", 10, 10)
+
+
+def independent_predictions(spark, train, features):
+    return independent_tree(spark, train).predict(spark.sparkContext.parallelize(features.tolist(), 1)).collect()
 
 
 def test_a_stump_and_its_rules(spark):
@@ -74,6 +77,15 @@ def test_an_imported_tree_predicts_as_spark_ml_does_and_its_top_is_the_shallower
             assert predictions(Forest(cut_at_depth(nodes, depth)), examples) == expected
 
 
+def test_a_tree_saved_by_the_rdd_interface_can_be_taken_over(spark, small_dir, tmp_path):
+    train, held_out = (brute_force.examples(small_dir, f"click_{role}_lines") for role in ("train", "score"))
+    independent_tree(spark, train).save(spark.sparkContext, str(tmp_path / "tree"))
+    tree = Forest(import_rdd_tree(spark, str(tmp_path / "tree"), model_id=1))
+    rows = tree.score(read_examples(spark, small_dir, "click_score_lines")).orderBy("line_id").collect()
+    assert [row.prediction for row in rows] == independent_predictions(spark, train, held_out.features)
+    assert all(row.prediction == (row.probability > 0.5) for row in rows)
+
+
 @pytest.mark.parametrize(
     ("inline_nodes", "broadcast_bytes", "depth"), [(4096, 1 << 20, 30), (5, 1 << 20, 30), (20, 0, 4)]
 )

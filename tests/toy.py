@@ -7,4 +7,4 @@ POINTS = [(-2, 1, 0), (-1, -1, 0), (-0.5, 0.5, 1), (0, -2, 0), (0.5, 1.5, 1), (1
 
 def examples_of(spark, points):
     rows = [(number, point[-1], list(point[:-1])) for number, point in enumerate(points)]
-    return local_frame(spark, rows, "line_id bigint, label double, features array<double>").coalesce(2)
+    return local_frame(spark, rows, "line_id bigint, label double, features array<double>")
