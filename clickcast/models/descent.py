@@ -13,11 +13,11 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickcast.distributed.workspace import materialize
 from clickcast.functions.arrays import array_of
 from clickcast.functions.draws import DEFAULT_SEED, random_bits
 from clickcast.models import blocks
@@ -107,8 +107,9 @@ class TrainingSet:
     """Examples (``label``, ``features``) packed and cached for the length of a ``with`` block.
 
     ``key`` names a unique column from which mini-batches are drawn, so they do not depend on partitioning.
-    ``group`` names an integer column for models that learn from part of the examples. The cache keeps its
-    lineage, and the blocks of a lost executor are rebuilt.
+    ``group`` names an integer column for models that learn from part of the examples. The blocks are
+    checkpointed before they are cached, so those of a lost executor are read back instead of rebuilt from the
+    input, and no iteration has to plan the steps that made them.
     """
 
     def __init__(self, examples: DataFrame, key: str = "line_id", group: str | None = None, seed: int = DEFAULT_SEED):
@@ -120,11 +121,11 @@ class TrainingSet:
         )
         if group:
             rows = rows.sortWithinPartitions("group_no")
-        self._blocks = rows.mapInArrow(blocks.pack, blocks.BLOCK_SCHEMA)
+        self._packed = rows.mapInArrow(blocks.pack, blocks.BLOCK_SCHEMA)
         self._sums_schema = StructType.fromDDL(blocks.SUMS_SCHEMA)
 
     def __enter__(self) -> TrainingSet:
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._blocks = materialize(self._packed).persist()
         self._tasks = self._blocks.rdd.getNumPartitions()
         return self
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections import defaultdict
@@ -22,6 +23,8 @@ from clickcast.models.tree_analysis import depth_curve, node_traffic
 from clickcast.models.tree_fit import FITTED_SCHEMA, TreeSettings, cached_vectors, fit_vectors
 from clickcast.operators.evaluation import confusion
 
+_ROWS_PER_DEEP_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -75,10 +78,14 @@ class TreeLearner:
         for settings in pending:
             families[settings.impurity, settings.max_bins].append(settings)
         with cached_vectors(self.train) as vectors:
-            fits = [partial(self._run_family, vectors, family, record) for family in families.values()]
+            spark = vectors.sparkSession
+            busy = 2 * spark.sparkContext.defaultParallelism
+            # Every partition sends a histogram for every node, which for deep trees outweighs reading the rows.
+            if deep_fits := sum(any(settings.is_deep for settings in family) for family in families.values()):
+                vectors = vectors.coalesce(math.ceil(max(busy / deep_fits, vectors.count() / _ROWS_PER_DEEP_TASK)))
             # Each fit caches its own binned copy, so only as many run at once as it takes to keep the cores busy.
-            cores = vectors.sparkSession.sparkContext.defaultParallelism
-            concurrently(vectors.sparkSession, fits, at_once=2 + 2 * cores // max(vectors.rdd.getNumPartitions(), 1))
+            fits = [partial(self._run_family, vectors, family, record) for family in families.values()]
+            concurrently(spark, fits, at_once=4 + busy // max(vectors.rdd.getNumPartitions(), 1))
 
     def _run_family(self, vectors: DataFrame, family: Sequence[TreeSettings], record: Recorder) -> None:
         started = time.perf_counter()

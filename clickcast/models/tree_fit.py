@@ -36,6 +36,11 @@ class TreeSettings:
     max_depth: int = 10
     max_bins: int = 10
 
+    @property
+    def is_deep(self) -> bool:
+        """Whether the tree can have so many nodes that they, and not the rows, dominate the cost of a fit."""
+        return self.max_depth > 12
+
 
 @contextmanager
 def cached_vectors(examples: DataFrame, *keep: str) -> Iterator[DataFrame]:
@@ -55,7 +60,12 @@ def fit_vectors(vectors: DataFrame, settings: TreeSettings, model_id: int = 1, s
     if vectors.isEmpty():
         return local_frame(spark, [(model_id, 1, LEAF, 0.0, 0, 0.0, 0, 0)], FITTED_SCHEMA)
     classifier = DecisionTreeClassifier(
-        impurity=settings.impurity, maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=seed
+        impurity=settings.impurity,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        seed=seed,
+        cacheNodeIds=settings.is_deep,
+        checkpointInterval=5,
     )
     path = scratch_path(spark, "tree")
     classifier.fit(vectors).save(path)

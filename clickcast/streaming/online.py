@@ -48,7 +48,7 @@ class OnlineLogistic(StreamJob):
         return lines.withColumn("landed_date", F.to_date("landed_at")).writeStream.foreachBatch(self._learn)
 
     def _learn(self, lines: DataFrame, batch_no: int) -> None:
-        self.examples.append(valid_examples(lines.hint("rebalance", "landed_date"), self._layout), batch_no)
+        self.examples.append(valid_examples(lines, self._layout), batch_no)
         first_day = self.examples.read_commit(batch_no).agg(F.min("landed_date")).first()[0]
         if first_day is None or batch_no in self.versions.commits():
             return
