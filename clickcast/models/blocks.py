@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 BLOCK_SCHEMA = "group_no int, pivot binary, features binary, labels binary, keys binary"
-SUMS_SCHEMA = "model_no int, sums array<double>"
 
 _PIVOT_STRIDE = 16
 
@@ -75,8 +74,10 @@ def sum_gradients(
     sums = np.zeros((len(centers), 2 + centers.shape[1]))
     for batch in batches:
         for group, *buffers in zip(*batch.columns, strict=True):
-            pivot, features, labels, keys = _unpack(*buffers)
             mine = np.flatnonzero((group_ranges[:, 0] <= group.as_py()) & (group.as_py() < group_ranges[:, 1]))
+            if not mine.size:
+                continue
+            pivot, features, labels, keys = _unpack(*buffers)
             offsets = pivot - centers[mine]
             margins = coefficients[mine] @ features
             margins += (coefficients[mine] * offsets).sum(axis=1, keepdims=True)
@@ -100,5 +101,10 @@ def sum_gradients(
     yield pa.RecordBatch.from_pydict({"model_no": reached, "sums": totals})
 
 
+def pack_and_sum(batches: Iterator[pa.RecordBatch], **models) -> Iterator[pa.RecordBatch]:
+    """Both steps in one task."""
+    return sum_gradients(pack(batches), **models)
+
+
 # These functions travel with their tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,14 +8,14 @@ their settings, their scaler and the groups of examples that they learn from, an
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from clickcast.distributed.workspace import materialize
 from clickcast.functions.arrays import array_of
@@ -28,6 +28,8 @@ ALL_GROUPS = range(-(2**31), 2**31)
 # Up to this many partial sums are added by the application; more are added by a shuffle first.
 MAX_COLLECTED_SUMS = 20_000
 
+_SUMS_SCHEMA = StructType().add("model_no", "integer").add("sums", ArrayType(DoubleType()))
+
 
 @dataclass(frozen=True)
 class DescentSettings:
@@ -103,6 +105,43 @@ class Descent:
         return replace(self, model=model, iteration=progress["iteration"], converged=progress["converged"])
 
 
+def _rows_to_pack(examples: DataFrame, key: str, group: str | None, seed: int) -> DataFrame:
+    return examples.select(
+        F.expr(f"int({group or 0}) AS group_no"),
+        F.expr("double(label) AS label"),
+        random_bits(key, "batch", seed).alias("key"),
+        F.expr("cast(features AS array<double>) AS features"),
+    )
+
+
+def _gradients(
+    rows: DataFrame, tasks: int, summer: Callable, descents: Sequence[Descent], with_loss: bool = False
+) -> list[Gradient]:
+    """Runs one of the summing functions of ``blocks`` over rows in that many partitions, and adds up its results."""
+    spreads = np.array([descent.model.scaler.spread for descent in descents], dtype=float)
+    scales = np.divide(1.0, spreads, out=np.zeros_like(spreads), where=spreads > 0)
+    task = partial(
+        summer,
+        centers=np.array([descent.model.scaler.center for descent in descents]),
+        coefficients=np.array([descent.model.weights for descent in descents]) * scales,
+        group_ranges=np.array([(descent.groups.start, descent.groups.stop) for descent in descents]),
+        fractions=np.array([descent.settings.batch_fraction for descent in descents]),
+        iterations=np.array([descent.iteration + 1 for descent in descents]),
+        with_loss=with_loss,
+    )
+    totals = np.zeros((len(descents), 2 + scales.shape[1]))
+    partials = rows.mapInArrow(task, _SUMS_SCHEMA)
+    if tasks * len(descents) > MAX_COLLECTED_SUMS:
+        partials = partials.groupBy("model_no").agg(array_of(f"sum(sums[{n}])" for n in range(totals.shape[1])))
+    for model_no, sums in partials.collect():
+        totals[model_no] += sums
+    means = totals / np.maximum(totals[:, :1], 1)
+    return [
+        Gradient(int(count), float(mean[1]), mean[2:] * scale)
+        for count, mean, scale in zip(totals[:, 0], means, scales, strict=True)
+    ]
+
+
 class TrainingSet:
     """Examples (``label``, ``features``) packed and cached for the length of a ``with`` block.
 
@@ -113,16 +152,10 @@ class TrainingSet:
     """
 
     def __init__(self, examples: DataFrame, key: str = "line_id", group: str | None = None, seed: int = DEFAULT_SEED):
-        rows = examples.select(
-            (F.col(group) if group else F.lit(0)).cast("int").alias("group_no"),
-            F.col("label").cast("double"),
-            random_bits(key, "batch", seed).alias("key"),
-            F.col("features").cast("array<double>"),
-        )
+        rows = _rows_to_pack(examples, key, group, seed)
         if group:
             rows = rows.sortWithinPartitions("group_no")
         self._packed = rows.mapInArrow(blocks.pack, blocks.BLOCK_SCHEMA)
-        self._sums_schema = StructType.fromDDL(blocks.SUMS_SCHEMA)
 
     def __enter__(self) -> TrainingSet:
         self._blocks = materialize(self._packed).persist()
@@ -134,34 +167,7 @@ class TrainingSet:
 
     def gradients(self, descents: Sequence[Descent], with_loss: bool = False) -> list[Gradient]:
         """The gradient for each descent's next iteration, all from one pass."""
-        spreads = np.array([descent.model.scaler.spread for descent in descents])
-        scales = np.divide(1.0, spreads, out=np.zeros_like(spreads), where=spreads > 0)
-        group_ranges = np.array([(descent.groups.start, descent.groups.stop) for descent in descents])
-        task = partial(
-            blocks.sum_gradients,
-            centers=np.array([descent.model.scaler.center for descent in descents]),
-            coefficients=np.array([descent.model.weights for descent in descents]) * scales,
-            group_ranges=group_ranges,
-            fractions=np.array([descent.settings.batch_fraction for descent in descents]),
-            iterations=np.array([descent.iteration + 1 for descent in descents]),
-            with_loss=with_loss,
-        )
-        needed = range(group_ranges[:, 0].min(), group_ranges[:, 1].max())
-        cached = self._blocks
-        if needed != ALL_GROUPS:
-            cached = cached.where(f"group_no >= {needed.start} AND group_no < {needed.stop}")
-
-        totals = np.zeros((len(descents), 2 + scales.shape[1]))
-        partials = cached.mapInArrow(task, self._sums_schema)
-        if self._tasks * len(descents) > MAX_COLLECTED_SUMS:
-            partials = partials.groupBy("model_no").agg(array_of(f"sum(sums[{n}])" for n in range(totals.shape[1])))
-        for model_no, sums in partials.collect():
-            totals[model_no] += sums
-        means = totals / np.maximum(totals[:, :1], 1)
-        return [
-            Gradient(int(rows), float(mean[1]), mean[2:] * scale)
-            for rows, mean, scale in zip(totals[:, 0], means, scales, strict=True)
-        ]
+        return _gradients(self._blocks, self._tasks, blocks.sum_gradients, descents, with_loss)
 
     def iterate(self, descents: Sequence[Descent]) -> Iterator[list[Descent]]:
         """Yields all descents after each pass, until every one has finished."""
@@ -186,6 +192,20 @@ class TrainingSet:
             descents = [descent.step(gradient) for descent, gradient in measured if not descent.finished]
 
 
+def step_through(
+    examples: DataFrame, group: str, numbers: Sequence[int], descent: Descent
+) -> Iterator[tuple[Descent, int]]:
+    """Takes one step on each numbered group in turn, and yields the descent after it and the group's size.
+
+    Each example is used once, so nothing is cached; ``group`` should follow from the table's partitioning.
+    """
+    rows = _rows_to_pack(examples, "line_id", group, DEFAULT_SEED).coalesce(MAX_COLLECTED_SUMS)
+    for number in numbers:
+        (gradient,) = _gradients(rows.where(f"group_no = {number}"), MAX_COLLECTED_SUMS, blocks.pack_and_sum, [descent])
+        descent = descent.step(gradient)
+        yield descent, gradient.rows
+
+
 def fit_logistic(examples: DataFrame, width: int, settings: DescentSettings) -> Descent:
     """Standardizes the examples and descends from zero weights."""
     start = Descent.start(Scaler.fit(examples, width), settings)

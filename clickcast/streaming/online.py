@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickcast.distributed.frames import local_frame
 from clickcast.layouts import Layout
-from clickcast.models.descent import Descent, DescentSettings, TrainingSet
+from clickcast.models.descent import Descent, DescentSettings, step_through
 from clickcast.models.linear import LinearModel
 from clickcast.operators.lines import valid_examples
 from clickcast.sources.store import AppendTable, KeyedTable
@@ -53,14 +52,13 @@ class OnlineLogistic(StreamJob):
         if first_day is None or batch_no in self.versions.commits():
             return
         affected = self.examples.read().where(F.col("landed_date") >= first_day)
-        descent, versions = self._descent_before(first_day), []
-        with TrainingSet(affected.withColumn("day_no", F.unix_date("landed_date")), group="day_no") as training_set:
-            for day in days_of(affected, "landed_date"):
-                day_no = (day - _EPOCH).days
-                descent = replace(descent, groups=range(day_no, day_no + 1))
-                (gradient,) = training_set.gradients([descent])
-                descent = descent.step(gradient)
-                versions.append((day, descent.iteration, gradient.rows, descent.model.weights))
+        numbered = affected.withColumn("day_no", F.unix_date("landed_date"))
+        day_numbers = days_of(numbered, "day_no")
+        steps = step_through(numbered, "day_no", day_numbers, self._descent_before(first_day))
+        versions = [
+            (_EPOCH + timedelta(day_no), descent.iteration, line_count, descent.model.weights)
+            for day_no, (descent, line_count) in zip(day_numbers, steps, strict=True)
+        ]
         self.versions.upsert(local_frame(self.spark, versions, self.versions.schema), batch_no)
 
     def _descent_before(self, day: date) -> Descent:
