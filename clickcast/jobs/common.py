@@ -15,10 +15,6 @@ from clickcast.sources.store import Journal, publish
 
 log = logging.getLogger(__name__)
 
-QUARANTINE_SCHEMA = """
-    file_name string, line_no bigint, reason string, field_count int, field_no int, field_text string,
-    line_text string"""
-
 
 @dataclass(frozen=True)
 class Options:

@@ -39,7 +39,7 @@ class Prepared:
     @property
     def scaler(self) -> Scaler:
         """What turned raw features into the stored ones, if they were standardized."""
-        return Scaler(**{name: tuple(values) for name, values in self.report["scaler"].items()})
+        return Scaler.from_dict(self.report["scaler"])
 
 
 def prepare(lines: DataFrame, layout: Layout, output: str, standardize: bool, options: Options = Options()) -> Prepared:

@@ -33,6 +33,11 @@ class Scaler:
     def identity(cls, width: int) -> Scaler:
         return cls((0.0,) * width, (1.0,) * width)
 
+    @classmethod
+    def from_dict(cls, stored: Mapping) -> Scaler:
+        """The inverse of ``dataclasses.asdict``, also after a trip through JSON."""
+        return cls(tuple(stored["center"]), tuple(stored["spread"]))
+
     @classmethod
     def from_moments(cls, rows: Iterable[Row], width: int) -> Scaler:
         """From rows with ``feature_no``, ``mean`` and ``deviation``. A feature without a row becomes 0."""

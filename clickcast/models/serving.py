@@ -6,10 +6,12 @@ from collections.abc import Mapping
 from dataclasses import replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcast.distributed.frames import local_frame
+from clickcast.distributed.joins import lookup_join
+from clickcast.distributed.workspace import materialize
 from clickcast.functions import metrics
 from clickcast.functions.arrays import array_of
 from clickcast.layouts import CLICK_FEATURES
@@ -25,7 +27,7 @@ class Model(Protocol):
         """Adds ``probability`` and ``prediction`` to rows with raw ``features``."""
 
 
-def _weighted_confusion(prediction: str) -> list:
+def _weighted_confusion(prediction: str) -> list[Column]:
     """Confusion counts over rows that each stand for ``count`` examples."""
     return [
         F.expr(f"sum(if(label = {label} AND {prediction} = {predicted}, count, 0)) AS {cell}")
@@ -116,3 +118,57 @@ def rank_results(impressions: DataFrame, tree: Forest, booking_model: LinearMode
         .where(F.col("rank_no") <= top)
         .select("search_id", "rank_no", "impression_id", "property_id", "click_prob", "booking_prob", "joint_prob")
     )
+
+
+def rates_by_slot(impressions: DataFrame, tree: Forest) -> DataFrame:
+    """For each list slot, the observed click rate, the tree's estimate, and its estimate had the result come first.
+
+    If the last is much the same in every slot, the tree credits the position and not the properties shown there.
+    """
+    known = impressions.where(metrics.is_known("clicked"))
+    as_first = ["1" if name == "list_slot" else name for name in CLICK_FEATURES]
+    for name, sources in (("as_shown", CLICK_FEATURES), ("as_first", as_first)):
+        scored = tree.score(known.withColumn("features", feature_vector(sources)))
+        known = scored.select(*known.columns, F.col("probability").alias(name))
+    return (
+        distinct_impressions(known, "list_slot", "clicked", "as_shown", "as_first")
+        .groupBy("list_slot")
+        .agg(
+            F.count("*").alias("shown"),
+            F.avg("clicked").alias("click_rate"),
+            F.avg("as_shown").alias("mean_click_prob"),
+            F.avg("as_first").alias("first_slot_click_prob"),
+        )
+    )
+
+
+def compare_orders(impressions: DataFrame, tree: Forest, booking_model: LinearModel, top: int) -> DataFrame:
+    """How high the first booked result of a search stands in the logged order and in that of ``rank_results``.
+
+    No search is sorted: the rank of its best booked result is one more than the number of results ahead of it.
+    """
+    scored = _score_with_both(impressions, tree, booking_model, "1")
+    joint_prob = (F.col("click_prob") * F.col("booking_prob")).alias("joint_prob")
+    orders = "stack(2, 'logged', nvl(double(list_slot), double('inf')), 'models', 0 - joint_prob) AS (ordering, place)"
+    results = materialize(distinct_impressions(scored, "search_id", "booked", "list_slot", joint_prob))
+    results = results.selectExpr("search_id", "impression_id", "booked", orders)
+    first_booked = (
+        results.where("booked = 1")
+        .groupBy("ordering", "search_id")
+        .agg(F.min(F.struct("place", "impression_id")).alias("first"))
+        .selectExpr("ordering", "search_id", "first.place AS booked_place", "first.impression_id AS booked_id")
+    )
+    is_ahead = "place < booked_place OR (place = booked_place AND impression_id < booked_id)"
+    return (
+        lookup_join(results, first_booked, ["ordering", "search_id"])
+        .where("booked_id IS NOT NULL")
+        .groupBy("ordering", "search_id")
+        .agg(F.expr(f"1 + count_if({is_ahead}) AS rank_no"))
+        .groupBy("ordering")
+        .agg(
+            F.expr("count(*) AS booked_searches"),
+            F.expr("avg(rank_no) AS mean_rank"),
+            F.expr("avg(1 / rank_no) AS mean_reciprocal_rank"),
+            F.expr(f"avg(int(rank_no <= {top})) AS top_share"),
+        )
+    )

@@ -20,7 +20,7 @@ from clickcast.models import linear
 from clickcast.models.descent import Descent, DescentSettings, TrainingSet
 from clickcast.models.linear import Scaler, score_by_id, score_with_each
 from clickcast.operators.evaluation import confusion
-from clickcast.operators.feature_stats import moments
+from clickcast.operators.feature_stats import moments_by
 from clickcast.operators.impressions import distinct_impressions, feature_vector, search_date, with_click_history
 
 _MONTH_NO = "year(search_date) * 12 + month(search_date) - 1 AS month_no"
@@ -50,7 +50,7 @@ def fit_per_site(impressions: DataFrame, settings: DescentSettings = DescentSett
     examples = materialize(examples.select("impression_id", "site", "label", "features"))
     # The label rides along as one more variable: it varies exactly if the site has both.
     with_label = examples.withColumn("features", F.array_append("features", F.col("label").cast("double")))
-    sites = _one_row_per_group(moments(with_label, ["site"]), "site").where(f"moments[{width}].deviation > 0")
+    sites = _one_row_per_group(moments_by(with_label, "site"), "site").where(f"moments[{width}].deviation > 0")
 
     schema = "site string, feature_no int, weight double, example_count bigint, iterations int"
     results = [local_frame(spark, [], schema)]
@@ -75,7 +75,7 @@ def _moments_of_earlier_months(examples: DataFrame) -> DataFrame:
     """For each month but the first, the moments of all earlier months, merged from those of single months."""
     earlier = Window.partitionBy("feature_no").orderBy("month_no").rowsBetween(Window.unboundedPreceding, -1)
     # Months are measured from the first month's mean, so that a large offset does not cancel out the variance.
-    monthly = moments(examples, ["month_no"]).withColumn(
+    monthly = moments_by(examples, "month_no").withColumn(
         "origin", F.first("mean").over(Window.partitionBy("feature_no").orderBy("month_no"))
     )
     squares = "(line_count - 1) * pow(deviation, 2) + line_count * pow(mean - origin, 2)"
@@ -142,7 +142,10 @@ def click_feature_uplift(impressions: DataFrame, settings: DescentSettings = Des
 def _compare_on_latest_month(
     examples: DataFrame, width: int, hidden: dict[str, Sequence[int]], settings: DescentSettings
 ) -> DataFrame:
-    """Fits one model for each variant, which hides some features, and tests it on the latest month."""
+    """Fits one model for each variant, which hides some features, and tests it on the latest month.
+
+    Without an earlier month to train on there is no model, and loss and AUC are null.
+    """
     is_test = F.col("month_no") == examples.agg(F.max("month_no")).first()[0]
     train = examples.where(~is_test)
     scaler = Scaler.fit(train, width)
@@ -154,6 +157,10 @@ def _compare_on_latest_month(
         .agg(F.count("*").alias("test_count"), F.avg(metrics.log_loss()).alias("log_loss"), *metrics.confusion_counts())
     )
     variants = local_frame(examples.sparkSession, enumerate(hidden), "model_id bigint, variant string")
+    was_trained = F.lit(ends[0].iteration > 0)
     return variants.join(measured, "model_id", "left").select(
-        "variant", F.coalesce("test_count", F.lit(0)).alias("test_count"), "log_loss", metrics.auc()
+        "variant",
+        F.coalesce("test_count", F.lit(0)).alias("test_count"),
+        F.when(was_trained, F.col("log_loss")).alias("log_loss"),
+        F.when(was_trained, metrics.auc()).alias("auc"),
     )

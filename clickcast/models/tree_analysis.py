@@ -39,8 +39,8 @@ def node_traffic(forest: Forest, examples: DataFrame) -> DataFrame:
 
 
 def list_nodes(traffic: DataFrame) -> DataFrame:
-    """One tree's nodes with their depth, and with null for the split of a leaf."""
-    return traffic.select(
+    """The nodes of a fitted tree with their depth, and with null for the split of a leaf. No examples give none."""
+    return traffic.where("line_count > 0").select(
         "node_no",
         node_depth().alias("depth"),
         F.expr(f"nullif(feature_no, {LEAF}) AS feature_no"),

@@ -66,6 +66,11 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str], by: str) -> DataF
     # An empty bucket counts as if its lowest point were 1.
     estimate = f"{_SKETCH_BUCKETS} * count(lowest) / (nvl(sum(lowest), 0) + ({_SKETCH_BUCKETS} - count(lowest)))"
     column_name = F.get(F.lit(list(columns)), F.col("column_no")).alias("column_name")
-    return merged.groupBy("grain", by, column_name).agg(
-        F.expr("sum(value_count) AS value_count"), F.expr(f"bigint(rint({estimate})) AS distinct_estimate")
+    nothing_overall = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr(
+        "'all' AS grain", "int(id) AS column_no", "0L AS value_count"
+    )
+    return (
+        merged.unionByName(nothing_overall, allowMissingColumns=True)
+        .groupBy("grain", by, column_name)
+        .agg(F.expr("sum(value_count) AS value_count"), F.expr(f"bigint(rint({estimate})) AS distinct_estimate"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import statistics
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,27 +10,39 @@ from pyspark.sql import functions as F
 
 from clickcast.distributed.frames import local_frame
 from clickcast.distributed.workspace import materialize
-from clickcast.functions.arrays import array_of, feature_rows
+from clickcast.functions.arrays import array_of, feature_rows, numbers_sql
 
 # The quantile sketch misses a rank by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
+_ORIGIN_ROWS = 15
 
 
-def deviation(value: str = "value") -> Column:
-    """Aggregate: the deviation with divisor n-1, and exactly 0 if all values are equal."""
-    return F.expr(f"if(min({value}) = max({value}), 0D, stddev_samp({value}))")
+def moments(examples: DataFrame) -> DataFrame:
+    """The ``moment_aggregates`` of each feature.
 
+    Values are measured from one that is typical of the first few examples, so that even a huge common offset costs
+    no precision. Any such origin gives the same statistics.
+    """
+    first_few = [row.features for row in examples.select("features").take(_ORIGIN_ROWS)]
+    origin = [statistics.median_low(values) for values in zip(*first_few, strict=True)] or [0.0]
+    values = examples.select(feature_rows())
+    return values.groupBy("feature_no").agg(*moment_aggregates(f"get({numbers_sql(origin, 'double')}, feature_no)"))
 
-def moments(examples: DataFrame, by: Sequence[str] = (), column: str = "features") -> DataFrame:
-    """``line_count``, ``mean``, ``deviation``, ``lowest`` and ``highest`` of each feature in each group."""
-    return examples.select(*by, feature_rows(column)).groupBy(*by, "feature_no").agg(*_moments())
 
+def moments_by(examples: DataFrame, group: str) -> DataFrame:
+    """The ``moment_aggregates`` of each feature within each group."""
+    return examples.select(group, feature_rows()).groupBy(group, "feature_no").agg(*moment_aggregates())
 
-def _moments() -> list[Column]:
+
+def moment_aggregates(origin_sql: str = "0") -> list[Column]:
+    """``line_count``, ``mean``, ``deviation``, ``lowest`` and ``highest`` of the column ``value``.
+
+    The deviation has the divisor n-1, and is exactly 0 if all values are equal.
+    """
     return [
         F.expr("count(*) AS line_count"),
-        F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
-        deviation().alias("deviation"),
+        F.expr(f"if(min(value) = max(value), min(value), {origin_sql} + avg(value - {origin_sql})) AS mean"),
+        F.expr(f"if(min(value) = max(value), 0D, stddev_samp(value - {origin_sql})) AS deviation"),
         F.expr("min(value) AS lowest"),
         F.expr("max(value) AS highest"),
     ]
@@ -45,8 +57,9 @@ def imputed_readings(examples: DataFrame, *keep: Column | str) -> DataFrame:
 
 def drift(train: DataFrame, score: DataFrame) -> DataFrame:
     """How each feature's mean, missing share and range in the scoring examples differ from the training ones."""
+    missing_share = F.expr("avg(int(is_missing))")
     one_per_feature = (
-        imputed_readings(train).groupBy("feature_no").agg(*_moments(), F.expr("avg(int(is_missing)) AS train_missing"))
+        imputed_readings(train).groupBy("feature_no").agg(*moment_aggregates(), missing_share.alias("train_missing"))
     )
     return (
         imputed_readings(score)
@@ -57,7 +70,7 @@ def drift(train: DataFrame, score: DataFrame) -> DataFrame:
             F.expr("avg(value) AS score_mean"),
             F.expr("try_divide(avg(value) - first(mean), first(deviation)) AS mean_shift"),
             F.expr("first(train_missing) AS train_missing"),
-            F.expr("avg(int(is_missing)) AS score_missing"),
+            missing_share.alias("score_missing"),
             F.expr("count_if(value < lowest OR value > highest) AS out_of_range"),
         )
     )

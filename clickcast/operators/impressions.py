@@ -36,7 +36,8 @@ def search_month() -> Column:
 def base_rates(impressions: DataFrame) -> DataFrame:
     """Click and booking rates overall, by site, and by destination within site.
 
-    Impressions are summed by search before they are copied to the three grains.
+    Impressions are summed by search before they are copied to the three grains. Even an empty log has the
+    overall row.
     """
     tallies = {
         "shown": "true",
@@ -51,14 +52,17 @@ def base_rates(impressions: DataFrame) -> DataFrame:
     keys = ["search_id", "site", "destination_id"]
     grain = """CASE WHEN grouping(site) = 1 THEN 'all'
                     WHEN grouping(destination_id) = 1 THEN 'site' ELSE 'destination' END"""
+    zeros = [f"0L AS {name}" for name in tallies]
+    nothing_overall = impressions.sparkSession.range(1, numPartitions=1).selectExpr("'all' AS grain", *zeros)
     return (
         distinct_impressions(impressions, *keys, "clicked", "booked")
         .groupBy(*keys)
         .agg(*[F.expr(f"count_if({condition}) AS {name}") for name, condition in tallies.items()])
         .groupingSets([keys[:1], keys[:2], keys], *keys)
         .agg(F.expr(f"{grain} AS grain"), *sums)
+        .unionByName(nothing_overall, allowMissingColumns=True)
         .groupBy("grain", "site", "destination_id")
-        .agg(F.count("*").alias("searches"), *sums)
+        .agg(F.count("search_id").alias("searches"), *sums)
         .selectExpr(
             "grain",
             "site",

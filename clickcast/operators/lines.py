@@ -98,7 +98,7 @@ def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def typed_records(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The valid lines with one named, typed column for each field. Missing and unreadable values are null."""
+    """The valid lines with a typed column for each field in place of the text. Missing values are null."""
 
     def typed(texts: str, names: Sequence[str]) -> Iterator[Column]:
         for place, name in enumerate(names):
@@ -116,8 +116,7 @@ def typed_records(lines: DataFrame, layout: Layout) -> DataFrame:
         valid_examples(lines, layout)
         .withColumns(outer_fields)
         .select(
-            "file_name",
-            "line_no",
+            *[name for name in lines.columns if name != "line_text"],
             *typed("_leading", layout.leading),
             *[F.expr(f"nanvl(get(readings, {place}), NULL) AS {name}") for place, name in enumerate(layout.features)],
             F.col("label").cast("int").alias(layout.label),
@@ -137,12 +136,11 @@ def first_in_input_order(rows: DataFrame, count: int) -> DataFrame:
     Sorting with a limit would send ``count`` rows from every partition to one task. Counting rows by blocks of
     lines shows where the cut falls instead, and only the rows up to that block are read again and sorted.
     """
-    block_end = F.expr(f"(floor(line_no / {_LINES_PER_BLOCK}) + 1) * {_LINES_PER_BLOCK}")
-    blocks = rows.groupBy("file_name", block_end.alias("line_no")).agg(F.count("*").alias("lines"))
-    totals = running_totals(blocks.select(F.struct("file_name", "line_no").alias("end"), "lines"), [], "end", ["lines"])
-    cut = totals.where(F.col("lines_before") < count).agg(F.max("end")).first()[0]
+    file_name, line_no = F.col("file_name"), F.col("line_no")
+    blocks = rows.groupBy(file_name, line_no.bitwiseOR(_LINES_PER_BLOCK - 1).alias("line_no")).count()
+    totals = running_totals(blocks.select(F.struct(file_name, line_no).alias("end"), "count"), [], "end", ["count"])
+    cut = totals.where(F.col("count_before") < count).agg(F.max("end")).first()[0]
     if cut is None:
         return rows.limit(0).withColumn("seq_no", F.lit(None).cast("bigint"))
-    file_name, line_no = F.col("file_name"), F.col("line_no")
-    head = rows.where((file_name < cut.file_name) | ((file_name == cut.file_name) & (line_no < cut.line_no)))
+    head = rows.where((file_name < cut.file_name) | ((file_name == cut.file_name) & (line_no <= cut.line_no)))
     return in_input_order(head).where(F.col("seq_no") <= count)

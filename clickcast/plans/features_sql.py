@@ -68,7 +68,7 @@ SELECT CASE grouping(site, destination_id) WHEN 3 THEN 'all' WHEN 1 THEN 'site'
        count(*) FILTER (clicked = 1) AS click_count, count(*) FILTER (booked = 1) AS booking_count,
        avg(clicked) FILTER (clicked IN (0, 1)) AS click_rate, avg(booked) FILTER (booked IN (0, 1)) AS booking_rate,
        avg(booked) FILTER (booked IN (0, 1) AND clicked = 1) AS booking_rate_after_click
-FROM shown GROUP BY ROLLUP (site, destination_id) HAVING count(*) > 0"""
+FROM shown GROUP BY ROLLUP (site, destination_id)"""
 
 
 def click_history(subject: str) -> str:

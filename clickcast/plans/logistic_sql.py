@@ -77,7 +77,7 @@ varied AS MATERIALIZED (
   FROM dated JOIN property_history USING (impression_id), variants),
 examples AS (FROM varied WHERE NOT is_test), {_fit_from_zero(17)},
 tested AS (
-  SELECT model, label, CASE WHEN w IS NULL THEN 0 ELSE list_dot_product(w, {SCALED}) END AS margin,
+  SELECT model, label, CASE WHEN w IS NOT NULL THEN list_dot_product(w, {SCALED}) END AS margin,
          (margin > 0)::INT AS prediction
   FROM varied LEFT JOIN fitted USING (model) LEFT JOIN scalers USING (model) WHERE is_test)
 SELECT variant, test_count, log_loss, {AUC} AS auc

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clickcast.distributed.frames import union_all, union_tagged
 from clickcast.distributed.workspace import scratch_path
 from clickcast.layouts import BOOKING, CLICK, Layout
+from clickcast.models import serving
 from clickcast.models.forest import Forest, saved_forests
 from clickcast.models.linear import newest_linear_model, saved_linear_models, score_with_each
-from clickcast.models.serving import Model, outage_impact, predicted_rates, rank_results, scaling_audit
 from clickcast.operators.evaluation import rank_models
 from clickcast.operators.impressions import distinct_impressions, feature_vector
 from clickcast.plans.inputs import read_booking_model, read_click_tree, read_examples
@@ -26,7 +26,7 @@ def _impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "impressions")
 
 
-def _score_impressions(spark: SparkSession, data_dir: str, layout: Layout, model: Model) -> DataFrame:
+def _score_impressions(spark: SparkSession, data_dir: str, layout: Layout, model: serving.Model) -> DataFrame:
     scored = model.score(_impressions(spark, data_dir).withColumn("features", feature_vector(layout.features)))
     return distinct_impressions(scored, "probability", "prediction")
 
@@ -64,13 +64,24 @@ def model_save(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def predicted_rates_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets the click and booking rates that the newest models predict beside the observed ones."""
     models = read_click_tree(spark, data_dir), read_booking_model(spark, data_dir)
-    return predicted_rates(_impressions(spark, data_dir), *models)
+    return serving.predicted_rates(_impressions(spark, data_dir), *models)
 
 
 def two_stage_search_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three results of each search that are most likely to be clicked and then booked."""
     models = read_click_tree(spark, data_dir), read_booking_model(spark, data_dir)
-    return rank_results(_impressions(spark, data_dir), *models, top=3)
+    return serving.rank_results(_impressions(spark, data_dir), *models, top=3)
+
+
+def search_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tells whether ordering results by the two models would bring booked ones nearer the top than the logged order."""
+    models = read_click_tree(spark, data_dir), read_booking_model(spark, data_dir)
+    return serving.compare_orders(_impressions(spark, data_dir), *models, top=3)
+
+
+def position_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tells how much of the newest tree's click estimate is owed to the list slot alone."""
+    return serving.rates_by_slot(_impressions(spark, data_dir), read_click_tree(spark, data_dir))
 
 
 def saved_models_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +97,8 @@ def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each newest model loses when the feed of one feature fails."""
     tree, logistic = read_click_tree(spark, data_dir), read_booking_model(spark, data_dir)
     impact = {
-        "tree": outage_impact(tree, _held_out(spark, data_dir, CLICK), CLICK.width),
-        "logistic": outage_impact(logistic, _held_out(spark, data_dir, BOOKING), BOOKING.width),
+        "tree": serving.outage_impact(tree, _held_out(spark, data_dir, CLICK), CLICK.width),
+        "logistic": serving.outage_impact(logistic, _held_out(spark, data_dir, BOOKING), BOOKING.width),
     }
     return union_tagged("learner", impact)
 
@@ -95,4 +106,4 @@ def missing_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_unscaled_scoring_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What it costs to apply each saved booking model to raw features instead of scaled ones."""
     examples, weights = _held_out(spark, data_dir, BOOKING), read_table(spark, data_dir, "linear_weights")
-    return union_all(scaling_audit(models, examples) for models in saved_linear_models(weights))
+    return union_all(serving.scaling_audit(models, examples) for models in saved_linear_models(weights))

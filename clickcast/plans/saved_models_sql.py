@@ -41,17 +41,36 @@ SELECT destination_id, date_trunc('month', searched_at)::DATE AS search_month, c
 FROM shown JOIN (SELECT impression_id, prediction, click_prob FROM leaves) USING (impression_id), newest_linear
 GROUP BY 1, 2"""
 
-TWO_STAGE_SEARCH_RANKING_SQL = f"""
-WITH RECURSIVE {_SHOWN_AT_LEAVES},
+_RANKED = f"""{_SHOWN_AT_LEAVES},
 after_click AS (SELECT * REPLACE (list_append(x[1:16], 1) AS x) FROM shown),
-chances AS (
-  SELECT search_id, impression_id, property_id, click_prob, {PROBABILITY} AS booking_prob
-  FROM after_click JOIN (SELECT impression_id, click_prob FROM leaves) USING (impression_id), newest_linear)
-SELECT search_id,
-       row_number() OVER (PARTITION BY search_id ORDER BY click_prob * booking_prob DESC, impression_id)::INT
-       AS rank_no,
-       impression_id, property_id, click_prob, booking_prob, click_prob * booking_prob AS joint_prob
-FROM chances QUALIFY rank_no <= 3"""
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY joint_prob DESC, impression_id)::INT AS rank_no,
+         row_number() OVER (PARTITION BY search_id ORDER BY list_slot NULLS LAST, impression_id) AS logged_rank
+  FROM (SELECT *, {PROBABILITY} AS booking_prob, click_prob * booking_prob AS joint_prob
+        FROM after_click JOIN (SELECT impression_id, click_prob FROM leaves) USING (impression_id), newest_linear))"""
+
+TWO_STAGE_SEARCH_RANKING_SQL = f"""
+WITH RECURSIVE {_RANKED}
+SELECT search_id, rank_no, impression_id, property_id, click_prob, booking_prob, joint_prob
+FROM ranked WHERE rank_no <= 3"""
+
+SEARCH_RANKING_QUALITY_SQL = f"""
+WITH RECURSIVE {_RANKED}
+SELECT ordering, count(*) AS booked_searches, avg(best) AS mean_rank, avg(1 / best) AS mean_reciprocal_rank,
+       avg((best <= 3)::INT) AS top_share
+FROM (SELECT unnest(['logged', 'models']) AS ordering, unnest([min(logged_rank), min(rank_no)]) AS best
+      FROM ranked WHERE booked = 1 GROUP BY search_id)
+GROUP BY ordering"""
+
+POSITION_BIAS_REPORT_SQL = f"""
+WITH RECURSIVE {SHOWN}, {NEWEST_TREE},
+placed AS (
+  SELECT list_slot, clicked, unnest([false, true]) AS moved, unnest([x, list_prepend(1, x[2:])]) AS x
+  FROM shown WHERE clicked IN (0, 1)),
+{walk("placed", "newest_tree", "list_slot, clicked, moved")}
+SELECT list_slot, count(*) FILTER (moved) AS shown, avg(clicked) AS click_rate,
+       avg(click_prob) FILTER (NOT moved) AS mean_click_prob, avg(click_prob) FILTER (moved) AS first_slot_click_prob
+FROM leaves GROUP BY list_slot"""
 
 SAVED_MODELS_LEADERBOARD_SQL = f"""
 WITH RECURSIVE {CLICK_SCORE}, {BOOKING_SCORE}, {LINEAR_MODELS}, {walk("click_score", "tree_nodes", "label")},

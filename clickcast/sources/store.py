@@ -157,8 +157,9 @@ class KeyedTable(_Table):
         return self._newest(rows) if len(folders) > 1 else rows.select(*self.schema.names)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self.schema.names), "commit")
-        return rows.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
+        values = F.struct(*[name for name in self.schema.names if name not in self.keys])
+        newest = rows.groupBy(*self.keys).agg(F.max_by(values, "commit").alias("newest"))
+        return newest.select(*self.keys, "newest.*").select(*self.schema.names)
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

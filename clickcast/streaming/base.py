@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickcast.sources.store import KeyedTable
+from clickcast.sources.store import Journal, KeyedTable
 
 
 class StreamJob(ABC):
@@ -31,6 +31,13 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
         return self.result()
 
+    def _as_at_first_start(self, parameters: dict) -> dict:
+        """The parameters that the job first ran with, so that a model saved since cannot mix with earlier results."""
+        journal = Journal(self.spark, f"{self.output}/parameters")
+        if journal.latest_folder() is None:
+            journal.write(parameters)
+        return journal.latest()
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's outcome so far, read from its tables."""

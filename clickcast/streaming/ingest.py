@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickcast.distributed.frames import concurrently, local_frame
-from clickcast.jobs.common import QUARANTINE_SCHEMA
 from clickcast.layouts import Layout
 from clickcast.operators.lines import invalid_lines, malformed_lines, typed_records
 from clickcast.sources.csv_lines import number_lines, scan_text
@@ -15,6 +14,10 @@ from clickcast.sources.store import AppendTable
 from clickcast.sources.tables import LINES_SCHEMA
 from clickcast.streaming.base import StreamJob
 
+_QUARANTINE_SCHEMA = """
+    file_name string, line_no bigint, reason string, field_count int, field_no int, field_text string,
+    line_text string"""
+
 
 def _no_lines(spark: SparkSession) -> DataFrame:
     return local_frame(spark, [], LINES_SCHEMA)
@@ -44,9 +47,9 @@ class LineIngest(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        """Every stored line's file and ``status``, with the typed columns of the valid ones."""
+        """Both tables as one: every line with its ``status``, and either its typed fields or its text."""
         valid = self.examples.read().withColumn("status", F.lit("valid"))
-        return valid.unionByName(self.rejects.read().select("file_name", "line_no", "status"), allowMissingColumns=True)
+        return valid.unionByName(self.rejects.read(), allowMissingColumns=True)
 
 
 class FolderLoad(StreamJob):
@@ -58,8 +61,9 @@ class FolderLoad(StreamJob):
     def __init__(self, spark: SparkSession, output: str, layout: Layout):
         super().__init__(spark, output)
         self._layout = layout
-        self.records = AppendTable(spark, f"{output}/records", self._dated(_no_lines(spark)).schema, ["search_date"])
-        self.quarantine = AppendTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+        schema = self._dated(_no_lines(spark).drop("line_id")).schema
+        self.records = AppendTable(spark, f"{output}/records", schema, partition_by=["search_date"])
+        self.quarantine = AppendTable(spark, f"{output}/quarantine", _QUARANTINE_SCHEMA)
 
     def load(self, folder: str) -> DataFrame:
         """Loads the files that are new in the folder and its subfolders, and returns all records."""

@@ -6,6 +6,8 @@ row for each day and model or feature, so it grows with the calendar and not wit
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +17,7 @@ from clickcast.functions.arrays import numbers_sql
 from clickcast.layouts import Layout
 from clickcast.models.linear import Scaler
 from clickcast.operators.evaluation import confusion, usable_scores
-from clickcast.operators.feature_stats import deviation, imputed_readings
+from clickcast.operators.feature_stats import imputed_readings, moment_aggregates
 from clickcast.operators.lines import valid_examples
 from clickcast.sources.store import KeyedTable
 from clickcast.streaming.base import StreamJob, upsert_changes
@@ -48,19 +50,14 @@ class ScalerDrift(StreamJob):
     def __init__(self, spark: SparkSession, output: str, layout: Layout, scaler: Scaler):
         super().__init__(spark, output)
         self._layout = layout
-        self._scaler = scaler
+        self._scaler = Scaler.from_dict(self._as_at_first_start(asdict(scaler)))
         self.statistics = KeyedTable(spark, f"{output}/statistics", _DRIFT_SCHEMA, ["landed_date", "feature_no"])
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         raw = (
             imputed_readings(valid_examples(lines, self._layout), F.to_date("landed_at").alias("landed_date"))
             .groupBy("landed_date", "feature_no")
-            .agg(
-                F.count("*").alias("line_count"),
-                F.count_if("is_missing").alias("missing_count"),
-                F.avg("value").alias("mean"),
-                deviation().alias("deviation"),
-            )
+            .agg(*moment_aggregates(), F.count_if("is_missing").alias("missing_count"))
         )
         # Scaling is linear, so it is applied to the day's moments instead of to every value.
         center = f"get({numbers_sql(self._scaler.center, 'double')}, feature_no)"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickcast.distributed.frames import local_frame
 from clickcast.layouts import Layout
 from clickcast.models.descent import Descent, DescentSettings, step_through
-from clickcast.models.linear import LinearModel
+from clickcast.models.linear import LinearModel, Scaler
 from clickcast.operators.lines import valid_examples
 from clickcast.sources.store import AppendTable, KeyedTable
 from clickcast.streaming.base import StreamJob, days_of
@@ -39,7 +40,8 @@ class OnlineLogistic(StreamJob):
     ):
         super().__init__(spark, output)
         self._layout = layout
-        self._start = Descent(model, settings)
+        first = self._as_at_first_start(asdict(model))
+        self._start = Descent(LinearModel(Scaler.from_dict(first["scaler"]), tuple(first["weights"])), settings)
         self.examples = AppendTable(spark, f"{output}/examples", _EXAMPLE_SCHEMA, ["landed_date"])
         self.versions = KeyedTable(spark, f"{output}/versions", _VERSION_SCHEMA, ["landed_date"])
 

@@ -108,3 +108,8 @@ def test_resamples_without_an_outcome_are_skipped(spark):
 )
 def test_nothing_is_estimated_from_nothing(spark, barren_dir, query):
     assert query(spark, barren_dir).collect() == []
+
+
+def test_an_empty_log_has_no_distinct_values(spark, barren_dir):
+    rows = features.approx_category_counts(spark, barren_dir).collect()
+    assert [(row.grain, row.value_count, row.distinct_estimate) for row in rows] == [("all", 0, 0)] * 4

@@ -89,8 +89,8 @@ def test_only_real_times_in_the_exact_format_are_read(spark):
 def test_typed_records_keep_missing_and_unreadable_values_as_null(spark):
     layout = Layout("typed", ("search_id", "searched_at", "channel"), ("a", "b"), "booked", ("revenue",))
     records = typed_records(lines_of(spark, ["7,2024-03-09 17:05:00,app,?,0,1,9.5", "x,?,,2,?,0.0,"]), layout)
-    assert records.columns == ["file_name", "line_no", *layout.fields]
-    assert [row[2:] for row in records.collect()] == [
+    assert records.columns == ["line_id", "file_name", "line_no", "landed_at", *layout.fields]
+    assert [row[4:] for row in records.collect()] == [
         (7, datetime(2024, 3, 9, 17, 5), "app", None, 0.0, 1, "9.5"),
         (None, None, "", 2.0, None, 0, ""),
     ]

@@ -13,6 +13,7 @@ from clickcast.models import blocks, descent, forest, linear
 from clickcast.models.descent import Descent, DescentSettings, TrainingSet
 from clickcast.models.estimator import GradientDescentClassifier
 from clickcast.models.linear import LinearModel, Scaler, newest_linear_model, score_with_each
+from clickcast.models.studies import backtest_by_month, click_feature_uplift
 from clickcast.plans import logistic, logistic_sql, saved_models, saved_models_sql
 from clickcast.plans.inputs import read_examples
 from clickcast.sources.tables import read_table
@@ -32,6 +33,19 @@ def test_scaling_uses_the_sample_deviation_and_survives_a_large_offset(spark):
     assert [row[0] for row in scaled] == [[-1, 0, -1], [0, 0, 0], [1, 0, 1]]
 
 
+def test_an_offset_does_not_change_the_deviation_of_many_values(spark):
+    examples = spark.range(50_000).selectExpr("array(double(id % 7), 1e14 + id % 7) AS features")
+    scaler = Scaler.fit(examples, 2)
+    assert scaler.spread[1] == pytest.approx(scaler.spread[0], rel=1e-12)
+    assert scaler.center[1] == 1e14 + scaler.center[0]
+
+
+def test_a_single_month_gives_no_model_to_compare_or_replay(spark, odd_dir):
+    january = read_table(spark, odd_dir, "impressions").where("month(searched_at) = 1")
+    assert [row[2:] for row in click_feature_uplift(january).where("test_count > 0").collect()] == [(None, None)] * 3
+    assert backtest_by_month(january).collect() == []
+
+
 def test_extreme_margins_give_probabilities_and_a_zero_margin_predicts_0(spark):
     model = LinearModel(Scaler((0.0, 0.0, 5.0), (1e-3, 1e-3, 0.0)), (2.0, -2.0, 9.0))
     points = [(1e308, 1e308, 1e308, 0), (1e308, 5e307, 0, 0), (-1e308, 1e308, 0, 0), (49, 49, 7, 0)]

@@ -63,6 +63,19 @@ def test_online_learning_in_arrival_order_redoes_only_the_open_day(spark, tmp_pa
     assert spark.read.parquet(str(max(Path(output, "versions").iterdir()))).count() == 1
 
 
+@pytest.mark.parametrize("query", [streams.stream_scaler_drift, streams.stream_online_logreg])
+def test_a_model_saved_between_restarts_does_not_mix_into_the_results(spark, tmp_path, query):
+    tables, output = odd_tables.odd(), str(tmp_path / "output")
+    unchanged_dir = odd_tables.write(tables, tmp_path / "unchanged")
+    weights = tables.pop("linear_weights")
+    newer = [{**row, "model_id": 2**50, "center": 9.0} for row in weights[:17]]
+    for half, saved in enumerate([weights, newer]):
+        arrivals = {name: rows[half::2] for name, rows in tables.items()}
+        data_dir = odd_tables.write({**arrivals, "linear_weights": saved}, tmp_path / "data", str(half))
+        result = query(spark, data_dir, output)
+    assert_matches_sql(result, STREAMS[query], unchanged_dir, tolerance=1e-7)
+
+
 def test_a_folder_is_loaded_file_by_file_and_only_once(spark, tmp_path):
     folder, job = tmp_path / "in", FolderLoad(spark, str(tmp_path / "out"), CLICK)
     folder.mkdir()
