@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from clickcast.errors import UnusableInput
 from clickcast.functions.draws import DEFAULT_SEED
-from clickcast.jobs.common import MalformedInput, Options
+from clickcast.jobs.common import Options
 from clickcast.jobs.train import BookingJob, ClickJob, Mode, TrainingJob
 from clickcast.operators.audit import summarize_days
 from clickcast.plans.catalog import all_queries
@@ -29,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("clickcast").setLevel(logging.INFO)
     try:
         args.run(args)
-    except MalformedInput as error:
+    except UnusableInput as error:
         raise SystemExit(f"clickcast: {error}") from error
 
 
@@ -42,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--output", required=True, help="where results are kept; reuse it to resume")
     job = argparse.ArgumentParser(add_help=False, parents=[target])
     job.add_argument("--fields", type=int, help="fields per line, for files with another number of features")
-    job.add_argument("--strict", action="store_true", help="fail if a line is malformed")
+    job.add_argument("--max-malformed", type=float, default=0.5, help="fail above this share of malformed lines")
     job.add_argument("--limit", type=int, help="report on and export only the first so many scored lines")
 
     train = commands.add_parser("train", parents=[job], help="prepare, fit or tune, test, save and score")
@@ -79,7 +80,7 @@ def _session() -> SparkSession:
 def _job(args: argparse.Namespace) -> TrainingJob:
     job_type = _JOBS[args.kind]
     layout = job_type.layout.with_field_count(args.fields) if args.fields else job_type.layout
-    options = Options(seed=args.seed, strict=args.strict, scale_on_train=args.scale_on_train, limit=args.limit)
+    options = Options(args.seed, args.max_malformed, args.scale_on_train, args.limit)
     return job_type(_session(), args.output, options, layout)
 
 

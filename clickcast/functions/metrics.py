@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # The (label, prediction) of each cell of the confusion matrix.
 CELLS = {"tp": (1, 1), "fn": (1, 0), "fp": (0, 1), "tn": (0, 0)}
+CELLS_SCHEMA = ", ".join(f"{cell} bigint" for cell in CELLS)
 
 
 def confusion_counts(prediction: str = "prediction", label: str = "label") -> list[Column]:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickcast.errors import UnusableInput
 from clickcast.functions.draws import DEFAULT_SEED
 from clickcast.layouts import Layout
 from clickcast.operators.lines import invalid_lines, mark_headers
@@ -20,21 +21,18 @@ log = logging.getLogger(__name__)
 class Options:
     """How a job treats its inputs.
 
-    ``strict`` fails on malformed lines instead of only setting them aside. ``scale_on_train`` fits the scaler on
-    the training split alone, so that no statistic of held-out lines reaches the model. ``limit`` reports on and
-    exports only that many scored lines, the first in input order.
+    Malformed lines are set aside, and the job fails if they are more than the share ``max_malformed`` of an
+    input's data lines; 0 makes it strict. ``scale_on_train`` fits the scaler on the training split alone, so that
+    no statistic of held-out lines reaches the model. ``limit`` reports on and exports only that many scored lines,
+    the first in input order.
     """
 
     seed: int = DEFAULT_SEED
-    strict: bool = False
+    max_malformed: float = 1.0
     scale_on_train: bool = False
     limit: int | None = None
 
 
-class MalformedInput(ValueError):
-    """A strict job met lines that cannot become examples."""
-
-
 def quarantine(lines: DataFrame, layout: Layout, output: str) -> dict[str, int]:
     """Stores the malformed lines in ``<output>/quarantine`` and counts them and the headers."""
     invalid = mark_headers(invalid_lines(lines.select("line_id", "file_name", "line_no", "line_text"), layout))
@@ -54,9 +52,10 @@ def line_counts(rejected: dict[str, int], valid_lines: int) -> dict[str, int]:
     }
 
 
-def check_strictly(counts: dict[str, int], output: str, options: Options) -> None:
-    if options.strict and counts["malformed_lines"]:
-        raise MalformedInput(f"{counts['malformed_lines']} malformed lines; they are listed in {output}/quarantine")
+def check_malformed(counts: dict[str, int], output: str, options: Options) -> None:
+    malformed, total = counts["malformed_lines"], counts["data_lines"]
+    if malformed > options.max_malformed * total:
+        raise UnusableInput(f"{malformed} of {total} data lines are malformed; they are listed in {output}/quarantine")
 
 
 def write_report(spark: SparkSession, output: str, report: dict) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickcast.distributed.frames import concurrently
 from clickcast.functions.draws import SPLIT_WEIGHTS, split_name
-from clickcast.jobs.common import Options, check_strictly, line_counts, quarantine, write_report
+from clickcast.jobs.common import Options, check_malformed, line_counts, quarantine, write_report
 from clickcast.layouts import Layout
 from clickcast.models.linear import Scaler
 from clickcast.operators.feature_stats import moments
@@ -73,7 +73,7 @@ def prepare(lines: DataFrame, layout: Layout, output: str, standardize: bool, op
             **scaling,
         }
         write_report(spark, output, report)
-    check_strictly(report["lines"], output, options)
+    check_malformed(report["lines"], output, options)
     return Prepared(final.read().where(F.col("split") != _REJECTED).drop("line_text"), report)
 
 

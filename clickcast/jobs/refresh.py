@@ -6,6 +6,7 @@ from itertools import islice
 
 from pyspark.sql import DataFrame
 
+from clickcast.errors import UnusableInput
 from clickcast.models.descent import Descent, DescentSettings, TrainingSet
 from clickcast.models.linear import newest_linear_model
 from clickcast.sources.store import Journal, SnapshotTable
@@ -27,7 +28,7 @@ class ModelRefresh:
         self.descent = Descent(self.old_model, settings)
         if stored := self._progress.latest():
             if stored["model_id"] != self._old_id:
-                raise ValueError(f"{output} holds the refresh of model {stored['model_id']}, not {self._old_id}")
+                raise UnusableInput(f"{output} holds the refresh of model {stored['model_id']}, not {self._old_id}")
             self.descent = self.descent.resumed(stored)
 
     def run(self, training_set: TrainingSet, pause_after: int | None = None) -> Descent:

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from clickcast.distributed.frames import code_break, concurrently, local_frame
-from clickcast.jobs.common import Options, check_strictly, line_counts, quarantine, write_report
+from clickcast.errors import UnusableInput
+from clickcast.jobs.common import Options, check_malformed, line_counts, quarantine, write_report
 from clickcast.layouts import Layout
 from clickcast.models.serving import Model
 from clickcast.operators.evaluation import evaluate
@@ -36,6 +37,8 @@ def score(
     With ``export``, the lines also get ``seq_no``, and the CSV tables ``predictions`` and ``metrics`` are
     replaced. The report names the folders that hold their files.
     """
+    if not model.accepts(layout.width):
+        raise UnusableInput(f"the model was not made for the {layout.width} features of this layout")
     spark = lines.sparkSession
     table = SnapshotTable(spark, f"{output}/scores", _SCORE_SCHEMA, partition_by=["status"])
     stored = table.replace(_score_lines(lines, layout, model))
@@ -51,7 +54,7 @@ def score(
     )
     scored_lines = metrics["correct"] + metrics["wrong"]
     counts = line_counts(rejected, scored_lines if options.limit is None else valid.count())
-    check_strictly(counts, output, options)
+    check_malformed(counts, output, options)
 
     report = {"lines": {**counts, "scored_lines": scored_lines}, "metrics": metrics}
     if export:

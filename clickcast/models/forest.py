@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickcast.distributed.frames import code_break, pages
 from clickcast.distributed.joins import Lookup
+from clickcast.errors import UnusableInput
 from clickcast.functions.arrays import numbers_sql
 from clickcast.functions.trees import node_depth
 
@@ -38,11 +39,13 @@ class Forest:
         self.nodes = nodes.select(*NODE_COLUMNS)
         top = self.nodes.withColumn("depth", node_depth()).orderBy("node_no").limit(MAX_INLINE_NODES + 1)
         top = top.toArrow().to_pandas()
+        if top.empty or top.isna().any(axis=None):
+            raise UnusableInput("the table holds no tree")
         self._is_inline = len(top) <= MAX_INLINE_NODES
         if not self._is_inline:
             top = top[top.depth < top.depth.max()]
         if top.empty:
-            raise ValueError(f"a forest holds from 1 to {MAX_INLINE_NODES} trees")
+            raise ValueError(f"more than {MAX_INLINE_NODES} trees must be scored in lots, see saved_forests")
         self._top = top.sort_values(["depth", "model_id", "node_no"], ignore_index=True)
         self._ids_sql = numbers_sql(self._top.model_id[self._top.depth == 0], "bigint")
 
@@ -51,6 +54,11 @@ class Forest:
         """Only the tree with the highest ``model_id``."""
         return cls(nodes.where(F.col("model_id") == nodes.agg(F.max("model_id")).scalar()))
 
+    def accepts(self, width: int) -> bool:
+        if self._is_inline:
+            return bool(self._top.feature_no.max() < width)
+        return self.nodes.where(F.col("feature_no") >= width).isEmpty()
+
     def score(self, examples: DataFrame) -> DataFrame:
         """One row for each example and tree, with ``model_id``, ``leaf_no``, ``probability`` and ``prediction``."""
         return self._walk(examples.selectExpr("*", f"posexplode({self._ids_sql}) AS (_at, model_id)"))

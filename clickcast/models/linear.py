@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.distributed.frames import code_break, local_frame, pages
+from clickcast.errors import UnusableInput
 from clickcast.functions.arrays import array_of, double_sql, numbers_sql
 from clickcast.operators.feature_stats import moments
 from clickcast.sources.tables import SCHEMAS
@@ -78,6 +79,9 @@ class LinearModel:
     def width(self) -> int:
         return len(self.weights)
 
+    def accepts(self, width: int) -> bool:
+        return width == self.width
+
     def score(self, examples: DataFrame) -> DataFrame:
         """Adds ``margin``, ``probability`` and ``prediction``."""
         return _with_outputs(examples, [double_sql(value) for value in self._parameters()])
@@ -139,8 +143,8 @@ def _from_terms(terms: Sequence[Row]) -> LinearModel:
 def newest_linear_model(weights: DataFrame) -> tuple[int, LinearModel]:
     """The highest id in a ``linear_weights`` table, and its model."""
     newest = _one_row_per_model(weights).orderBy(F.desc("model_id")).first()
-    if newest is None:
-        raise ValueError("the table holds no linear model")
+    if newest is None or any(value is None for term in newest.terms for value in term):
+        raise UnusableInput("the table holds no linear model")
     return newest.model_id, _from_terms(newest.terms)
 
 

@@ -23,6 +23,9 @@ from clickcast.operators.impressions import distinct_impressions, feature_vector
 class Model(Protocol):
     """A ``LinearModel``, or a ``Forest`` of one tree."""
 
+    def accepts(self, width: int) -> bool:
+        """Whether the model can score vectors of that many features."""
+
     def score(self, examples: DataFrame) -> DataFrame:
         """Adds ``probability`` and ``prediction`` to rows with raw ``features``."""
 

@@ -106,8 +106,7 @@ def backtest_by_month(impressions: DataFrame, settings: DescentSettings = Descen
     months = _one_row_per_group(_moments_of_earlier_months(examples), "month_no")
 
     month_no = F.col("month_no")
-    counts = ", ".join(f"{cell} bigint" for cell in metrics.CELLS)
-    results = [local_frame(examples.sparkSession, [], f"model_id int, {counts}, train_count bigint")]
+    results = [local_frame(examples.sparkSession, [], f"model_id int, {metrics.CELLS_SCHEMA}, train_count bigint")]
     for lot in pages(months, "month_no", linear.MAX_MODELS_PER_PASS):
         starts = [
             Descent.start(Scaler.from_moments(row.moments, BOOKING.width), settings, range(row.month_no)) for row in lot

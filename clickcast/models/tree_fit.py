@@ -128,9 +128,7 @@ def import_rdd_tree(spark: SparkSession, path: str, model_id: int) -> DataFrame:
     )
 
 
-def cross_validate(
-    examples: DataFrame, settings: TreeSettings = TreeSettings(), folds: int = 5, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def score_out_of_fold(examples: DataFrame, settings: TreeSettings, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Adds ``fold`` and the scores of a tree that was fitted on the other folds. The trees grow side by side."""
     folded = examples.withColumn("fold", fold_number(folds, seed=seed))
     with cached_vectors(folded, "fold") as vectors:

@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.distributed.frames import local_frame
+from clickcast.functions.metrics import CELLS_SCHEMA
 from clickcast.models.descent import DescentSettings
 from clickcast.models.learners import Learner, Trial
 from clickcast.models.tree_fit import TreeSettings
@@ -30,7 +31,10 @@ def grid(base: Any, **values: Sequence) -> tuple:
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """A learner's default settings, its one-at-a-time sweeps by the varied setting, and its full grid."""
+    """A learner's default settings, its one-at-a-time sweeps by the varied setting, and its full grid.
+
+    ``columns`` declares the settings that a table of trials shows.
+    """
 
     learner: str
     columns: str
@@ -38,6 +42,10 @@ class SearchSpace:
     sweeps: dict[str, tuple]
     grid: tuple
 
+    @property
+    def setting_names(self) -> list[str]:
+        return [column.split()[0] for column in self.columns.split(",")]
+
 
 # The values that each tree setting takes in both the sweeps and the grid.
 _TREE_VALUES = {
@@ -112,8 +120,7 @@ def trial_table(spark: SparkSession, space: SearchSpace, trials: Sequence[Trial]
         }
         for number, trial in enumerate(trials)
     ]
-    counts = "tp bigint, fn bigint, fp bigint, tn bigint"
-    schema = f"trial_no int, {space.columns}, {counts}, validation_auc double, seconds double, is_best boolean"
+    schema = f"trial_no int, {space.columns}, {CELLS_SCHEMA}, validation_auc double, seconds double, is_best boolean"
     return local_frame(spark, rows, schema)
 
 

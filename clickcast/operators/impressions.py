@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 from clickcast.distributed.joins import lookup_join
 from clickcast.functions.arrays import array_of
 
+# The counts from which rates follow, and the impressions that each one counts.
+TALLIES = {
+    "shown": "true",
+    "click_count": "clicked = 1",
+    "click_known": "clicked IN (0, 1)",
+    "booking_count": "booked = 1",
+    "booking_known": "booked IN (0, 1)",
+    "after_click_count": "clicked = 1 AND booked = 1",
+    "after_click_known": "clicked = 1 AND booked IN (0, 1)",
+}
+
 
 def distinct_impressions(impressions: DataFrame, *columns: Column | str) -> DataFrame:
     """``impression_id`` and the given columns, once for each impression."""
@@ -33,48 +44,46 @@ def search_month() -> Column:
     return F.trunc(F.to_date("searched_at"), "month").alias("search_month")
 
 
+def count_tallies() -> list[Column]:
+    """Aggregates: the ``TALLIES`` of distinct impressions."""
+    return [F.expr(f"count_if({condition}) AS {name}") for name, condition in TALLIES.items()]
+
+
+def sum_tallies() -> list[Column]:
+    """Aggregates that merge tallies."""
+    return [F.expr(f"sum({name}) AS {name}") for name in TALLIES]
+
+
+def tallied_rates() -> list[Column]:
+    """The shares of 1 among known labels."""
+    return [
+        F.expr("try_divide(click_count, click_known) AS click_rate"),
+        F.expr("try_divide(booking_count, booking_known) AS booking_rate"),
+        F.expr("try_divide(after_click_count, after_click_known) AS booking_rate_after_click"),
+    ]
+
+
 def base_rates(impressions: DataFrame) -> DataFrame:
     """Click and booking rates overall, by site, and by destination within site.
 
-    Impressions are summed by search before they are copied to the three grains. Even an empty log has the
+    Impressions are tallied by search before they are copied to the three grains. Even an empty log has the
     overall row.
     """
-    tallies = {
-        "shown": "true",
-        "click_count": "clicked = 1",
-        "click_known": "clicked IN (0, 1)",
-        "booking_count": "booked = 1",
-        "booking_known": "booked IN (0, 1)",
-        "after_click_count": "clicked = 1 AND booked = 1",
-        "after_click_known": "clicked = 1 AND booked IN (0, 1)",
-    }
-    sums = [F.expr(f"sum({name}) AS {name}") for name in tallies]
     keys = ["search_id", "site", "destination_id"]
     grain = """CASE WHEN grouping(site) = 1 THEN 'all'
                     WHEN grouping(destination_id) = 1 THEN 'site' ELSE 'destination' END"""
-    zeros = [f"0L AS {name}" for name in tallies]
+    zeros = [f"0L AS {name}" for name in TALLIES]
     nothing_overall = impressions.sparkSession.range(1, numPartitions=1).selectExpr("'all' AS grain", *zeros)
     return (
         distinct_impressions(impressions, *keys, "clicked", "booked")
         .groupBy(*keys)
-        .agg(*[F.expr(f"count_if({condition}) AS {name}") for name, condition in tallies.items()])
+        .agg(*count_tallies())
         .groupingSets([keys[:1], keys[:2], keys], *keys)
-        .agg(F.expr(f"{grain} AS grain"), *sums)
+        .agg(F.expr(f"{grain} AS grain"), *sum_tallies())
         .unionByName(nothing_overall, allowMissingColumns=True)
-        .groupBy("grain", "site", "destination_id")
-        .agg(F.count("search_id").alias("searches"), *sums)
-        .selectExpr(
-            "grain",
-            "site",
-            "destination_id",
-            "shown",
-            "searches",
-            "click_count",
-            "booking_count",
-            "try_divide(click_count, click_known) AS click_rate",
-            "try_divide(booking_count, booking_known) AS booking_rate",
-            "try_divide(after_click_count, after_click_known) AS booking_rate_after_click",
-        )
+        .groupBy("grain", *keys[1:])
+        .agg(F.count("search_id").alias("searches"), *sum_tallies())
+        .select("grain", *keys[1:], "shown", "searches", "click_count", "booking_count", *tallied_rates())
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickcast.distributed.frames import concurrently, local_frame
 from clickcast.distributed.workspace import scratch_path
 from clickcast.functions.arrays import named_elements
-from clickcast.functions.metrics import CELLS
+from clickcast.functions.metrics import CELLS, CELLS_SCHEMA
 from clickcast.jobs.common import Options
 from clickcast.jobs.score import score
 from clickcast.jobs.train import BookingJob, ClickJob, Mode, Outcome, TrainingJob
@@ -18,9 +18,6 @@ from clickcast.plans.inputs import read_booking_model, read_click_tree
 from clickcast.sources.exports import metrics_csv, predictions_csv
 from clickcast.sources.tables import read_table
 
-_TREE_SETTINGS = ("impurity", "max_depth", "max_bins")
-_DESCENT_SETTINGS = ("num_iterations", "step_size", "batch_fraction")
-
 
 def _click_job(spark: SparkSession, output: str | None = None) -> ClickJob:
     return ClickJob(spark, output or scratch_path(spark, "click"))
@@ -43,16 +40,18 @@ def _valid_lines(outcome: Outcome, stage: str) -> Column:
     return F.lit(outcome.report[stage]["lines"]["valid_lines"]).cast("bigint")
 
 
-def _sweep_table(outcome: Outcome, settings: tuple[str, ...]) -> DataFrame:
+def _sweep_table(job: TrainingJob, data_dir: str) -> DataFrame:
+    outcome = _run(job, data_dir, Mode.SWEEP)
     examples = _valid_lines(outcome, "training").alias("examples")
-    return outcome.trials.select("trial_no", "swept", *settings, examples, *CELLS, "validation_auc")
+    return outcome.trials.select("trial_no", "swept", *job.space.setting_names, examples, *CELLS, "validation_auc")
 
 
-def _search_table(outcome: Outcome, settings: tuple[str, ...]) -> DataFrame:
+def _search_table(job: TrainingJob, data_dir: str) -> DataFrame:
+    outcome = _run(job, data_dir, Mode.TUNE)
     of_winner = {"test_auc": outcome.report["test"]["auc"], "scoring_auc": outcome.report["scoring"]["metrics"]["auc"]}
     return outcome.trials.select(
         "trial_no",
-        *settings,
+        *job.space.setting_names,
         _valid_lines(outcome, "training").alias("examples"),
         _valid_lines(outcome, "scoring").alias("scored"),
         *CELLS,
@@ -74,12 +73,12 @@ def click_tree_default_job(spark: SparkSession, data_dir: str, output: str | Non
 
 def click_tree_tuned_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Searches 72 click trees. The winner is tested, saved and applied to the second input."""
-    return _search_table(_run(_click_job(spark, output), data_dir, Mode.TUNE), _TREE_SETTINGS)
+    return _search_table(_click_job(spark, output), data_dir)
 
 
 def click_tree_sweep_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shows how validation AUC responds to each tree setting while the others stay at their defaults."""
-    return _sweep_table(_run(_click_job(spark, output), data_dir, Mode.SWEEP), _TREE_SETTINGS)
+    return _sweep_table(_click_job(spark, output), data_dir)
 
 
 def booking_logreg_default_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,12 +89,12 @@ def booking_logreg_default_job(spark: SparkSession, data_dir: str, output: str |
 
 def booking_logreg_tuned_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Searches 36 gradient descents. The winner is tested, saved and applied to the second input."""
-    return _search_table(_run(_booking_job(spark, output), data_dir, Mode.TUNE), _DESCENT_SETTINGS)
+    return _search_table(_booking_job(spark, output), data_dir)
 
 
 def booking_logreg_sweep_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shows how validation AUC responds to iterations, step size and batch fraction, one at a time."""
-    return _sweep_table(_run(_booking_job(spark, output), data_dir, Mode.SWEEP), _DESCENT_SETTINGS)
+    return _sweep_table(_booking_job(spark, output), data_dir)
 
 
 def click_prepare_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -129,8 +128,7 @@ def holdout_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
         return {"learner": job.space.learner, **report["test"], **aucs}
 
     rows = concurrently(spark, [lambda: measure(_click_job(spark)), lambda: measure(_booking_job(spark))])
-    schema = "learner string, validation_auc double, tp bigint, fn bigint, fp bigint, tn bigint, test_auc double"
-    return local_frame(spark, rows, schema)
+    return local_frame(spark, rows, f"learner string, validation_auc double, {CELLS_SCHEMA}, test_auc double")
 
 
 def click_scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

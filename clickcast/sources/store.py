@@ -29,12 +29,16 @@ class _Commits:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def commits(self) -> dict[int, str]:
+    def commits(self, pattern: str = "*") -> dict[int, str]:
         """The folder of each complete commit, oldest first."""
-        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/commit=*/{_MARKER}")) or []
+        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/commit={pattern}/{_MARKER}")) or []
         folders = sorted(marker.getPath().toString().removesuffix(f"/{_MARKER}") for marker in markers)
         return {int(folder.rpartition("=")[2].partition("-")[0]): folder for folder in folders}
 
+    def folder_of(self, number: int) -> str | None:
+        """The folder of one commit, if it is complete."""
+        return self.commits(f"{number:010d}-*").get(number)
+
     def latest_folder(self) -> str | None:
         return next(reversed(self.commits().values()), None)
 
@@ -85,7 +89,7 @@ class _Table(_Commits):
         self._format = file_format
 
     def _write(self, rows: DataFrame, number: int | None) -> None:
-        if number is not None and number in self.commits():
+        if number is not None and self.folder_of(number):
             return
         (
             rows.select(*self.schema.names)
@@ -126,7 +130,7 @@ class AppendTable(_Table):
         return self._scan(self._folders(before)).select(*self.schema.names)
 
     def read_commit(self, number: int) -> DataFrame:
-        return self._scan([self.commits()[number]]).select(*self.schema.names)
+        return self._scan([self.folder_of(number)]).select(*self.schema.names)
 
 
 class KeyedTable(_Table):

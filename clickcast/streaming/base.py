@@ -51,7 +51,7 @@ def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Writes the groups of a streaming aggregate that each batch changes."""
 
     def write(changed: DataFrame, batch_no: int) -> None:
-        if batch_no in table.commits():
+        if table.folder_of(batch_no):
             # The rows are already stored, but a replayed batch must still run for its state to be saved.
             changed.write.format("noop").mode("append").save()
         else:

@@ -17,7 +17,7 @@ from clickcast.distributed.frames import concurrently
 from clickcast.distributed.joins import lookup_join
 from clickcast.functions.metrics import is_known
 from clickcast.operators.evaluation import has_score, served_prediction
-from clickcast.operators.impressions import search_date
+from clickcast.operators.impressions import TALLIES, count_tallies, search_date, sum_tallies, tallied_rates
 from clickcast.sources.store import AppendTable, KeyedTable
 from clickcast.streaming.base import StreamJob, days_of
 
@@ -61,19 +61,11 @@ class SeenRows:
 class PropertyRates(StreamJob):
     """Keeps every property's running counts and rates in ``features``, counting each impression once."""
 
-    _TALLIES = {
-        "shown": "true",
-        "click_count": "clicked = 1",
-        "click_known": "clicked IN (0, 1)",
-        "booking_count": "booked = 1",
-        "booking_known": "booked IN (0, 1)",
-    }
-
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         seen_schema = "impression_id bigint, property_id bigint, search_date date, clicked int, booked int"
         self._seen = SeenRows(spark, f"{output}/impressions", seen_schema, "impression_id")
-        counts = ", ".join(f"{name} bigint" for name in self._TALLIES)
+        counts = ", ".join(f"{name} bigint" for name in TALLIES)
         schema = f"property_id bigint, {counts}, click_rate double, booking_rate double, last_search_date date"
         self.features = KeyedTable(spark, f"{output}/features", schema, ["property_id"])
 
@@ -84,29 +76,14 @@ class PropertyRates(StreamJob):
         return rows.writeStream.foreachBatch(self._update)
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
-        totals = (
-            self._seen.add(batch, batch_no)
-            .groupBy("property_id")
-            .agg(
-                *[F.expr(f"count_if({condition}) AS {name}") for name, condition in self._TALLIES.items()],
-                F.max("search_date").alias("last_search_date"),
-            )
-        )
+        fresh = self._seen.add(batch, batch_no).withColumnRenamed("search_date", "last_search_date")
+        latest = F.max("last_search_date").alias("last_search_date")
+        totals = fresh.groupBy("property_id").agg(*count_tallies(), latest)
         if batch_no:
             earlier = self.features.read(before=batch_no).join(totals, "property_id", "left_semi")
-            totals = (
-                totals.unionByName(earlier.select(*totals.columns))
-                .groupBy("property_id")
-                .agg(
-                    *[F.sum(name).alias(name) for name in self._TALLIES],
-                    F.max("last_search_date").alias("last_search_date"),
-                )
-            )
-        rates = {
-            "click_rate": F.try_divide("click_count", "click_known"),
-            "booking_rate": F.try_divide("booking_count", "booking_known"),
-        }
-        self.features.upsert(totals.withColumns(rates), batch_no)
+            both = totals.unionByName(earlier.select(*totals.columns))
+            totals = both.groupBy("property_id").agg(*sum_tallies(), latest)
+        self.features.upsert(totals.select("*", *tallied_rates()), batch_no)
 
     def result(self) -> DataFrame:
         return self.features.read().select("property_id", "shown", "click_rate", "booking_rate", "last_search_date")

@@ -22,8 +22,7 @@ from clickcast.operators.lines import valid_examples
 from clickcast.sources.store import KeyedTable
 from clickcast.streaming.base import StreamJob, upsert_changes
 
-_CONFUSION_SCHEMA = """
-    model_name string, score_date date, tp bigint, fn bigint, fp bigint, tn bigint, error_rate double, auc double"""
+_CONFUSION_SCHEMA = f"model_name string, score_date date, {metrics.CELLS_SCHEMA}, error_rate double, auc double"
 _DRIFT_SCHEMA = """
     landed_date date, feature_no int, line_count bigint, missing_count bigint, scaled_mean double,
     scaled_deviation double"""

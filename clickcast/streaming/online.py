@@ -51,7 +51,7 @@ class OnlineLogistic(StreamJob):
     def _learn(self, lines: DataFrame, batch_no: int) -> None:
         self.examples.append(valid_examples(lines, self._layout), batch_no)
         first_day = self.examples.read_commit(batch_no).agg(F.min("landed_date")).first()[0]
-        if first_day is None or batch_no in self.versions.commits():
+        if first_day is None or self.versions.folder_of(batch_no):
             return
         affected = self.examples.read().where(F.col("landed_date") >= first_day)
         numbered = affected.withColumn("day_no", F.unix_date("landed_date"))

@@ -11,7 +11,8 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from clickcast import cli
-from clickcast.jobs.common import MalformedInput, Options
+from clickcast.errors import UnusableInput
+from clickcast.jobs.common import Options
 from clickcast.jobs.labels import LabelStore
 from clickcast.jobs.train import BookingJob, ClickJob, Mode
 from clickcast.layouts import BOOKING, CLICK
@@ -53,7 +54,7 @@ def test_prepared_examples_are_the_valid_lines(spark, odd_dir, tmp_path, query,
     rows = sorted(query(spark, odd_dir, str(tmp_path)).collect())
     report = Journal(spark, f"{tmp_path}/train/report").latest()
 
-    assert [(row.line_id, row.label) for row in rows] == list(zip(ids, labels, strict=True))
+    assert [(row.line_id, row.label) for row in rows] == list(zip(ids, labels, max_malformed=0))
     expected = raw if layout is CLICK else brute_force.standardized(raw, by=raw)
     assert np.array([row[3:] for row in rows]) == pytest.approx(expected, abs=1e-9)
     assert report["split_sizes"] == {name: sum(row.split == name for row in rows) for name in report["split_sizes"]}
@@ -77,8 +78,8 @@ def test_preparation_is_reused_only_for_the_same_lines_and_options(spark, odd_di
 
     unleaked = replace(job, options=Options(scale_on_train=True))
     assert unleaked.prepare(lines).scaler.center == pytest.approx(splits_of(unleaked, odd_dir)[0].features.mean(axis=0))
-    with pytest.raises(MalformedInput, match="quarantine"):
-        replace(job, options=Options(scale_on_train=True, strict=True)).prepare(lines)
+    with pytest.raises(UnusableInput, match="quarantine"):
+        replace(job, options=Options(scale_on_train=True, max_malformed=0)).prepare(lines)
 
 
 def test_the_default_click_job_saves_lists_and_exports_what_it_returns(spark, medium_dir, tmp_path):
@@ -88,7 +89,7 @@ def test_the_default_click_job_saves_lists_and_exports_what_it_returns(spark, me
     ids, labels, features = brute_force.examples(medium_dir, "click_score_lines")
 
     expected = [nodes[brute_force.path(nodes, vector)[-1]].node_class for vector in features]
-    assert rows == list(zip(ids, labels, expected, strict=True))
+    assert rows == list(zip(ids, labels, expected, max_malformed=0))
     assert min(report["validation"]["auc"], report["test"]["auc"]) > 0.55
     assert brute_force.balanced_accuracy(labels, expected) > 0.55
     assert spark.read.parquet(f"{tmp_path}/rules").count() == len(nodes)
@@ -263,7 +264,7 @@ def test_the_command_line_trains_on_csv_files_of_any_width_and_scores_later(spar
     lines = [f"a,b,c,d,?,{n % 10},{n % 7},{int(n % 10 > 4)},{int(n % 10 > 4)}" for n in range(300)]
     source = tmp_path / "input.csv"
     source.write_text("\n".join(["c0,c1,c2,c3,c4,c5,c6,c7,c8", *lines]))
-    shared = [kind, "--fields", "9", "--strict"]
+    shared = [kind, "--fields", "9", "--max-malformed", "0"]
 
     cli.main(["train", *shared, "--train", str(source), "--score", str(source), "--output", f"{tmp_path}/trained"])
     trained = json.loads(capsys.readouterr().out)
@@ -275,6 +276,21 @@ def test_the_command_line_trains_on_csv_files_of_any_width_and_scores_later(spar
     assert scored["metrics"] == trained["scoring"]["metrics"]
 
 
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("score booking --model {0}/tree_nodes.parquet --input {0}/booking_score_lines.parquet", "no linear model"),
+        ("score click --model {0}/linear_weights.parquet --input {0}/click_score_lines.parquet", "no tree"),
+        ("score click --fields 9 --model {0}/tree_nodes.parquet --input {0}/click_score_lines.parquet", "3 features"),
+        ("train click --train {0}/booking_train_lines.parquet", "data lines are malformed"),
+    ],
+)
+def test_mixed_up_inputs_end_with_a_plain_message_and_no_model(spark, small_dir, tmp_path, command, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        cli.main([*[word.format(small_dir) for word in command.split()], "--output", str(tmp_path)])
+    assert not (tmp_path / "model").exists()
+
+
 def test_the_command_line_lists_and_runs_queries(spark, small_dir, tmp_path, capsys):
     cli.main(["queries"])
     assert "confusion_metrics" in capsys.readouterr().out
