@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--output", required=True, help="where results are kept; reuse it to resume")
     job = argparse.ArgumentParser(add_help=False, parents=[target])
     job.add_argument("--fields", type=int, help="fields per line, for files with another number of features")
+    job.add_argument("--missing", action="append", default=[], help="a text that marks a missing feature, besides ?")
     job.add_argument("--max-malformed", type=float, default=0.5, help="fail above this share of malformed lines")
     job.add_argument("--limit", type=int, help="report on and export only the first so many scored lines")
 
@@ -81,7 +83,7 @@ def _job(args: argparse.Namespace) -> TrainingJob:
     job_type = _JOBS[args.kind]
     layout = job_type.layout.with_field_count(args.fields) if args.fields else job_type.layout
     options = Options(args.seed, args.max_malformed, args.scale_on_train, args.limit)
-    return job_type(_session(), args.output, options, layout)
+    return job_type(_session(), args.output, options, replace(layout, also_missing=tuple(args.missing)))
 
 
 def _train(args: argparse.Namespace) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ def split_line(line: Column | str = "line_text") -> Column:
     return F.split(line, ",", -1)
 
 
+def is_missing(text: Column, layout: Layout) -> Column:
+    return text.isin(MISSING, *layout.also_missing)
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with optional sign, exponent and surrounding spaces; otherwise null."""
     value = text.try_cast("double")
@@ -36,6 +42,9 @@ def model_tokens(layout: Layout, line: Column | str = "line_text") -> Column:
     fields use nothing but the characters of numbers. On that alphabet a cast to double accepts exactly the
     grammar of ``parse_number``, so one scan of the line replaces a pattern match for every field.
     """
+    if layout.also_missing:
+        markers = "|".join(map(re.escape, layout.also_missing))
+        line = F.regexp_replace(line, f"(?<![^,])(?:{markers})(?=,)", MISSING)
     pattern = rf"\A(?:[^,]*,){{{len(layout.leading)}}}([-+0123456789.eE?, ]*)(?:,[^,]*){{{len(layout.trailing)}}}\z"
     span = F.concat(F.lit(","), F.regexp_extract(line, pattern, 1))
     marker, not_a_number = F.lit(f",{MISSING},"), F.lit(",NaN,")

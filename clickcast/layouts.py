@@ -29,13 +29,17 @@ _SEARCH_FIELDS = ("search_id", "searched_at", "destination_id", "property_id")
 
 @dataclass(frozen=True)
 class Layout:
-    """The fields of a line from left to right. Models see only the features and the label."""
+    """The fields of a line from left to right. Models see only the features and the label.
+
+    ``also_missing`` lists texts that mark a missing feature besides ``?``, such as ``NULL`` or the empty text.
+    """
 
     name: str
     leading: tuple[str, ...]
     features: tuple[str, ...]
     label: str
     trailing: tuple[str, ...] = ()
+    also_missing: tuple[str, ...] = ()
 
     @property
     def fields(self) -> tuple[str, ...]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions.arrays import feature_name, feature_rows
-from clickcast.functions.fields import MISSING, parse_number, split_line
+from clickcast.functions.fields import is_missing, parse_number, split_line
 from clickcast.layouts import Layout
 from clickcast.operators.lines import malformed_lines, parse, valid_examples
 
@@ -57,7 +57,7 @@ def profile_feature_fields(lines: DataFrame, layout: Layout) -> DataFrame:
         .select(
             "feature_no",
             parse_number(text).alias("number"),
-            (text == MISSING).alias("is_missing"),
+            is_missing(text, layout).alias("is_missing"),
             (text == "").alias("is_empty"),
         )
     )

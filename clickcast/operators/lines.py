@@ -17,7 +17,7 @@ from clickcast.distributed.joins import lookup_join
 from clickcast.distributed.ordering import number_rows, running_totals
 from clickcast.distributed.workspace import materialize
 from clickcast.functions.arrays import array_of
-from clickcast.functions.fields import MISSING, model_tokens, parse_number, parse_timestamp, split_line
+from clickcast.functions.fields import is_missing, model_tokens, parse_number, parse_timestamp, split_line
 from clickcast.layouts import Layout
 
 INPUT_ORDER = ("file_name", "line_no", "line_id")
@@ -65,7 +65,7 @@ def invalid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     invalid = keep_where(parse(lines, layout), ~F.col("is_valid"))
     rejected = invalid.select(*lines.columns, split_line().alias("_fields"))
     features = F.slice("_fields", layout.first_feature_field + 1, layout.width)
-    unreadable = F.transform(features, lambda text: (text != MISSING) & parse_number(text).isNull())
+    unreadable = F.transform(features, lambda text: ~is_missing(text, layout) & parse_number(text).isNull())
     bad_feature = F.nullif(F.array_position(unreadable, True), F.lit(0)) + (layout.first_feature_field - 1)
     field_no = F.when(F.size("_fields") == len(layout.fields), F.coalesce(bad_feature, F.lit(layout.label_field)))
     return rejected.withColumn("field_no", field_no.cast("int")).selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickcast.sources.store import Journal, KeyedTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie under ``output``. Starting it there again resumes it.
@@ -47,17 +51,42 @@ class StreamJob(ABC):
         """The query with its sink, but without checkpoint and trigger."""
 
 
-def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Writes the groups of a streaming aggregate that each batch changes."""
+class AggregateJob(StreamJob):
+    """Keeps a streaming aggregate with few groups in ``table``, by upserting the groups that each batch changes."""
+
+    # Every state partition writes a file in every batch, and a large cluster's setting would make thousands.
+    MAX_STATE_PARTITIONS = 8
+
+    def __init__(self, spark: SparkSession, output: str, table: KeyedTable):
+        super().__init__(spark, output)
+        self.table = table
 
-    def write(changed: DataFrame, batch_no: int) -> None:
-        if table.folder_of(batch_no):
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
+        # A query copies the session's settings when it starts; Spark offers no other way to size its state.
+        with _SETTINGS_LOCK:
+            usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), self.MAX_STATE_PARTITIONS))
+            try:
+                return super().start(*streams, **trigger)
+            finally:
+                self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    @abstractmethod
+    def _aggregate(self, stream: DataFrame) -> DataFrame:
+        """The table's rows as an aggregate of the stream."""
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._aggregate(stream).writeStream.outputMode("update").foreachBatch(self._upsert)
+
+    def _upsert(self, changed: DataFrame, batch_no: int) -> None:
+        if self.table.folder_of(batch_no):
             # The rows are already stored, but a replayed batch must still run for its state to be saved.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed.hint("rebalance"), batch_no)
-
-    return aggregate.writeStream.outputMode("update").foreachBatch(write)
+            self.table.upsert(changed, batch_no)
 
 
 def days_of(rows: DataFrame, column: str) -> list:

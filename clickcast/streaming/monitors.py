@@ -10,7 +10,6 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from clickcast.functions import metrics
 from clickcast.functions.arrays import numbers_sql
@@ -20,7 +19,7 @@ from clickcast.operators.evaluation import confusion, usable_scores
 from clickcast.operators.feature_stats import imputed_readings, moment_aggregates
 from clickcast.operators.lines import valid_examples
 from clickcast.sources.store import KeyedTable
-from clickcast.streaming.base import StreamJob, upsert_changes
+from clickcast.streaming.base import AggregateJob
 
 _CONFUSION_SCHEMA = f"model_name string, score_date date, {metrics.CELLS_SCHEMA}, error_rate double, auc double"
 _DRIFT_SCHEMA = """
@@ -28,31 +27,28 @@ _DRIFT_SCHEMA = """
     scaled_deviation double"""
 
 
-class DailyConfusion(StreamJob):
+class DailyConfusion(AggregateJob):
     """Keeps each served model's confusion matrix, error and AUC by day in ``metrics``."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.metrics = KeyedTable(spark, f"{output}/metrics", _CONFUSION_SCHEMA, ["model_name", "score_date"])
+        table = KeyedTable(spark, f"{output}/metrics", _CONFUSION_SCHEMA, ["model_name", "score_date"])
+        super().__init__(spark, output, table)
 
-    def _writer(self, score_log: DataFrame) -> DataStreamWriter:
+    def _aggregate(self, score_log: DataFrame) -> DataFrame:
         daily = confusion(usable_scores(score_log), ["model_name", F.to_date("scored_at").alias("score_date")])
-        return upsert_changes(daily.select("*", metrics.error_rate(), metrics.auc()), self.metrics)
+        return daily.select("*", metrics.error_rate(), metrics.auc())
 
-    def result(self) -> DataFrame:
-        return self.metrics.read()
 
-
-class ScalerDrift(StreamJob):
+class ScalerDrift(AggregateJob):
     """Keeps the daily mean and deviation of each scaled feature in ``statistics``; they should stay near 0 and 1."""
 
     def __init__(self, spark: SparkSession, output: str, layout: Layout, scaler: Scaler):
-        super().__init__(spark, output)
+        table = KeyedTable(spark, f"{output}/statistics", _DRIFT_SCHEMA, ["landed_date", "feature_no"])
+        super().__init__(spark, output, table)
         self._layout = layout
         self._scaler = Scaler.from_dict(self._as_at_first_start(asdict(scaler)))
-        self.statistics = KeyedTable(spark, f"{output}/statistics", _DRIFT_SCHEMA, ["landed_date", "feature_no"])
 
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
+    def _aggregate(self, lines: DataFrame) -> DataFrame:
         raw = (
             imputed_readings(valid_examples(lines, self._layout), F.to_date("landed_at").alias("landed_date"))
             .groupBy("landed_date", "feature_no")
@@ -61,12 +57,8 @@ class ScalerDrift(StreamJob):
         # Scaling is linear, so it is applied to the day's moments instead of to every value.
         center = f"get({numbers_sql(self._scaler.center, 'double')}, feature_no)"
         spread = f"get({numbers_sql(self._scaler.spread, 'double')}, feature_no)"
-        scaled = raw.selectExpr(
+        return raw.selectExpr(
             "*",
             f"nvl(try_divide(mean - {center}, {spread}), 0) AS scaled_mean",
             f"nvl(try_divide(deviation, {spread}), 0) AS scaled_deviation",
         )
-        return upsert_changes(scaled, self.statistics)
-
-    def result(self) -> DataFrame:
-        return self.statistics.read()

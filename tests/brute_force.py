@@ -26,7 +26,8 @@ def example(line: str, layout: Layout) -> tuple[float, list[float]] | None:
     if len(fields) != len(layout.fields):
         return None
     texts = fields[layout.first_feature_field : layout.label_field]
-    label, features = number(fields[layout.label_field]), [0.0 if text == "?" else number(text) for text in texts]
+    features = [0.0 if text in ("?", *layout.also_missing) else number(text) for text in texts]
+    label = number(fields[layout.label_field])
     return (label, features) if label in (0, 1) and None not in features else None
 
 

@@ -1,5 +1,6 @@
 """Parsing raw lines. The malformed lines here are made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime
 from itertools import product
 
@@ -57,6 +58,15 @@ def test_every_short_field_is_read_by_the_number_grammar(spark, configure, ansi)
     assert [row[0] for row in values] == [brute_force.number(token) for token in tokens]
 
 
+def test_further_missing_markers_must_fill_a_feature_field_and_never_stand_for_a_label(spark):
+    texts = list(map(",".join, product(["NULL", "", "n.a", "?", "1", "nxa", "NULL1", " "], repeat=3)))
+    markers = ("NULL", "", "n.a")
+    assert_parsed_by_definition(spark, texts, replace(BARE, also_missing=markers))
+    assert_parsed_by_definition(spark, [f",{text}," for text in texts], replace(NARROW, also_missing=markers))
+    found = malformed_lines(lines_of(spark, ["1,1,1", "NULL,x,1", ",,NULL"]), replace(BARE, also_missing=markers))
+    assert sorted(found.select("reason", "field_text").collect()) == [("bad_feature", "x"), ("bad_label", "NULL")]
+
+
 FIELD = st.sampled_from(["0", "1", "?"]) | st.floats().map(repr) | st.text("01.e-+? \"'\\", max_size=4) | st.text()
 
 

@@ -9,7 +9,9 @@ from clickcast import cli
 from clickcast.layouts import CLICK
 from clickcast.plans import streams, streams_sql
 from clickcast.sources.store import KeyedTable
+from clickcast.sources.tables import stream_table
 from clickcast.streaming.ingest import FolderLoad
+from clickcast.streaming.monitors import DailyConfusion
 from tests import odd_tables
 from tests.compare import assert_matches_sql
 
@@ -50,6 +52,29 @@ def test_the_result_is_that_of_the_whole_tables(spark, tmp_path, monkeypatch, qu
     assert_matches_sql(result, STREAMS[query], data_dir, tolerance=1e-7)
 
 
+def test_a_monitor_runs_in_the_background_with_little_state(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 500)
+    scores = odd_tables.odd()["score_log"]
+    data_dir = odd_tables.write({"score_log": scores[:100]}, tmp_path / "data")
+    job = DailyConfusion(spark, str(tmp_path / "output"))
+
+    query = job.start(stream_table(spark, data_dir, "score_log"))
+    try:
+        query.processAllAvailable()
+        # A file must appear whole, so it is written elsewhere and linked in.
+        staged = Path(odd_tables.write({"score_log": scores[100:]}, tmp_path / "staged"))
+        Path(data_dir, "score_log.parquet/late.parquet").hardlink_to(staged / "score_log.parquet/part-0.parquet")
+        # The first wait may end on a listing that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(Path(job.output, "checkpoint/state/0").glob("[0-9]*"))) == job.MAX_STATE_PARTITIONS
+    assert_matches_sql(job.result(), streams_sql.STREAM_DAILY_CONFUSION_SQL, data_dir)
+
+
 def test_online_learning_in_arrival_order_redoes_only_the_open_day(spark, tmp_path):
     tables, output = odd_tables.odd(), str(tmp_path / "output")
     data_dir = odd_tables.write({"linear_weights": tables["linear_weights"]}, tmp_path / "data")
