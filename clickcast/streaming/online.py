@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,6 +22,10 @@ _VERSION_SCHEMA = "landed_date date, step int, line_count bigint, weights array<
 _EPOCH = date(1970, 1, 1)
 
 
+def _day_no() -> Column:
+    return F.unix_date("landed_date")
+
+
 class OnlineLogistic(StreamJob):
     """Keeps the weights after each day's step in ``versions``.
 
@@ -50,21 +54,20 @@ class OnlineLogistic(StreamJob):
 
     def _learn(self, lines: DataFrame, batch_no: int) -> None:
         self.examples.append(valid_examples(lines, self._layout), batch_no)
-        first_day = self.examples.read_commit(batch_no).agg(F.min("landed_date")).first()[0]
+        first_day = self.examples.read_commit(batch_no).agg(F.min(_day_no())).first()[0]
         if first_day is None or self.versions.folder_of(batch_no):
             return
-        affected = self.examples.read().where(F.col("landed_date") >= first_day)
-        numbered = affected.withColumn("day_no", F.unix_date("landed_date"))
-        day_numbers = days_of(numbered, "day_no")
-        steps = step_through(numbered, "day_no", day_numbers, self._descent_before(first_day))
+        affected = self.examples.read().withColumn("day_no", _day_no()).where(F.col("day_no") >= first_day)
+        days = days_of(affected, "day_no")
+        steps = step_through(affected, "day_no", days, self._descent_before(first_day))
         versions = [
-            (_EPOCH + timedelta(day_no), descent.iteration, line_count, descent.model.weights)
-            for day_no, (descent, line_count) in zip(day_numbers, steps, strict=True)
+            (_EPOCH + timedelta(day), descent.iteration, line_count, descent.model.weights)
+            for day, (descent, line_count) in zip(days, steps, strict=True)
         ]
         self.versions.upsert(local_frame(self.spark, versions, self.versions.schema), batch_no)
 
-    def _descent_before(self, day: date) -> Descent:
-        last = self.versions.read().where(F.col("landed_date") < day).orderBy(F.desc("landed_date")).first()
+    def _descent_before(self, day: int) -> Descent:
+        last = self.versions.read().where(_day_no() < day).orderBy(F.desc("landed_date")).first()
         if last is None:
             return self._start
         return self._start.resumed({"weights": last.weights, "iteration": last.step, "converged": False})

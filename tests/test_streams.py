@@ -1,6 +1,7 @@
 """The streaming jobs under the worst delivery: shuffled, in several batches, with restarts and a replay."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -79,6 +80,7 @@ def test_online_learning_in_arrival_order_redoes_only_the_open_day(spark, tmp_pa
     tables, output = odd_tables.odd(), str(tmp_path / "output")
     data_dir = odd_tables.write({"linear_weights": tables["linear_weights"]}, tmp_path / "data")
     lines = sorted(tables["booking_train_lines"], key=lambda row: row["landed_at"])
+    lines[:5] = [{**row, "landed_at": datetime.min} for row in lines[:5]]
     blank = [{**lines[-1], "line_id": -1000, "line_text": ""}]
     for part, rows in enumerate([lines[:-10], blank, lines[-10:]]):
         odd_tables.write({"booking_train_lines": rows}, data_dir, str(part))
