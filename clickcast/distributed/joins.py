@@ -24,16 +24,23 @@ class Lookup:
         self._keys = list(keys)
         self._is_small = _size_in_bytes(self._rows) <= MAX_BROADCAST_BYTES
 
-    def attach(self, facts: DataFrame) -> DataFrame:
-        """Left-joins ``facts`` to the table."""
+    def attach(self, facts: DataFrame, stored_id: str | None = None) -> DataFrame:
+        """Left-joins ``facts`` to the table.
+
+        Salting reads the facts more than once and must deal them the same way in a retried task, so it stores and
+        numbers them first. If they are stored already, ``stored_id`` names a column that tells them apart.
+        """
         if self._is_small:
             return facts.join(F.broadcast(self._rows), self._keys, "left")
-        return _salted_join(facts, self._rows, self._keys)
+        if stored_id:
+            return _salted_join(facts, stored_id, self._rows, self._keys)
+        numbered = stage(facts.withColumn("_row", F.monotonically_increasing_id()), "facts")
+        return _salted_join(numbered, "_row", self._rows, self._keys).drop("_row")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], stored_id: str | None = None) -> DataFrame:
     """``Lookup`` for a table that is joined only once."""
-    return Lookup(lookup, keys).attach(facts)
+    return Lookup(lookup, keys).attach(facts, stored_id)
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -47,9 +54,8 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salted_join(facts: DataFrame, fact_id: str, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A shuffle join in which the facts of a hot key are dealt into pieces well below one task's share."""
-    facts = stage(facts.withColumn("_row", F.monotonically_increasing_id()), "facts")
     pieces = _PIECES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     piece_rows = max(facts.count() / pieces, 1)
     fraction = min(_SAMPLED_PER_PIECE / piece_rows, 1.0)
@@ -68,5 +74,5 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Da
         return marked.withColumn("_salt", F.expr(salt_sql)).drop("_key", "_salts")
 
     copies = salted(lookup, "explode(sequence(0L, nvl(_salts, 1) - 1))")
-    dealt = salted(facts, "pmod(xxhash64(_row), nvl(_salts, 1))")
-    return dealt.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_row", "_salt")
+    dealt = salted(facts, f"pmod(xxhash64({fact_id}), nvl(_salts, 1))")
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")

@@ -44,6 +44,9 @@ def running_totals(
     Adds ``<amount>_before``, the sum over the group's earlier rows, ``<amount>_total``, the sum over the whole
     group, ``previous_<order>`` and ``slice_no``. The result is partitioned by ``slice_no`` and the keys.
     """
+    if not keys:
+        # Spark warns of any window without keys, although the one across slices holds only a row per slice.
+        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts, descending).drop("_all")
     direction, last = (F.desc, F.min) if descending else (F.asc, F.max)
     sliced = materialize(rows.repartitionByRange(*keys, direction(order)).withColumn(SLICE, F.spark_partition_id()))
     parts = sliced.groupBy(SLICE, *keys).agg(last(order).alias(order), *[F.sum(a).alias(a) for a in amounts])

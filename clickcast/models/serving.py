@@ -163,7 +163,7 @@ def compare_orders(impressions: DataFrame, tree: Forest, booking_model: LinearMo
     )
     is_ahead = "place < booked_place OR (place = booked_place AND impression_id < booked_id)"
     return (
-        lookup_join(results, first_booked, ["ordering", "search_id"])
+        lookup_join(results, first_booked, ["ordering", "search_id"], stored_id="impression_id")
         .where("booked_id IS NOT NULL")
         .groupBy("ordering", "search_id")
         .agg(F.expr(f"1 + count_if({is_ahead}) AS rank_no"))

@@ -104,5 +104,6 @@ def with_click_history(impressions: DataFrame, subjects: Sequence[str]) -> DataF
             .agg(F.expr("count_if(clicked IN (0, 1)) AS known"), F.expr("count_if(clicked = 1) AS clicks"))
             .select(*keys, known.alias(f"{subject}_shown"), F.try_divide(clicks, known).alias(f"{subject}_click_rate"))
         )
-        enriched = lookup_join(enriched, history, keys).fillna({f"{subject}_shown": 0})
+        stored_id = "impression_id" if enriched is impressions else None
+        enriched = lookup_join(enriched, history, keys, stored_id).fillna({f"{subject}_shown": 0})
     return enriched

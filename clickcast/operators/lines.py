@@ -7,7 +7,7 @@ stands. Every other invalid line is *malformed*.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +83,8 @@ def mark_headers(invalid: DataFrame, file_keys: Sequence[str] = ("file_name",))
     invalid = materialize(invalid)
     keys = [*file_keys, "line_text"]
     first_lines = invalid.where("line_no = 1").select(*keys, F.lit(True).alias("is_header")).distinct()
-    return lookup_join(invalid, first_lines, keys).select(*invalid.columns, F.expr("is_header <=> true AS is_header"))
+    marked = lookup_join(invalid, first_lines, keys, stored_id="line_no")
+    return marked.select(*invalid.columns, F.expr("is_header <=> true AS is_header"))
 
 
 def malformed_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -130,17 +131,25 @@ def in_input_order(rows: DataFrame) -> DataFrame:
     return number_rows(rows, INPUT_ORDER, "seq_no")
 
 
-def first_in_input_order(rows: DataFrame, count: int) -> DataFrame:
-    """The first ``count`` rows, with ``seq_no``.
+def first_in_input_order(
+    lines: DataFrame, count: int, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The first ``count`` of the lines that ``keep`` lets through, with ``seq_no``.
 
-    Sorting with a limit would send ``count`` rows from every partition to one task. Counting rows by blocks of
-    lines shows where the cut falls instead, and only the rows up to that block are read again and sorted.
+    Sorting with a limit would send ``count`` rows from every partition to one task. Counting lines by blocks shows
+    instead how far to read, without touching their text, and only those blocks are filtered and sorted. If they
+    hold too few rows, the reach grows until there are enough or the input ends.
     """
     file_name, line_no = F.col("file_name"), F.col("line_no")
-    blocks = rows.groupBy(file_name, line_no.bitwiseOR(_LINES_PER_BLOCK - 1).alias("line_no")).count()
-    totals = running_totals(blocks.select(F.struct(file_name, line_no).alias("end"), "count"), [], "end", ["count"])
-    cut = totals.where(F.col("count_before") < count).agg(F.max("end")).first()[0]
-    if cut is None:
-        return rows.limit(0).withColumn("seq_no", F.lit(None).cast("bigint"))
-    head = rows.where((file_name < cut.file_name) | ((file_name == cut.file_name) & (line_no <= cut.line_no)))
-    return in_input_order(head).where(F.col("seq_no") <= count)
+    block_end = F.struct(file_name, line_no.bitwiseOR(_LINES_PER_BLOCK - 1).alias("line_no"))
+    blocks = running_totals(lines.groupBy(block_end.alias("end")).count(), [], "end", ["count"])
+    reach = count + count // 8 + 1
+    while True:
+        cut, total = blocks.where(F.col("count_before") < reach).agg(F.max("end"), F.max("count_total")).first()
+        head = lines
+        if cut is not None and reach < total:
+            head = lines.where((file_name < cut.file_name) | ((file_name == cut.file_name) & (line_no <= cut.line_no)))
+        kept = materialize(keep(head))
+        if head is lines or kept.count() >= count:
+            return in_input_order(kept).where(F.col("seq_no") <= count)
+        reach *= 4

@@ -64,8 +64,10 @@ def scoring_first_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The examples that a capped scoring run would take, numbered in input order."""
 
     def take(table: str) -> DataFrame:
-        examples = valid_examples(read_table(spark, data_dir, table), LINE_TABLES[table])
-        first = first_in_input_order(examples.select("file_name", "line_no", "line_id", "label"), SCORING_CAPS[table])
+        def examples(lines: DataFrame) -> DataFrame:
+            return valid_examples(lines, LINE_TABLES[table]).select("file_name", "line_no", "line_id", "label")
+
+        first = first_in_input_order(read_table(spark, data_dir, table), SCORING_CAPS[table], examples)
         return first.select("seq_no", "line_id", "label")
 
     taken = concurrently(spark, [partial(take, table) for table in SCORING_CAPS])

@@ -61,7 +61,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
             (F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)) + 1 - F.col("first_position")).alias("shift"),
         )
     )
-    return lookup_join(positioned, splits, ["file_uri", "split_start"]).selectExpr(
+    return lookup_join(positioned, splits, ["file_uri", "split_start"], stored_id="position").selectExpr(
         "file_name",
         "position + shift AS line_no",
         "convert_timezone('UTC', cast(modified_at AS timestamp_ntz)) AS landed_at",

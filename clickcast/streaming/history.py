@@ -140,7 +140,7 @@ class LateLabelJoin(StreamJob):
         scores = scores.selectExpr("* EXCEPT (day)", f"{period} AS period")
         updates = updates.selectExpr("* EXCEPT (day)", f"explode(array({period} - 1, {period})) AS period")
         in_window = f"updated_at BETWEEN scored_at AND scored_at + INTERVAL {self._window_days} DAYS"
-        pairs = lookup_join(scores, updates, ["impression_id", "period"]).where(in_window)
+        pairs = lookup_join(scores, updates, ["impression_id", "period"], stored_id="score_id").where(in_window)
         return pairs.select(*self.pairs.schema.names)
 
     def result(self) -> DataFrame:

@@ -10,6 +10,8 @@ from clickcast.distributed import joins
 from clickcast.distributed.frames import concurrently, local_frame, pages
 from clickcast.distributed.ordering import SLICE, first_near_best, number_rows, running_totals
 from clickcast.distributed.workspace import shared_folder
+from clickcast.plans import extracts, extracts_sql, features, features_sql, streams, streams_sql
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
@@ -44,7 +46,8 @@ def test_near_ties_are_judged_against_the_best_of_the_whole_group(spark):
     assert (winner.place, winner.best_value) == (2, 0.5 + 1.5e-12)
 
 
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch):
+@pytest.mark.parametrize("stored_id", [None, "id"])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, stored_id):
     facts = spark.range(9000, numPartitions=4).selectExpr(
         "CASE id % 3 WHEN 0 THEN 'k0' WHEN 1 THEN NULL ELSE 'k' || id END AS key", "id"
     )
@@ -53,7 +56,7 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch):
 
     broadcast = joins.lookup_join(facts, lookup, ["key"])
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
-    salted = joins.lookup_join(facts, lookup, ["key"])
+    salted = joins.lookup_join(facts, lookup, ["key"], stored_id)
 
     assert broadcast.columns == salted.columns
     assert sorted(broadcast.select("id", "value").collect()) == expected
@@ -63,6 +66,20 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch):
     assert len(task_sizes) == 8 and max(task_sizes.values()) < 2250
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (extracts.header_filter, extracts_sql.HEADER_FILTER_SQL),
+        (features.click_rate_features, features_sql.CLICK_RATE_FEATURES_SQL),
+        (streams.stream_late_label_join, streams_sql.STREAM_LATE_LABEL_JOIN_SQL),
+    ],
+    ids=["headers", "click history", "late labels"],
+)
+def test_queries_give_the_same_rows_when_nothing_may_be_broadcast(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
 def test_pages_cover_all_rows_in_bounded_lots(spark):
     assert [[row.id for row in page] for page in pages(spark.range(6), "id", 3)] == [[0, 1, 2], [3, 4, 5]]
     assert list(pages(spark.range(0), "id", 3)) == []

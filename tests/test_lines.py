@@ -115,6 +115,13 @@ def test_first_rows_follow_file_name_then_line_number(spark, count):
     assert sorted(taken.collect()) == list(enumerate(expected, 1))
 
 
+@pytest.mark.parametrize(("count", "last"), [(700, 27_700), (4000, 29_999)])
+def test_the_search_for_first_rows_goes_on_past_a_long_stretch_of_rejected_ones(spark, count, last):
+    lines = spark.range(30_000, numPartitions=4).selectExpr("id AS line_id", "'f' AS file_name", "id AS line_no")
+    taken = first_in_input_order(lines, count, lambda rows: rows.where("line_no > 27000"))
+    assert sorted(taken.select("seq_no", "line_no").collect()) == list(enumerate(range(27_001, last + 1), 1))
+
+
 def test_draws_have_their_chances_and_ignore_partitioning(spark):
     def draw(rows, seed=42):
         return sorted(rows.select("line_id", split_name(seed=seed), fold_number(5, seed=seed)).collect())
