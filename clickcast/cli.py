@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
@@ -54,12 +54,13 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.DEFAULT, help=Mode.__doc__)
     train.add_argument("--seed", type=int, default=DEFAULT_SEED, help="for the split, mini-batches and tree bins")
     train.add_argument("--scale-on-train", action="store_true", help="fit the scaler on the training split alone")
+    train.add_argument("--isolate-trials", action="store_true", help="share no work, to time each trial on its own")
     train.set_defaults(run=_train)
 
     score = commands.add_parser("score", parents=[job], help="score an input with a saved model")
     score.add_argument("--model", required=True, help="a job's model folder, or a Parquet table of saved models")
     score.add_argument("--input", required=True, help=_INPUT_HELP)
-    score.set_defaults(run=_score, seed=DEFAULT_SEED, scale_on_train=False)
+    score.set_defaults(run=_score)
 
     load = commands.add_parser("load", parents=[target], help="load a folder's new CSV files into a typed table")
     load.add_argument("--folder", required=True)
@@ -82,7 +83,7 @@ def _session() -> SparkSession:
 def _job(args: argparse.Namespace) -> TrainingJob:
     job_type = _JOBS[args.kind]
     layout = job_type.layout.with_field_count(args.fields) if args.fields else job_type.layout
-    options = Options(args.seed, args.max_malformed, args.scale_on_train, args.limit)
+    options = Options(**{field.name: getattr(args, field.name) for field in fields(Options) if field.name in args})
     return job_type(_session(), args.output, options, replace(layout, also_missing=tuple(args.missing)))
 
 

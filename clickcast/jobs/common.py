@@ -19,18 +19,21 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Options:
-    """How a job treats its inputs.
-
-    Malformed lines are set aside, and the job fails if they are more than the share ``max_malformed`` of an
-    input's data lines; 0 makes it strict. ``scale_on_train`` fits the scaler on the training split alone, so that
-    no statistic of held-out lines reaches the model. ``limit`` reports on and exports only that many scored lines,
-    the first in input order.
+    """How a job treats its inputs and its trials.
+
+    * ``max_malformed``: malformed lines are set aside, and the job fails if they are more than this share of an
+      input's data lines. 0 makes it strict.
+    * ``scale_on_train``: fit the scaler on the training split alone, so that no held-out line shapes the model.
+    * ``limit``: report on and export only that many scored lines, the first in input order.
+    * ``isolate_trials``: run trials one by one without sharing work. That is slower, but then each trial's seconds
+      are what its own settings cost.
     """
 
     seed: int = DEFAULT_SEED
     max_malformed: float = 1.0
     scale_on_train: bool = False
     limit: int | None = None
+    isolate_trials: bool = False
 
 
 def quarantine(lines: DataFrame, layout: Layout, output: str) -> dict[str, int]:

@@ -73,7 +73,9 @@ class TrainingJob(ABC):
         prepared = self.prepare(train_lines)
         search_folder = f"{self.output}/search/{prepared.fingerprint}"
         learner = self._learner(prepared, search_folder)
-        trials = run_trials(learner, self._candidates(mode), Journal(self.spark, f"{search_folder}/trials"))
+        isolated = self.options.isolate_trials
+        journal = Journal(self.spark, f"{search_folder}/{'isolated_trials' if isolated else 'trials'}")
+        trials = run_trials(learner, self._candidates(mode), journal, isolated)
         table = publish(trial_table(self.spark, self.space, trials), f"{self.output}/trials", "csv")
 
         if mode is Mode.SWEEP:

@@ -78,8 +78,13 @@ LOGISTIC_SPACE = SearchSpace(
 )
 
 
-def run_trials(learner: Learner, candidates: Sequence, journal: Journal | None = None) -> list[Trial]:
-    """One trial for each of the candidate settings. Those that the journal already holds are not run again."""
+def run_trials(
+    learner: Learner, candidates: Sequence, journal: Journal | None = None, isolated: bool = False
+) -> list[Trial]:
+    """One trial for each of the candidate settings. Those that the journal already holds are not run again.
+
+    The learner gets all pending settings at once and may share their work, unless they are to run ``isolated``.
+    """
     trials = {}
     for entry in journal.entries() if journal else []:
         for stored in entry:
@@ -95,7 +100,11 @@ def run_trials(learner: Learner, candidates: Sequence, journal: Journal | None =
                 trials[trial.settings] = trial
                 log.info("%s: validation AUC %s in %.1f s", trial.settings, trial.validation["auc"], trial.seconds)
 
-    if pending := [settings for settings in dict.fromkeys(candidates) if settings not in trials]:
+    pending = [settings for settings in dict.fromkeys(candidates) if settings not in trials]
+    if isolated:
+        for settings in pending:
+            learner.run([settings], [], record)
+    elif pending:
         learner.run(pending, list(trials.values()), record)
     return [trials[settings] for settings in candidates]
 

@@ -227,6 +227,16 @@ def test_a_restarted_logistic_search_goes_on_from_its_finished_trials(spark, sma
     assert job.model_table().read().collect() == unbroken.model_table().read().collect()
 
 
+def test_isolated_trials_are_fitted_one_by_one_with_the_same_results(spark, small_dir, tmp_path, monkeypatch):
+    space = replace(TREE_SPACE, sweeps={"max_depth": grid(TreeSettings(), max_depth=(1, 3))})
+    job, lines = ClickJob(spark, str(tmp_path), space=space), read_table(spark, small_dir, "click_train_lines")
+    fits = count_calls(monkeypatch, learners, "fit_vectors")
+    shared = job.run(lines, mode=Mode.SWEEP).trials.drop("seconds").collect()
+    isolated = replace(job, options=Options(isolate_trials=True)).run(lines, mode=Mode.SWEEP).trials
+    assert [settings.max_depth for _, settings in fits] == [3, 1, 3]
+    assert isolated.drop("seconds").collect() == shared
+
+
 @pytest.mark.parametrize(("aucs", "best"), [([0.61, 0.67, 0.67, None], 1), ([None, 0.0], 1), ([None, None], 0)])
 def test_the_earliest_of_the_best_trials_wins(aucs, best):
     assert best_trial_no([Trial(None, {"auc": auc}, 0.0, {}) for auc in aucs]) == best
