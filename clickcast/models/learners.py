@@ -159,4 +159,5 @@ class LogisticLearner:
 
 
 def _path(settings: DescentSettings) -> DescentSettings:
+    """What decides where a descent goes, as opposed to where it stops."""
     return replace(settings, num_iterations=0)

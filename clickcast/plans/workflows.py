@@ -12,7 +12,8 @@ from clickcast.functions.metrics import CELLS, CELLS_SCHEMA
 from clickcast.jobs.common import Options
 from clickcast.jobs.score import score
 from clickcast.jobs.train import BookingJob, ClickJob, Mode, Outcome, TrainingJob
-from clickcast.layouts import BOOKING, CLICK
+from clickcast.layouts import BOOKING, CLICK, Layout
+from clickcast.models.serving import Model
 from clickcast.plans.extracts import SCORING_CAPS
 from clickcast.plans.inputs import read_booking_model, read_click_tree
 from clickcast.sources.exports import metrics_csv, predictions_csv
@@ -152,10 +153,11 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     comparison with figures that were computed that way; ``error_rate`` is the one to act on.
     """
 
-    def report(layout, model) -> dict:
+    def report(layout: Layout, model: Model) -> dict:
         table = f"{layout.name}_score_lines"
         lines, cap = read_table(spark, data_dir, table), SCORING_CAPS[table]
-        outcome = score(lines, layout, model, scratch_path(spark, table), False, Options(limit=cap)).report
+        output = scratch_path(spark, table)
+        outcome = score(lines, layout, model, output, export=False, options=Options(limit=cap)).report
         metrics = outcome["metrics"]
         return {"table_name": table, **outcome["lines"], **metrics, "error_over_cap": metrics["wrong"] / cap}
 
