@@ -19,10 +19,10 @@ _SAMPLED_PER_PIECE = 50
 class Lookup:
     """The smaller side of a join, of scalar columns, computed and measured once."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None):
         self._rows = materialize(rows)
         self._keys = list(keys)
-        self._is_small = _size_in_bytes(self._rows) <= MAX_BROADCAST_BYTES
+        self._is_small = _size_in_bytes(self._rows) <= (broadcast_bytes or MAX_BROADCAST_BYTES)
 
     def attach(self, facts: DataFrame, stored_id: str | None = None) -> DataFrame:
         """Left-joins ``facts`` to the table.

@@ -38,6 +38,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Like ``materialize``, but as Parquet, for rows whose readers skip columns or filter."""
-    path = scratch_path(rows.sparkSession, name)
+    return _write_and_reread(rows, scratch_path(rows.sparkSession, name))
+
+
+class Scratch:
+    """A new folder for what only the steps inside a ``with`` block read. Leaving the block removes it."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._folder = scratch_path(spark, name)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+    def path(self, name: str) -> str:
+        return f"{self._folder}/{name}-{uuid.uuid4().hex}"
+
+    def stage(self, rows: DataFrame, name: str) -> DataFrame:
+        return _write_and_reread(rows, self.path(name))
+
+
+def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
