@@ -3,7 +3,8 @@
 A corpus yields a record for nearly every word, and a Spark row would be several times the size of the record. So a
 task puts its records for one *bucket* into one compressed row, a *parcel*, and Spark groups the parcels by bucket.
 The number of buckets grows with the corpus, which keeps the size of a bucket constant. A parcel also names the bucket
-that sent it, so a bucket can answer the questions it was asked, in the order of asking, without repeating them.
+that sent it, so a bucket can answer the questions it was asked, in the order of asking, without repeating them. Its
+*topic* keeps records of different kinds apart.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.types import StructType
 
 from clickcast.llm.arrays import runs
 
-PARCELS = "bucket int, sender int, records binary"
+PARCELS = "bucket int, sender int, topic string, records binary"
 
 TEXT_BYTES_PER_BUCKET = 16 << 20
 _LEAST_TEXT_BYTES = 128 << 10
@@ -66,12 +68,12 @@ def records_of(dtype: np.dtype, **fields) -> np.ndarray:
     return records
 
 
-def post(records: np.ndarray, buckets: np.ndarray | int, sender: int = 0) -> pa.Table:
+def post(records: np.ndarray, buckets: np.ndarray | int, sender: int = 0, topic: str = "") -> pa.Table:
     """One parcel for each bucket that gets records. Their order is kept."""
     buckets = np.broadcast_to(buckets, len(records))
     rows = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), records.itemsize)
     if np.any(buckets[1:] < buckets[:-1]):
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+        order = posting_order(buckets)
         rows, buckets = rows.take(order, axis=0), buckets[order]
     starts, lengths = runs(buckets)
     compress = zstandard.ZstdCompressor(level=1).compress
@@ -81,14 +83,24 @@ def post(records: np.ndarray, buckets: np.ndarray | int, sender: int = 0) -> pa.
         {
             "bucket": pa.array(buckets[starts], pa.int32()),
             "sender": np.full(len(starts), sender, np.int32),
+            "topic": pa.repeat(topic, len(starts)),
             "records": pa.array(packed, pa.binary()),
         }
     )
 
 
-def receive(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def posting_order(buckets: np.ndarray) -> np.ndarray:
+    """The order in which ``post`` sends records to these buckets, which is also the order of their answers."""
+    return np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+
+
+def on_topic(parcels: pa.Table, topic: str) -> pa.Table:
+    return parcels.filter(pc.equal(parcels["topic"], topic))
+
+
+def receive(parcels: pa.Table, dtype: np.dtype, topic: str = "") -> tuple[np.ndarray, np.ndarray]:
     """The records of some parcels in the order of their senders, and the sender of each."""
-    width = np.dtype(dtype).itemsize
+    parcels, width = on_topic(parcels, topic), np.dtype(dtype).itemsize
     senders = parcels["sender"].to_numpy()
     order = np.argsort(senders, kind="stable")
     decompress = zstandard.ZstdDecompressor().decompress
