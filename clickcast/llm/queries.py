@@ -7,14 +7,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickcast.distributed.workspace import Scratch
 from clickcast.llm.decontamination import find_contamination
 from clickcast.llm.jaccard_join import similar_groups
+from clickcast.llm.language_model import fit_language_model, score_texts
+from clickcast.llm.neighbours import nearest_neighbours
 from clickcast.llm.packing import pack_best_fit
 from clickcast.llm.repeats import find_repeats
 from clickcast.llm.tokens import token_pieces
+from clickcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from clickcast.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from clickcast.llm.warc import read_archives, resolve_revisits, write_archives
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
+TOXICITY_HELD_OUT_FOLD = 0
+LANGUAGE_MODEL_HELD_OUT_FOLD = 1
+URL_RULES = (
+    Rule("net", "/", BLOCK),
+    Rule("example.net", "/en/", ALLOW),
+    Rule("example.com", "/de/", BLOCK),
+    Rule("org", "/fr/", ALLOW),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,6 +47,41 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The classifier, fitted without the labels of the held-out fold."""
+    return fit_toxicity(docs, labels.where(~in_fold(TOXICITY_HELD_OUT_FOLD)))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", in_fold(TOXICITY_HELD_OUT_FOLD).alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of four fifths of them, beside that under plain word counts."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = in_fold(LANGUAGE_MODEL_HELD_OUT_FOLD)
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packing_layout(read_table(spark, data_dir, "documents"))
@@ -67,3 +116,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the rule that fits it, or else by models of the URLs that have one."""
+    judged = filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as read back from dictionary-compressed archives of all pages."""
+    with Scratch(spark, "archives") as scratch:
+        folder = scratch.path("pages")
+        write_archives(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+        records = resolve_revisits(read_archives(spark, folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
