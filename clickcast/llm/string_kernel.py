@@ -20,7 +20,7 @@ from clickcast.llm.text import NOT_ALPHANUMERIC, SPACE, WHITESPACE, Texts, fold,
 
 LENGTH = 4
 MAX_SKIPPED = 3
-DECAY = 0.5
+DECAY = 0.6
 MAX_SENTENCE_WORDS = 6
 LONG_WORD = 32
 SLOTS = 1 << 22

@@ -31,6 +31,8 @@ LANDMARKS = 768
 
 _ROUNDS = 3
 _TRAINING_SENTENCES = 2000
+_DISGUISED_ONE_IN = 2
+_FIRST_GUESS_HEADROOM = 1.5
 _DOUBTED_LABELS = 0.15
 _OUTRANKED_SHARE = 0.999
 _SVM_RIDGE = 1.5
@@ -41,12 +43,16 @@ _BYTES_AT_ONCE = 8 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine as weights of subsequences and a ``bias``, and the ``calibration`` of a text's evidence."""
+    """The machine as weights of subsequences and a ``bias``, and the ``calibration`` of a text's evidence.
+
+    ``false_alarms`` is the evidence that clean text yields per word. A text is not held to account for that much.
+    """
 
     slots: np.ndarray
     weights: np.ndarray
     bias: float
     calibration: np.ndarray
+    false_alarms: float = 0.0
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is toxic. A null text scores as an empty one, which has no evidence."""
@@ -61,7 +67,7 @@ class ToxicityModel:
         for _, portion in in_portions(utf8(texts), _BYTES_AT_ONCE):
             sentences = split_sentences(portion)
             of_words = kernel_sums(sentences.vocabulary, self.slots, self.weights)
-            evidence.append(_evidence(sentences, _margins(sentences, of_words, self.bias)))
+            evidence.append(_evidence(sentences, _margins(sentences, of_words, self.bias), self.false_alarms))
         return sigmoid(np.concatenate(evidence) @ self.calibration[:-1] + self.calibration[-1])
 
 
@@ -119,6 +125,8 @@ def fit_on_texts(
     random = np.random.default_rng(0)
     of_words = suspicion
     margins = np.maximum.reduceat(of_words[sentences.words], offsets_of(sentences.words_per_sentence)[:-1])
+    # The first guess has seen the labels and flatters the toxic texts, so it must be well above the clean ones.
+    margins -= _FIRST_GUESS_HEADROOM * np.quantile(margins[~in_toxic_text], _OUTRANKED_SHARE)
     hardest = np.empty(0, np.int64)
     for _ in range(_ROUNDS):
         toxic = _toxic_sentences(sentences, margins, in_toxic_text)
@@ -127,17 +135,21 @@ def fit_on_texts(
         hardest = np.union1d(hardest, clean[np.argsort(-margins[clean])[: _TRAINING_SENTENCES // _ROUNDS]])
         clean = np.union1d(hardest, random.permutation(clean)[: _TRAINING_SENTENCES // 2])
 
-        basis = Landmarks(_choose_landmarks(sentences, of_words, toxic, hardest, landmarks))
-        examples = np.concatenate([toxic, clean])
-        features = _sentence_kernels(sentences, examples, basis) @ basis.whitening
-        *coefficients, bias = fit_svm(features, in_toxic_text[examples], np.ones(len(examples)), _SVM_RIDGE)
+        insults, look_alikes = (_leading_words(sentences, of_words, chosen) for chosen in (toxic, hardest))
+        basis = Landmarks(_choose_landmarks(sentences.vocabulary, of_words, insults, look_alikes, landmarks))
+        kernels = _sentence_kernels(sentences, np.concatenate([clean, toxic, toxic[::_DISGUISED_ONE_IN]]), basis)
+        plain = sentences.vocabulary.take(insults[::_DISGUISED_ONE_IN])
+        kernels[-len(plain) :] += basis.kernel(_with_inserted_letters(plain, random)) - basis.kernel(plain)
+        is_toxic = np.arange(len(kernels)) >= len(clean)
+        *coefficients, bias = fit_svm(kernels @ basis.whitening, is_toxic, np.ones(len(kernels)), _SVM_RIDGE)
         slots, weights = basis.combine(np.array(coefficients))
         of_words = kernel_sums(sentences.vocabulary, slots, weights)
         margins = _margins(sentences, of_words, bias)
 
     shares = np.array(class_totals) / sum(class_totals) * len(labels) / np.bincount(labels)
-    calibration = fit_logistic(_evidence(sentences, margins), labels, shares[labels], _CALIBRATION_RIDGE)
-    return ToxicityModel(slots, weights.astype(np.float32), float(bias), calibration)
+    false_alarms = (_insults(margins[~in_toxic_text]).sum() + 1) / sentences.words_per_sentence[~in_toxic_text].sum()
+    calibration = _calibrate(_evidence(sentences, margins, false_alarms), labels, shares[labels])
+    return ToxicityModel(slots, weights.astype(np.float32), float(bias), calibration, float(false_alarms))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -163,14 +175,19 @@ def _margins(sentences: Sentences, of_words: np.ndarray, bias: float) -> np.ndar
     return sums_of(of_words[sentences.words], sentences.words_per_sentence) + bias
 
 
-def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
-    """For each text: how many insults its toxic sentences amount to, up to two and in all, its words, its top margin."""
+def _insults(margins: np.ndarray) -> np.ndarray:
+    """How many insults each sentence amounts to. One lifts a margin from about -1 to about 1."""
+    return np.clip(margins, 0, 1) * (margins + 1) / 2
+
+
+def _evidence(sentences: Sentences, margins: np.ndarray, false_alarms: float) -> np.ndarray:
+    """For each text: its insults beyond chance, up to two and in all, its brevity, and its highest margin."""
     counts = sentences.sentences_per_text
-    insults = sums_of(np.clip(margins, 0, 1) * (margins + 1) / 2, counts)
+    words = sums_of(sentences.words_per_sentence, counts)
+    insults = np.maximum(sums_of(_insults(margins), counts) - false_alarms * words, 0)
     highest = np.full(len(counts), -1.0)
     np.maximum.at(highest, owners_of(counts), np.minimum(margins, 1))
-    words = sums_of(sentences.words_per_sentence, counts)
-    return np.column_stack([np.minimum(insults, 2), np.log(insults + 0.1), np.log(words + 50), highest])
+    return np.column_stack([np.minimum(insults, 2), np.log(insults + 0.1), -np.log(words + 50), highest])
 
 
 def _suspicion(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
@@ -186,12 +203,12 @@ def _suspicion(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
         np.add.at(toxic, slots, (weights * by_class[1][words]).astype(np.float32))
     slots = np.flatnonzero(toxic)
     odds = (by_class[1].sum() + 1) / (by_class[0].sum() + 1)
-    favour = np.log((toxic[slots] + 1) / (odds * clean[slots] + 1))
+    favour = np.log(np.maximum(toxic[slots], 1) / (odds * clean[slots] + 1))
     return kernel_sums(sentences.vocabulary, slots, np.maximum(favour, 0) ** 2)
 
 
 def _toxic_sentences(sentences: Sentences, margins: np.ndarray, in_toxic_text: np.ndarray) -> np.ndarray:
-    """Each toxic text's most suspect sentence, and its others that outrank nearly all clean ones.
+    """Each toxic text's most suspect sentence, and its other positive ones that outrank nearly all clean ones.
 
     Labels can be wrong, so the texts in which even that sentence looks most harmless are passed over.
     """
@@ -200,27 +217,48 @@ def _toxic_sentences(sentences: Sentences, margins: np.ndarray, in_toxic_text: n
     np.maximum.at(highest, texts, margins)
     leading = in_toxic_text & (margins == highest[texts])
     credible = margins >= np.quantile(margins[leading], _DOUBTED_LABELS)
-    outstanding = margins > np.quantile(margins[~in_toxic_text], _OUTRANKED_SHARE)
+    outstanding = margins > max(np.quantile(margins[~in_toxic_text], _OUTRANKED_SHARE), 0)
     return np.flatnonzero((leading & credible) | (in_toxic_text & outstanding))
 
 
+def _leading_words(sentences: Sentences, of_words: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The most suspect word of each of these sentences."""
+    lengths = sentences.words_per_sentence[chosen]
+    words = sentences.words[ranges(offsets_of(sentences.words_per_sentence)[chosen], lengths)]
+    return words[np.lexsort((-of_words[words], owners_of(lengths)))[offsets_of(lengths)[:-1]]]
+
+
 def _choose_landmarks(
-    sentences: Sentences, of_words: np.ndarray, toxic: np.ndarray, mistaken: np.ndarray, count: int
+    vocabulary: pa.Array, of_words: np.ndarray, insults: np.ndarray, look_alikes: np.ndarray, count: int
 ) -> pa.Array:
     """The words that most often lead a toxic sentence, then those that lead the most suspect clean ones."""
-    starts = offsets_of(sentences.words_per_sentence)
 
-    def leaders(chosen: np.ndarray) -> np.ndarray:
-        lengths = sentences.words_per_sentence[chosen]
-        words = sentences.words[ranges(starts[chosen], lengths)]
-        leading = words[np.lexsort((-of_words[words], owners_of(lengths)))[offsets_of(lengths)[:-1]]]
-        distinct, times = np.unique(leading, return_counts=True)
+    def ranked(words: np.ndarray) -> np.ndarray:
+        distinct, times = np.unique(words, return_counts=True)
         return distinct[np.lexsort((-of_words[distinct], -times))]
 
-    insults = leaders(toxic)[: max(count // 2, 1)]
-    look_alikes = leaders(mistaken)
-    words = sentences.vocabulary.take(np.append(insults, look_alikes[~np.isin(look_alikes, insults)])[:count])
-    return pc.binary_slice(words, 0, 2 * LONG_WORD)
+    insults = ranked(insults)[: max(count // 2, 1)]
+    chosen = np.append(insults, ranked(look_alikes[~np.isin(look_alikes, insults)]))[:count]
+    return pc.binary_slice(vocabulary.take(chosen), 0, 2 * LONG_WORD)
+
+
+def _with_inserted_letters(words: pa.Array, random: np.random.Generator) -> pa.Array:
+    """Disguises for copies of toxic sentences, so that an insult with a gap must still clear the margin."""
+
+    def disguise(word: str) -> str:
+        at = random.integers(1, max(len(word), 2))
+        return word[:at] + chr(random.integers(ord("a"), ord("z") + 1)) + word[at:]
+
+    return pa.array([disguise(word.decode(errors="replace")) for word in words.to_pylist()], pa.string())
+
+
+def _calibrate(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Logistic regression in which no evidence may count the wrong way, so that sheer length never convicts a text."""
+    while True:
+        calibration = fit_logistic(evidence, labels, weights, _CALIBRATION_RIDGE)
+        if calibration[:-1].min() >= 0:
+            return calibration
+        evidence = evidence * (np.arange(_EVIDENCE_COLUMNS) != calibration[:-1].argmin())
 
 
 def _sentence_kernels(sentences: Sentences, chosen: np.ndarray, basis: Landmarks) -> np.ndarray:
