@@ -157,11 +157,12 @@ class _Steps:
 
     def deal_segments(self, bucket: int, docs: pa.Table) -> pa.Table:
         """Sends each distinct segment to its anchor's bucket. Copies among these texts are reported as plain runs."""
-        segments = self._segments(self._ordered(docs)[1])
+        texts = self._ordered(docs)[1]
+        segments = self._segments(texts)
         distinct, copied = _count_copies(segments)
         segments["copied"] = copied
         firsts, windows = segments["first"][copied], segments["windows"][copied]
-        starts, ends = merge_spans(firsts, firsts + windows, np.empty(0, np.int64))
+        starts, ends = merge_spans(firsts, firsts + windows, texts.offsets)
         known = records_of(_SEGMENT, first=starts, windows=ends - starts, copied=True)
         targets = np.append(bucket_of(segments["anchor"][distinct], self.buckets), np.full(len(known), bucket))
         return post(np.concatenate([segments.take(distinct), known]), targets, bucket)

@@ -69,5 +69,5 @@ def _draw_from_limit(customers: np.ndarray, log_weights: np.ndarray, discount: f
         logits -= excess / (1 - discount * sigmoid(logits))
     mean = -np.exp(log_weights) * np.expm1(-discount * np.logaddexp(0, logits)) / discount
     mean_less_variance = customers * sigmoid(-logits - np.log1p(-discount))
-    trials = np.ceil(mean / np.clip(mean_less_variance / mean, 1e-6, 1)).astype(np.int64)
+    trials = np.maximum(np.rint(mean / np.clip(mean_less_variance / mean, 1e-6, 1)), np.ceil(mean)).astype(np.int64)
     return np.minimum(1 + random.binomial(trials - 1, mean / trials), customers)
