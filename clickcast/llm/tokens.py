@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -20,8 +21,8 @@ from clickcast.llm.text import SPACE, Texts, in_portions, utf8
 _PIECES = "piece int, start long, length long, ids binary"
 
 _BYTES_AT_ONCE = 40 << 20
-_STRETCHES_PER_CALL = 1 << 13
-_STRETCHES_PER_BATCH = 1 << 18
+_BYTES_PER_CALL = 1 << 15
+_STRETCHES_PER_BATCH = 1 << 17
 
 
 def token_pieces(
@@ -53,6 +54,7 @@ def token_pieces(
                 for some, ids, lengths in encoder.encode(utf8(batch["text"][rows])):
                     ended = np.insert(ids, np.cumsum(lengths), end_id)
                     yield _cut(batch["doc_id"][rows][some], ended, lengths + 1, capacity)
+                pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(encode, StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECES)]))
 
@@ -78,28 +80,42 @@ class _Encoder:
     """Encodes each distinct stretch of text once. Stretches are words where the tokenizer allows, else whole texts."""
 
     def __init__(self, definition: str, by_word: bool):
+        # A task has one core. The library's own threads would compete for the others, and each keeps its own memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The model's cache of words outlives it, and so would grow with every task of a reused worker.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: Texts) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For one run of texts after another: their rows, their ids end to end, and each one's number of ids."""
-        cuts = _word_cuts(texts) if self._by_word else np.unique(texts.offsets)
-        stretches = binary_array(texts.data, np.diff(cuts)).dictionary_encode()
-        distinct, numbers = stretches.dictionary, stretches.indices.to_numpy()
-        firsts = np.searchsorted(cuts, texts.offsets)
+        counts, chunks = zip(*(self._stretches(portion) for _, portion in in_portions(texts)), strict=True)
+        chunks = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+        distinct, numbers = chunks.dictionary, chunks.indices.to_numpy()
         encode = self._encode_words if self._by_word else self._encode_texts
         encoded = [(np.empty(0, np.uint32), np.empty(0, np.int64))]
-        for start in range(0, len(distinct), _STRETCHES_PER_CALL):
-            encoded.append(encode(distinct[start : start + _STRETCHES_PER_CALL]))
+        for some in portions(utf8(distinct).lengths, _BYTES_PER_CALL):
+            encoded.append(encode(distinct[some]))
         ids, lengths = map(np.concatenate, zip(*encoded, strict=True))
-        starts = offsets_of(lengths)
-        for rows in portions(np.diff(firsts), _STRETCHES_PER_BATCH):
+        counts = np.concatenate(counts)
+        starts, firsts = offsets_of(lengths), offsets_of(counts)
+        for rows in portions(counts, _STRETCHES_PER_BATCH):
             used = numbers[firsts[rows.start] : firsts[rows.stop]]
-            yield rows, ids[ranges(starts[used], lengths[used])], sums_of(lengths[used], np.diff(firsts)[rows])
+            yield rows, ids[ranges(starts[used], lengths[used])], sums_of(lengths[used], counts[rows])
+
+    def _stretches(self, texts: Texts) -> tuple[np.ndarray, pa.Array]:
+        """The number of stretches in each text, and all of them."""
+        cuts = np.zeros(len(texts.data) + 1, bool)
+        if self._by_word:
+            cuts[1:-1] = _can_cut(texts.data)
+        cuts[texts.offsets] = True
+        cuts = np.flatnonzero(cuts)
+        return np.diff(np.searchsorted(cuts, texts.offsets)), binary_array(texts.data, np.diff(cuts))
 
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
@@ -127,14 +143,6 @@ def _can_cut(data: np.ndarray) -> np.ndarray:
     return visible[:-1] & ((data[1:] == SPACE) | (data[1:] == ord("\n")))
 
 
-def _word_cuts(texts: Texts) -> np.ndarray:
-    cuts = np.zeros(len(texts.data) + 1, bool)
-    for origin, portion in in_portions(texts):
-        cuts[origin + 1 : origin + len(portion.data)] = _can_cut(portion.data)
-    cuts[texts.offsets] = True
-    return np.flatnonzero(cuts)
-
-
 def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-totals // capacity)
     owners, pieces = owners_of(counts), ranges(0, counts)
