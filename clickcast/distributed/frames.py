@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
@@ -70,7 +71,7 @@ def pages(rows: DataFrame, key: str, size: int) -> Iterator[list[Row]]:
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]], at_once: int | None = None) -> list:
     """Runs independent Spark actions side by side, in the caller's job group, and returns their results."""
     with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]
         finally:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from clickcast.distributed.workspace import materialize, stage
 
@@ -17,7 +17,7 @@ _SAMPLED_PER_PIECE = 50
 
 
 class Lookup:
-    """The smaller side of a join, of scalar columns, computed and measured once."""
+    """The smaller side of a join, of scalars and arrays of numbers, computed and measured once."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None):
         self._rows = materialize(rows)
@@ -37,6 +37,15 @@ class Lookup:
         numbered = stage(facts.withColumn("_row", F.monotonically_increasing_id()), "facts")
         return _salted_join(numbered, "_row", self._rows, self._keys).drop("_row")
 
+    def pair(self, facts: DataFrame, stored_id: str, own_id: str) -> DataFrame:
+        """Inner-joins stored ``facts`` where a key may have very many rows on either side, or on both."""
+        if self._is_small:
+            return facts.join(F.broadcast(self._rows), self._keys)
+        hot = hot_keys(self._rows, self._keys)
+        dealt, copies = _salted(self._rows, own_id, facts, self._keys, hot, "_own_salt")
+        facts, rows = _salted(copies, stored_id, dealt, self._keys, hot_keys(facts, self._keys), "_salt")
+        return facts.join(rows.hint("merge"), [*self._keys, "_salt", "_own_salt"]).drop("_salt", "_own_salt")
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], stored_id: str | None = None) -> DataFrame:
     """``Lookup`` for a table that is joined only once."""
@@ -44,24 +53,28 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], stored
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    """The size in Spark's row format: a word of null flags, a word per column, and the texts."""
+    """The size in Spark's row format: a word of null flags, a word per column, and texts and arrays."""
     row_bytes = F.lit(8 * (len(rows.columns) + 1))
     for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
+        if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            row_bytes += 16 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+        elif not isinstance(field.dataType, AtomicType):
             raise TypeError(f"cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, StringType | BinaryType):
+        elif isinstance(field.dataType, StringType | BinaryType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _salted_join(facts: DataFrame, fact_id: str, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A shuffle join in which the facts of a hot key are dealt into pieces well below one task's share."""
-    pieces = _PIECES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = max(facts.count() / pieces, 1)
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash ``_key`` of each key that is hot, and into how many ``_salts`` it must be cut to stay well below a task.
+
+    There are at most eight for each shuffle partition. They come from a sample, which only decides how rows are dealt.
+    """
+    pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = max(rows.count() / pieces, 1)
     fraction = min(_SAMPLED_PER_PIECE / piece_rows, 1.0)
-    # The sample only decides how widely a key is dealt. Every fact is joined, whether its key is listed or not.
-    hot = materialize(
-        facts.sample(fraction, seed=0)
+    return materialize(
+        rows.sample(fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("_key"))
         .agg(F.ceil(F.count("*") / (fraction * piece_rows)).alias("_salts"))
         .where("_salts > 1")
@@ -69,10 +82,21 @@ def _salted_join(facts: DataFrame, fact_id: str, lookup: DataFrame, keys: Sequen
         .limit(pieces)
     )
 
+
+def _salted(
+    heavy: DataFrame, heavy_id: str, other: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """The heavy side with each row dealt to one of its key's salts, and the other with a copy for every one."""
+
     def salted(rows: DataFrame, salt_sql: str) -> DataFrame:
         marked = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
-        return marked.withColumn("_salt", F.expr(salt_sql)).drop("_key", "_salts")
+        return marked.withColumn(salt, F.expr(salt_sql)).drop("_key", "_salts")
+
+    dealt = salted(heavy, f"pmod(xxhash64({heavy_id}), nvl(_salts, 1))")
+    return dealt, salted(other, "explode(sequence(0L, nvl(_salts, 1) - 1))")
 
-    copies = salted(lookup, "explode(sequence(0L, nvl(_salts, 1) - 1))")
-    dealt = salted(facts, f"pmod(xxhash64({fact_id}), nvl(_salts, 1))")
+
+def _salted_join(facts: DataFrame, fact_id: str, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A shuffle join in which the facts of a hot key are dealt into pieces. Every fact is joined, hot or not."""
+    dealt, copies = _salted(facts, fact_id, lookup, keys, hot_keys(facts, keys), "_salt")
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")

@@ -5,12 +5,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickcast.distributed.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TO_RELEASE: ContextVar[list[str]] = ContextVar("to_release")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -27,13 +34,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A location in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    _TO_RELEASE.get([]).append(path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes the rows once and cuts their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _TO_RELEASE.get([]).append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -41,6 +52,19 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     return _write_and_reread(rows, scratch_path(rows.sparkSession, name))
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Removes the checkpoints and scratch locations that were made in the block, whose results must be stored."""
+    made: list[str] = []
+    token = _TO_RELEASE.set(made)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(token)
+        for folder in made:
+            Files(spark, folder).remove_own(folder)
+
+
 class Scratch:
     """A new folder for what only the steps inside a ``with`` block read. Leaving the block removes it."""
 
@@ -52,8 +76,7 @@ class Scratch:
         return self
 
     def __exit__(self, *exception) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        Files(self._spark, self._folder).remove_own(self._folder)
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}-{uuid.uuid4().hex}"

@@ -28,3 +28,8 @@ def split_name(key: str = "line_id", seed: int = DEFAULT_SEED, weights: Mapping[
 def fold_number(folds: int, key: str = "line_id", seed: int = DEFAULT_SEED) -> Column:
     """0 to ``folds - 1`` with equal chances."""
     return F.pmod(random_bits(key, "fold", seed), folds).cast("int")
+
+
+def is_drawn(chance: float, purpose: str, key: str = "line_id", seed: int = DEFAULT_SEED) -> Column:
+    """True with this chance. For one purpose, a row that is drawn at some chance is drawn at every higher one."""
+    return F.shiftrightunsigned(random_bits(key, purpose, seed), 11) < round(chance * 2**53)

@@ -11,6 +11,7 @@ from clickcast.layouts import Layout
 
 MISSING = "?"
 
+_BYTE_ORDER_MARK = "\ufeff"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
@@ -20,6 +21,10 @@ def split_line(line: Column | str = "line_text") -> Column:
     return F.split(line, ",", -1)
 
 
+def without_byte_order_marks(line: Column) -> Column:
+    return F.when(line.startswith(_BYTE_ORDER_MARK), F.ltrim(line, F.lit(_BYTE_ORDER_MARK))).otherwise(line)
+
+
 def is_missing(text: Column, layout: Layout) -> Column:
     return text.isin(MISSING, *layout.also_missing)
 

@@ -13,14 +13,20 @@ _IMPURITY_MASS = {
 IMPURITIES = tuple(_IMPURITY_MASS)
 
 
+def node_impurity(impurity: str, rows: str, positives: str) -> Column:
+    """The impurity of a node that is not empty."""
+    return F.expr(f"{_mass(impurity, rows, positives)} / {rows}")
+
+
 def split_gain(impurity: str, rows: str, positives: str, left_rows: str, left_positives: str) -> Column:
     """A node's impurity minus the size-weighted impurity of its two non-empty sides."""
+    left = _mass(impurity, left_rows, left_positives)
+    right = _mass(impurity, f"{rows} - {left_rows}", f"{positives} - {left_positives}")
+    return F.expr(f"({_mass(impurity, rows, positives)} - {left} - {right}) / {rows}")
 
-    def mass(n: str, k: str) -> str:
-        return "(" + _IMPURITY_MASS[impurity].format(n=f"({n})", k=f"({k})") + ")"
 
-    right = mass(f"{rows} - {left_rows}", f"{positives} - {left_positives}")
-    return F.expr(f"({mass(rows, positives)} - {mass(left_rows, left_positives)} - {right}) / {rows}")
+def _mass(impurity: str, rows: str, positives: str) -> str:
+    return "(" + _IMPURITY_MASS[impurity].format(n=f"({rows})", k=f"({positives})") + ")"
 
 
 def node_depth(node_no: str = "node_no") -> Column:

@@ -8,9 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickcast.distributed.workspace import releasing_scratch
 from clickcast.errors import UnusableInput
 from clickcast.functions.draws import DEFAULT_SEED
 from clickcast.layouts import Layout
+from clickcast.models.learners import MAX_FIT_ROWS
 from clickcast.operators.lines import invalid_lines, mark_headers
 from clickcast.sources.store import Journal, publish
 
@@ -24,24 +26,27 @@ class Options:
     * ``max_malformed``: malformed lines are set aside, and the job fails if they are more than this share of an
       input's data lines. 0 makes it strict.
     * ``scale_on_train``: fit the scaler on the training split alone, so that no held-out line shapes the model.
-    * ``limit``: report on and export only that many scored lines, the first in input order.
-    * ``isolate_trials``: run trials one by one without sharing work. That is slower, but then each trial's seconds
-      are what its own settings cost.
+    * ``isolate_trials``: run the trials of a grid one by one without sharing work, as those of a sweep always are.
+      That is slower, but then each trial has seconds of its own.
+    * ``max_fit_rows``: trees are fitted on a random sample of about this many training examples if there are more,
+      since a deep tree grows with them and lies in the application's memory. 0 lifts the bound. Validation, test and
+      scoring always cover every line.
     """
 
     seed: int = DEFAULT_SEED
     max_malformed: float = 1.0
     scale_on_train: bool = False
-    limit: int | None = None
     isolate_trials: bool = False
+    max_fit_rows: int = MAX_FIT_ROWS
 
 
 def quarantine(lines: DataFrame, layout: Layout, output: str) -> dict[str, int]:
     """Stores the malformed lines in ``<output>/quarantine`` and counts them and the headers."""
-    invalid = mark_headers(invalid_lines(lines.select("line_id", "file_name", "line_no", "line_text"), layout))
-    publish(invalid.where("NOT is_header").drop("is_header").hint("rebalance"), f"{output}/quarantine")
-    counts = invalid.selectExpr("count_if(is_header) AS header_lines", "count_if(NOT is_header) AS malformed_lines")
-    return counts.first().asDict()
+    with releasing_scratch(lines.sparkSession):
+        invalid = mark_headers(invalid_lines(lines.select("line_id", "file_name", "line_no", "line_text"), layout))
+        publish(invalid.where("NOT is_header").drop("is_header").hint("rebalance"), f"{output}/quarantine")
+        counts = invalid.selectExpr("count_if(is_header) AS header_lines", "count_if(NOT is_header) AS malformed_lines")
+        return counts.first().asDict()
 
 
 def line_counts(rejected: dict[str, int], valid_lines: int) -> dict[str, int]:

@@ -3,31 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickcast.operators.labels import settle_labels, unmatched_updates
-from clickcast.sources.store import AppendTable, SnapshotTable
+from clickcast.distributed.frames import concurrently
+from clickcast.distributed.workspace import releasing_scratch
+from clickcast.operators.labels import LABELS, settle_labels, unmatched_updates
+from clickcast.sources.store import HistoryTable, SnapshotTable
 from clickcast.sources.tables import SCHEMAS
 
-_LABEL_SCHEMA = "impression_id bigint, clicked int, booked int, update_count bigint, changed boolean"
+_LOGGED_SCHEMA = "impression_id bigint, clicked int, booked int"
+_LABEL_SCHEMA = _LOGGED_SCHEMA + ", update_count bigint, changed boolean"
 
 
 class LabelStore:
-    """Keeps ``updates``, every distinct update so far, and derives ``labels`` and ``unmatched`` from them.
+    """Keeps the distinct ``logged`` labels and ``updates`` so far, and derives ``labels`` and ``unmatched`` from them.
 
-    Since the labels depend only on that set, updates may come in any order and batching and any number of times,
-    and a merge that stopped halfway is simply run again. An update for an unknown impression waits in
-    ``unmatched`` and takes effect if the impression is logged later.
+    Since the labels depend only on those sets, rows may come in any order and batching and any number of times, and a
+    merge that stopped halfway is simply run again. An update for an unknown impression waits in ``unmatched`` and
+    takes effect if the impression is logged later.
+
+    All four tables are partitioned by ``bucket``, which runs of consecutive impression ids take in turn. A merge reads
+    and rewrites only the buckets of the rows that it is given, and updates to recent impressions fall into few.
     """
 
+    BUCKETS = 1024
+    IDS_PER_RUN = 1 << 22
+
     def __init__(self, spark: SparkSession, output: str):
-        self.updates = AppendTable(spark, f"{output}/updates", SCHEMAS["label_updates"])
-        self.labels = SnapshotTable(spark, f"{output}/labels", _LABEL_SCHEMA)
-        self.unmatched = SnapshotTable(spark, f"{output}/unmatched", SCHEMAS["label_updates"])
+        self._spark = spark
+        self._logged = HistoryTable(spark, f"{output}/logged", _LOGGED_SCHEMA, "bucket")
+        self._updates = HistoryTable(spark, f"{output}/updates", SCHEMAS["label_updates"], "bucket")
+        self.labels = SnapshotTable(spark, f"{output}/labels", _LABEL_SCHEMA + ", bucket bigint", ["bucket"])
+        self.unmatched = SnapshotTable(spark, f"{output}/unmatched", self._updates.schema, ["bucket"])
 
     def merge(self, impressions: DataFrame, updates: DataFrame) -> DataFrame:
-        """Adds a batch of updates and returns the labels of all logged impressions as read back."""
-        self.updates.append(updates.distinct().join(self.updates.read(), "update_id", "left_anti"))
-        known = self.updates.read()
-        labels = self.labels.replace(settle_labels(impressions, known))
-        self.unmatched.replace(unmatched_updates(labels, known))
-        return labels
+        """Adds newly logged impressions and a batch of updates, and returns all labels as read back."""
+        bucket = F.expr(f"pmod(impression_id div {self.IDS_PER_RUN}, {self.BUCKETS})")
+        logged = impressions.select("impression_id", *LABELS).withColumn("bucket", bucket)
+        updates = updates.withColumn("bucket", bucket)
+        touched = [row.bucket for row in logged.select("bucket").union(updates.select("bucket")).distinct().collect()]
+
+        def add(table: HistoryTable, rows: DataFrame, key: str) -> DataFrame:
+            table.append(rows.distinct().join(table.read(touched), key, "left_anti"))
+            return table.read(touched)
+
+        with releasing_scratch(self._spark):
+            known, corrections = concurrently(
+                self._spark,
+                [lambda: add(self._logged, logged, "impression_id"), lambda: add(self._updates, updates, "update_id")],
+            )
+            self.labels.replace_partitions(settle_labels(known, corrections).withColumn("bucket", bucket), touched)
+            settled = self.labels.read().where(F.col("bucket").isin(touched))
+            self.unmatched.replace_partitions(unmatched_updates(settled, corrections), touched)
+        return self.labels.read().drop("bucket")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickcast.distributed.frames import concurrently
@@ -19,11 +19,12 @@ from clickcast.sources.store import Journal, SnapshotTable, publish
 
 _EXAMPLE_SCHEMA = "line_id bigint, file_name string, line_no bigint, label double, features array<double>, split string"
 _REJECTED = "rejected"
+_CONTENT = "count(*) || ':' || nvl(bit_xor(xxhash64(line_id, line_text)), 0) AS content"
 
 
 @dataclass(frozen=True)
 class Prepared:
-    """The stored examples and the report on them."""
+    """The stored examples, with raw features, and the report on them."""
 
     examples: DataFrame
     report: dict
@@ -38,66 +39,85 @@ class Prepared:
 
     @property
     def scaler(self) -> Scaler:
-        """What turned raw features into the stored ones, if they were standardized."""
+        """What standardizes the features, if one was fitted."""
         return Scaler.from_dict(self.report["scaler"])
 
-
-def prepare(lines: DataFrame, layout: Layout, output: str, standardize: bool, options: Options = Options()) -> Prepared:
-    """Writes ``examples``, ``quarantine`` and ``report`` under ``output``; also ``standardized`` and ``scaler``.
-
-    The text is parsed once: invalid lines go to a fourth partition of ``examples``, from which the quarantine is
-    made. If ``output`` already holds the result for the same lines and options, that is returned.
+    def store_standardized(self, path: str) -> DataFrame:
+        """A copy of the examples with scaled features, for other tools. The learners here scale as they read."""
+        table = SnapshotTable(self.examples.sparkSession, path, _EXAMPLE_SCHEMA, ["split"])
+        return table.replace(self.examples.withColumn("features", self.scaler.scaled()))
+
+
+def prepare(
+    lines: DataFrame,
+    layout: Layout,
+    output: str,
+    fit_scaler: bool = False,
+    options: Options = Options(),
+    source: str | None = None,
+) -> Prepared:
+    """Writes ``examples``, ``quarantine`` and ``report`` under ``output``, and on request ``scaler``.
+
+    The text is read and parsed once: invalid lines go to a fourth partition of ``examples``, from which the quarantine
+    is made. If ``output`` already holds the result for the same lines and options, that is returned. Telling so takes a
+    scan of the lines, unless ``source``, such as a ``listing_digest`` of their files, is the same as last time.
     """
     spark = lines.sparkSession
-    parsed = SnapshotTable(spark, f"{output}/examples", _EXAMPLE_SCHEMA + ", line_text string", ["split"])
-    final = SnapshotTable(spark, f"{output}/standardized", _EXAMPLE_SCHEMA, ["split"]) if standardize else parsed
-    fingerprint = _fingerprint(lines, (layout, standardize, options.seed, options.scale_on_train))
-
-    report = Journal(spark, f"{output}/report").latest() or {}
-    if (report.get("fingerprint"), report.get("examples")) != (fingerprint, final.latest_folder()):
-        stored = parsed.replace(_parse_and_split(lines, layout, options.seed))
+    table = SnapshotTable(spark, f"{output}/examples", _EXAMPLE_SCHEMA + ", line_text string", ["split"])
+
+    def digest(of_lines: str) -> str:
+        settings = (layout, fit_scaler, options.seed, options.scale_on_train)
+        return hashlib.sha256(repr((of_lines, settings)).encode()).hexdigest()[:16]
+
+    def is_current(report: dict | None) -> bool:
+        if not report or report.get("version") != table.version():
+            return False
+        same_files = source is not None and report["source"] == digest(source)
+        return same_files or report["fingerprint"] == digest(lines.selectExpr(_CONTENT).first().content)
+
+    report = Journal(spark, f"{output}/report").latest()
+    if not is_current(report):
+        content, sizes = Observation(), Observation()
+        parsed = _parse_and_split(lines.observe(content, F.expr(_CONTENT)), layout, options.seed)
+        counts = [F.count_if(F.col("split") == name).alias(name) for name in SPLIT_WEIGHTS]
+        stored = table.replace(parsed.observe(sizes, *counts))
         examples = stored.where(F.col("split") != _REJECTED)
-        rejected, sizes, scaling = concurrently(
+        rejected, scaling = concurrently(
             spark,
             [
                 lambda: quarantine(stored.where(F.col("split") == _REJECTED), layout, output),
-                lambda: dict(examples.groupBy("split").count().collect()),
-                lambda: _standardize(examples, layout, final, output, options) if standardize else {},
+                lambda: _fit_scaler(examples, layout, output, options) if fit_scaler else {},
             ],
         )
         report = {
-            "fingerprint": fingerprint,
-            "examples": final.latest_folder(),
-            "lines": line_counts(rejected, sum(sizes.values())),
-            "split_sizes": {name: sizes.get(name, 0) for name in SPLIT_WEIGHTS},
+            "fingerprint": digest(content.get["content"]),
+            "source": source and digest(source),
+            "examples": table.path,
+            "version": table.version(),
+            "lines": line_counts(rejected, sum(sizes.get.values())),
+            "split_sizes": sizes.get,
             **scaling,
         }
         write_report(spark, output, report)
     check_malformed(report["lines"], output, options)
-    return Prepared(final.read().where(F.col("split") != _REJECTED).drop("line_text"), report)
-
-
-def _fingerprint(lines: DataFrame, settings: tuple) -> str:
-    content = lines.agg(F.count("*"), F.bit_xor(F.xxhash64("line_id", "line_text"))).first()
-    return hashlib.sha256(repr((tuple(content), settings)).encode()).hexdigest()[:16]
+    return Prepared(table.read().where(F.col("split") != _REJECTED).drop("line_text"), report)
 
 
 def _parse_and_split(lines: DataFrame, layout: Layout, seed: int) -> DataFrame:
     is_valid = F.col("is_valid")
-    return parse(lines, layout).withColumns(
-        {
-            "features": F.when(is_valid, imputed_features(layout)),
-            "split": F.when(is_valid, split_name(seed=seed)).otherwise(_REJECTED),
-            "line_text": F.when(~is_valid, F.col("line_text")),
-        }
+    return parse(lines, layout).select(
+        *INPUT_ORDER,
+        "label",
+        F.when(is_valid, imputed_features(layout)).alias("features"),
+        F.when(is_valid, split_name(seed=seed)).otherwise(_REJECTED).alias("split"),
+        F.when(~is_valid, F.col("line_text")).alias("line_text"),
     )
 
 
-def _standardize(examples: DataFrame, layout: Layout, table: SnapshotTable, output: str, options: Options) -> dict:
-    """Stores the scaler and the scaled examples, and reports the first example before and after."""
+def _fit_scaler(examples: DataFrame, layout: Layout, output: str, options: Options) -> dict:
+    """Stores the scaler, and reports the first example before and after it."""
     sample = examples.where("split = 'train'") if options.scale_on_train else examples
     scaler = Scaler.from_moments(publish(moments(sample), f"{output}/scaler").collect(), layout.width)
-    table.replace(examples.withColumn("features", scaler.scaled()))
     preview = examples.orderBy(*INPUT_ORDER).limit(1)
     first = preview.select("line_id", "features", scaler.scaled().alias("scaled")).first()
     return {"scaler": asdict(scaler), "first_example": first and first.asDict()}

@@ -12,7 +12,7 @@ from clickcast.jobs.common import Options, check_malformed, line_counts, quarant
 from clickcast.layouts import Layout
 from clickcast.models.serving import Model
 from clickcast.operators.evaluation import evaluate
-from clickcast.operators.lines import INPUT_ORDER, first_in_input_order, imputed_features, in_input_order, parse
+from clickcast.operators.lines import INPUT_ORDER, imputed_features, in_input_order, parse
 from clickcast.sources.exports import metrics_csv, predictions_csv
 from clickcast.sources.store import SnapshotTable
 
@@ -34,8 +34,7 @@ def score(
 ) -> Scored:
     """Writes ``scores``, ``quarantine`` and ``report`` under ``output``.
 
-    With ``export``, the lines also get ``seq_no``, and the CSV tables ``predictions`` and ``metrics`` are
-    replaced. The report names the folders that hold their files.
+    With ``export``, the lines also get ``seq_no``, and the CSV folders ``predictions`` and ``metrics`` are replaced.
     """
     if not model.accepts(layout.width):
         raise UnusableInput(f"the model was not made for the {layout.width} features of this layout")
@@ -43,17 +42,16 @@ def score(
     table = SnapshotTable(spark, f"{output}/scores", _SCORE_SCHEMA, partition_by=["status"])
     stored = table.replace(_score_lines(lines, layout, model))
     valid = stored.where("status = 'scored'").drop("status", "line_text")
-    chosen = valid if options.limit is None else first_in_input_order(valid, options.limit)
     rejected, metrics, scored = concurrently(
         spark,
         [
             lambda: quarantine(stored.where("status = 'rejected'"), layout, output),
-            lambda: evaluate(chosen).first().asDict(),
-            lambda: in_input_order(chosen) if export and options.limit is None else chosen,
+            lambda: evaluate(valid).first().asDict(),
+            lambda: in_input_order(valid) if export else valid,
         ],
     )
     scored_lines = metrics["correct"] + metrics["wrong"]
-    counts = line_counts(rejected, scored_lines if options.limit is None else valid.count())
+    counts = line_counts(rejected, scored_lines)
     check_malformed(counts, output, options)
 
     report = {"lines": {**counts, "scored_lines": scored_lines}, "metrics": metrics}
@@ -82,4 +80,4 @@ def _export(numbered: DataFrame, metrics: dict, output: str) -> dict[str, str]:
     row = [metrics[name] for name in ("error_rate", "tp", "fn", "fp", "tn")]
     one_row = local_frame(spark, [row], summary.schema)
     concurrently(spark, [lambda: predictions.replace(numbered), lambda: summary.replace(one_row)])
-    return {"predictions": predictions.latest_folder(), "metrics": summary.latest_folder()}
+    return {"predictions": predictions.path, "metrics": summary.path}

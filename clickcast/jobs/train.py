@@ -13,7 +13,7 @@ Under its output location a job keeps
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from enum import StrEnum
 from typing import ClassVar
 
@@ -27,12 +27,13 @@ from clickcast.jobs.score import Scored, score
 from clickcast.layouts import BOOKING, CLICK, Layout
 from clickcast.models.forest import Forest
 from clickcast.models.learners import Learner, LogisticLearner, TreeLearner, Trial
-from clickcast.models.linear import Scaler, newest_linear_model
+from clickcast.models.linear import newest_linear_model
 from clickcast.models.serving import Model
 from clickcast.models.tree_analysis import describe
+from clickcast.models.tree_fit import export_tree
 from clickcast.models.tuning import LOGISTIC_SPACE, TREE_SPACE, SearchSpace, best_trial_no, run_trials, trial_table
 from clickcast.operators.evaluation import evaluate
-from clickcast.sources.store import Journal, SnapshotTable, publish
+from clickcast.sources.store import Journal, Snapshot, SnapshotTable, publish
 from clickcast.sources.tables import SCHEMAS
 
 
@@ -67,13 +68,22 @@ class TrainingJob(ABC):
     standardizes: ClassVar[bool]
     exports: ClassVar[bool]
 
-    def run(self, train_lines: DataFrame, score_lines: DataFrame | None = None, mode: Mode = Mode.DEFAULT) -> Outcome:
-        """Runs the job, or what an earlier run on the same lines and output location left undone."""
+    def run(
+        self,
+        train_lines: DataFrame,
+        score_lines: DataFrame | None = None,
+        mode: Mode = Mode.DEFAULT,
+        source: str | None = None,
+    ) -> Outcome:
+        """Runs the job, or what an earlier run on the same lines and output location left undone.
+
+        ``source`` stands for the training files, as in ``prepare``.
+        """
         mode = Mode(mode)
-        prepared = self.prepare(train_lines)
-        search_folder = f"{self.output}/search/{prepared.fingerprint}"
+        prepared = self.prepare(train_lines, source)
+        search_folder = f"{self.output}/search/{prepared.fingerprint}-{self.options.max_fit_rows}"
         learner = self._learner(prepared, search_folder)
-        isolated = self.options.isolate_trials
+        isolated = self.options.isolate_trials or mode is not Mode.TUNE
         journal = Journal(self.spark, f"{search_folder}/{'isolated_trials' if isolated else 'trials'}")
         trials = run_trials(learner, self._candidates(mode), journal, isolated)
         table = publish(trial_table(self.spark, self.space, trials), f"{self.output}/trials", "csv")
@@ -86,8 +96,8 @@ class TrainingJob(ABC):
         write_report(self.spark, self.output, report)
         return Outcome(table, report, scored)
 
-    def prepare(self, lines: DataFrame) -> Prepared:
-        return prepare(lines, self.layout, f"{self.output}/train", self.standardizes, self.options)
+    def prepare(self, lines: DataFrame, source: str | None = None) -> Prepared:
+        return prepare(lines, self.layout, f"{self.output}/train", self.standardizes, self.options, source)
 
     def score(self, lines: DataFrame, model: Model) -> Scored:
         return score(lines, self.layout, model, f"{self.output}/score", self.exports, self.options)
@@ -96,36 +106,33 @@ class TrainingJob(ABC):
         return SnapshotTable(self.spark, f"{self.output}/model", self.model_schema)
 
     def _candidates(self, mode: Mode) -> tuple:
-        if mode is Mode.SWEEP:
-            return tuple(settings for sweep in self.space.sweeps.values() for settings in sweep)
-        return self.space.grid if mode is Mode.TUNE else (self.space.default,)
+        return {Mode.DEFAULT: (self.space.default,), Mode.SWEEP: self.space.swept, Mode.TUNE: self.space.grid}[mode]
 
     def _release(
         self, learner: Learner, best: Trial, prepared: Prepared, score_lines: DataFrame | None
     ) -> tuple[dict, DataFrame | None]:
         """Saves the trial's model as it was fitted, then tests and applies the reloaded copy."""
-        model = self.load_model(self.model_table().replace(self._model_rows(learner, best, prepared)))
+        model = self.load_model(self.model_table().replace(self._model_rows(learner, best)))
         test, scored, _ = concurrently(
             self.spark,
             [
-                lambda: evaluate(self._score_stored(model, prepared.split("test"))).first().asDict(),
+                lambda: evaluate(model.score(prepared.split("test"))).first().asDict(),
                 lambda: None if score_lines is None else self.score(score_lines, model),
                 lambda: self._explain(learner, best),
             ],
         )
         findings = {
             "settings": asdict(best.settings),
-            "seconds": best.seconds,
+            **best.timing,
             "validation": best.validation,
             "test": test,
-            "model": self.model_table().latest_folder(),
+            "model": self.model_table().path,
         }
         return (findings, None) if scored is None else ({**findings, "scoring": scored.report}, scored.lines)
 
     def _publish_sweeps(self, trials: DataFrame) -> DataFrame:
         """Stores one table for each varied setting, and adds that setting's name to the trials as ``swept``."""
-        names = [name for name, sweep in self.space.sweeps.items() for _ in sweep]
-        trials = trials.withColumn("swept", F.get(F.lit(names), F.col("trial_no")))
+        trials = self.space.name_sweeps(trials)
         for name in self.space.sweeps:
             sweep = trials.where(F.col("swept") == name).select(name, "validation_auc", "seconds")
             publish(sweep, f"{self.output}/sweeps/{name}", "csv")
@@ -140,20 +147,19 @@ class TrainingJob(ABC):
         """A learner for the prepared examples, which may keep its models in ``folder``."""
 
     @abstractmethod
-    def _model_rows(self, learner: Learner, trial: Trial, prepared: Prepared) -> DataFrame:
+    def _model_rows(self, learner: Learner, trial: Trial) -> DataFrame:
         """The trial's model as it is saved."""
 
-    def _score_stored(self, model: Model, examples: DataFrame) -> DataFrame:
-        """Scores prepared examples, whose features may no longer be raw."""
-        return model.score(examples)
-
     def _explain(self, learner: Learner, trial: Trial) -> None:
-        """Stores a readable form of the trial's model, if the saved one is not."""
+        """Stores the trial's model in further forms, for people and for other tools."""
 
 
 @dataclass(frozen=True)
 class ClickJob(TrainingJob):
-    """Predicts clicks with a decision tree on unscaled features, and lists the tree in ``<output>/rules``."""
+    """Predicts clicks with a decision tree on unscaled features.
+
+    The tree is also listed in ``<output>/rules``, and saved in ``<output>/spark_model`` as a ``pyspark.ml`` stage.
+    """
 
     options: Options = Options()
     layout: Layout = CLICK
@@ -167,14 +173,18 @@ class ClickJob(TrainingJob):
         return Forest.newest(saved)
 
     def _learner(self, prepared: Prepared, folder: str) -> TreeLearner:
-        return TreeLearner(prepared.split("train"), prepared.split("validation"), f"{folder}/trees", self.options.seed)
+        splits = prepared.split("train"), prepared.split("validation")
+        return TreeLearner(*splits, f"{folder}/trees", self.options.seed, self.options.max_fit_rows)
 
-    def _model_rows(self, learner: TreeLearner, trial: Trial, prepared: Prepared) -> DataFrame:
+    def _model_rows(self, learner: TreeLearner, trial: Trial) -> DataFrame:
         return learner.nodes(trial)
 
     def _explain(self, learner: TreeLearner, trial: Trial) -> None:
-        rules = describe(learner.nodes(trial), self.layout.features)
+        nodes = learner.nodes(trial)
+        rules = describe(nodes, self.layout.features)
         publish(rules.select("print_no", "node_no", "rule", "line_count", "click_rate"), f"{self.output}/rules")
+        stage = Snapshot(self.spark, f"{self.output}/spark_model")
+        stage.replace_with(lambda folder: export_tree(nodes, trial.settings, self.layout.width, folder))
 
 
 @dataclass(frozen=True)
@@ -193,11 +203,8 @@ class BookingJob(TrainingJob):
         return newest_linear_model(saved)[1]
 
     def _learner(self, prepared: Prepared, folder: str) -> LogisticLearner:
-        as_stored = Scaler.identity(self.layout.width)
-        return LogisticLearner(prepared.split("train"), prepared.split("validation"), as_stored, self.options.seed)
-
-    def _model_rows(self, learner: LogisticLearner, trial: Trial, prepared: Prepared) -> DataFrame:
-        return replace(learner.model(trial), scaler=prepared.scaler).to_table(self.spark, model_id=1)
+        splits = prepared.split("train"), prepared.split("validation")
+        return LogisticLearner(*splits, prepared.scaler, self.options.seed)
 
-    def _score_stored(self, model: Model, examples: DataFrame) -> DataFrame:
-        return replace(model, scaler=Scaler.identity(self.layout.width)).score(examples)
+    def _model_rows(self, learner: LogisticLearner, trial: Trial) -> DataFrame:
+        return learner.model(trial).to_table(self.spark, model_id=1)

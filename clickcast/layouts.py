@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from clickcast.errors import UnusableInput
+
 CLICK_FEATURES = (
     "list_slot",
     "price",
@@ -64,7 +66,7 @@ class Layout:
             return self
         width = field_count - (len(self.fields) - self.width)
         if width < 1:
-            raise ValueError(f"{field_count} fields leave no feature in the {self.name} layout")
+            raise UnusableInput(f"{field_count} fields leave no feature in the {self.name} layout")
         return replace(self, features=tuple(f"feature_{number}" for number in range(width)))
 
 

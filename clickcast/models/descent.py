@@ -49,6 +49,12 @@ class DescentSettings:
         if self.num_iterations < 0 or self.step_size <= 0 or not 0 < self.batch_fraction <= 1:
             raise ValueError(f"out of range: {self}")
 
+    def step_at(self, iteration: int) -> float:
+        return self.step_size / math.sqrt(iteration)
+
+    def has_converged(self, iteration: int, change_norm: float, weights_norm: float) -> bool:
+        return iteration > 1 and change_norm < self.tolerance * max(1.0, weights_norm)
+
 
 @dataclass(frozen=True)
 class Gradient:
@@ -85,7 +91,7 @@ class Descent:
             is_sampled = self.settings.batch_fraction < 1
             return replace(self, iteration=iteration) if is_sampled else replace(self, converged=True)
         weights = np.array(self.model.weights)
-        change = self.settings.step_size / math.sqrt(iteration) * (gradient.vector + self.settings.l2 * weights)
+        change = self.settings.step_at(iteration) * (gradient.vector + self.settings.l2 * weights)
         weights -= change
         change_norm = math.hypot(*change)
         return replace(
@@ -93,7 +99,7 @@ class Descent:
             model=replace(self.model, weights=tuple(weights.tolist())),
             iteration=iteration,
             change_norm=change_norm,
-            converged=iteration > 1 and change_norm < self.settings.tolerance * max(1.0, math.hypot(*weights)),
+            converged=self.settings.has_converged(iteration, change_norm, math.hypot(*weights)),
         )
 
     def progress(self) -> dict:

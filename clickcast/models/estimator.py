@@ -2,27 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters, shared
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcast.errors import UnusableInput
 from clickcast.functions.draws import DEFAULT_SEED
 from clickcast.models.descent import Descent, DescentSettings, TrainingSet
 from clickcast.models.linear import LinearModel, Scaler
 from clickcast.models.tuning import LOGISTIC_SPACE
 
 
+def _setter(name: str) -> Callable:
+    def set_value(stage: Params, value) -> Params:
+        return stage._set(**{name: value})
+
+    set_value.__doc__ = f"Sets the value of ``{name}`` and returns the stage."
+    return set_value
+
+
 class _Stage(
     shared.HasFeaturesCol,
+    shared.HasRawPredictionCol,
     shared.HasProbabilityCol,
     shared.HasPredictionCol,
     DefaultParamsReadable,
     DefaultParamsWritable,
 ):
+    setFeaturesCol = _setter("featuresCol")
+    setRawPredictionCol = _setter("rawPredictionCol")
+    setProbabilityCol = _setter("probabilityCol")
+    setPredictionCol = _setter("predictionCol")
+
     def _feature_array(self, dataset: DataFrame) -> Column:
         """The features may be a vector or an array."""
         name = self.getFeaturesCol()
@@ -50,6 +67,16 @@ class GradientDescentClassifier(
         TypeConverters.toString,
     )
 
+    setLabelCol = _setter("labelCol")
+    setKeyCol = _setter("keyCol")
+    setMaxIter = _setter("maxIter")
+    setStepSize = _setter("stepSize")
+    setMiniBatchFraction = _setter("miniBatchFraction")
+    setRegParam = _setter("regParam")
+    setTol = _setter("tol")
+    setStandardization = _setter("standardization")
+    setSeed = _setter("seed")
+
     def __init__(self, **params):
         super().__init__()
         default = LOGISTIC_SPACE.default
@@ -67,11 +94,7 @@ class GradientDescentClassifier(
         features = self._feature_array(dataset)
         key = F.col(self.getOrDefault(self.keyCol)) if self.isSet(self.keyCol) else features
         examples = dataset.withColumns({"features": features, "label": F.col(self.getLabelCol()), "key": key})
-        first = examples.select("features").first()
-        if first is None:
-            raise ValueError("there are no rows to fit")
-        width = len(first.features)
-
+        width = _checked_width(examples)
         scaler = Scaler.fit(examples, width) if self.getStandardization() else Scaler.identity(width)
         fraction = self.getOrDefault(self.miniBatchFraction)
         settings = DescentSettings(self.getMaxIter(), self.getStepSize(), fraction, self.getRegParam(), self.getTol())
@@ -81,8 +104,27 @@ class GradientDescentClassifier(
         return self._copyValues(fitted)
 
 
+def _checked_width(examples: DataFrame) -> int:
+    """The number of features, once every row is known to have that many finite ones and a label of 0 or 1."""
+    found = examples.selectExpr(
+        "min(array_size(features)) AS narrowest",
+        "max(array_size(features)) AS widest",
+        "count_if(forall(features, value -> abs(value) < double('inf')) IS NOT TRUE) AS bad_features",
+        "count_if((label IN (0, 1)) IS NOT TRUE) AS bad_labels",
+    ).first()
+    if found.bad_features:
+        raise UnusableInput(f"{found.bad_features} rows have features that are null, NaN or infinite")
+    if found.bad_labels:
+        raise UnusableInput(f"{found.bad_labels} rows have a label other than 0 or 1")
+    if not found.widest:
+        raise UnusableInput("there are no rows with features to fit")
+    if found.narrowest < found.widest:
+        raise UnusableInput(f"rows have from {found.narrowest} to {found.widest} features")
+    return found.widest
+
+
 class GradientDescentModel(Model, _Stage):
-    """Adds the probability of class 1, as a plain number, and the prediction."""
+    """Adds the margins and probabilities of both classes as vectors, like Spark's classifiers, and the prediction."""
 
     center = Param(Params._dummy(), "center", "value subtracted from each feature", TypeConverters.toListFloat)
     spread = Param(Params._dummy(), "spread", "divisor of each centered feature", TypeConverters.toListFloat)
@@ -101,6 +143,7 @@ class GradientDescentModel(Model, _Stage):
         examples = dataset.select(F.struct("*").alias("row"), self._feature_array(dataset).alias("features"))
         return self.linear_model.score(examples).select(
             "row.*",
-            F.col("probability").alias(self.getProbabilityCol()),
+            array_to_vector(F.expr("array(-margin, margin)")).alias(self.getRawPredictionCol()),
+            array_to_vector(F.expr("array(1 - probability, probability)")).alias(self.getProbabilityCol()),
             F.col("prediction").alias(self.getPredictionCol()),
         )

@@ -6,11 +6,11 @@ The root is node 1, node n has the children 2n and 2n+1, and a value at most the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcast.distributed.frames import code_break, pages
@@ -26,13 +26,15 @@ MAX_INLINE_NODES = 4096
 MAX_TREES_PER_PASS = 1024
 
 _LEVELS_PER_METHOD = 8
+_OUTPUTS = ("leaf_no", "probability", "prediction")
 
 
 class Forest:
     """Trees that are scored in one pass, each predicting on its own.
 
     The top levels, up to ``MAX_INLINE_NODES`` nodes, become constant arrays in the query plan. An example walks
-    them in generated code with three lookups per level and no shuffle. Deeper levels, if any, are joined.
+    them in generated code with three lookups per level and no shuffle. Deeper levels, if any, are packed into a
+    row of such arrays for each subtree, and reached by at most two joins.
     """
 
     def __init__(self, nodes: DataFrame):
@@ -85,23 +87,50 @@ class Forest:
             if (depth + 1) % _LEVELS_PER_METHOD == 0:
                 rows = code_break(rows)
 
-        outputs = {"leaf_no": _lookup(top.node_no, "bigint")}
-        if self._is_inline:
-            outputs["probability"] = _lookup(top.click_prob, "double")
-            outputs["prediction"] = _lookup(top.node_class, "double")
-        # The generator keeps later filters from being rewritten through every level, which grows exponentially.
-        rows = rows.selectExpr("* EXCEPT (_at)", f"stack(1, {', '.join(outputs.values())}) AS ({', '.join(outputs)})")
+        reached = _lookup(top.node_no, "bigint"), _lookup(top.click_prob, "double"), _lookup(top.node_class, "double")
+        rows = rows.selectExpr("* EXCEPT (_at)", _as_outputs(reached))
         return rows if self._is_inline else self._walk_by_joins(rows)
 
     def _walk_by_joins(self, rows: DataFrame) -> DataFrame:
-        fields = [f"{name} AS _{name}" for name in NODE_COLUMNS[2:]]
-        nodes = Lookup(self.nodes.selectExpr("model_id", "node_no AS leaf_no", *fields), ["model_id", "leaf_no"])
-        carried = [name for name in rows.columns if name != "leaf_no"]
-        child = F.expr("coalesce(2 * leaf_no + int(get(features, _feature_no) > _threshold), leaf_no) AS leaf_no")
-        for _ in range(self._top.depth.max(), self.nodes.agg(F.max(node_depth())).first()[0]):
-            rows = nodes.attach(rows).select(*carried, child)
-        return nodes.attach(rows).selectExpr(
-            *carried, "stack(1, leaf_no, _click_prob, double(_node_class)) AS (leaf_no, probability, prediction)"
+        first, last = int(self._top.depth.max()), self.nodes.agg(F.max(node_depth())).first()[0]
+        levels = max(-(-(last - first) // 2), min(last - first, _LEVELS_PER_METHOD))
+        carried = [name for name in rows.columns if name not in _OUTPUTS]
+        child = "get(_left, _at) + int(get(features, get(_feature_no, _at)) > get(_threshold, _at))"
+        for depth in range(first, last, levels):
+            subtrees = Lookup(self._subtrees(depth, levels), ["model_id", "leaf_no"])
+            rows = subtrees.attach(rows).withColumn("_at", F.lit(0))
+            for level in range(1, levels + 1):
+                rows = rows.withColumn("_at", F.expr(f"coalesce({child}, _at)"))
+                if level % _LEVELS_PER_METHOD == 0:
+                    rows = code_break(rows)
+            rows = rows.selectExpr(*carried, _as_outputs(f"coalesce(get(_{name}, _at), {name})" for name in _OUTPUTS))
+        return rows
+
+    def _subtrees(self, depth: int, levels: int) -> DataFrame:
+        """A row of arrays for each node at ``depth`` with its next ``levels`` levels, the lowest of which do not split.
+
+        The nodes are in the order of their numbers, so the children of the n-th splitting node are at 2n - 1 and 2n.
+        """
+        below = node_depth() - depth
+        earlier = Window.partitionBy("model_id", "leaf_no").orderBy("node_no")
+        nodes = (
+            self.nodes.where(below.between(0, levels))
+            .withColumn("leaf_no", F.call_function("shiftright", "node_no", below))
+            .withColumn("feature_no", F.when(below < levels, F.col("feature_no")).otherwise(LEAF))
+            .withColumn("left", (2 * F.count_if(F.col("feature_no") != LEAF).over(earlier) - 1).cast("int"))
+        )
+        packed = F.sort_array(F.collect_list(F.struct(*NODE_COLUMNS[1:], "left"))).alias("nodes")
+        return (
+            nodes.groupBy("model_id", "leaf_no")
+            .agg(packed)
+            .selectExpr(
+                "model_id",
+                "leaf_no",
+                *[f"nodes.{name} AS _{name}" for name in ("left", "feature_no", "threshold")],
+                "nodes.node_no AS _leaf_no",
+                "nodes.click_prob AS _probability",
+                "cast(nodes.node_class AS array<double>) AS _prediction",
+            )
         )
 
 
@@ -111,6 +140,11 @@ def saved_forests(nodes: DataFrame) -> Iterator[Forest]:
         yield Forest(nodes.where(F.col("model_id").between(lot[0].model_id, lot[-1].model_id)))
 
 
+def _as_outputs(values_sql: Iterable[str]) -> str:
+    """The generator keeps later filters from being rewritten through every level, which grows exponentially."""
+    return f"stack(1, {', '.join(values_sql)}) AS ({', '.join(_OUTPUTS)})"
+
+
 def _lookup(values: pd.Series, element_type: str) -> str:
     """SQL for the value at the place ``_at``; null if that lies outside these consecutive places."""
     return f"get({numbers_sql(values, element_type)}, _at - {values.index[0]})"

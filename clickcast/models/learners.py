@@ -14,8 +14,9 @@ from typing import Any, ClassVar, Protocol
 from pyspark.sql import DataFrame, Row
 
 from clickcast.distributed.frames import concurrently
+from clickcast.distributed.workspace import releasing_scratch
 from clickcast.functions import metrics
-from clickcast.functions.draws import DEFAULT_SEED
+from clickcast.functions.draws import DEFAULT_SEED, is_drawn
 from clickcast.models.descent import Descent, DescentSettings, TrainingSet
 from clickcast.models.forest import Forest, cut_at_depth
 from clickcast.models.linear import LinearModel, Scaler, score_with_each
@@ -23,21 +24,32 @@ from clickcast.models.tree_analysis import depth_curve, node_traffic
 from clickcast.models.tree_fit import FITTED_SCHEMA, TreeSettings, cached_vectors, fit_vectors
 from clickcast.operators.evaluation import confusion
 
-_ROWS_PER_DEEP_TASK = 2_000_000
+MAX_FIT_ROWS = 2_000_000
+
+# Every partition sends a histogram for every node, which for deep trees outweighs reading the rows.
+_ROWS_PER_TREE_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class Trial:
     """A fit and its validation.
 
-    ``validation`` holds the confusion counts and ``auc``. ``seconds`` is the time of the shared work that the
-    trial needed. ``model`` holds the plain values from which its learner restores the model.
+    ``validation`` holds the confusion counts and ``auc``. ``seconds`` is the time of the work that the trial
+    needed, which ``is_shared`` if it served other trials too. ``model`` holds the plain values from which its learner
+    restores the model.
     """
 
     settings: Any
     validation: dict
     seconds: float
     model: dict
+    is_shared: bool = False
+
+    @property
+    def timing(self) -> dict[str, float | None]:
+        """The time as the trial's own ``seconds`` or as ``shared_seconds``, the other being unknown."""
+        own, shared = (None, self.seconds) if self.is_shared else (self.seconds, None)
+        return {"seconds": own, "shared_seconds": shared}
 
 
 Recorder = Callable[[list[Trial]], None]
@@ -64,12 +76,17 @@ class TreeLearner:
 
     A greedy tree is the top of any deeper tree with the same impurity and bins. So only the deepest tree of each
     such family is fitted, and one walk of the validation examples measures it at every depth.
+
+    If there are more than ``max_fit_rows`` training examples, about that many are drawn, and 0 means no bound. That
+    bounds the nodes, which ``pyspark.ml`` holds in the application. It also picks its bins from a sample that follows
+    the partitions, so those are laid out by the examples alone: a trial ends alike whatever runs beside it.
     """
 
     train: DataFrame
     validation: DataFrame
     folder: str
     seed: int = DEFAULT_SEED
+    max_fit_rows: int = MAX_FIT_ROWS
 
     settings_type: ClassVar[type] = TreeSettings
 
@@ -77,15 +94,17 @@ class TreeLearner:
         families = defaultdict(list)
         for settings in pending:
             families[settings.impurity, settings.max_bins].append(settings)
-        with cached_vectors(self.train) as vectors:
-            spark = vectors.sparkSession
-            busy = 2 * spark.sparkContext.defaultParallelism
-            # Every partition sends a histogram for every node, which for deep trees outweighs reading the rows.
-            if deep_fits := sum(any(settings.is_deep for settings in family) for family in families.values()):
-                vectors = vectors.coalesce(math.ceil(max(busy / deep_fits, vectors.count() / _ROWS_PER_DEEP_TASK)))
+        spark, available = self.train.sparkSession, self.train.count()
+        rows = min(available, self.max_fit_rows or available)
+        sample = self.train if rows == available else self.train.where(
+            is_drawn(rows / available, "fit", seed=self.seed)
+        )
+        tasks = max(math.ceil(rows / _ROWS_PER_TREE_TASK), 2)
+        laid_out = sample.repartition(tasks, "line_id").sortWithinPartitions("line_id")
+        with releasing_scratch(spark), cached_vectors(laid_out) as vectors:
             # Each fit caches its own binned copy, so only as many run at once as it takes to keep the cores busy.
             fits = [partial(self._run_family, vectors, family, record) for family in families.values()]
-            concurrently(spark, fits, at_once=4 + busy // max(vectors.rdd.getNumPartitions(), 1))
+            concurrently(spark, fits, at_once=4 + 2 * spark.sparkContext.defaultParallelism // tasks)
 
     def _run_family(self, vectors: DataFrame, family: Sequence[TreeSettings], record: Recorder) -> None:
         started = time.perf_counter()
@@ -95,7 +114,8 @@ class TreeLearner:
         curve = depth_curve(node_traffic(Forest(self._read(path)), self.validation))
         by_depth = {row.max_depth: _validation(row) for row in curve.collect()}
         seconds = time.perf_counter() - started
-        record([Trial(each, by_depth[min(each.max_depth, max(by_depth))], seconds, {"path": path}) for each in family])
+        measured = {settings: by_depth[min(settings.max_depth, max(by_depth))] for settings in family}
+        record([Trial(*outcome, seconds, {"path": path}, len(family) > 1) for outcome in measured.items()])
 
     def nodes(self, trial: Trial) -> DataFrame:
         """The trial's tree, with the training examples and positives at each node."""
@@ -107,7 +127,7 @@ class TreeLearner:
 
 @dataclass(frozen=True)
 class LogisticLearner:
-    """``scaler`` standardizes the examples; it is the identity if they are stored standardized.
+    """``scaler`` standardizes the examples as they are read.
 
     Trials that differ only in their number of iterations are stops on one path, and all paths advance in the
     same passes. A whole grid therefore reads the data as often as its longest trial alone would.
@@ -131,7 +151,7 @@ class LogisticLearner:
             if path in stops and trial.settings.num_iterations < min(stops[path]):
                 descents[path], seconds[path] = descents[path].resumed(trial.model), trial.seconds
 
-        with TrainingSet(self.train, seed=self.seed) as training_set:
+        with releasing_scratch(self.train.sparkSession), TrainingSet(self.train, seed=self.seed) as training_set:
             for stop in sorted(set().union(*stops.values())):
                 paths = [path for path in stops if max(stops[path]) >= stop]
                 for path in paths:
@@ -142,7 +162,8 @@ class LogisticLearner:
                     for path, descent in zip(paths, advanced, strict=True):
                         seconds[path] += elapsed if descent is not descents[path] else 0.0
                         descents[path] = descent
-                record(self._validate([(descents[path], seconds[path]) for path in paths if stop in stops[path]]))
+                ended = self._validate([(descents[path], seconds[path]) for path in paths if stop in stops[path]])
+                record([replace(trial, is_shared=len(pending) + len(finished) > 1) for trial in ended])
 
     def _validate(self, arrivals: Sequence[tuple[Descent, float]]) -> list[Trial]:
         started = time.perf_counter()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,12 +13,14 @@ from functools import partial
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickcast.distributed.frames import arrow_frame, concurrently, local_frame, union_all
+from clickcast.distributed.files import Files
+from clickcast.distributed.frames import concurrently, local_frame, union_all
 from clickcast.distributed.workspace import scratch_path
 from clickcast.functions.draws import DEFAULT_SEED, fold_number
+from clickcast.functions.trees import node_impurity, reading_order, split_gain
 from clickcast.models.forest import LEAF, Forest
 from clickcast.sources.tables import SCHEMAS
 
@@ -26,6 +31,8 @@ _SAVED_NODE_SCHEMA = """
     split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"""
 # Declaring both classes saves a pass over the labels and keeps a one-class input two-class.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# A pass splits as many nodes as have room for their histograms, so more room means fewer passes for a deep tree.
+_HISTOGRAM_MB = 512
 
 
 @dataclass(frozen=True)
@@ -59,6 +66,13 @@ def fit_vectors(vectors: DataFrame, settings: TreeSettings, model_id: int = 1, s
     spark = vectors.sparkSession
     if vectors.isEmpty():
         return local_frame(spark, [(model_id, 1, LEAF, 0.0, 0, 0.0, 0, 0)], FITTED_SCHEMA)
+    path = scratch_path(spark, "tree")
+    fit_and_save(vectors, settings, path, seed)
+    return import_tree(spark, path, model_id)
+
+
+def fit_and_save(vectors: DataFrame, settings: TreeSettings, path: str, seed: int = DEFAULT_SEED) -> None:
+    """Fits a tree on at least one example, and saves it in the format of ``pyspark.ml``."""
     classifier = DecisionTreeClassifier(
         impurity=settings.impurity,
         maxDepth=settings.max_depth,
@@ -66,10 +80,9 @@ def fit_vectors(vectors: DataFrame, settings: TreeSettings, model_id: int = 1, s
         seed=seed,
         cacheNodeIds=settings.is_deep,
         checkpointInterval=5,
+        maxMemoryInMB=_HISTOGRAM_MB,
     )
-    path = scratch_path(spark, "tree")
     classifier.fit(vectors).save(path)
-    return import_tree(spark, path, model_id)
 
 
 def fit_tree(examples: DataFrame, settings: TreeSettings = TreeSettings(), seed: int = DEFAULT_SEED) -> DataFrame:
@@ -81,30 +94,35 @@ def fit_tree(examples: DataFrame, settings: TreeSettings = TreeSettings(), seed:
 def import_tree(spark: SparkSession, path: str, model_id: int) -> DataFrame:
     """The node table of a saved two-class ``DecisionTreeClassificationModel`` with continuous features.
 
-    Its files are the only public view of the inner nodes. They are renumbered in the application, which held
-    the same tree as far larger objects when it fitted it.
+    Its files are the only public view of the inner nodes. They list a node, then its left subtree, then its right
+    one, so each number follows from the one before, and a task renumbers them as they stream by.
     """
+
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node_no = 1
+        for batch in batches:
+            numbers = []
+            for is_inner in batch["is_inner"].to_pylist():
+                numbers.append(node_no)
+                # After a leaf comes the right sibling of its nearest ancestor, or of itself, that is a left child.
+                node_no = 2 * node_no if is_inner else (node_no + 1) // ((node_no + 1) & ~node_no)
+            yield batch.append_column("node_no", pa.array(numbers, pa.int64()))
+
     saved = (
         spark.read.schema(_SAVED_NODE_SCHEMA)
         .parquet(f"{path}/data")
         .selectExpr(
             "id",
-            "leftChild",
-            "rightChild",
+            "leftChild >= 0 AS is_inner",
             "split.featureIndex AS feature_no",
             "nvl(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
             "bigint(impurityStats[0] + impurityStats[1]) AS line_count",
             "bigint(impurityStats[1]) AS click_count",
         )
-        .toArrow()
-        .sort_by("id")
+        .coalesce(1)
+        .sortWithinPartitions("id")
     )
-    node_numbers = [1] * len(saved)
-    children = zip(saved["leftChild"].to_pylist(), saved["rightChild"].to_pylist(), strict=True)
-    for parent, (left, right) in enumerate(children):
-        if left >= 0:
-            node_numbers[left], node_numbers[right] = 2 * node_numbers[parent], 2 * node_numbers[parent] + 1
-    return arrow_frame(spark, saved.append_column("node_no", pa.array(node_numbers, pa.int64()))).selectExpr(
+    return saved.mapInArrow(renumber, saved.selectExpr("*", "0L AS node_no").schema).selectExpr(
         f"bigint({model_id}) AS model_id",
         "node_no",
         "feature_no",
@@ -116,6 +134,44 @@ def import_tree(spark: SparkSession, path: str, model_id: int) -> DataFrame:
     )
 
 
+def export_tree(nodes: DataFrame, settings: TreeSettings, width: int, path: str) -> None:
+    """Saves one fitted tree, also one that was cut short, so that ``DecisionTreeClassificationModel.load`` reads it."""
+    numbered = nodes.withColumn("id", F.row_number().over(Window.partitionBy("model_id").orderBy(reading_order())) - 1)
+    right = numbered.where("node_no > 1 AND node_no & 1 = 1").selectExpr(
+        "shiftright(node_no, 1) AS node_no",
+        "id AS right_id",
+        "line_count AS right_lines",
+        "click_count AS right_clicks",
+    )
+    gain = split_gain(settings.impurity, "line_count", "click_count", "right_lines", "right_clicks")
+    numbered.join(right, "node_no", "left").select(
+        "id",
+        F.expr("double(node_class) AS prediction"),
+        node_impurity(settings.impurity, "greatest(line_count, 1)", "click_count").alias("impurity"),
+        F.expr("array(double(greatest(line_count, 1) - click_count), double(click_count)) AS impurityStats"),
+        F.expr("line_count AS rawCount"),
+        F.when(F.col("right_id").isNull(), -1.0).otherwise(gain).alias("gain"),
+        F.expr("if(right_id IS NULL, -1, id + 1) AS leftChild"),
+        F.expr("nvl(right_id, -1) AS rightChild"),
+        F.struct(
+            F.expr("feature_no AS featureIndex"),
+            F.expr("if(right_id IS NULL, array(), array(threshold)) AS leftCategoriesOrThreshold"),
+            F.expr("-1 AS numCategories"),
+        ).alias("split"),
+    ).write.parquet(f"{path}/data")
+    metadata = {
+        "class": "org.apache.spark.ml.classification.DecisionTreeClassificationModel",
+        "timestamp": round(1000 * time.time()),
+        "sparkVersion": nodes.sparkSession.version,
+        "uid": f"DecisionTreeClassifier_{uuid.uuid4().hex[:12]}",
+        "paramMap": {"impurity": settings.impurity, "maxDepth": settings.max_depth, "maxBins": settings.max_bins},
+        "defaultParamMap": {},
+        "numFeatures": width,
+        "numClasses": 2,
+    }
+    Files(nodes.sparkSession, path).write_text(f"{path}/metadata/part-00000", json.dumps(metadata) + "\n")
+
+
 def import_rdd_tree(spark: SparkSession, path: str, model_id: int) -> DataFrame:
     """The node table of such a tree saved by the older ``pyspark.mllib``, which already numbers nodes this way."""
     return spark.read.parquet(f"{path}/data").selectExpr(

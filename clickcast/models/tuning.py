@@ -13,6 +13,7 @@ from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickcast.distributed.frames import local_frame
 from clickcast.functions.metrics import CELLS_SCHEMA
@@ -46,6 +47,16 @@ class SearchSpace:
     def setting_names(self) -> list[str]:
         return [column.split()[0] for column in self.columns.split(",")]
 
+    @property
+    def swept(self) -> tuple:
+        """The settings of one sweep after the other."""
+        return tuple(settings for sweep in self.sweeps.values() for settings in sweep)
+
+    def name_sweeps(self, trials: DataFrame) -> DataFrame:
+        """Adds ``swept``, the name of the varied setting, to the table of those trials."""
+        names = [name for name, sweep in self.sweeps.items() for _ in sweep]
+        return trials.withColumn("swept", F.get(F.lit(names), F.col("trial_no")))
+
 
 # The values that each tree setting takes in both the sweeps and the grid.
 _TREE_VALUES = {
@@ -116,7 +127,7 @@ def best_trial_no(trials: Sequence[Trial]) -> int:
 
 
 def trial_table(spark: SparkSession, space: SearchSpace, trials: Sequence[Trial]) -> DataFrame:
-    """The trials numbered from 0, with settings, confusion counts, ``validation_auc``, ``seconds`` and ``is_best``."""
+    """The trials numbered from 0, with settings, confusion counts, ``validation_auc``, timing and ``is_best``."""
     best = best_trial_no(trials)
     rows = [
         {
@@ -124,13 +135,13 @@ def trial_table(spark: SparkSession, space: SearchSpace, trials: Sequence[Trial]
             **asdict(trial.settings),
             **trial.validation,
             "validation_auc": trial.validation["auc"],
-            "seconds": trial.seconds,
+            **trial.timing,
             "is_best": number == best,
         }
         for number, trial in enumerate(trials)
     ]
-    schema = f"trial_no int, {space.columns}, {CELLS_SCHEMA}, validation_auc double, seconds double, is_best boolean"
-    return local_frame(spark, rows, schema)
+    outcome = f"{CELLS_SCHEMA}, validation_auc double, seconds double, shared_seconds double, is_best boolean"
+    return local_frame(spark, rows, f"trial_no int, {space.columns}, {outcome}")
 
 
 def grid_table(spark: SparkSession) -> DataFrame:

@@ -11,7 +11,7 @@ from clickcast.distributed.joins import lookup_join
 from clickcast.distributed.ordering import number_rows
 from clickcast.functions.fields import split_line
 
-_SKETCH_BUCKETS = 1 << 14
+_SKETCH_BITS = 14
 
 
 def build_dictionaries(lines: DataFrame, field_numbers: Sequence[int]) -> DataFrame:
@@ -46,31 +46,25 @@ def encode_fields(lines: DataFrame, dictionaries: DataFrame, code_columns: Mappi
 def estimate_distinct(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     """Non-null values and estimated distinct values of each column, for each value of ``by`` and overall.
 
-    Values are hashed into 16,384 buckets and to a point between 0 and 1, and each bucket keeps its lowest point.
-    The more distinct values, the lower those points: their maximum-likelihood count has a standard error of
-    0.8%. Minima merge exactly, so the overall figure comes from the groups' buckets, and neither repeated rows
-    nor their order can change an estimate.
+    Each group keeps a theta sketch, the 16,384 lowest hashes of its values, which has a standard error of 0.8%.
+    Sketches merge exactly, so the overall figure comes from the groups', and neither repeated rows nor their order can
+    change an estimate. Values are hashed first, because the sketch would skip the empty text.
     """
     hashes = ", ".join(f"{place}, if({name} IS NULL, NULL, xxhash64({name}))" for place, name in enumerate(columns))
-    buckets = (
+    sketches = (
         rows.selectExpr(by, f"stack({len(columns)}, {hashes}) AS (column_no, bits)")
-        .groupBy(by, "column_no", F.expr(f"bits & {_SKETCH_BUCKETS - 1} AS bucket"))
-        .agg(F.expr("count(bits) AS value_count"), F.expr("min(shiftrightunsigned(bits, 14)) / pow(2, 50) AS lowest"))
+        .groupBy(by, "column_no")
+        .agg(F.expr("count(bits) AS value_count"), F.expr(f"theta_sketch_agg(bits, {_SKETCH_BITS}) AS sketch"))
+        .selectExpr(f"stack(2, '{by}', {by}, 'all', NULL) AS (grain, {by})", "column_no", "value_count", "sketch")
     )
-    keys = [by, "column_no", "bucket"]
-    merged = buckets.groupingSets([keys, keys[1:]], *keys).agg(
-        F.expr(f"if(grouping({by}) = 1, 'all', '{by}') AS grain"),
-        F.expr("sum(value_count) AS value_count"),
-        F.expr("min(lowest) AS lowest"),
-    )
-    # An empty bucket counts as if its lowest point were 1.
-    estimate = f"{_SKETCH_BUCKETS} * count(lowest) / (nvl(sum(lowest), 0) + ({_SKETCH_BUCKETS} - count(lowest)))"
-    column_name = F.get(F.lit(list(columns)), F.col("column_no")).alias("column_name")
     nothing_overall = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr(
         "'all' AS grain", "int(id) AS column_no", "0L AS value_count"
     )
     return (
-        merged.unionByName(nothing_overall, allowMissingColumns=True)
-        .groupBy("grain", by, column_name)
-        .agg(F.expr("sum(value_count) AS value_count"), F.expr(f"bigint(rint({estimate})) AS distinct_estimate"))
+        sketches.unionByName(nothing_overall, allowMissingColumns=True)
+        .groupBy("grain", by, F.get(F.lit(list(columns)), F.col("column_no")).alias("column_name"))
+        .agg(
+            F.expr("sum(value_count) AS value_count"),
+            F.expr(f"theta_sketch_estimate(theta_union_agg(sketch, {_SKETCH_BITS})) AS distinct_estimate"),
+        )
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from clickcast.operators.impressions import distinct_impressions
 LABELS = ("clicked", "booked")
 
 
-def settle_labels(impressions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each impression's labels after its distinct updates, with ``update_count`` and ``changed``.
+def settle_labels(impressions: DataFrame, updates: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """Each impression's labels after its distinct updates, with ``update_count``, ``changed`` and ``kept`` columns.
 
     Each label follows the latest update that sets it, by ``updated_at`` and then ``update_id``. Both sides are
     reduced to one row per impression before they meet, so the join has no hot key.
@@ -26,10 +28,11 @@ def settle_labels(impressions: DataFrame, updates: DataFrame) -> DataFrame:
     settled = {label: F.coalesce(f"new_{label}", label) for label in LABELS}
     unchanged = settled["clicked"].eqNullSafe(F.col("clicked")) & settled["booked"].eqNullSafe(F.col("booked"))
     return (
-        distinct_impressions(impressions, *LABELS)
+        distinct_impressions(impressions, *kept, *LABELS)
         .join(corrections, "impression_id", "left")
         .select(
             "impression_id",
+            *kept,
             *[value.alias(label) for label, value in settled.items()],
             F.coalesce("update_count", F.lit(0)).alias("update_count"),
             (~unchanged).alias("changed"),

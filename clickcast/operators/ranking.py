@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcast.distributed.joins import hot_keys
 from clickcast.distributed.ordering import SLICE, first_near_best, running_totals
 from clickcast.functions import metrics
 from clickcast.functions.arrays import numbers_sql
@@ -23,11 +24,20 @@ _SUMMARY_POINTS = 1000
 _SKETCH_ACCURACY = 5000
 
 
-def _score_levels(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    levels = scored.groupBy(*by, "score").agg(
+def _counts_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    return scored.groupBy(*by, "score").agg(
         F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
     )
-    return running_totals(levels, by, "score", ["positives", "negatives"], descending=True)
+
+
+def _score_levels(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    return running_totals(_counts_by_score(scored, by), by, "score", ["positives", "negatives"], descending=True)
+
+
+def _with_positives_before(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The running count in one window, for groups that fit into a task."""
+    higher = Window.partitionBy(*by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    return levels.withColumn("positives_before", F.coalesce(F.sum("positives").over(higher), F.lit(0)))
 
 
 def _cut_offs(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -84,17 +94,27 @@ def best_cut_offs(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def auc_within_searches(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ROC area inside each search with both outcomes, averaged plainly and by the search's rows."""
-    rows = "positives + negatives"
-    return (
-        ranking_quality(scored, [*by, "search_id"])
-        .groupBy(*by)
-        .agg(
-            F.expr("count(*) AS searches"),
-            F.expr("count(roc_auc) AS mixed_searches"),
-            F.expr("avg(roc_auc) AS mean_auc"),
-            F.expr(f"sum(roc_auc * ({rows})) / sum(if(roc_auc IS NULL, NULL, {rows})) AS weighted_auc"),
-        )
+    """The ROC area inside each search with both outcomes, averaged plainly and by the search's rows.
+
+    Ordinary searches are shuffled once and ranked by a window. Only hot ones are cut into slices.
+    """
+    keys, rows = [*by, "search_id"], "positives + negatives"
+    hot = hot_keys(scored, keys)
+    keyed = scored.select(*keys, "score", "label", F.xxhash64(*keys).alias("_key"))
+    ordinary = keyed.join(F.broadcast(hot), "_key", "left_anti").repartition(*keys)
+    searches = (
+        _with_positives_before(_counts_by_score(ordinary, keys), keys)
+        .groupBy(*keys)
+        .agg(F.expr("sum(positives) AS positives"), F.expr("sum(negatives) AS negatives"), F.expr(_ROC_AREA))
+    )
+    if not hot.isEmpty():
+        sliced = ranking_quality(keyed.join(F.broadcast(hot), "_key", "left_semi"), keys)
+        searches = searches.unionByName(sliced.drop("average_precision"))
+    return searches.groupBy(*by).agg(
+        F.expr("count(*) AS searches"),
+        F.expr("count(roc_auc) AS mixed_searches"),
+        F.expr("avg(roc_auc) AS mean_auc"),
+        F.expr(f"sum(roc_auc * ({rows})) / sum(if(roc_auc IS NULL, NULL, {rows})) AS weighted_auc"),
     )
 
 
@@ -112,7 +132,6 @@ def score_summaries(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def auc_from_summaries(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ROC area, within 0.0015, of the merged summaries of each group. Counts are exact."""
-    higher = Window.partitionBy(*by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     return (
         summaries.select(*by, "label", "row_count", F.explode("points").alias("score"))
         .groupBy(*by, "score")
@@ -120,7 +139,7 @@ def auc_from_summaries(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
             F.expr("sum(if(label = 1, row_count, 0)) AS positives"),
             F.expr("sum(if(label = 0, row_count, 0)) AS negatives"),
         )
-        .withColumn("positives_before", F.coalesce(F.sum("positives").over(higher), F.lit(0)))
+        .transform(_with_positives_before, by)
         .groupBy(*by)
         .agg(
             F.expr(f"sum(positives) div {_SUMMARY_POINTS} AS positives"),

@@ -51,7 +51,8 @@ def malformed_line_quarantine(spark: SparkSession, data_dir: str, output: str |
     """Stores every line that cannot become an example, with the reason and the offending field."""
     invalid = mark_headers(_of_every_table(spark, data_dir, invalid_lines), ["table_name", "file_name"])
     malformed = invalid.where("NOT is_header").drop("is_header").hint("rebalance")
-    stored = publish(malformed, output or scratch_path(spark, "quarantine"))
+    output = output or scratch_path(spark, "malformed")
+    stored = publish(malformed, f"{output}/quarantine")
     return stored.select("table_name", "line_id", "reason", "field_count", "field_no", "field_text")
 
 
@@ -81,7 +82,8 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_encode_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Encodes the scoring input with the stored training dictionaries, exposing values that training never saw."""
-    dictionaries = publish(category_index(spark, data_dir), output or scratch_path(spark, "dictionaries"))
+    output = output or scratch_path(spark, "categories")
+    dictionaries = publish(category_index(spark, data_dir), f"{output}/dictionaries")
     return encode_fields(read_examples(spark, data_dir, "click_score_lines"), dictionaries, _CODE_COLUMNS)
 
 

@@ -36,7 +36,8 @@ def logreg_sgd_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_logreg_full_batch_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Trains on all lines by full-batch descent, saves the model with its scaler, and returns the weights."""
     end = fit_logistic(_training_examples(spark, data_dir), BOOKING.width, DescentSettings())
-    saved = publish(end.model.to_table(spark, model_id=1), output or scratch_path(spark, "booking-model"))
+    output = output or scratch_path(spark, "booking-model")
+    saved = publish(end.model.to_table(spark, model_id=1), f"{output}/model")
     return saved.select("feature_no", "weight", F.lit(end.iteration).alias("iterations")).where("iterations > 0")
 
 

@@ -15,7 +15,7 @@ from clickcast.layouts import BOOKING, CLICK, Layout
 from clickcast.models.learners import LogisticLearner, TreeLearner
 from clickcast.models.linear import Scaler
 from clickcast.models.tree_fit import TreeSettings
-from clickcast.models.tuning import LOGISTIC_SPACE, TREE_SPACE, grid, grid_table, run_trials, trial_table
+from clickcast.models.tuning import LOGISTIC_SPACE, TREE_SPACE, grid_table, run_trials, trial_table
 from clickcast.operators import trial_history
 from clickcast.plans.inputs import read_examples
 from clickcast.sources.tables import read_table
@@ -29,7 +29,7 @@ def _train_and_validation(spark: SparkSession, data_dir: str, layout: Layout) ->
 
 def _booking_tree_trials(spark: SparkSession, data_dir: str, candidates: Sequence[TreeSettings]) -> DataFrame:
     learner = TreeLearner(*_train_and_validation(spark, data_dir, BOOKING), scratch_path(spark, "booking-trees"))
-    return trial_table(spark, TREE_SPACE, run_trials(learner, candidates)).drop("seconds")
+    return trial_table(spark, TREE_SPACE, run_trials(learner, candidates)).drop("seconds", "shared_seconds")
 
 
 def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +38,15 @@ def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Searches booking trees that are shallow enough to read, and marks the best."""
-    candidates = grid(TreeSettings(), impurity=("gini", "entropy"), max_depth=(3, 5, 10), max_bins=(10, 50))
-    return _booking_tree_trials(spark, data_dir, candidates)
+    """Searches the whole grid of 72 trees for bookings, and marks the best."""
+    return _booking_tree_trials(spark, data_dir, TREE_SPACE.grid)
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many iterations a logistic click model needs."""
+    """How a logistic click model's AUC responds to iterations, step size and batch fraction, one at a time."""
     train, validation = _train_and_validation(spark, data_dir, CLICK)
-    learner = LogisticLearner(train, validation, Scaler.fit(train, CLICK.width))
-    trials = run_trials(learner, LOGISTIC_SPACE.sweeps["num_iterations"])
-    return trial_table(spark, LOGISTIC_SPACE, trials).drop("seconds")
+    trials = run_trials(LogisticLearner(train, validation, Scaler.fit(train, CLICK.width)), LOGISTIC_SPACE.swept)
+    return LOGISTIC_SPACE.name_sweeps(trial_table(spark, LOGISTIC_SPACE, trials)).drop("seconds", "shared_seconds")
 
 
 def best_trial_per_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.distributed.frames import concurrently, local_frame
+from clickcast.distributed.frames import concurrently, local_frame, union_tagged
 from clickcast.distributed.workspace import scratch_path
 from clickcast.functions.arrays import named_elements
 from clickcast.functions.metrics import CELLS, CELLS_SCHEMA
-from clickcast.jobs.common import Options
 from clickcast.jobs.score import score
 from clickcast.jobs.train import BookingJob, ClickJob, Mode, Outcome, TrainingJob
-from clickcast.layouts import BOOKING, CLICK, Layout
-from clickcast.models.serving import Model
-from clickcast.plans.extracts import SCORING_CAPS
-from clickcast.plans.inputs import read_booking_model, read_click_tree
+from clickcast.layouts import CLICK
+from clickcast.operators.evaluation import evaluate
+from clickcast.plans.inputs import read_booking_model, read_click_tree, read_examples
+from clickcast.sources.csv_lines import listing_digest
 from clickcast.sources.exports import metrics_csv, predictions_csv
 from clickcast.sources.tables import read_table
 
@@ -32,9 +31,13 @@ def _lines(job: TrainingJob, data_dir: str, role: str) -> DataFrame:
     return read_table(job.spark, data_dir, f"{job.layout.name}_{role}_lines")
 
 
+def _training_source(job: TrainingJob, data_dir: str) -> str:
+    return listing_digest(job.spark, f"{data_dir}/{job.layout.name}_train_lines.parquet")
+
+
 def _run(job: TrainingJob, data_dir: str, mode: Mode) -> Outcome:
     score_lines = None if mode is Mode.SWEEP else _lines(job, data_dir, "score")
-    return job.run(_lines(job, data_dir, "train"), score_lines, mode)
+    return job.run(_lines(job, data_dir, "train"), score_lines, mode, _training_source(job, data_dir))
 
 
 def _valid_lines(outcome: Outcome, stage: str) -> Column:
@@ -63,7 +66,10 @@ def _search_table(job: TrainingJob, data_dir: str) -> DataFrame:
 
 
 def _example_table(job: TrainingJob, data_dir: str) -> DataFrame:
-    examples = job.prepare(_lines(job, data_dir, "train")).examples
+    prepared = job.prepare(_lines(job, data_dir, "train"), _training_source(job, data_dir))
+    examples = prepared.examples
+    if job.standardizes:
+        examples = prepared.store_standardized(f"{job.output}/train/standardized")
     return examples.select("line_id", "split", "label", *named_elements("features", job.layout.features))
 
 
@@ -147,29 +153,13 @@ def booking_scoring_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of a capped scoring run on each second input.
-
-    ``error_over_cap`` divides the wrong predictions by the cap even if the input is shorter. It is there for
-    comparison with figures that were computed that way; ``error_rate`` is the one to act on.
-    """
-
-    def report(layout: Layout, model: Model) -> dict:
-        table = f"{layout.name}_score_lines"
-        lines, cap = read_table(spark, data_dir, table), SCORING_CAPS[table]
-        output = scratch_path(spark, table)
-        outcome = score(lines, layout, model, output, export=False, options=Options(limit=cap)).report
-        metrics = outcome["metrics"]
-        return {"table_name": table, **outcome["lines"], **metrics, "error_over_cap": metrics["wrong"] / cap}
-
-    rows = concurrently(
-        spark,
-        [
-            lambda: report(CLICK, read_click_tree(spark, data_dir)),
-            lambda: report(BOOKING, read_booking_model(spark, data_dir)),
-        ],
-    )
-    counts = ", ".join(f"{name} bigint" for name in ("data_lines", "scored_lines", *CELLS, "correct", "wrong"))
-    return local_frame(spark, rows, f"table_name string, {counts}, error_rate double, error_over_cap double")
+    """The confusion matrix and metrics of the newest saved models, over every valid line of each second input."""
+    models = {
+        "click_score_lines": read_click_tree(spark, data_dir),
+        "booking_score_lines": read_booking_model(spark, data_dir),
+    }
+    reports = {table: evaluate(model.score(read_examples(spark, data_dir, table))) for table, model in models.items()}
+    return union_tagged("table_name", reports)
 
 
 def _export_click_scores(spark: SparkSession, data_dir: str) -> str:

@@ -1,6 +1,16 @@
 """DuckDB statements for the queries of ``workflows`` whose results involve no random draw."""
 
-from clickcast.plans.shared_sql import CELLS, ERROR_RATE, SCORED_BOOKINGS, SCORED_CLICKS, SEQ_NO
+from clickcast.plans.shared_sql import (
+    AUC,
+    CELLS,
+    ERROR_RATE,
+    F_MEASURE,
+    PRECISION,
+    RECALL,
+    SCORED_BOOKINGS,
+    SCORED_CLICKS,
+    SEQ_NO,
+)
 
 CLICK_SCORING_JOB_SQL = f"""
 WITH RECURSIVE {SCORED_CLICKS} SELECT line_id, {SEQ_NO} AS seq_no, label, prediction FROM leaves"""
@@ -18,12 +28,7 @@ FROM (SELECT {CELLS}, {ERROR_RATE} FROM leaves)"""
 BATCH_SCORE_SQL = f"""
 WITH RECURSIVE {SCORED_CLICKS}, {SCORED_BOOKINGS},
 matrices AS (
-  SELECT 'click_score_lines' AS table_name, 500000 AS cap,
-         (SELECT count(*) FROM click_score_all WHERE NOT is_header) AS data_lines, {CELLS}
-  FROM (FROM leaves QUALIFY {SEQ_NO} <= 500000)
-  UNION ALL
-  SELECT 'booking_score_lines', 20000, (SELECT count(*) FROM booking_score_all WHERE NOT is_header), {CELLS}
-  FROM (FROM bookings QUALIFY {SEQ_NO} <= 20000))
-SELECT table_name, data_lines, tp + fn + fp + tn AS scored_lines, tp, fn, fp, tn, tp + tn AS correct, fp + fn AS wrong,
-       {ERROR_RATE}, (fp + fn) / cap AS error_over_cap
+  SELECT 'click_score_lines' AS table_name, {CELLS} FROM leaves
+  UNION ALL SELECT 'booking_score_lines', {CELLS} FROM bookings)
+SELECT *, tp + tn AS correct, fp + fn AS wrong, {ERROR_RATE}, {PRECISION}, {RECALL}, {F_MEASURE}, {AUC} AS auc
 FROM matrices"""

@@ -1,69 +1,133 @@
 """CSV files as a table of raw, numbered lines.
 
 The extracts have no quoting and repeat their headers, so they are read as text. Large files are still read in
-parallel splits; line numbers are restored from the size of each split.
+parallel splits; line numbers are restored from the size of each split. That takes a counting pass, but no copy.
 """
 
 from __future__ import annotations
 
+import hashlib
+import logging
+import re
+import statistics
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from clickcast.distributed.files import Files
 from clickcast.distributed.joins import lookup_join
-from clickcast.distributed.ordering import number_rows
-from clickcast.distributed.workspace import stage
+from clickcast.functions.fields import without_byte_order_marks
 from clickcast.sources.tables import LINES_SCHEMA
 
-# A line_id holds the file's place in the input above the line's number, which leaves room for 134 million
-# files of 68 billion lines each.
-_LINE_NO_BITS = 36
+log = logging.getLogger(__name__)
+
+_MAX_BROADCAST_SPLITS = 200_000
+_FILES_PROBED_FOR_WIDTH = 9
+_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|$))")
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+_BOOKKEEPING = re.compile(r"(/(_SUCCESS|_VERSION)|\.crc)$")
+
+
+def is_line_table(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of a ``.parquet`` line table, or of the CSV file, folder or pattern at any other location."""
-    if location.rstrip("/").endswith(".parquet"):
+    """The lines of a ``.parquet`` line table, or of the CSV file, folder or pattern at any other location.
+
+    A CSV line's id is its number plus a hash of its file's path below the location. So it stays the same, and the
+    line in its split, when other files are added or the input is moved.
+    """
+    if is_line_table(location):
         return spark.read.schema(LINES_SCHEMA).parquet(location)
-    lines = number_lines(scan_text(spark.read, location))
-    files = number_rows(lines.select("file_name").distinct(), ["file_name"], "file_no")
-    line_id = F.shiftleft("file_no", _LINE_NO_BITS) + F.col("line_no")
-    return lookup_join(lines, files, ["file_name"]).select(line_id.alias("line_id"), *lines.columns)
+    warn_of_hidden_files(spark, location)
+    scanned = scan_text(spark.read, location)
+    lines = number_lines(scanned, len(scanned.inputFiles()))
+    relative_path = F.substr("file_name", F.lit(len(_root(spark, location)) + 1))
+    return lines.select((F.shiftright(F.xxhash64(relative_path), 1) + F.col("line_no")).alias("line_id"), "*")
+
+
+def listing_digest(spark: SparkSession, location: str) -> str:
+    """Changes whenever a file at the location is added, taken away or written to. No file is opened."""
+    return hashlib.sha256(repr(sorted(Files(spark, location).walk(location))).encode()).hexdigest()
+
+
+def warn_of_hidden_files(spark: SparkSession, location: str) -> list[str]:
+    """The files with content that Spark leaves out, because their name or a folder's starts with ``_`` or ``.``."""
+    root = _root(spark, location)
+    hidden = sorted(
+        file.path
+        for file in Files(spark, location).walk(location)
+        if file.size and _HIDDEN.search(file.path, len(root)) and not _BOOKKEEPING.search(file.path)
+    )
+    if hidden:
+        log.warning("%d files are not read, since their names start with _ or a dot: %s", len(hidden), hidden[:20])
+    return hidden
+
+
+def usual_field_count(spark: SparkSession, location: str) -> int | None:
+    """How many fields most CSV files have in their first line, going by the first few that are not empty."""
+    root = _root(spark, location)
+    files = sorted(file.path for file in Files(spark, location).walk(location) if file.size)
+    visible = [path for path in files if not _HIDDEN.search(path, len(root))][:_FILES_PROBED_FOR_WIDTH]
+    firsts = (spark.read.text(_WILDCARD.sub(r"\\\g<0>", path)).first() for path in visible)
+    counts = [first.value.count(",") + 1 for first in firsts if first]
+    return statistics.mode(counts) if counts else None
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    """Unnumbered lines with the file and the split that each came from, in batch or as a stream."""
+    """Unnumbered lines with the file and the split that each came from, in batch or as a stream.
+
+    Spark takes a byte-order mark off a file's first line. Files that were joined have more, and they go too.
+    """
     return (
         reader.option("recursiveFileLookup", True)
         .text(location)
-        .selectExpr(
-            "_metadata.file_path AS file_uri",
-            "_metadata.file_block_start AS split_start",
-            "_metadata.file_modification_time AS modified_at",
-            "value AS line_text",
+        .select(
+            F.col("_metadata.file_path").alias("file_uri"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+            without_byte_order_marks(F.col("value")).alias("line_text"),
         )
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
+def number_lines(scanned: DataFrame, file_count: int | None = None) -> DataFrame:
     """Turns a batch of ``scan_text`` into ``(file_name, line_no, landed_at, line_text)``.
 
-    The positions are stored before they are used, because a second scan may cut the files differently.
+    If ``file_count`` shows that the splits are few enough to broadcast, nothing is read until the result is used.
     """
-    positioned = stage(scanned.withColumn("position", F.monotonically_increasing_id()), "lines")
+    spark, positioned = scanned.sparkSession, scanned.withColumn("position", F.monotonically_increasing_id())
+    # Planning the scan again could cut the files differently. Its RDD, which stays in the JVM, keeps the cuts.
+    pinned = positioned._jdf.javaRDD()
+    positioned = DataFrame(spark._jsparkSession.createDataFrame(pinned, positioned._jdf.schema()), spark)
+    keys = ["file_uri", "split_start"]
     earlier_splits = Window.partitionBy("file_uri").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        positioned.groupBy("file_uri", "split_start")
+        positioned.groupBy(*keys)
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
         .select(
-            "file_uri",
-            "split_start",
+            *keys,
             F.expr("url_decode(replace(file_uri, '+', '%2B')) AS file_name"),
             (F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)) + 1 - F.col("first_position")).alias("shift"),
         )
     )
-    return lookup_join(positioned, splits, ["file_uri", "split_start"], stored_id="position").selectExpr(
+    if file_count is not None and file_count + pinned.getNumPartitions() <= _MAX_BROADCAST_SPLITS:
+        shifted = positioned.join(F.broadcast(splits), keys, "left")
+    else:
+        shifted = lookup_join(positioned, splits, keys, stored_id="position")
+    return shifted.selectExpr(
         "file_name",
         "position + shift AS line_no",
         "convert_timezone('UTC', cast(modified_at AS timestamp_ntz)) AS landed_at",
         "line_text",
     )
+
+
+def _root(spark: SparkSession, location: str) -> str:
+    """The folder that a location names, or that holds the file or the first wildcard that it names."""
+    files = Files(spark, location)
+    root = re.sub(r"/[^/]*[*?\[{].*", "", files.qualified(location))
+    is_file = next(files.walk(root), [None])[0] == root
+    return root.rpartition("/")[0] if is_file else root

@@ -1,38 +1,179 @@
-"""Outputs that survive reruns and stops, on any file system that Spark can write to.
+"""Outputs that survive reruns and stops, on any file system that Spark can write to. No output is ever deleted.
 
-Every write goes to a new subfolder ``commit=<number>-<attempt>`` and counts only once its ``_SUCCESS`` marker
-exists. Nothing is overwritten, renamed or deleted: a failed write leaves the previous state readable, and
-writing a number that is already committed changes nothing, which makes replayed stream batches harmless.
+A *snapshot* lies at a fixed path, where any tool can read it. A new version is written beside it and takes its place by
+two renames once it is complete; the earlier one is kept under ``_versions``.
+
+Tables that grow get a new subfolder ``commit=<number>-<attempt>`` for each write, which counts only once its
+``_SUCCESS`` marker exists. Writing a number that is already committed changes nothing, which makes replayed stream
+batches harmless.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickcast.distributed.files import Files
+from clickcast.errors import UnusableInput
+
 _MARKER = "_SUCCESS"
+_VERSION = "_VERSION"
 
 
-class _Commits:
-    """A folder of numbered commits."""
+def _struct(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
+
 
+def _save(rows: DataFrame, folder: str, partition_by: Sequence[str], file_format: str = "parquet") -> None:
+    (
+        rows.write.format(file_format)
+        .option("header", True)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        .partitionBy(*partition_by)
+        .save(folder)
+    )
+
+
+class _Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = Files(spark, self.path)
+
+
+class Snapshot(_Location):
+    """A folder that each write replaces as a whole. A write that fails leaves it as it was."""
+
+    def version(self) -> str | None:
+        """The name of the current content, or none if there is none yet."""
+        marker = f"{self.path}/{_VERSION}"
+        return self._files.read_text(marker) if self._files.exists(marker) else None
+
+    def replace_with(self, write: Callable[[str], None]) -> None:
+        """Lets ``write`` fill a new folder, and puts that in place."""
+        new, superseded = self._begin()
+        write(new)
+        self._files.write_text(f"{new}/{_VERSION}", uuid.uuid4().hex)
+        self._exchange(self.path, new, superseded)
+
+    def _begin(self) -> tuple[str, str]:
+        """Where the next version is written, and where what it supersedes is kept."""
+        if self.version() is None and self._files.exists(self.path):
+            raise UnusableInput(f"{self.path} holds something that is not a result of this job; choose another output")
+        parent, _, name = self._files.qualified(self.path).rpartition("/")
+        stem = f"{parent}/_versions/{name}/{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        return f"{stem}-unfinished", f"{stem}-superseded"
+
+    def _exchange(self, current: str, new: str, superseded: str) -> None:
+        had_content = self._files.exists(current)
+        if had_content:
+            self._files.rename(current, superseded)
+        try:
+            if self._files.exists(new):
+                self._files.rename(new, current)
+        except Exception:
+            if had_content:
+                self._files.rename(superseded, current)
+            raise
+
+
+class SnapshotTable(Snapshot):
+    """A snapshot that holds rows of a declared schema."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
+        super().__init__(spark, path)
+        self.schema = _struct(schema)
+        self._partition_by = partition_by
+        self._format = file_format
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Stores the rows as the table's new content and returns them as read back."""
+        self.replace_with(lambda new: _save(rows.select(*self.schema.names), new, self._partition_by, self._format))
+        return self.read()
+
+    def replace_partitions(self, rows: DataFrame, numbers: Iterable[int]) -> None:
+        """Replaces these partitions of a table with one partition column, one by one, and leaves the others alone."""
+        (column,), (new, superseded) = self._partition_by, self._begin()
+        _save(rows.select(*self.schema.names), new, self._partition_by, self._format)
+        if self.version() is None:
+            self._files.write_text(f"{self.path}/{_VERSION}", uuid.uuid4().hex)
+        for number in numbers:
+            self._exchange(*(f"{folder}/{column}={number}" for folder in (self.path, new, superseded)))
+        self._files.remove_own(new)
+
+    def read(self) -> DataFrame:
+        reader = self.spark.read.format(self._format).schema(self.schema).option("header", True)
+        return reader.load(self.path if self._files.exists(self.path) else []).select(*self.schema.names)
+
+
+class HistoryTable(_Location):
+    """A growing table laid out as ``<column>=<partition>/commit=<number>``, for a whole-number ``column``.
+
+    A reader names its partitions and lists no others, so its cost does not grow with the age of the table. A commit
+    that stopped halfway is completed by writing it again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, column: str):
+        super().__init__(spark, path)
+        self.schema = _struct(schema).add(column, "long")
+        self._column = column
+
+    def append(self, rows: DataFrame, number: int | None = None) -> list[int]:
+        """Stores the rows, except in partitions that have this commit already, and returns their partitions."""
+        number = time.time_ns() if number is None else number
+        unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
+        try:
+            _save(rows.select(*self.schema.names), unfinished, [self._column])
+            written = self._partitions_in(unfinished)
+            for partition in written:
+                name = f"{self._column}={partition}"
+                if not self._files.exists(f"{self.path}/{name}/commit={number}"):
+                    self._files.rename(f"{unfinished}/{name}", f"{self.path}/{name}/commit={number}")
+        finally:
+            self._files.remove_own(unfinished)
+        return written
+
+    def partitions(self) -> list[int]:
+        return self._partitions_in(self.path)
+
+    def read(self, partitions: Iterable[int], commits: range | None = None) -> DataFrame:
+        """The rows of these partitions, from all commits or from those with these numbers."""
+        folders = [
+            folder
+            for partition in partitions
+            for folder in self._files.glob(f"{self.path}/{self._column}={partition}/commit=*")
+            if commits is None or int(folder.rpartition("=")[2]) in commits
+        ]
+        reader = self.spark.read.schema(_struct(self.schema).add("commit", "long"))
+        if folders:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _partitions_in(self, folder: str) -> list[int]:
+        return sorted(int(path.rpartition("=")[2]) for path in self._files.glob(f"{folder}/{self._column}=*"))
+
+
+class _Commits(_Location):
+    """A folder of numbered commits."""
 
     def commits(self, pattern: str = "*") -> dict[int, str]:
         """The folder of each complete commit, oldest first."""
-        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/commit={pattern}/{_MARKER}")) or []
-        folders = sorted(marker.getPath().toString().removesuffix(f"/{_MARKER}") for marker in markers)
+        markers = self._files.glob(f"{self.path}/commit={pattern}/{_MARKER}")
+        folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         return {int(folder.rpartition("=")[2].partition("-")[0]): folder for folder in folders}
 
     def folder_of(self, number: int) -> str | None:
@@ -56,9 +197,8 @@ class Journal(_Commits):
 
     def write(self, document: Any) -> None:
         folder = self._new_folder()
-        for name, content in (("entry.json", json.dumps(document, indent=2)), (_MARKER, "")):
-            with closing(self._files.create(self._hadoop_path(f"{folder}/{name}"), False)) as stream:
-                stream.write(content.encode())
+        self._files.write_text(f"{folder}/entry.json", json.dumps(document, indent=2))
+        self._files.write_text(f"{folder}/{_MARKER}", "")
 
     def entries(self) -> list[Any]:
         return [self._entry(folder) for folder in self._folders()]
@@ -68,55 +208,25 @@ class Journal(_Commits):
         return self._entry(folder) if folder else None
 
     def _entry(self, folder: str) -> Any:
-        with closing(self._files.open(self._hadoop_path(f"{folder}/entry.json"))) as stream:
-            return json.loads(stream.readAllBytes())
+        return json.loads(self._files.read_text(f"{folder}/entry.json"))
 
 
 class _Table(_Commits):
     """Commits that hold rows of a declared schema."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: Sequence[str] = ()):
         super().__init__(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = _struct(schema)
         self._partition_by = partition_by
-        self._format = file_format
 
     def _write(self, rows: DataFrame, number: int | None) -> None:
-        if number is not None and self.folder_of(number):
-            return
-        (
-            rows.select(*self.schema.names)
-            .write.format(self._format)
-            .option("header", True)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(*self._partition_by)
-            .save(self._new_folder(number))
-        )
+        if number is None or not self.folder_of(number):
+            _save(rows.select(*self.schema.names), self._new_folder(number), self._partition_by)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows of these commits, with the name of each row's commit in the column ``commit``."""
-        schema = StructType(list(self.schema)).add("commit", "string")
-        reader = self.spark.read.format(self._format).schema(schema).option("header", True)
-        return reader.option("basePath", self.path).load(list(folders)) if folders else reader.load([])
-
-
-class SnapshotTable(_Table):
-    """A table that each write replaces as a whole."""
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Stores the rows as the table's new content and returns them as read back."""
-        self._write(rows, None)
-        return self.read()
-
-    def read(self) -> DataFrame:
-        return self._scan(self._folders()[-1:]).select(*self.schema.names)
+        reader = self.spark.read.schema(_struct(self.schema).add("commit", "string"))
+        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
 
 
 class AppendTable(_Table):

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import threading
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickcast.distributed.workspace import releasing_scratch
 from clickcast.sources.store import Journal, KeyedTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -35,6 +36,15 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
         return self.result()
 
+    def _each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """A sink that hands over each batch, and then releases the scratch data that it took."""
+
+        def handle_and_release(batch: DataFrame, batch_no: int) -> None:
+            with releasing_scratch(self.spark):
+                handle(batch, batch_no)
+
+        return rows.writeStream.foreachBatch(handle_and_release)
+
     def _as_at_first_start(self, parameters: dict) -> dict:
         """The parameters that the job first ran with, so that a model saved since cannot mix with earlier results."""
         journal = Journal(self.spark, f"{self.output}/parameters")
@@ -62,14 +72,17 @@ class AggregateJob(StreamJob):
         self.table = table
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        # A query copies the session's settings when it starts; Spark offers no other way to size its state.
-        with _SETTINGS_LOCK:
-            usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), self.MAX_STATE_PARTITIONS))
-            try:
-                return super().start(*streams, **trigger)
-            finally:
-                self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        # Only a session's setting sizes the state, so the stream moves through a global view to a session of its own.
+        (stream,), own, view = streams, self.spark.newSession(), f"stream_{uuid.uuid4().hex}"
+        for name, value in self.spark.conf.getAll.items():
+            if own.conf.isModifiable(name):
+                own.conf.set(name, value)
+        own.conf.set(_SHUFFLE_PARTITIONS, min(int(own.conf.get(_SHUFFLE_PARTITIONS)), self.MAX_STATE_PARTITIONS))
+        stream.createGlobalTempView(view)
+        try:
+            return super().start(own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}"), **trigger)
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)
 
     def result(self) -> DataFrame:
         return self.table.read()

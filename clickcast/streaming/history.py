@@ -1,8 +1,8 @@
 """Jobs that must remember every row, because a copy or a partner may arrive any time later.
 
 No watermark can bound that memory, and a state store would have to hold the whole log on the executors. So the
-rows seen so far are kept as Parquet on shared storage, partitioned by time, and a batch reads only the days
-that its own rows can meet.
+rows seen so far are kept as Parquet on shared storage, partitioned by time, and a batch lists and reads only
+the days that its own rows can meet.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickcast.distributed.frames import concurrently
-from clickcast.distributed.joins import lookup_join
+from clickcast.distributed.joins import Lookup
 from clickcast.functions.metrics import is_known
 from clickcast.operators.evaluation import has_score, served_prediction
 from clickcast.operators.impressions import TALLIES, count_tallies, search_date, sum_tallies, tallied_rates
-from clickcast.sources.store import AppendTable, KeyedTable
+from clickcast.sources.store import AppendTable, HistoryTable, KeyedTable
 from clickcast.streaming.base import StreamJob, days_of
 
 _DAYS_PER_PARTITION = 14
@@ -39,7 +39,7 @@ class SeenRows:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
-        self._table = AppendTable(spark, path, schema + ", day int, fortnight bigint", ["fortnight"])
+        self._table = HistoryTable(spark, path, schema + ", day int", "fortnight")
         self._key = key
 
     def add(self, batch: DataFrame, batch_no: int) -> DataFrame:
@@ -48,14 +48,13 @@ class SeenRows:
         fresh = batch.withColumn("fortnight", fortnight).select(*self._table.schema.names).distinct()
         if batch_no:
             fresh = fresh.join(self.read(days_of(batch, "day"), before=batch_no), self._key, "left_anti")
-        self._table.append(fresh.sortWithinPartitions("fortnight", "day"), batch_no)
-        return self._table.read_commit(batch_no).drop("fortnight")
+        fortnights = self._table.append(fresh.sortWithinPartitions("fortnight", "day"), batch_no)
+        return self._table.read(fortnights, range(batch_no, batch_no + 1)).drop("fortnight")
 
     def read(self, days: Sequence[int], before: int) -> DataFrame:
         """The rows of these days from the batches numbered below ``before``."""
         fortnights = {day // _DAYS_PER_PARTITION for day in days}
-        rows = self._table.read(before).where(_one_of("fortnight", fortnights)).where(_one_of("day", days))
-        return rows.drop("fortnight")
+        return self._table.read(fortnights, range(before)).where(_one_of("day", days)).drop("fortnight")
 
 
 class PropertyRates(StreamJob):
@@ -73,7 +72,7 @@ class PropertyRates(StreamJob):
         rows = impressions.where("property_id IS NOT NULL").select(
             "impression_id", "property_id", search_date(), "clicked", "booked", _day_no("logged_at")
         )
-        return rows.writeStream.foreachBatch(self._update)
+        return self._each_batch(rows, self._update)
 
     def _update(self, batch: DataFrame, batch_no: int) -> None:
         fresh = self._seen.add(batch, batch_no).withColumnRenamed("search_date", "last_search_date")
@@ -113,7 +112,7 @@ class LateLabelJoin(StreamJob):
         updates = label_updates.where(is_known("clicked") | is_known("booked"))
         both = scores.unionByName(updates, allowMissingColumns=True)
         dated = both.select("*", _day_no(F.coalesce("scored_at", "updated_at")))
-        return dated.writeStream.foreachBatch(self._join)
+        return self._each_batch(dated, self._join)
 
     def _join(self, batch: DataFrame, batch_no: int) -> None:
         new_scores, new_updates = concurrently(
@@ -140,7 +139,7 @@ class LateLabelJoin(StreamJob):
         scores = scores.selectExpr("* EXCEPT (day)", f"{period} AS period")
         updates = updates.selectExpr("* EXCEPT (day)", f"explode(array({period} - 1, {period})) AS period")
         in_window = f"updated_at BETWEEN scored_at AND scored_at + INTERVAL {self._window_days} DAYS"
-        pairs = lookup_join(scores, updates, ["impression_id", "period"], stored_id="score_id").where(in_window)
+        pairs = Lookup(updates, ["impression_id", "period"]).pair(scores, "score_id", "update_id").where(in_window)
         return pairs.select(*self.pairs.schema.names)
 
     def result(self) -> DataFrame:

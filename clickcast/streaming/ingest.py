@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickcast.distributed.frames import concurrently, local_frame
+from clickcast.errors import UnusableInput
+from clickcast.jobs.common import write_report
 from clickcast.layouts import Layout
 from clickcast.operators.lines import invalid_lines, malformed_lines, typed_records
-from clickcast.sources.csv_lines import number_lines, scan_text
+from clickcast.sources.csv_lines import number_lines, scan_text, warn_of_hidden_files
 from clickcast.sources.store import AppendTable
-from clickcast.sources.tables import LINES_SCHEMA
+from clickcast.sources.tables import LINES_SCHEMA, file_stream
 from clickcast.streaming.base import StreamJob
 
 _QUARANTINE_SCHEMA = """
@@ -55,22 +57,28 @@ class LineIngest(StreamJob):
 class FolderLoad(StreamJob):
     """Loads a folder of CSV files into ``records``, stored by search date, and ``quarantine``.
 
-    The checkpoint remembers which files were loaded, so loading again reads only new ones.
+    The checkpoint remembers which files were loaded, so loading again reads only new ones, however old they
+    are. Files that Spark takes for hidden are named in the ``report``.
     """
 
     def __init__(self, spark: SparkSession, output: str, layout: Layout):
         super().__init__(spark, output)
         self._layout = layout
+        loaded = self._as_at_first_start({"fields": layout.fields})["fields"]
+        if loaded != list(layout.fields):
+            raise UnusableInput(f"{output} holds records of another layout, with {len(loaded)} fields")
         schema = self._dated(_no_lines(spark).drop("line_id")).schema
         self.records = AppendTable(spark, f"{output}/records", schema, partition_by=["search_date"])
         self.quarantine = AppendTable(spark, f"{output}/quarantine", _QUARANTINE_SCHEMA)
 
     def load(self, folder: str) -> DataFrame:
         """Loads the files that are new in the folder and its subfolders, and returns all records."""
-        return self.catch_up(scan_text(self.spark.readStream, folder))
+        records = self.catch_up(scan_text(file_stream(self.spark), folder))
+        write_report(self.spark, self.output, {"hidden_files": warn_of_hidden_files(self.spark, folder)})
+        return records
 
     def _writer(self, scanned: DataFrame) -> DataStreamWriter:
-        return scanned.writeStream.foreachBatch(self._load_files)
+        return self._each_batch(scanned, self._load_files)
 
     def _load_files(self, scanned: DataFrame, batch_no: int) -> None:
         lines = number_lines(scanned)

@@ -14,10 +14,10 @@ from clickcast.layouts import Layout
 from clickcast.models.descent import Descent, DescentSettings, step_through
 from clickcast.models.linear import LinearModel, Scaler
 from clickcast.operators.lines import valid_examples
-from clickcast.sources.store import AppendTable, KeyedTable
-from clickcast.streaming.base import StreamJob, days_of
+from clickcast.sources.store import HistoryTable, KeyedTable
+from clickcast.streaming.base import StreamJob
 
-_EXAMPLE_SCHEMA = "line_id bigint, label double, features array<double>, landed_date date"
+_EXAMPLE_SCHEMA = "line_id bigint, label double, features array<double>"
 _VERSION_SCHEMA = "landed_date date, step int, line_count bigint, weights array<double>"
 _EPOCH = date(1970, 1, 1)
 
@@ -46,20 +46,18 @@ class OnlineLogistic(StreamJob):
         self._layout = layout
         first = self._as_at_first_start(asdict(model))
         self._start = Descent(LinearModel(Scaler.from_dict(first["scaler"]), tuple(first["weights"])), settings)
-        self.examples = AppendTable(spark, f"{output}/examples", _EXAMPLE_SCHEMA, ["landed_date"])
+        self.examples = HistoryTable(spark, f"{output}/examples", _EXAMPLE_SCHEMA, "day_no")
         self.versions = KeyedTable(spark, f"{output}/versions", _VERSION_SCHEMA, ["landed_date"])
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         return lines.withColumn("landed_date", F.to_date("landed_at")).writeStream.foreachBatch(self._learn)
 
     def _learn(self, lines: DataFrame, batch_no: int) -> None:
-        self.examples.append(valid_examples(lines, self._layout), batch_no)
-        first_day = self.examples.read_commit(batch_no).agg(F.min(_day_no())).first()[0]
-        if first_day is None or self.versions.folder_of(batch_no):
+        touched = self.examples.append(valid_examples(lines, self._layout).withColumn("day_no", _day_no()), batch_no)
+        if not touched or self.versions.folder_of(batch_no):
             return
-        affected = self.examples.read().withColumn("day_no", _day_no()).where(F.col("day_no") >= first_day)
-        days = days_of(affected, "day_no")
-        steps = step_through(affected, "day_no", days, self._descent_before(first_day))
+        days = [day for day in self.examples.partitions() if day >= touched[0]]
+        steps = step_through(self.examples.read(days), "day_no", days, self._descent_before(days[0]))
         versions = [
             (_EPOCH + timedelta(day), descent.iteration, line_count, descent.model.weights)
             for day, (descent, line_count) in zip(days, steps, strict=True)

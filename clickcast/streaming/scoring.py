@@ -8,23 +8,32 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickcast.layouts import Layout
 from clickcast.models.forest import Forest
 from clickcast.operators.lines import valid_examples
-from clickcast.sources.store import AppendTable
+from clickcast.sources.store import AppendTable, SnapshotTable
+from clickcast.sources.tables import SCHEMAS
 from clickcast.streaming.base import StreamJob
 
 _PREDICTION_SCHEMA = "line_id bigint, label double, leaf_no bigint, prediction double, click_prob double"
 
 
 class TreeScoring(StreamJob):
-    """Appends one tree's prediction for every valid line to ``predictions``. It keeps no state."""
+    """Appends one tree's prediction for every valid line to ``predictions``.
+
+    The tree that the job first ran with is kept in ``tree``, and scores after every restart too.
+    """
 
     def __init__(self, spark: SparkSession, output: str, layout: Layout, tree: Forest):
         super().__init__(spark, output)
         self._layout = layout
+        kept = SnapshotTable(spark, f"{output}/tree", SCHEMAS["tree_nodes"])
+        if kept.version() is None:
+            kept.replace(tree.nodes)
+        else:
+            tree = Forest(kept.read())
         self._tree = tree
         self.predictions = AppendTable(spark, f"{output}/predictions", _PREDICTION_SCHEMA)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self._score)
+        return self._each_batch(lines, self._score)
 
     def _score(self, lines: DataFrame, batch_no: int) -> None:
         scored = self._tree.score(valid_examples(lines, self._layout).select("line_id", "label", "features"))

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcast.distributed import joins
-from clickcast.distributed.frames import concurrently, local_frame, pages
+from clickcast.distributed.frames import concurrently, concurrently, local_frame, pages
 from clickcast.distributed.ordering import SLICE, first_near_best, number_rows, running_totals
 from clickcast.distributed.workspace import shared_folder
+from clickcast.distributed.workspace import materialize, releasing_scratch, stage
 from clickcast.plans import extracts, extracts_sql, features, features_sql, streams, streams_sql
 from tests.compare import assert_matches_sql
 
@@ -80,6 +81,27 @@ def test_queries_give_the_same_rows_when_nothing_may_be_broadcast(spark, odd_dir
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
 
 
+def test_a_key_with_very_many_rows_on_the_lookup_side_is_spread_too(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    scores = spark.range(3000).selectExpr("id AS score_id", "if(id % 3 = 1, 1, id) AS key")
+    updates = spark.range(6000).selectExpr("id AS update_id", "if(id % 3 = 0, 0, id) AS key")
+    pairs = joins.Lookup(updates, ["key"]).pair(scores, "score_id", "update_id")
+    rows = pairs.select("*", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in rows) == sorted(scores.join(updates, "key").collect())
+    assert all(len({row[3] for row in rows if row.key == hot}) > 4 for hot in (0, 1))
+
+
+def test_a_block_releases_the_scratch_data_that_it_made_and_no_other(spark):
+    kept = stage(spark.range(3), "kept")
+    with releasing_scratch(spark):
+        made = concurrently(spark, [lambda: stage(kept, "copy"), lambda: materialize(kept)])
+        assert [rows.count() for rows in made] == [3, 3]
+    assert kept.count() == 3
+    for rows in made:
+        with pytest.raises(Exception, match="exist"):
+            rows.count()
+
+
 def test_pages_cover_all_rows_in_bounded_lots(spark):
     assert [[row.id for row in page] for page in pages(spark.range(6), "id", 3)] == [[0, 1, 2], [3, 4, 5]]
     assert list(pages(spark.range(0), "id", 3)) == []

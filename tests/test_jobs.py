@@ -8,28 +8,31 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 
 from clickcast import cli
 from clickcast.errors import UnusableInput
+from clickcast.functions.draws import split_name
 from clickcast.jobs.common import Options
 from clickcast.jobs.labels import LabelStore
 from clickcast.jobs.train import BookingJob, ClickJob, Mode
 from clickcast.layouts import BOOKING, CLICK
 from clickcast.models import learners
 from clickcast.models.descent import DescentSettings, TrainingSet
-from clickcast.models.learners import Trial
+from clickcast.models.learners import TreeLearner, Trial
 from clickcast.models.tree_fit import TreeSettings, cached_vectors
-from clickcast.models.tuning import LOGISTIC_SPACE, TREE_SPACE, best_trial_no, grid
+from clickcast.models.tuning import LOGISTIC_SPACE, TREE_SPACE, best_trial_no, grid, run_trials
 from clickcast.operators.evaluation import evaluate
-from clickcast.plans import trials, workflows
+from clickcast.plans import extracts, features, trials, workflows
 from clickcast.plans.features_sql import LATE_LABEL_MERGE_SQL
-from clickcast.plans.inputs import read_click_tree, read_examples
-from clickcast.sources.exports import metrics_csv, predictions_csv
+from clickcast.plans.inputs import read_examples
+from clickcast.sources.csv_lines import listing_digest, read_lines
 from clickcast.sources.store import Journal
 from clickcast.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_matches_sql
+from tests.test_trees import independent_predictions
 
 
 def csv_rows(folder):
@@ -70,11 +73,11 @@ def test_preparation_is_reused_only_for_the_same_lines_and_options(spark, odd_di
     lines = read_table(spark, odd_dir, "booking_train_lines")
     job = BookingJob(spark, str(tmp_path))
     first = job.prepare(lines)
-    assert job.prepare(lines.repartition(3)).report["examples"] == first.report["examples"]
+    assert job.prepare(lines.repartition(3)).report["version"] == first.report["version"]
 
+    before = set(first.examples.select("line_id", "split").collect())
     fewer = job.prepare(lines.where("file_name != 'Upper.csv'").repartition(3))
-    before, after = (set(each.examples.select("line_id", "split").collect()) for each in (first, fewer))
-    assert after < before
+    assert set(fewer.examples.select("line_id", "split").collect()) < before
 
     unleaked = replace(job, options=Options(scale_on_train=True))
     assert unleaked.prepare(lines).scaler.center == pytest.approx(splits_of(unleaked, odd_dir)[0].features.mean(axis=0))
@@ -86,9 +89,9 @@ def test_the_default_click_job_saves_lists_and_exports_what_it_returns(spark, me
     rows = sorted(workflows.click_tree_default_job(spark, medium_dir, str(tmp_path)).collect())
     report = Journal(spark, f"{tmp_path}/report").latest()
     nodes = {node.node_no: node for node in spark.read.parquet(report["model"]).collect()}
-    ids, labels, features = brute_force.examples(medium_dir, "click_score_lines")
+    ids, labels, vectors = brute_force.examples(medium_dir, "click_score_lines")
 
-    expected = [nodes[brute_force.path(nodes, vector)[-1]].node_class for vector in features]
+    expected = [nodes[brute_force.path(nodes, vector)[-1]].node_class for vector in vectors]
     assert rows == list(zip(ids, labels, expected, strict=True))
     assert min(report["validation"]["auc"], report["test"]["auc"]) > 0.55
     assert brute_force.balanced_accuracy(labels, expected) > 0.55
@@ -119,13 +122,47 @@ def test_the_default_booking_job_scores_with_the_training_scaler(spark, medium_d
     assert reached < lowest + 0.002
 
 
-def test_a_rerun_replaces_both_exports(spark, small_dir, tmp_path):
-    lines, tree = read_table(spark, small_dir, "click_score_lines"), read_click_tree(spark, small_dir)
-    ClickJob(spark, str(tmp_path)).score(lines, tree)
-    ClickJob(spark, str(tmp_path), Options(limit=10)).score(lines, tree)
-    predictions = predictions_csv(spark, f"{tmp_path}/score").read().collect()
-    assert sorted(row.seq_no for row in predictions) == list(range(1, 11))
-    assert [sum(row[1:]) for row in metrics_csv(spark, f"{tmp_path}/score").read().collect()] == [10]
+@pytest.mark.parametrize(
+    ("query", "outputs"),
+    [
+        (
+            workflows.click_scoring_job,
+            {("score/predictions", "csv"): "seq_no line_id prediction", ("score/metrics", "csv"): "error TP FN FP TN"},
+        ),
+        (
+            extracts.malformed_line_quarantine,
+            {
+                ("quarantine", "parquet"): "table_name line_id file_name line_no landed_at line_text "
+                "reason field_count field_no field_text"
+            },
+        ),
+        (
+            features.late_label_merge,
+            {("labels", "parquet"): "impression_id clicked booked update_count changed bucket"},
+        ),
+    ],
+    ids=["exports", "quarantine", "labels"],
+)
+def test_after_a_rerun_a_plain_reader_sees_the_rows_of_one_run(spark, small_dir, tmp_path, query, outputs):
+    query(spark, small_dir, str(tmp_path))
+    count = query(spark, small_dir, str(tmp_path)).count()
+    for (folder, file_format), columns in outputs.items():
+        stored = spark.read.load(f"{tmp_path}/{folder}", file_format, header=True)
+        assert (stored.columns, stored.count()) == (columns.split(), 1 if folder == "score/metrics" else count)
+
+
+def test_unchanged_csv_files_are_not_read_again(spark, tmp_path):
+    source = tmp_path / "input.csv"
+    source.write_text("\n".join(f",,,,,{n},{n % 2}" for n in range(50)))
+    job = ClickJob(spark, str(tmp_path / "out"), layout=CLICK.with_field_count(7))
+    lines, listed = read_lines(spark, str(source)), listing_digest(spark, str(source))
+    first = job.prepare(lines, listed)
+    unreadable = lines.where("raise_error('read again') IS NULL")
+    assert job.prepare(unreadable, listing_digest(spark, str(source))).report == first.report
+
+    source.write_text(",,,,,1,1")
+    changed = job.prepare(read_lines(spark, str(source)), listing_digest(spark, str(source)))
+    assert changed.report["lines"]["valid_lines"] == 1
 
 
 def test_the_tree_search_equals_separate_fits(spark, small_dir, tmp_path):
@@ -144,14 +181,17 @@ def test_the_tree_search_equals_separate_fits(spark, small_dir, tmp_path):
             scored = classifier.fit(vectors.where("split = 'train'")).transform(vectors)
             measured = {each.split: each for each in evaluate(scored, ["split"]).collect()}
             assert (row.tp, row.fn, row.fp, row.tn) == measured["validation"][1:5]
+        saved = PipelineModel([DecisionTreeClassificationModel.load(f"{tmp_path}/spark_model")]).transform(vectors)
+        assert saved.select("prediction").collect() == scored.select("prediction").collect()
     assert (best.test_auc, best.scoring_auc) == pytest.approx((measured["test"].auc, measured["second"].auc))
+    assert {(row["seconds"], float(row["shared_seconds"]) > 0) for row in csv_rows(tmp_path / "trials")} == {("", True)}
 
     sweep = sorted(workflows.click_tree_sweep_job(spark, small_dir, str(tmp_path)).collect())
     assert [row.swept for row in sweep] == ["impurity"] * 2 + ["max_depth"] * 6 + ["max_bins"] * 6
     assert {(*row[2:5], row.validation_auc) for row in sweep} <= {(*row[1:4], row.validation_auc) for row in rows}
     by_depth = csv_rows(tmp_path / "sweeps" / "max_depth")
     assert [int(row["max_depth"]) for row in by_depth] == [row.max_depth for row in sweep[2:8]]
-    assert all(float(row["seconds"]) > 0 for row in by_depth)
+    assert len({float(row["seconds"]) for row in by_depth}) == 6
 
 
 @pytest.mark.parametrize(
@@ -173,7 +213,7 @@ def test_logistic_trials_equal_separate_descents(spark, small_dir, tmp_path, que
     rows = sorted(query(spark, small_dir, str(tmp_path)).collect())
     assert [(row.num_iterations, row.step_size, row.batch_fraction) for row in rows] == expected_settings
     everything = brute_force.examples(small_dir, "booking_train_lines").features
-    train, validation, _ = splits_of(BookingJob(spark, str(tmp_path)), small_dir)
+    train, validation, test = splits_of(BookingJob(spark, str(tmp_path)), small_dir)
     x, held_out = (brute_force.standardized(part.features, by=everything) for part in (train, validation))
     for row in rows:
         assert (row.examples, row.tp + row.fn + row.fp + row.tn) == (len(everything), len(held_out))
@@ -181,6 +221,16 @@ def test_logistic_trials_equal_separate_descents(spark, small_dir, tmp_path, que
             weights = brute_force.descend(x, train.labels, row.num_iterations, row.step_size)
             auc = brute_force.balanced_accuracy(validation.labels, held_out @ weights > 0)
             assert row.validation_auc == pytest.approx(auc)
+    if query is workflows.booking_logreg_tuned_job:
+        (best,) = (row for row in rows if row.is_best)
+        weights = [row.weight for row in sorted(spark.read.parquet(f"{tmp_path}/model").collect())]
+        aucs = [
+            brute_force.balanced_accuracy(
+                part.labels, brute_force.standardized(part.features, everything) @ weights > 0
+            )
+            for part in (validation, test, brute_force.examples(small_dir, "booking_score_lines"))
+        ]
+        assert [best.validation_auc, best.test_auc, best.scoring_auc] == pytest.approx(aucs)
 
 
 class Stop(Exception):
@@ -216,25 +266,49 @@ def test_a_restarted_logistic_search_goes_on_from_its_finished_trials(spark, sma
     space = replace(LOGISTIC_SPACE, grid=grid(DescentSettings(), num_iterations=(3, 6), batch_fraction=(0.5, 1.0)))
     lines = read_table(spark, small_dir, "booking_train_lines")
     unbroken, job = (BookingJob(spark, str(tmp_path / name), space=space) for name in ("unbroken", "stopped"))
-    expected = unbroken.run(lines, mode=Mode.TUNE).trials.drop("seconds").collect()
+    expected = unbroken.run(lines, mode=Mode.TUNE).trials.drop("shared_seconds").collect()
     with monkeypatch.context() as patch, pytest.raises(Stop):
         count_calls(patch, TrainingSet, "gradients", lambda training_set, descents: descents[0].iteration == 4)
         job.run(lines, mode=Mode.TUNE)
 
     passes = count_calls(monkeypatch, TrainingSet, "gradients")
-    assert job.run(lines, mode=Mode.TUNE).trials.drop("seconds").collect() == expected
+    assert job.run(lines, mode=Mode.TUNE).trials.drop("shared_seconds").collect() == expected
     assert [descents[0].iteration for _, descents in passes] == [3, 4, 5]
     assert job.model_table().read().collect() == unbroken.model_table().read().collect()
 
 
-def test_isolated_trials_are_fitted_one_by_one_with_the_same_results(spark, small_dir, tmp_path, monkeypatch):
-    space = replace(TREE_SPACE, sweeps={"max_depth": grid(TreeSettings(), max_depth=(1, 3))})
-    job, lines = ClickJob(spark, str(tmp_path), space=space), read_table(spark, small_dir, "click_train_lines")
-    fits = count_calls(monkeypatch, learners, "fit_vectors")
-    shared = job.run(lines, mode=Mode.SWEEP).trials.drop("seconds").collect()
-    isolated = replace(job, options=Options(isolate_trials=True)).run(lines, mode=Mode.SWEEP).trials
+def test_a_sweep_fits_and_times_each_trial_on_its_own_with_the_results_of_a_grid(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    depths = grid(TreeSettings(), max_depth=(1, 3))
+    job = ClickJob(spark, str(tmp_path), space=replace(TREE_SPACE, sweeps={"max_depth": depths}, grid=depths))
+    lines, fits = read_table(spark, small_dir, "click_train_lines"), count_calls(monkeypatch, learners, "fit_vectors")
+    shared, isolated = (job.run(lines, mode=mode).trials.collect() for mode in (Mode.TUNE, Mode.SWEEP))
     assert [settings.max_depth for _, settings in fits] == [3, 1, 3]
-    assert isolated.drop("seconds").collect() == shared
+    assert [row[:9] for row in isolated] == [row[:9] for row in shared]
+    assert [row.seconds for row in shared] == [row.shared_seconds for row in isolated] == [None, None]
+    assert isolated[0].seconds != isolated[1].seconds
+
+
+def test_a_deep_trial_ends_alike_alone_and_among_others_on_a_bounded_sample(spark, tmp_path):
+    # Enough rows that Spark samples them to choose its bins.
+    examples = spark.range(40_000).selectExpr(
+        "id AS line_id",
+        "array(xxhash64(id, 1) / 1e19, xxhash64(id, 2) / 1e19) AS features",
+        "double(features[0] + features[1] + xxhash64(id, 3) / 1e19 > 0) AS label",
+    )
+    deep = TreeSettings(max_depth=15)
+    outcomes = []
+    for partitions, candidates in (
+        (3, [deep]), (7, [deep, replace(deep, impurity="gini"), replace(deep, max_depth=20)])
+    ):
+        train, validation = examples.where("line_id >= 5000").repartition(partitions), examples.where("line_id < 5000")
+        learner = TreeLearner(train, validation, str(tmp_path), max_fit_rows=25_000)
+        trial = run_trials(learner, candidates)[0]
+        outcomes.append(trial.validation)
+        assert learner.nodes(trial).where("node_no = 1").first().line_count == pytest.approx(25_000, rel=0.02)
+    assert outcomes[0] == outcomes[1]
+    assert sum(outcomes[0][cell] for cell in ("tp", "fn", "fp", "tn")) == 5000
 
 
 @pytest.mark.parametrize(("aucs", "best"), [([0.61, 0.67, 0.67, None], 1), ([None, 0.0], 1), ([None, None], 0)])
@@ -249,15 +323,71 @@ def test_jobs_without_a_valid_line_report_that_instead_of_failing(spark, barren_
     assert sorted(fates) == list(product(["booking", "click"], ["header", "malformed"], [1]))
 
 
-def test_each_learner_also_serves_the_other_outcome(spark, small_dir):
+def drawn_splits(spark, data_dir, table):
+    """The train, validation and test examples of a table, parsed independently and split without any job."""
+    drawn = read_table(spark, data_dir, table).select("line_id", split_name()).collect()
+    examples = brute_force.examples(data_dir, table)
+    return {
+        name: examples.only(key for key, split in drawn if split == name) for name in ("train", "validation", "test")
+    }
+
+
+def cells(labels, predictions):
+    pairs = list(zip(labels, predictions, strict=True))
+    return tuple(pairs.count(pair) for pair in ((1, 1), (1, 0), (0, 1), (0, 0)))
+
+
+def test_splits_and_fates_are_counted_as_they_were_drawn(spark, odd_dir):
+    fates = {row[:2]: row.line_count for row in workflows.prepare_data(spark, odd_dir).collect()}
+    for kind in ("click", "booking"):
+        splits, lines = drawn_splits(
+            spark, odd_dir, f"{kind}_train_lines"
+        ), read_table(spark, odd_dir, f"{kind}_train_lines")
+        valid = {line_id for part in splits.values() for line_id in part.ids}
+        invalid = [row for row in lines.collect() if row.line_id not in valid]
+        firsts = {(row.file_name, row.line_text) for row in invalid if row.line_no == 1}
+        headers = sum((row.file_name, row.line_text) in firsts for row in invalid)
+        assert (fates[kind, "header"], fates[kind, "malformed"]) == (headers, len(invalid) - headers)
+        assert {name: fates[kind, name] for name in splits} == {name: len(part.ids) for name, part in splits.items()}
+    splits = drawn_splits(spark, odd_dir, "click_train_lines")
+    assert {row.split: row[1:] for row in extracts.split_counts(spark, odd_dir).collect()} == {
+        name: (len(part.ids), pytest.approx(part.labels.mean())) for name, part in splits.items()
+    }
+
+
+def test_validation_and_test_figures_come_from_their_own_splits(spark, small_dir):
+    tree, logistic = workflows.holdout_evaluate(spark, small_dir).collect()
+    train, validation, test = drawn_splits(spark, small_dir, "click_train_lines").values()
+    on_validation, on_test = (independent_predictions(spark, train, part.features) for part in (validation, test))
+    assert tree[2:6] == cells(test.labels, on_test) != cells(validation.labels, on_validation)
+    assert tree.validation_auc == pytest.approx(brute_force.balanced_accuracy(validation.labels, on_validation))
+    assert tree.test_auc == pytest.approx(brute_force.balanced_accuracy(test.labels, on_test))
+    labels = drawn_splits(spark, small_dir, "booking_train_lines")["test"].labels
+    assert (logistic.tp + logistic.fn, logistic.fp + logistic.tn) == (sum(labels == 1), sum(labels == 0))
+
+
+def test_booking_trees_equal_independent_fits(spark, small_dir):
+    train, validation, _ = drawn_splits(spark, small_dir, "booking_train_lines").values()
     searched = trials.grid_search(spark, small_dir).collect()
-    assert trials.train_evaluate(spark, small_dir).first() in [row[1:-1] for row in searched]
-    for rows in (searched, trials.parameter_sweep(spark, small_dir).collect()):
-        assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.validation_auc)]
-        assert max(row.validation_auc for row in rows) > 0.55
+    assert [TreeSettings(*row[1:4]) for row in searched] == list(TREE_SPACE.grid)
+    assert [row for row in searched if row.is_best] == [max(searched, key=lambda row: row.validation_auc)]
+    for row in (trials.train_evaluate(spark, small_dir).first(), searched[4][1:], searched[67][1:]):
+        assert row[3:7] == cells(validation.labels, independent_predictions(spark, train, validation.features, row[:3]))
+
 
+def test_logistic_click_trials_equal_independent_descents(spark, small_dir):
+    train, validation, _ = drawn_splits(spark, small_dir, "click_train_lines").values()
+    x, held_out = (brute_force.standardized(part.features, by=train.features) for part in (train, validation))
+    rows = trials.parameter_sweep(spark, small_dir).collect()
+    assert [row.swept for row in rows] == ["num_iterations"] * 5 + ["step_size"] * 4 + ["batch_fraction"] * 3
+    assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.validation_auc)]
+    for row in rows[:7]:
+        weights = brute_force.descend(x, train.labels, row.num_iterations, row.step_size)
+        assert row[4:8] == cells(validation.labels, held_out @ weights > 0)
 
-def test_labels_do_not_depend_on_the_order_or_repetition_of_updates(spark, odd_dir, tmp_path):
+
+def test_labels_do_not_depend_on_the_order_or_repetition_of_updates(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(LabelStore, "IDS_PER_RUN", 200)
     impressions, updates = (read_table(spark, odd_dir, name) for name in ("impressions", "label_updates"))
     store = LabelStore(spark, str(tmp_path))
     store.merge(impressions.where("impression_id > 20"), updates.where("update_id % 3 = 0"))
@@ -265,7 +395,12 @@ def test_labels_do_not_depend_on_the_order_or_repetition_of_updates(spark, odd_d
     labels = store.merge(impressions, updates.where("updated_at < '2024-02-01'"))
     assert_matches_sql(labels, LATE_LABEL_MERGE_SQL, odd_dir)
     never_logged = updates.where("impression_id >= 500").distinct()
-    assert sorted(store.unmatched.read().collect()) == sorted(never_logged.collect())
+    assert sorted(store.unmatched.read().drop("bucket").collect()) == sorted(never_logged.collect())
+
+    before = set((tmp_path / "labels").glob("*/part-*"))
+    labels = store.merge(impressions.limit(0), updates.where("impression_id = 3"))
+    assert {path.parent.name for path in before - set((tmp_path / "labels").glob("*/part-*"))} == {"bucket=0"}
+    assert_matches_sql(labels, LATE_LABEL_MERGE_SQL, odd_dir)
 
 
 @pytest.mark.parametrize("kind", ["click", "booking"])
@@ -274,7 +409,7 @@ def test_the_command_line_trains_on_csv_files_of_any_width_and_scores_later(spar
     lines = [f"a,b,c,d,?,{n % 10},{n % 7},{int(n % 10 > 4)},{int(n % 10 > 4)}" for n in range(300)]
     source = tmp_path / "input.csv"
     source.write_text("\n".join(["c0,c1,c2,c3,c4,c5,c6,c7,c8", *lines]))
-    shared = [kind, "--fields", "9", "--max-malformed", "0"]
+    shared = [kind, "--max-malformed", "0"]
 
     cli.main(["train", *shared, "--train", str(source), "--score", str(source), "--output", f"{tmp_path}/trained"])
     trained = json.loads(capsys.readouterr().out)

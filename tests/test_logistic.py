@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.tuning import CrossValidator
 from pyspark.mllib.classification import LogisticRegressionWithSGD
 from pyspark.mllib.regression import LabeledPoint
 
@@ -119,10 +121,33 @@ def test_the_classifier_is_a_stage_of_a_saved_spark_ml_model(spark, tmp_path):
     scored = model.transform(rows)
 
     assert model.stages[-1].linear_model.weights == pytest.approx((2.288036, 3.766763), abs=1e-6)
-    assert scored.columns == ["a", "b", "y", "x", "probability", "prediction"]
+    assert scored.columns == ["a", "b", "y", "x", "rawPrediction", "probability", "prediction"]
     assert [row.prediction for row in scored.collect()] == [0, 0, 1, 0, 1, 1, 1, 1]
 
 
+def test_the_classifier_is_cross_validated_by_the_default_evaluator(spark):
+    classifier = GradientDescentClassifier().setMiniBatchFraction(1.0).setStepSize(1.0)
+    choices = [{classifier.maxIter: iterations} for iterations in (0, 2)]
+    search = CrossValidator(estimator=classifier, estimatorParamMaps=choices, evaluator=BinaryClassificationEvaluator())
+    untrained, trained = search.setNumFolds(2).setSeed(1).fit(examples_of(spark, POINTS * 10)).avgMetrics
+    assert untrained == 0.5 and trained > 0.9
+
+
+@pytest.mark.parametrize(
+    ("point", "complaint"),
+    [
+        ((None, 1, 0), "null"),
+        ((float("nan"), 1, 0), "NaN"),
+        ((1, 1, 2), "label"),
+        ((1, 1, None), "label"),
+        ((1, 0), "1 to 2"),
+    ],
+)
+def test_the_classifier_says_what_is_wrong_with_a_row(spark, point, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        GradientDescentClassifier().fit(examples_of(spark, [*POINTS, point]))
+
+
 def test_a_lost_cache_is_rebuilt(spark):
     start = Descent.start(Scaler.identity(2), DescentSettings(3, batch_fraction=0.8))
     with TrainingSet(examples_of(spark, POINTS)) as training_set:

@@ -5,8 +5,11 @@ import gzip
 import pytest
 
 from clickcast.distributed.frames import local_frame
-from clickcast.sources.csv_lines import read_lines
-from clickcast.sources.store import AppendTable, Journal, KeyedTable, SnapshotTable
+from clickcast.errors import UnusableInput
+from clickcast.layouts import CLICK
+from clickcast.operators.lines import malformed_lines
+from clickcast.sources.csv_lines import read_lines, usual_field_count
+from clickcast.sources.store import AppendTable, HistoryTable, Journal, KeyedTable, SnapshotTable
 
 
 def test_lines_keep_their_numbers_when_files_are_split(spark, configure, tmp_path):
@@ -22,13 +25,61 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, configure, tmp_pat
         content = "".join(line + ("\r\n" if name.startswith("later") else "\n") for line in lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
 
-    rows = read_lines(spark, str(tmp_path)).orderBy("line_id").collect()
+    rows = read_lines(spark, str(tmp_path)).orderBy("file_name", "line_id").collect()
 
     expected = [(f"file:{tmp_path}/{name}", *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert [(row.file_name, row.line_no, row.line_text) for row in rows] == expected
     assert len({row.line_id for row in rows}) == len(rows)
 
 
+def test_line_ids_survive_new_files_and_another_location(spark, tmp_path):
+    for folder, names in (("before", ["b.csv", "c.csv"]), ("after", ["a.csv", "b.csv", "c.csv"])):
+        (tmp_path / folder).mkdir()
+        for name in names:
+            (tmp_path / folder / name).write_text(f"{name} 1\n{name} 2")
+    ids = {
+        location: set(read_lines(spark, f"{tmp_path}/{location}").select("line_id", "line_text").collect())
+        for location in ("before/b.csv", "before", "after", "after/*.csv")
+    }
+    assert ids["before/b.csv"] < ids["before"] < ids["after"] == ids["after/*.csv"]
+    assert len({line_id for line_id, _ in ids["after"]}) == 6
+
+
+def test_joined_exports_lose_their_marks_and_hidden_files_are_reported(spark, tmp_path, caplog):
+    export = "\ufeff" + ",".join(CLICK.fields) + "\n" + ",".join(["1"] * 22) + "\n"
+    files = {"a[1].csv": export * 2, "b.csv": "one,short", "c.csv": export, "_b.csv": export, "_SUCCESS": ""}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    lines = read_lines(spark, str(tmp_path))
+    assert (lines.count(), malformed_lines(lines, CLICK).count()) == (7, 0)
+    assert "_b.csv" in caplog.text and "_SUCCESS" not in caplog.text
+    assert usual_field_count(spark, str(tmp_path)) == 22
+
+
+def test_a_snapshot_keeps_what_it_supersedes_and_leaves_foreign_folders_alone(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "table"), "id bigint")
+    table.replace(spark.range(3))
+    table.replace(table.read().where("id > 0"))
+    assert spark.read.parquet(table.path).count() == 2
+    assert spark.read.parquet(str(*(tmp_path / "_versions/table").iterdir())).count() == 3
+
+    (tmp_path / "foreign").mkdir()
+    with pytest.raises(UnusableInput, match="another output"):
+        SnapshotTable(spark, str(tmp_path / "foreign"), "id bigint").replace(spark.range(1))
+
+
+def test_history_is_read_by_partition_and_a_repeated_commit_only_completes_it(spark, tmp_path):
+    table, rows = HistoryTable(
+        spark, str(tmp_path), "id bigint", "day"
+    ), spark.range(6).selectExpr("id", "id % 3 - 1 AS day")
+    table.append(rows.where("day = 0"), 0)
+    assert table.append(rows, 0) == table.partitions() == [-1, 0, 1]
+    table.append(rows.where("id = 1"), 1)
+    assert sorted(table.read([-1, 0], range(1)).collect()) == [(0, -1), (1, 0), (3, -1), (4, 0)]
+    assert table.read([0]).count() == 3 and table.read([7]).count() == 0
+    assert all("/day=0/" in path for path in table.read([0]).inputFiles())
+
+
 def test_a_failed_write_leaves_the_previous_snapshot(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "table"), "id bigint")
     assert table.read().collect() == []

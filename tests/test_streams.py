@@ -1,6 +1,8 @@
-"""The streaming jobs under the worst delivery: shuffled, in several batches, with restarts and a replay."""
+"""The streaming jobs under the worst delivery: shuffled, backdated, in several batches, with restarts and a replay."""
 
+import os
 import random
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -35,6 +37,12 @@ def forget_that_batch_finished(output, batch_no):
         marker.unlink()
 
 
+def backdate(files, days):
+    """Makes files look as they do when they are moved in from an archive."""
+    for file in files:
+        os.utime(file, (time.time() - days * 86400,) * 2)
+
+
 @pytest.mark.parametrize("query", STREAMS)
 def test_the_result_is_that_of_the_whole_tables(spark, tmp_path, monkeypatch, query):
     monkeypatch.setattr(KeyedTable, "FULL_EVERY", 2)
@@ -46,6 +54,7 @@ def test_the_result_is_that_of_the_whole_tables(spark, tmp_path, monkeypatch, qu
 
     for batch_no in range(3):
         odd_tables.write({name: rows[batch_no::3] for name, rows in tables.items()}, data_dir, str(batch_no))
+        backdate(Path(data_dir).glob(f"*/part-{batch_no}.parquet"), days=30 * batch_no)
         result = query(spark, data_dir, output)
         if batch_no == 1:
             forget_that_batch_finished(output, batch_no)
@@ -90,15 +99,20 @@ def test_online_learning_in_arrival_order_redoes_only_the_open_day(spark, tmp_pa
     assert spark.read.parquet(str(max(Path(output, "versions").iterdir()))).count() == 1
 
 
-@pytest.mark.parametrize("query", [streams.stream_scaler_drift, streams.stream_online_logreg])
+@pytest.mark.parametrize(
+    "query", [streams.stream_click_scoring, streams.stream_scaler_drift, streams.stream_online_logreg]
+)
 def test_a_model_saved_between_restarts_does_not_mix_into_the_results(spark, tmp_path, query):
     tables, output = odd_tables.odd(), str(tmp_path / "output")
     unchanged_dir = odd_tables.write(tables, tmp_path / "unchanged")
-    weights = tables.pop("linear_weights")
-    newer = [{**row, "model_id": 2**50, "center": 9.0} for row in weights[:17]]
-    for half, saved in enumerate([weights, newer]):
+    models = {name: tables.pop(name) for name in ("tree_nodes", "linear_weights")}
+    newer = {
+        "tree_nodes": [{**models["tree_nodes"][0], "model_id": 2**50}],
+        "linear_weights": [{**row, "model_id": 2**50, "center": 9.0} for row in models["linear_weights"][:17]],
+    }
+    for half, saved in enumerate([models, newer]):
         arrivals = {name: rows[half::2] for name, rows in tables.items()}
-        data_dir = odd_tables.write({**arrivals, "linear_weights": saved}, tmp_path / "data", str(half))
+        data_dir = odd_tables.write(arrivals | saved, tmp_path / "data", str(half))
         result = query(spark, data_dir, output)
     assert_matches_sql(result, STREAMS[query], unchanged_dir, tolerance=1e-7)
 
@@ -114,6 +128,7 @@ def test_a_folder_is_loaded_file_by_file_and_only_once(spark, tmp_path):
     assert job.load(str(folder)).count() == job.load(str(folder)).count() == 2
 
     (folder / "b.csv").write_text("\n".join(lines[:2]))
+    backdate([folder / "b.csv"], days=30)
     cli.main(["load", "click", "--folder", str(folder), "--output", job.output])
 
     records = job.result().selectExpr("right(file_name, 5)", "line_no", "string(search_date)", "channel", "price")

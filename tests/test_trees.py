@@ -25,14 +25,15 @@ def predictions(model, examples):
     return dict(model.score(examples).select("line_id", "prediction").collect())
 
 
-def independent_tree(spark, train):
-    """The default tree, fitted through the RDD interface."""
+def independent_tree(spark, train, settings=("entropy", 10, 10)):
+    """A tree of this impurity, depth and number of bins, fitted through the RDD interface."""
     points = spark.sparkContext.parallelize(list(map(LabeledPoint, train.labels, train.features)), 1)
-    return DecisionTree.trainClassifier(points, 2, {}, "entropy", 10, 10)
+    return DecisionTree.trainClassifier(points, 2, {}, *settings)
 
 
-def independent_predictions(spark, train, features):
-    return independent_tree(spark, train).predict(spark.sparkContext.parallelize(features.tolist(), 1)).collect()
+def independent_predictions(spark, train, features, *settings):
+    vectors = spark.sparkContext.parallelize(features.tolist(), 1)
+    return independent_tree(spark, train, *settings).predict(vectors).collect()
 
 
 def test_a_stump_and_its_rules(spark):
@@ -108,6 +109,13 @@ def test_inline_broadcast_and_salted_walks_reach_the_same_leaves(
         assert (row.leaf_no, row.probability, row.prediction) == (leaf.node_no, leaf.click_prob, leaf.node_class)
 
 
+def test_the_deepest_tree_is_scored_with_two_joins(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr(forest, "MAX_INLINE_NODES", 5)
+    tree = Forest(read_table(spark, odd_dir, "tree_nodes").where("model_id = 5"))
+    tree.score(read_examples(spark, odd_dir, "click_score_lines")).explain()
+    assert capsys.readouterr().out.count("Join ") == 2
+
+
 @pytest.mark.parametrize("query", [trees.click_tree_fit_nodes, trees.tree_train])
 def test_listed_counts_are_those_of_the_lines_that_the_splits_lead_there(spark, odd_dir, query):
     examples = brute_force.examples(odd_dir, "click_train_lines")
