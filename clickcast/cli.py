@@ -12,17 +12,20 @@ from dataclasses import fields, replace
 from pyspark.sql import SparkSession
 
 from clickcast.errors import UnusableInput
-from clickcast.functions.draws import DEFAULT_SEED
+from clickcast.jobs.any_width import load_any_width
 from clickcast.jobs.common import Options
+from clickcast.jobs.release import TreeRelease
 from clickcast.jobs.train import BookingJob, ClickJob, Mode, TrainingJob
-from clickcast.operators.audit import summarize_days
+from clickcast.layouts import Layout
+from clickcast.models.serving import Model
 from clickcast.plans.catalog import all_queries
-from clickcast.sources.csv_lines import read_lines
-from clickcast.sources.store import SnapshotTable, publish
+from clickcast.sources.csv_lines import is_line_table, listing_digest, read_lines, usual_field_count
+from clickcast.sources.store import publish
 from clickcast.streaming.ingest import FolderLoad
 
 _JOBS = {"click": ClickJob, "booking": BookingJob}
 _INPUT_HELP = "a CSV file, folder or pattern, or a .parquet table of lines"
+_MODEL_HELP = "a job's model folder, or a Parquet table of saved models"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -39,33 +42,45 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
+    kind = argparse.ArgumentParser(add_help=False)
+    kind.add_argument("kind", choices=_JOBS, help="which outcome, and with it which file layout")
     target = argparse.ArgumentParser(add_help=False)
-    target.add_argument("kind", choices=_JOBS, help="which outcome, and with it which file layout")
     target.add_argument("--output", required=True, help="where results are kept; reuse it to resume")
-    job = argparse.ArgumentParser(add_help=False, parents=[target])
-    job.add_argument("--fields", type=int, help="fields per line, for files with another number of features")
-    job.add_argument("--missing", action="append", default=[], help="a text that marks a missing feature, besides ?")
+    target.add_argument("--missing", action="append", default=[], help="a text that marks a missing feature, besides ?")
+    one_width = argparse.ArgumentParser(add_help=False, parents=[target])
+    one_width.add_argument("--fields", type=int, help="fields per line; by default those of the CSV files' first lines")
+    job = argparse.ArgumentParser(add_help=False, parents=[one_width])
     job.add_argument("--max-malformed", type=float, default=0.5, help="fail above this share of malformed lines")
-    job.add_argument("--limit", type=int, help="report on and export only the first so many scored lines")
 
-    train = commands.add_parser("train", parents=[job], help="prepare, fit or tune, test, save and score")
+    train = commands.add_parser("train", parents=[kind, job], help="prepare, fit or tune, test, save and score")
     train.add_argument("--train", required=True, help=_INPUT_HELP)
     train.add_argument("--score", help=f"a second labelled input: {_INPUT_HELP}")
     train.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.DEFAULT, help=Mode.__doc__)
-    train.add_argument("--seed", type=int, default=DEFAULT_SEED, help="for the split, mini-batches and tree bins")
+    train.add_argument("--seed", type=int, default=Options.seed, help="for the split, mini-batches and tree bins")
     train.add_argument("--scale-on-train", action="store_true", help="fit the scaler on the training split alone")
-    train.add_argument("--isolate-trials", action="store_true", help="share no work, to time each trial on its own")
+    train.add_argument("--isolate-trials", action="store_true", help="share no work in a grid, to time each trial")
+    train.add_argument("--max-fit-rows", type=int, default=Options.max_fit_rows, help="rows per tree fit; 0 for all")
     train.set_defaults(run=_train)
 
-    score = commands.add_parser("score", parents=[job], help="score an input with a saved model")
-    score.add_argument("--model", required=True, help="a job's model folder, or a Parquet table of saved models")
+    score = commands.add_parser("score", parents=[kind, job], help="score an input with a saved model")
+    score.add_argument("--model", required=True, help=_MODEL_HELP)
     score.add_argument("--input", required=True, help=_INPUT_HELP)
     score.set_defaults(run=_score)
 
-    load = commands.add_parser("load", parents=[target], help="load a folder's new CSV files into a typed table")
+    release = commands.add_parser("release", parents=[job], help="fit a click tree and let it serve if it is better")
+    release.add_argument("--train", required=True, help=_INPUT_HELP)
+    release.add_argument("--score", required=True, help=f"the input on which the trees compete: {_INPUT_HELP}")
+    release.add_argument("--model", required=True, help=f"the serving tree: {_MODEL_HELP}")
+    release.set_defaults(run=_release, kind="click")
+
+    load = commands.add_parser("load", parents=[kind, one_width], help="load a folder's new CSV files as typed records")
     load.add_argument("--folder", required=True)
     load.set_defaults(run=_load)
 
+    any_width = commands.add_parser("load-any-width", parents=[kind, target], help="load CSV files of differing widths")
+    any_width.add_argument("--folder", required=True)
+    any_width.set_defaults(run=_load_any_width)
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder that holds the tables")
@@ -80,30 +95,50 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("clickcast").getOrCreate()
 
 
-def _job(args: argparse.Namespace) -> TrainingJob:
-    job_type = _JOBS[args.kind]
-    layout = job_type.layout.with_field_count(args.fields) if args.fields else job_type.layout
+def _layout(args: argparse.Namespace, location: str | None = None) -> Layout:
+    """The layout of this kind, as wide as the CSV files at the location."""
+    layout = replace(_JOBS[args.kind].layout, also_missing=tuple(args.missing))
+    if location is None:
+        return layout
+    field_count = args.fields or (None if is_line_table(location) else usual_field_count(_session(), location))
+    return layout.with_field_count(field_count) if field_count else layout
+
+
+def _job(args: argparse.Namespace, location: str) -> TrainingJob:
     options = Options(**{field.name: getattr(args, field.name) for field in fields(Options) if field.name in args})
-    return job_type(_session(), args.output, options, replace(layout, also_missing=tuple(args.missing)))
+    return _JOBS[args.kind](_session(), args.output, options, _layout(args, location))
+
+
+def _saved_model(job: TrainingJob, location: str) -> Model:
+    return job.load_model(job.spark.read.schema(job.model_schema).parquet(location))
 
 
 def _train(args: argparse.Namespace) -> None:
-    job = _job(args)
+    job = _job(args, args.train)
     score_lines = read_lines(job.spark, args.score) if args.score and args.mode is not Mode.SWEEP else None
-    print(json.dumps(job.run(read_lines(job.spark, args.train), score_lines, args.mode).report, indent=2))
+    source = listing_digest(job.spark, args.train)
+    print(json.dumps(job.run(read_lines(job.spark, args.train), score_lines, args.mode, source).report, indent=2))
 
 
 def _score(args: argparse.Namespace) -> None:
-    job = _job(args)
-    location = SnapshotTable(job.spark, args.model, job.model_schema).latest_folder() or args.model
-    model = job.load_model(job.spark.read.schema(job.model_schema).parquet(location))
-    print(json.dumps(job.score(read_lines(job.spark, args.input), model).report, indent=2))
+    job = _job(args, args.input)
+    print(json.dumps(job.score(read_lines(job.spark, args.input), _saved_model(job, args.model)).report, indent=2))
+
+
+def _release(args: argparse.Namespace) -> None:
+    job = _job(args, args.train)
+    inputs = [read_lines(job.spark, location) for location in (args.train, args.score)]
+    report = TreeRelease(job.spark, job.output, job.options, job.layout).run(*inputs, _saved_model(job, args.model))
+    print(json.dumps(report, indent=2))
 
 
 def _load(args: argparse.Namespace) -> None:
-    layout = _JOBS[args.kind].layout
-    records = FolderLoad(_session(), args.output, layout).load(args.folder)
-    summarize_days(records, layout).orderBy("search_date", ascending=False).show()
+    records = FolderLoad(_session(), args.output, _layout(args, args.folder)).load(args.folder)
+    records.groupBy("search_date").count().orderBy("search_date", ascending=False).show()
+
+
+def _load_any_width(args: argparse.Namespace) -> None:
+    load_any_width(read_lines(_session(), args.folder), _layout(args), args.output).show(truncate=False)
 
 
 def _query(args: argparse.Namespace) -> None:

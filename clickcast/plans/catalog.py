@@ -9,6 +9,7 @@ from clickcast.plans import (
     extracts,
     features,
     file_metrics,
+    lifecycle,
     logistic,
     saved_models,
     served_models,
@@ -18,7 +19,19 @@ from clickcast.plans import (
     workflows,
 )
 
-_TOPICS = (workflows, extracts, features, trees, logistic, trials, saved_models, file_metrics, served_models, streams)
+_TOPICS = (
+    workflows,
+    lifecycle,
+    extracts,
+    features,
+    trees,
+    logistic,
+    trials,
+    saved_models,
+    file_metrics,
+    served_models,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable]:
