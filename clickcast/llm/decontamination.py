@@ -113,7 +113,8 @@ class _ItemIndex:
             prints, places = _fingerprints(words, lengths, guarantee)
             firsts = np.searchsorted(known, prints)
             hit = np.flatnonzero(known.take(firsts, mode="clip") == prints)
-            places, firsts, counts = places[hit], firsts[hit], np.searchsorted(known, prints[hit], "right") - firsts[hit]
+            places, firsts = places[hit], firsts[hit]
+            counts = np.searchsorted(known, prints[hit], "right") - firsts
             for some in portions(counts, _HITS_AT_ONCE):
                 there = known_places[ranges(firsts[some], counts[some])]
                 yield _gram_words(guarantee), np.repeat(places[some], counts[some]), there

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickcast.distributed.files import Files
 from clickcast.distributed.joins import Lookup
 from clickcast.distributed.workspace import Scratch, stage
 
@@ -36,6 +38,11 @@ def other_columns(rows: DataFrame, taken: Collection[str]) -> list[Column]:
     return [column(name) for name in rows.columns if name.lower() not in folded]
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """A location as ``pyarrow.fs`` names it. A bare path is one on Spark's default file system, not on a local disk."""
+    return re.sub("^s3[an]:", "s3:", Files(spark, location).uri(location))
+
+
 def attach(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-joins a table of scalars: by broadcast if it measures a few megabytes, else with hot keys salted.
 

@@ -25,7 +25,7 @@ from clickcast.distributed.workspace import Scratch
 from clickcast.llm.arrays import list_array, mix, offsets_of, owners_of, ranges, runs, sums_of
 from clickcast.llm.components import connected_components, local_roots
 from clickcast.llm.frames import attach, column, row_bytes, settle, text_or_empty
-from clickcast.llm.parcels import PARCELS, bucket_count, bucket_of, each_bucket, post, receive, records_of
+from clickcast.llm.parcels import bucket_count, bucket_of, each_bucket, post, receive, records_of
 from clickcast.llm.signatures import least_overlap, prefix_signatures
 from clickcast.llm.text import gram_hashes, in_portions, utf8, word_hashes
 
@@ -159,7 +159,9 @@ def _verify_strays(spokes: DataFrame, sets: DataFrame, steps: _Steps) -> DataFra
     tiled = (
         attach(spokes, grids, ["hub"], "node")
         .where("rows > 0")
-        .selectExpr("hub", "node", f"{block} AS block", "sequence(0, rows + if(linked, 0, linked_blocks) - 1) AS others")
+        .selectExpr(
+            "hub", "node", f"{block} AS block", "sequence(0, rows + if(linked, 0, linked_blocks) - 1) AS others"
+        )
         .join(sets.where("n_shared > 0").select("node", "size", "shared").hint("merge"), "node")
         .withColumn("other", F.explode("others"))
         .selectExpr("hub", "least(block, other) AS i", "greatest(block, other) AS j", "block", "node", "size", "shared")

@@ -10,8 +10,8 @@ from clickcast.llm.arrays import mix, offsets_of
 class KdTree:
     """Halves points ``depth`` times along their widest axis. Node 1 is the root, and node n has 2n and 2n + 1.
 
-    Leaf ``i`` holds the points ``order[leaf_offsets[i]:leaf_offsets[i + 1]]``. Boxes are closed, and points on a cut may
-    lie on either side of it, so even copies of one point spread evenly.
+    Leaf ``i`` holds the points ``order[leaf_offsets[i]:leaf_offsets[i + 1]]``. Boxes are closed, and points on a cut
+    may lie on either side of it, so even copies of one point spread evenly.
     """
 
     def __init__(self, points: np.ndarray, depth: int):
@@ -36,7 +36,7 @@ class KdTree:
         self.leaf_offsets = offsets_of(np.array([len(own) for own in members.values()]))
 
     def leaf_of(self, points: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """A leaf whose box holds each point. The 64-bit keys decide ties, in the shares that the tree was built with."""
+        """A leaf whose box holds each point. The 64-bit keys decide ties, in the shares seen when building."""
         nodes = np.ones(len(points), np.int64)
         for _ in range(self.depth):
             keys = mix(keys + nodes.view(np.uint64))

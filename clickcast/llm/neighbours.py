@@ -143,7 +143,12 @@ def _visit(vectors: DataFrame, visits: DataFrame, search: _Search, rows_per_task
         "cell", "pmod(xxhash64(id), shards) AS shard", "explode(sequence(0, blocks - 1)) AS block", "id", "vector"
     )
     asking = visits.join(tiling, "cell").selectExpr(
-        "cell", "explode(sequence(0, shards - 1)) AS shard", "pmod(xxhash64(id), blocks) AS block", "id", "vector", "bound"
+        "cell",
+        "explode(sequence(0, shards - 1)) AS shard",
+        "pmod(xxhash64(id), blocks) AS block",
+        "id",
+        "vector",
+        "bound",
     )
     tile = ("cell", "shard", "block")
     both = indexed.groupBy(*tile).cogroup(asking.groupBy(*tile))
@@ -198,7 +203,8 @@ class _Search:
             visited = leaves[firsts[going] + step]
             met = tree.order[ranges(tree.leaf_offsets[visited], leaf_sizes[visited])]
             by = going[owners_of(leaf_sizes[visited])]
-            passing = (_squared_norms(points[met] - centres[by]) <= self.reach(bounds)[by]) & (ids[met] != query_ids[by])
+            passing = _squared_norms(points[met] - centres[by]) <= self.reach(bounds)[by]
+            passing &= ids[met] != query_ids[by]
             met, by = met[passing], by[passing]
             exact = np.sqrt(_squared_norms(vectors[met] - targets[by]))
             good = exact <= bounds[by]

@@ -44,7 +44,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 2048, ties: Sequence[str] =
     An empty table gives no rows.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    order = {"room": F.coalesce(capacity - length, F.lit(capacity))} | {f"tie_{n}": column(c) for n, c in enumerate(ties)}
+    order = {"room": F.coalesce(capacity - length, F.lit(capacity))}
+    order |= {f"tie_{number}": column(name) for number, name in enumerate(ties)}
     rows = pieces.select(
         F.struct(*other_columns(pieces, ["sequence_id", "offset"])).alias("row"),
         *[value.alias(name) for name, value in order.items()],

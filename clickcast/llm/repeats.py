@@ -29,8 +29,8 @@ from pyspark.sql.types import StructType
 from clickcast.distributed.workspace import scratch_path
 from clickcast.llm.arrays import binary_array, find, merge_spans, mix, offsets_of, portions, ranges, runs, span_array
 from clickcast.llm.collection_bwt import END, build_transform, longest_repeats
-from clickcast.llm.frames import column, other_columns, row_bytes, text_or_empty
-from clickcast.llm.parcels import PARCELS, bucket_count, bucket_of, each_bucket, post, receive, records_of
+from clickcast.llm.frames import arrow_uri, column, other_columns, row_bytes, text_or_empty
+from clickcast.llm.parcels import bucket_count, bucket_of, each_bucket, post, receive, records_of
 from clickcast.llm.text import Texts, byte_gram_hashes, in_portions, utf8, winnow
 
 _RESULT = "n_bytes long, removed_spans array<struct<start: long, end: long>>, kept binary"
@@ -69,7 +69,7 @@ def find_repeats(
         raise ValueError("min_bytes must be positive")
     spark, text = docs.sparkSession, text_or_empty(text_col)
     buckets = buckets or bucket_count(spark, docs.agg(F.sum(row_bytes(text))).first()[0])
-    steps = _Steps(min_bytes, buckets, scratch_path(spark, "transforms"))
+    steps = _Steps(min_bytes, buckets, arrow_uri(spark, scratch_path(spark, "transforms")))
     sample = docs.where(F.pmod(F.hash(column(id_col), text), F.lit(_SAMPLED_ONE_IN)) == 0).select(text.alias("text"))
     steps = replace(steps, text_col=text_col, crowded=_crowded_anchors(sample, steps))
 

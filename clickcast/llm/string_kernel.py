@@ -120,7 +120,7 @@ class Landmarks:
         return matrix.reshape(len(words), self._count)
 
     def combine(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A linear function of the features as slots and weights for ``kernel_sums``, whatever the landmarks' number."""
+        """A linear function of the features as slots and weights for ``kernel_sums``, which needs no landmarks."""
         starts, lengths = runs(self._slots)
         return self._slots[starts], sums_of((self.whitening @ coefficients)[self._numbers] * self._weights, lengths)
 

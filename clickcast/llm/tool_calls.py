@@ -88,7 +88,10 @@ def _problems(conditions: Mapping[str, str]) -> Column:
 def _distinct_messages(messages: DataFrame) -> DataFrame:
     """Adds ``sent``, by which messages are ordered and told apart."""
     types = {"role": "string", "text": "string", "tool_calls": TOOL_CALLS, "tool_call_id": "string"}
-    given = [(F.col(name) if name in messages.columns else F.lit(None)).cast(kind).alias(name) for name, kind in types.items()]
+    given = [
+        (F.col(name) if name in messages.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in types.items()
+    ]
     return (
         messages.select("conv_id", "turn", *given)
         .distinct()
@@ -109,7 +112,9 @@ def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         .withColumn("parsed", parse_strictly(F.col("arguments")))
     )
     by_tool = [F.when(F.col("name") == name, violations(F.col("parsed"), schema)) for name, schema in tools.items()]
-    faults = F.concat(F.coalesce(*by_tool, F.array(F.lit("unknown tool"))), _problems({"invalid json": "parsed IS NULL"}))
+    faults = F.concat(
+        F.coalesce(*by_tool, F.array(F.lit("unknown tool"))), _problems({"invalid json": "parsed IS NULL"})
+    )
     arguments = F.coalesce("parsed", F.col("arguments").cast("variant"))
     return calls.select(
         *["conv_id", "sent", "call_no", "outside"],
@@ -168,7 +173,11 @@ def _linked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _linked_results(results: DataFrame, links: DataFrame) -> DataFrame:
-    problems = {"no call": "call IS NULL", "duplicate result": "result != sent", "before its call": "turn < call.sent.turn"}
+    problems = {
+        "no call": "call IS NULL",
+        "duplicate result": "result != sent",
+        "before its call": "turn < call.sent.turn",
+    }
     content = F.coalesce(parse_strictly(F.col("text")), F.col("text").cast("variant"))
     return results.join(links, "key", "left").select(
         *["conv_id", "sent", "call.layer", "call.call_no", "call.tool"],

@@ -22,7 +22,15 @@ from clickcast.distributed.frames import arrow_frame
 from clickcast.llm.arrays import offsets_of, owners_of, portions, ranges, runs, sums_of
 from clickcast.llm.fitting import fit_logistic, fit_svm, sigmoid
 from clickcast.llm.frames import column, row_bytes, text_or_empty
-from clickcast.llm.string_kernel import LONG_WORD, SLOTS, Landmarks, Sentences, kernel_sums, split_sentences, subsequences
+from clickcast.llm.string_kernel import (
+    LONG_WORD,
+    SLOTS,
+    Landmarks,
+    Sentences,
+    kernel_sums,
+    split_sentences,
+    subsequences,
+)
 from clickcast.llm.text import in_portions, utf8
 
 SAMPLE_ROWS = 4000
@@ -107,7 +115,7 @@ def fit_toxicity(
             room[toxic] -= size
             chosen.append(draw)
     chosen = arrow_frame(docs.sparkSession, pa.table({"draw": pa.array(chosen, pa.int64())}))
-    sample = texts.join(F.broadcast(chosen), "draw").select("draw", "toxic", "text").distinct().toArrow().sort_by("draw")
+    sample = texts.join(F.broadcast(chosen), "draw").drop("id").distinct().toArrow().sort_by("draw")
     return fit_on_texts(sample["text"], sample["toxic"].to_numpy(), (totals.get(0, 0), totals.get(1, 0)), landmarks)
 
 

@@ -77,7 +77,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -
             F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
             F.array(F.lit(rule.host + rule.path), F.lit(rule.verdict)),
         )
-        for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK))
+        for rule in sorted(
+            rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK)
+        )
     ]
     outcome = F.coalesce(*outcomes, F.lit(None).cast("array<string>"))
     return parsed.withColumns({"rule": outcome[0], "verdict": outcome[1]})
@@ -119,8 +121,10 @@ def score_urls(pages: DataFrame, model: UrlModel, url_col: str = "url") -> DataF
 
 
 def _shape(url_col: str) -> Column:
-    """What the models read: the URL with A-Z lower-cased and all digits alike, since they mostly spell serial numbers."""
-    return F.translate(text_or_empty(url_col), string.ascii_uppercase + string.digits, string.ascii_lowercase + "0" * 10)
+    """What the models read: the URL with A-Z lower-cased and all digits alike, as most are serial numbers."""
+    return F.translate(
+        text_or_empty(url_col), string.ascii_uppercase + string.digits, string.ascii_lowercase + "0" * 10
+    )
 
 
 def _longest_grams(order: int) -> Column:
@@ -171,5 +175,5 @@ def _log_ratios(shapes: DataFrame, model: UrlModel) -> DataFrame:
     # A digest stands in for the URL, which would otherwise be copied once for each of its characters.
     named = shapes.withColumn("digest", F.unhex(F.md5("shape")))
     characters = named.select("digest", _longest_grams(model.order).alias("longest"))
-    means = attach(characters, by_gram, ["longest"], "digest").groupBy("digest").agg(F.avg("log_ratio").alias("log_ratio"))
-    return named.join(means, "digest").drop("digest")
+    ratios = attach(characters, by_gram, ["longest"], "digest")
+    return named.join(ratios.groupBy("digest").agg(F.avg("log_ratio").alias("log_ratio")), "digest").drop("digest")

@@ -25,8 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickcast.llm.frames import attach, column, settle, text_or_empty
-from clickcast.llm.warc_format import BLANK_LINE, dictionary_frame, format_record, parse_fields, read_records, sha1_base32
+from clickcast.llm.frames import arrow_uri, attach, column, settle, text_or_empty
+from clickcast.llm.warc_format import (
+    BLANK_LINE,
+    dictionary_frame,
+    format_record,
+    parse_fields,
+    read_records,
+    sha1_base32,
+)
 
 SAMPLE_RECORDS = 1000
 DICTIONARY_BYTES = 110 << 10
@@ -56,6 +63,7 @@ def write_archives(
     smallest id are all responses. Other columns are ignored, and an empty table writes no file. A file appears only
     when it is complete, under its task's number, so a repeated task replaces its own.
     """
+    folder = arrow_uri(pages.sparkSession, folder)
     files, path = FileSystem.from_uri(folder)
     files.create_dir(path)
     if any(entry.path.endswith(_SUFFIX) for entry in files.get_file_info(FileSelector(path))):
@@ -93,11 +101,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     reports those of the payload that it stands for. A damaged archive fails the job.
     """
     records = StructType.fromDDL(_RECORDS)
-    schema = to_arrow_schema(records)
+    schema, uri = to_arrow_schema(records), arrow_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for row in (row for batch in batches for uri in batch["path"].to_pylist() for row in _read_archive(uri)):
+        for row in (row for batch in batches for name in batch["name"] for row in _read_archive(f"{uri}/{name}")):
             rows.append(row)
             size += len(row["payload"] or b"") + 1024
             if size >= _BYTES_PER_BATCH:
@@ -106,14 +114,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(folder)
-    return archives.select(F.col("_metadata.file_path").alias("path")).mapInArrow(read, records)
+    return archives.select(F.col("_metadata.file_name").alias("name")).mapInArrow(read, records)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The records of ``read_archives`` without payloads, and with the page that each revisit ``refers_to``."""
     records = settle(records.drop("payload"), "warc-records")
     referred = records.where("record_type = 'revisit'").select("refers_to_record").distinct()
-    responses = records.where("record_type = 'response'").selectExpr("record_id AS refers_to_record", "page_id AS refers_to")
+    responses = records.where("record_type = 'response'").selectExpr(
+        "record_id AS refers_to_record", "page_id AS refers_to"
+    )
     return attach(records, responses.join(referred, "refers_to_record").distinct(), ["refers_to_record"], "record_id")
 
 
