@@ -17,10 +17,9 @@ from tests.llm.test_neighbours import recall_of
 from tests.llm.test_packing import best_fit_loads, gapless_loads, tokenizer_file
 
 
-def pairs(data_dir, table, *columns):
-    return [
-        tuple(row.values()) for row in pq.read_table(Path(data_dir, f"{table}.parquet"), columns=columns).to_pylist()
-    ]
+def rows_of(data_dir, table, *columns):
+    rows = pq.read_table(Path(data_dir, f"{table}.parquet"), columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def fold_of(doc_id):
@@ -40,15 +39,14 @@ def assert_packs(rows, docs):
 
 
 def test_neighbours(spark, medium_dir):
-    ids, vectors = map(np.array, zip(*pairs(medium_dir, "embeddings", "vec_id", "embedding"), strict=True))
+    ids, vectors = map(np.array, zip(*rows_of(medium_dir, "embeddings", "vec_id", "embedding"), strict=True))
     rows = queries.embedding_neighbours(spark, medium_dir).collect()
     assert {row.query_id for row in rows} == set(ids[ids % 100 == 0]) and recall_of(rows, ids, vectors) >= 0.9
 
 
 def test_toxicity_on_held_out_labels(spark, medium_dir):
-    rows, labels = queries.toxicity_scores(spark, medium_dir).collect(), dict(
-        pairs(medium_dir, "labels", "doc_id", "toxic")
-    )
+    rows = queries.toxicity_scores(spark, medium_dir).collect()
+    labels = dict(rows_of(medium_dir, "labels", "doc_id", "toxic"))
     assert all(row.held_out == (fold_of(row.doc_id) == 0) and row.predicted == (row.score >= 0.5) for row in rows)
     for label, least in ((0, 0.95), (1, 0.8)):
         held_out = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
@@ -58,7 +56,7 @@ def test_toxicity_on_held_out_labels(spark, medium_dir):
 def test_the_language_model_beats_word_counts_on_held_out_texts(spark, small_dir):
     tokens = {
         doc_id: [*brute_force.spaced_words(text), ""]
-        for doc_id, text in pairs(small_dir, "documents", "doc_id", "text")
+        for doc_id, text in rows_of(small_dir, "documents", "doc_id", "text")
     }
     trained = [token for doc_id, own in tokens.items() if fold_of(doc_id) != 1 for token in own]
     rows, known = queries.language_model_scores(spark, small_dir).collect(), set(trained)
@@ -71,14 +69,13 @@ def test_the_language_model_beats_word_counts_on_held_out_texts(spark, small_dir
 
 def test_packing(spark, small_dir):
     assert_packs(
-        queries.packed_sequences(spark, small_dir).collect(), dict(pairs(small_dir, "documents", "doc_id", "text"))
+        queries.packed_sequences(spark, small_dir).collect(), dict(rows_of(small_dir, "documents", "doc_id", "text"))
     )
 
 
 def test_benchmark_overlap(spark, medium_dir):
-    docs, items = dict(
-        pairs(medium_dir, "documents", "doc_id", "text")
-    ), pairs(medium_dir, "benchmark", "item_id", "text")
+    docs = dict(rows_of(medium_dir, "documents", "doc_id", "text"))
+    items = rows_of(medium_dir, "benchmark", "item_id", "text")
     expected = {}
     for doc_id, (n_words, spans, ids) in zip(docs, brute_force.contamination(docs.values(), items, 13), strict=True):
         hit, digest = sum(end - start for start, end in spans), hashlib.sha256(",".join(sorted(map(str, ids))).encode())
@@ -87,22 +84,21 @@ def test_benchmark_overlap(spark, medium_dir):
 
 
 def test_near_duplicates(spark, small_dir):
-    expected = brute_force.similar_groups(pairs(small_dir, "documents", "doc_id", "text"), 4, 0.85)
+    expected = brute_force.similar_groups(rows_of(small_dir, "documents", "doc_id", "text"), 4, 0.85)
     assert {row.doc_id: row[1:] for row in queries.near_duplicate_groups(spark, small_dir).collect()} == expected
 
 
 def test_url_verdicts(spark, small_dir):
-    rows, by_rule = queries.url_verdicts(spark, small_dir).collect(), {
-        host + path: verdict for host, path, verdict in queries.URL_RULES
-    }
-    assert sorted((row.page_id,) for row in rows) == sorted(pairs(small_dir, "pages", "page_id"))
+    rows = queries.url_verdicts(spark, small_dir).collect()
+    by_rule = {host + path: verdict for host, path, verdict in queries.URL_RULES}
+    assert sorted((row.page_id,) for row in rows) == sorted(rows_of(small_dir, "pages", "page_id"))
     assert all(
         row.verdict == by_rule.get(row.rule, "block" if row.block_probability > 0.5 else "allow") for row in rows
     )
 
 
 def test_repeated_passages(spark, small_dir):
-    docs = dict(pairs(small_dir, "documents", "doc_id", "text"))
+    docs = dict(rows_of(small_dir, "documents", "doc_id", "text"))
     expected = {
         doc_id: (len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(docs.items(), brute_force.repeats(docs.values(), 200), strict=True)
@@ -112,7 +108,7 @@ def test_repeated_passages(spark, small_dir):
 
 def test_archived_pages(spark, medium_dir):
     first, expected = {}, []
-    for page_id, html in sorted(pairs(medium_dir, "pages", "page_id", "html")):
+    for page_id, html in sorted(rows_of(medium_dir, "pages", "page_id", "html")):
         kind = ("response", None) if first.setdefault(html, page_id) == page_id else ("revisit", first[html])
         expected.append((page_id, len(html.encode()), sha1_base32(html.encode()), *kind))
     assert sorted(queries.archived_pages(spark, medium_dir).collect()) == expected
@@ -133,7 +129,7 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, small
     rows = corpus_pipeline.run(spark, small_dir).collect()
 
     raw, harmless, distinct, shortened, clean = seen
-    labels = dict(pairs(small_dir, "labels", "doc_id", "toxic"))
+    labels = dict(rows_of(small_dir, "labels", "doc_id", "toxic"))
     assert harmless.items() < raw.items()
     assert np.mean([(doc_id in harmless) != toxic for doc_id, toxic in labels.items()]) > 0.95
     groups = brute_force.similar_groups(harmless.items(), 5, 0.8)
@@ -141,7 +137,7 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, small
     cuts = brute_force.repeats(distinct.values(), 200)
     assert shortened.keys() == distinct.keys() and shortened != distinct
     assert [shortened[doc_id] for doc_id in distinct] == [kept.decode(errors="ignore") for _, kept in cuts]
-    hits = brute_force.contamination(shortened.values(), pairs(small_dir, "benchmark", "item_id", "text"), 13)
+    hits = brute_force.contamination(shortened.values(), rows_of(small_dir, "benchmark", "item_id", "text"), 13)
     dropped = {
         doc_id
         for doc_id, (n, spans, _) in zip(shortened, hits, strict=True)
