@@ -13,12 +13,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickcast.distributed.workspace import Scratch
@@ -33,6 +33,7 @@ from clickcast.llm.text import gram_hashes, in_portions, utf8, word_hashes
 CLASS_LIMITS = (16, 1024)
 
 _SETS = "digest binary, node long, size long, shared array<long>, n_shared long, signatures array<long>"
+_LINKS = "a long, b long, similarity double"
 _TALLY = np.dtype([("tag", "<u4"), ("texts", "<u4")])
 
 _REMEMBERED_DIGESTS = 1 << 19
@@ -61,17 +62,12 @@ def similar_groups(
     are taken whole, other columns are ignored, and an empty table gives no rows. ``class_limits`` and ``buckets``
     change only the cost.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
-    spark, text = docs.sparkSession, text_or_empty(text_col)
-    digest = F.unhex(F.md5(text)).alias("digest")
-    with Scratch(spark, "jaccard") as scratch:
-        members = scratch.stage(docs.select(column(id_col).alias("doc_id"), digest, row_bytes(text).alias("n")), "ids")
-        buckets = buckets or bucket_count(spark, members.agg(F.sum("n")).first()[0])
+    with Scratch(docs.sparkSession, "jaccard") as scratch:
         steps = _Steps(shingle_words, Fraction(threshold).limit_denominator(10**6), tuple(class_limits), buckets)
-        sets = settle(_signed_sets(docs.select(digest, text.alias("text")), steps), "sets", scratch)
-        spokes = settle(_verify_against_hubs(sets, steps.threshold, scratch), "spokes", scratch)
-        links = spokes.where("linked").selectExpr("node AS a", "hub AS b").union(_verify_strays(spokes, sets, steps))
+        members, sets = _index(docs, id_col, text_col, steps, scratch)
+        spokes = settle(_verify_against_hubs(_spokes(sets, scratch), sets, steps.threshold), "spokes", scratch)
+        of_strays = _tiles(spokes, sets).applyInArrow(lambda key, tile: steps.span_links(key, tile), "a long, b long")
+        links = spokes.where("linked").selectExpr("node AS a", "hub AS b").union(of_strays)
         groups = sets.join(connected_components(links, scratch), "node", "left").select(
             "digest", "size", F.coalesce("root", "node").alias("root")
         )
@@ -79,6 +75,37 @@ def similar_groups(
         return settle(_name_groups(members), "similar-groups")
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    class_limits: Sequence[int] = CLASS_LIMITS,
+    buckets: int | None = None,
+) -> DataFrame:
+    """The links behind ``similar_groups``, which also says how odd rows count: ``doc_a``, ``doc_b``, ``similarity``.
+
+    The smallest id stands for all copies of its text. Every link between two such ids is listed, and every other copy
+    once, with its own. A family of near copies has links by the square of its size, which its component does not need.
+    """
+    with Scratch(docs.sparkSession, "jaccard") as scratch:
+        steps = _Steps(shingle_words, Fraction(threshold).limit_denominator(10**6), tuple(class_limits), buckets)
+        members, sets = _index(docs, id_col, text_col, steps, scratch)
+        with_hubs = _spokes(sets, scratch).selectExpr("hub", "explode(array(node, hub)) AS node").distinct()
+        strays = scratch.stage(with_hubs.join(sets.selectExpr("node", "size", "false AS linked"), "node"), "strays")
+        links = _tiles(strays, sets).applyInArrow(lambda key, tile: steps.list_links(key, tile), _LINKS).distinct()
+        firsts = members.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+        firsts = scratch.stage(firsts.join(sets.where("size > 0").select("digest", "node"), "digest"), "firsts")
+        links = settle(links, "links", scratch)
+        for end in ("a", "b"):
+            links = attach(links, firsts.selectExpr(f"node AS {end}", f"first_id AS id_{end}"), [end], "a, b")
+        copies = attach(members, firsts, ["digest"], "doc_id").where("node IS NOT NULL AND NOT doc_id <=> first_id")
+        ordered = "if(id_a > id_b OR id_a IS NULL, array(id_b, id_a), array(id_a, id_b))"
+        pairs = links.selectExpr(f"{ordered}[0] AS doc_a", f"{ordered}[1] AS doc_b", "similarity")
+        return settle(pairs.union(copies.selectExpr("first_id", "doc_id", "1D")), "similar-pairs")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -108,17 +135,22 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _signed_sets(texts: DataFrame, steps: _Steps) -> DataFrame:
-    """A row for each distinct text. If it can have a link, with the shingles that it shares and its signatures."""
-    bucket = F.pmod(F.xxhash64("digest"), F.lit(steps.buckets)).cast("int")
+def _index(docs: DataFrame, id_col: str, text_col: str, steps: _Steps, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each row's id and digest, and each distinct text's size, shared shingles and signatures."""
+    text = text_or_empty(text_col)
+    digest = F.unhex(F.md5(text)).alias("digest")
+    members = scratch.stage(docs.select(column(id_col).alias("doc_id"), digest, row_bytes(text).alias("n")), "ids")
+    buckets = steps.buckets or bucket_count(docs.sparkSession, members.agg(F.sum("n")).first()[0])
+    steps, texts = replace(steps, buckets=buckets), docs.select(digest, text.alias("text"))
+
+    bucket = F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
     dealt = texts.mapInArrow(_skip_copies, texts.schema).withColumn("bucket", bucket)
-    tallies = each_bucket(steps.tally_shingles, steps.buckets, dealt)
-    frequencies = each_bucket(_add_tallies, steps.buckets, tallies)
-    return each_bucket(steps.sign, steps.buckets, dealt, frequencies, _SETS)
+    frequencies = each_bucket(_add_tallies, buckets, each_bucket(steps.tally_shingles, buckets, dealt))
+    return members, settle(each_bucket(steps.sign, buckets, dealt, frequencies, _SETS), "sets", scratch)
 
 
-def _verify_against_hubs(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """Each text with the hubs of its signatures, and whether it links with them."""
+def _spokes(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each text, as a ``node``, with every other that is the ``hub`` of one of its signatures."""
     index = sets.select(
         "node",
         # Texts with the fewest shingles of their own lie nearest to the middle of their family.
@@ -132,7 +164,10 @@ def _verify_against_hubs(sets: DataFrame, threshold: Fraction, scratch: Scratch)
         .select("signature", "hub")
     )
     spokes = attach(index, hubs, ["signature"], "node").where("node != hub").select("node", "hub").distinct()
-    spokes = settle(spokes, "candidates", scratch)
+    return settle(spokes, "candidates", scratch)
+
+
+def _verify_against_hubs(spokes: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     shingles = sets.where("n_shared > 0").select("node", "size", "shared").hint("merge")
     overlap = F.size(F.array_intersect("shared", "hub_shared")).cast("long")
     return (
@@ -142,8 +177,8 @@ def _verify_against_hubs(sets: DataFrame, threshold: Fraction, scratch: Scratch)
     )
 
 
-def _verify_strays(spokes: DataFrame, sets: DataFrame, steps: _Steps) -> DataFrame:
-    """Edges that connect the same texts as all links between a hub's strays and its other members."""
+def _tiles(spokes: DataFrame, sets: DataFrame) -> GroupedData:
+    """Groups of two blocks of sets, in which each of a hub's strays meets each of its other members."""
     share = F.col("size") / _SHINGLES_PER_TILE_SIDE + 1 / _TEXTS_PER_TILE_SIDE
     grids = (
         spokes.groupBy("hub")
@@ -166,7 +201,7 @@ def _verify_strays(spokes: DataFrame, sets: DataFrame, steps: _Steps) -> DataFra
         .withColumn("other", F.explode("others"))
         .selectExpr("hub", "least(block, other) AS i", "greatest(block, other) AS j", "block", "node", "size", "shared")
     )
-    return tiled.groupBy("hub", "i", "j").applyInArrow(lambda key, tile: steps.verify_tile(key, tile), "a long, b long")
+    return tiled.groupBy("hub", "i", "j")
 
 
 def _name_groups(members: DataFrame) -> DataFrame:
@@ -217,7 +252,11 @@ class _Steps:
     shingle_words: int
     threshold: Fraction
     class_limits: tuple[int, ...]
-    buckets: int
+    buckets: int | None
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
 
     def tally_shingles(self, bucket: int, texts: pa.Table) -> pa.Table:
         """Tells each shingle's bucket how many of these texts hold it.
@@ -258,9 +297,20 @@ class _Steps:
             }
         )
 
-    def verify_tile(self, key: tuple, tile: pa.Table) -> pa.Table:
-        """Takes all overlaps of two blocks from products of 0/1 matrices, and returns a forest that spans the links."""
-        blocks, nodes, sizes = (tile[name].to_numpy() for name in ("block", "node", "size"))
+    def span_links(self, key: tuple, tile: pa.Table) -> pa.Table:
+        """A forest that connects the same texts as the tile's links do."""
+        (a, b, _), nodes = self._verify(key, tile), tile["node"].to_numpy()
+        roots = nodes[local_roots(a, b, len(tile))]
+        return pa.table({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
+
+    def list_links(self, key: tuple, tile: pa.Table) -> pa.Table:
+        (a, b, similarities), nodes = self._verify(key, tile), tile["node"].to_numpy()
+        a, b = np.minimum(nodes[a], nodes[b]), np.maximum(nodes[a], nodes[b])
+        return pa.table({"a": a, "b": b, "similarity": similarities}).filter(a < b)
+
+    def _verify(self, key: tuple, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The linked rows of the tile's two blocks and their similarities, from products of 0/1 matrices."""
+        blocks, sizes = tile["block"].to_numpy(), tile["size"].to_numpy()
         shared = tile["shared"].combine_chunks()
         shingles = shared.flatten().to_numpy()
         order = np.argsort(shingles)
@@ -277,8 +327,7 @@ class _Steps:
             matrix[texts[cells], columns[cells] - first] = 1
             overlaps += (matrix[left] @ matrix[right].T).astype(np.int64)
         a, b = np.nonzero(_links(overlaps, sizes[left, None] + sizes[right], self.threshold))
-        roots = nodes[local_roots(left[a], right[b], len(tile))]
-        return pa.table({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
+        return left[a], right[b], overlaps[a, b] / (sizes[left[a]] + sizes[right[b]] - overlaps[a, b])
 
     def _sets(self, texts: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct texts in the order of their digests: those, each text's sorted shingles, and their number."""

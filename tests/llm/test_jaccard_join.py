@@ -10,7 +10,7 @@ import pytest
 
 from clickcast.llm import jaccard_join
 from clickcast.llm.arrays import mix
-from clickcast.llm.jaccard_join import drop_near_duplicates, similar_groups
+from clickcast.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from clickcast.llm.signatures import prefix_signatures
 from tests.llm import brute_force
 from tests.llm.made_up import edited, frame, prose
@@ -73,6 +73,22 @@ def test_families_near_the_threshold_and_chains(spark, monkeypatch, shingle_word
     assert 5 < len({component for _, component in expected.values()}) < 200
 
 
+def test_every_link_between_different_texts_is_listed_and_every_copy_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TEXTS_PER_TILE_SIDE", 8)
+    draw = random.Random(0)
+    texts = sorted({edited(draw, base, draw.randrange(4)) for base in (prose(draw, 60), prose(draw, 90)) * 25})
+    sets = [brute_force.windows(text.split(), 5) for text in texts]
+    similarities = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(range(len(sets)), 2)
+    }
+    docs = [*enumerate(texts), (100, texts[3]), (None, texts[3]), (101, None), (102, None)]
+
+    rows = similar_pairs(frame(spark, docs), class_limits=(4, 15), buckets=2).collect()
+
+    expected = [(*pair, similarity) for pair, similarity in similarities.items() if similarity >= 0.8]
+    assert Counter(rows) == Counter([*expected, (3, 100, 1.0), (3, None, 1.0)]) and len(expected) > 30
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     twenty, long = [f"w{n}" for n in range(23)], prose(random.Random(0), 40_000)
     docs = [(1, None), (2, " \n"), (3, "Two words"), (4, "two\tWORDS "), (5, "two"), (None, "two"), (None, "alone")]
