@@ -100,10 +100,12 @@ class Landmarks:
     def __init__(self, words: pa.Array):
         self._count = len(words)
         numbers, slots, weights = map(np.concatenate, zip(*subsequences(words), strict=True))
-        order = np.argsort(slots, kind="stable")
-        self._numbers, self._slots, self._weights = numbers[order], slots[order], weights[order]
+        order = np.lexsort((numbers, slots))
+        starts, repeats = runs(slots[order], numbers[order])
+        self._numbers, self._slots = numbers[order[starts]], slots[order[starts]]
+        self._weights = sums_of(weights[order], repeats)
         self._slot_starts = np.zeros(SLOTS + 1, np.int32)
-        np.cumsum(np.bincount(slots, minlength=SLOTS), out=self._slot_starts[1:])
+        np.cumsum(np.bincount(self._slots, minlength=SLOTS), out=self._slot_starts[1:])
         values, vectors = np.linalg.eigh(self.kernel(words).astype(np.float64))
         usable = values > 1e-4 * values[-1]
         self.whitening = vectors[:, usable] / np.sqrt(values[usable])

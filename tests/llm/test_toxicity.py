@@ -50,6 +50,11 @@ def test_the_kernel_is_the_weighted_count_of_common_subsequences():
     assert sums == pytest.approx(features @ coefficients, abs=1e-4)
 
 
+def test_a_run_of_one_letter_has_a_bounded_kernel_however_long_it_is():
+    kernels = Landmarks(pa.array(["a" * 64, "word"])).kernel(pa.array(["a" * 10_000, "a" * 1_000_000]))
+    assert kernels[0] == pytest.approx(kernels[1], rel=0.01)
+
+
 def test_sentences_end_at_marks_and_texts_and_spelled_out_words_are_joined():
     split = split_sentences(utf8(pa.array(["You I.D.I.O.T! a b\nso m o r o n", None, "x y", "", "end"])))
     assert split.vocabulary.take(split.words).cast("string").to_pylist() == "you idiot a b so moron x y end".split()
