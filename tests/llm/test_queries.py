@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from clickcast.llm import queries
+from clickcast.llm.__main__ import main
 from clickcast.llm.warc_format import sha1_base32
 from tests.llm import brute_force
 from tests.llm.test_neighbours import recall_of
@@ -83,6 +84,11 @@ def test_benchmark_overlap(spark, medium_dir):
     assert {row.doc_id: row[1:] for row in queries.benchmark_overlap(spark, medium_dir).collect()} == expected
 
 
+def test_the_command_line_stores_a_result(spark, small_dir, tmp_path):
+    main(["benchmark_overlap", "--data", small_dir, "--output", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(rows_of(small_dir, "documents", "doc_id"))
+
+
 def test_near_duplicates(spark, small_dir):
     expected = brute_force.similar_groups(rows_of(small_dir, "documents", "doc_id", "text"), 4, 0.85)
     assert {row.doc_id: row[1:] for row in queries.near_duplicate_groups(spark, small_dir).collect()} == expected
