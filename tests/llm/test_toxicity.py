@@ -52,7 +52,7 @@ def test_the_kernel_is_the_weighted_count_of_common_subsequences():
 
 def test_a_run_of_one_letter_has_a_bounded_kernel_however_long_it_is():
     kernels = Landmarks(pa.array(["a" * 64, "word"])).kernel(pa.array(["a" * 10_000, "a" * 1_000_000]))
-    assert kernels[0] == pytest.approx(kernels[1], rel=0.01)
+    assert 0 < kernels[1, 0] < kernels[0, 0] < 20 and not kernels[:, 1].any()
 
 
 def test_sentences_end_at_marks_and_texts_and_spelled_out_words_are_joined():
