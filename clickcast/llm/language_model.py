@@ -49,6 +49,9 @@ _END = np.uint64(0x5851F42D4C957F2D)
 _UNKNOWN_ID = 0
 _ID_BITS = np.uint64(32)
 
+# Every sweep sends two parcels between every two buckets, which pays only if the buckets are not tiny.
+_LEAST_BUCKET_BYTES = 1 << 20
+
 _COUNTED = np.dtype([("key", "<u8"), ("count", "<i8")])
 _TABLES = np.dtype([("word", "<u4"), ("as_context", "<i8"), ("as_dish", "<i8")])
 _WEIGHTS = np.dtype([("openness", "<f4"), ("mass", "<f4")])
@@ -66,7 +69,8 @@ class Prior:
     parent_strength: float = 10.0
 
     def __post_init__(self):
-        if not (0 < self.discount < 1 and 0 < self.parent_discount < 1 and min(self.strength, self.parent_strength) > 0):
+        discounts, strengths = (self.discount, self.parent_discount), (self.strength, self.parent_strength)
+        if min(*discounts, *strengths) <= 0 or max(discounts) >= 1:
             raise ValueError("discounts must lie between 0 and 1, and strengths must be positive")
 
 
@@ -102,7 +106,7 @@ def fit_language_model(
     if samples < 1 or burn_in < 0:
         raise ValueError("at least one seating must be sampled")
     spark, text = docs.sparkSession, text_or_empty(text_col)
-    buckets = buckets or bucket_count(spark, docs.agg(F.sum(row_bytes(text))).first()[0])
+    buckets = buckets or _bucket_count(docs, text_col)
     tallies = docs.select(text.alias("text")).mapInArrow(partial(_tally_words, buckets), PARCELS)
     vocabulary, (tokens, size, _) = _with_totals(
         settle(each_bucket(_rank_words, buckets, tallies, schema=_PARCELS_AND_TOTALS), "vocabulary")
@@ -140,10 +144,12 @@ def score_texts(
     counts with a half added to each. Columns of these names are replaced and the others passed on. A null text is
     empty. Every row is scored on its own, whether its id is null or repeated, and an empty table gives no rows.
     """
-    buckets = buckets or bucket_count(docs.sparkSession, docs.agg(F.sum(row_bytes(text_or_empty(text_col)))).first()[0])
+    buckets = buckets or _bucket_count(docs, text_col)
     scores = StructType.fromDDL(_SCORES)
     texts = _deal(docs.select(*other_columns(docs, [*scores.names, "perplexity"])), id_col, text_col, buckets)
-    steps = _Scorer(text_col, model.buckets, model.prior, model.parent_totals, model.train_tokens, model.vocabulary_size)
+    steps = _Scorer(
+        text_col, model.buckets, model.prior, model.parent_totals, model.train_tokens, model.vocabulary_size
+    )
     asked_words = each_bucket(steps.ask_words, buckets, texts)
     ids = each_bucket(steps.answer_ids, model.buckets, model.words, asked_words)
     asked_cells = each_bucket(steps.ask_cells, buckets, texts, ids)
@@ -154,6 +160,11 @@ def score_texts(
     return scored.select("row.*", *scores.names, F.expr("pow(10, -score / n_tokens) AS perplexity"))
 
 
+def _bucket_count(docs: DataFrame, text_col: str) -> int:
+    text_bytes = docs.agg(F.sum(row_bytes(text_or_empty(text_col)))).first()[0]
+    return bucket_count(docs.sparkSession, text_bytes, _LEAST_BUCKET_BYTES)
+
+
 def _deal(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataFrame:
     return docs.select(
         F.pmod(F.xxhash64(column(id_col), column(text_col)), F.lit(buckets)).cast("int").alias("bucket"),
@@ -186,7 +197,7 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _cell_keys(ids: np.ndarray) -> np.ndarray:
-    """Each token's cell: the id of the token before it, and its own. The last token is an end, and so starts the first."""
+    """Each token's cell: the id of the token before it, and its own. The last, an end, precedes the first."""
     keys = np.roll(ids, 1).astype(np.uint64)
     keys <<= _ID_BITS
     keys |= ids
@@ -367,7 +378,8 @@ class _Scorer(_Reader):
         counts = receive(words, _COUNTED, "vocabulary")[0]["count"]
         by_rank = np.zeros(len(counts) + 1, self._word_answer)
         by_rank["count"][1:] = counts
-        by_rank["seatings"][1:] = receive(words, _WORD_SEATING, "word seating")[0].reshape(len(self.parent_totals), -1).T
+        seatings = receive(words, _WORD_SEATING, "word seating")[0]
+        by_rank["seatings"][1:] = seatings.reshape(len(self.parent_totals), -1).T
         return pa.concat_tables([post(ids, askers, bucket, "ids"), post(by_rank.take(ranks), askers, bucket, "words")])
 
     def answer_cells(self, bucket: int, cells: pa.Table, asked: pa.Table) -> pa.Table:

@@ -27,10 +27,10 @@ TEXT_BYTES_PER_BUCKET = 16 << 20
 _LEAST_TEXT_BYTES = 128 << 10
 
 
-def bucket_count(spark: SparkSession, text_bytes: int | None) -> int:
+def bucket_count(spark: SparkSession, text_bytes: int | None, least_bytes: int = _LEAST_TEXT_BYTES) -> int:
     """Enough buckets to bound each one, and as many as the session's shuffle partitions if there is work for them."""
     text_bytes = text_bytes or 1
-    worthwhile = min(int(spark.conf.get("spark.sql.shuffle.partitions")), text_bytes // _LEAST_TEXT_BYTES)
+    worthwhile = min(int(spark.conf.get("spark.sql.shuffle.partitions")), text_bytes // least_bytes)
     return max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), worthwhile)
 
 
