@@ -128,10 +128,10 @@ def drop_near_duplicates(
     )
     digest = F.unhex(F.md5(text_or_empty(text_col)))
     keyed = docs.select(F.struct(*map(column, docs.columns)).alias("row"), key(column(id_col), digest).alias("key"))
-    kept = keyed.join(exceptions, "key", "left_anti")
-    repeated = exceptions.where("is_first")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(settle(keyed.join(repeated, "key", "left_semi"), "repeated").dropDuplicates(["key"]))
+    marked = attach(keyed, exceptions, ["key"], "key")
+    kept = marked.where("is_first IS NULL")
+    if not exceptions.where("is_first").isEmpty():
+        kept = kept.unionByName(settle(marked.where("is_first").dropDuplicates(["key"]), "repeated"))
     return kept.select("row.*")
 
 
