@@ -1,7 +1,7 @@
 """Formats chats with tool use for training: links calls and results, orders and checks them, and writes JSON.
 
-The result has a row for each message, call and result, so no task ever holds a whole conversation. Executors run only
-built-in functions.
+The result has a row for each message, call and result, so no task ever holds a whole conversation. Linking and ordering
+work on an outline without the texts, which are shuffled once, at the end. Executors run only built-in functions.
 """
 
 from __future__ import annotations
@@ -54,19 +54,24 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     conversation ids form one conversation, and a null role or text is JSON's null. Texts of any length are kept whole,
     other columns are ignored, and an empty table gives no rows.
     """
+    messages = _typed(messages)
     with Scratch(messages.sparkSession, "tool-calls") as scratch:
-        messages = settle(_distinct_messages(messages), "messages", scratch)
-        calls = scratch.stage(_calls(messages, tools), "calls")
-        results = messages.where("is_result").withColumn("key", _key("tool_call_id"))
+        outline = settle(messages.drop("role", "text").distinct(), "outline", scratch)
+        calls = scratch.stage(_calls(outline, tools), "calls")
+        results = outline.where("is_result").withColumn("key", _key("tool_call_id"))
         links = settle(_links(calls, results), "links", scratch).hint("shuffle_hash")
-        events = _spoken(messages)
+        events = _spoken(outline)
         for more in (_linked_calls(calls, links), _linked_results(results, links)):
             events = events.unionByName(more, allowMissingColumns=True)
         order = ["conv_id", "anchor", "layer", "step", "call_no", "sent"]
         numbered = number_rows(settle(events, "events", scratch), order, "number").withColumn("conv", _key())
     starts = numbered.groupBy("conv").agg(F.min("number").alias("start"))
-    return attach(numbered, starts, ["conv"], "number").selectExpr(
-        "conv_id", "number - start AS position", "sent.turn", "kind", "call_id", "tool", "problems", "json"
+    texts = messages.select(_key().alias("conv"), "sent", "role", "text").dropDuplicates(["conv", "sent"])
+    return (
+        attach(numbered, starts, ["conv"], "number")
+        .join(texts, ["conv", "sent"])
+        .withColumn("json", F.coalesce("json", _json_with_text()))
+        .selectExpr("conv_id", "number - start AS position", "sent.turn", "kind", "call_id", "tool", "problems", "json")
     )
 
 
@@ -81,11 +86,19 @@ def _json(**members: Column) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json")
 
 
+def _json_with_text() -> Column:
+    text = F.col("text")
+    content = F.coalesce(parse_strictly(text), text.cast("variant"))
+    result = _json(type=F.lit("tool_result"), id=F.col("call_id"), name=F.col("tool"), content=content)
+    message = _json(type=F.lit("message"), role=F.col("role"), content=text)
+    return F.when(F.col("kind") == "result", result).otherwise(message)
+
+
 def _problems(conditions: Mapping[str, str]) -> Column:
     return F.array_compact(F.array(*[F.when(F.expr(condition), name) for name, condition in conditions.items()]))
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _typed(messages: DataFrame) -> DataFrame:
     """Adds ``sent``, by which messages are ordered and told apart."""
     types = {"role": "string", "text": "string", "tool_calls": TOOL_CALLS, "tool_call_id": "string"}
     given = [
@@ -94,7 +107,6 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     ]
     return (
         messages.select("conv_id", "turn", *given)
-        .distinct()
         .withColumn("sent", F.struct("turn", F.xxhash64(F.to_json(F.struct(*types))).alias("tie")))
         .withColumn("is_result", F.col("role").eqNullSafe("tool"))
     )
@@ -142,7 +154,6 @@ def _spoken(messages: DataFrame) -> DataFrame:
         F.col("sent").alias("anchor"),
         F.lit("message").alias("kind"),
         F.array().cast("array<string>").alias("problems"),
-        _json(type=F.lit("message"), role=F.col("role"), content=F.col("text")),
     )
 
 
@@ -178,7 +189,6 @@ def _linked_results(results: DataFrame, links: DataFrame) -> DataFrame:
         "duplicate result": "result != sent",
         "before its call": "turn < call.sent.turn",
     }
-    content = F.coalesce(parse_strictly(F.col("text")), F.col("text").cast("variant"))
     return results.join(links, "key", "left").select(
         *["conv_id", "sent", "call.layer", "call.call_no", "call.tool"],
         F.coalesce("call.sent", "sent").alias("anchor"),
@@ -186,5 +196,4 @@ def _linked_results(results: DataFrame, links: DataFrame) -> DataFrame:
         F.lit("result").alias("kind"),
         F.col("tool_call_id").alias("call_id"),
         _problems(problems).alias("problems"),
-        _json(type=F.lit("tool_result"), id=F.col("tool_call_id"), name=F.col("call.tool"), content=content),
     )
