@@ -99,7 +99,7 @@ class TreeLearner:
         sample = self.train if rows == available else self.train.where(
             is_drawn(rows / available, "fit", seed=self.seed)
         )
-        tasks = max(math.ceil(rows / _ROWS_PER_TREE_TASK), 2)
+        tasks = max(math.ceil(rows / _ROWS_PER_TREE_TASK), 1)
         laid_out = sample.repartition(tasks, "line_id").sortWithinPartitions("line_id")
         with releasing_scratch(spark), cached_vectors(laid_out) as vectors:
             # Each fit caches its own binned copy, so only as many run at once as it takes to keep the cores busy.
