@@ -11,9 +11,10 @@ batches harmless.
 from __future__ import annotations
 
 import json
+import math
 import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -243,32 +244,49 @@ class AppendTable(_Table):
         return self._scan([self.folder_of(number)]).select(*self.schema.names)
 
 
-class KeyedTable(_Table):
+class KeyedTable(_Location):
     """A table with one row for each key, changed by upserts.
 
-    A commit holds only the changed rows, except that every ``FULL_EVERY``-th holds the whole table, so that a
-    reader never merges more than that many.
+    Every ``FULL_EVERY`` commit numbers share a folder ``epoch=<number>``. Its first commit holds the whole table and
+    the others only the changed rows, so a batch lists and merges one epoch, however old the table is.
     """
 
     FULL_EVERY = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path)
+        self.schema = _struct(schema)
         self.keys = list(keys)
 
+    def folder_of(self, number: int) -> str | None:
+        """The folder of one commit, if it is complete."""
+        return self._epoch(number // self.FULL_EVERY).folder_of(number)
+
     def upsert(self, changed: DataFrame, number: int) -> None:
-        earlier = len(self._folders(number))
-        if earlier and earlier % self.FULL_EVERY == 0:
+        epoch = self._epoch(number // self.FULL_EVERY)
+        if number >= self.FULL_EVERY and not epoch._folders(number):
             old = self.read(number).withColumn("commit", F.lit(0))
             changed = self._newest(old.unionByName(changed.select(*self.schema.names, F.lit(1).alias("commit"))))
-        self._write(changed, number)
+        epoch._write(changed, number)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the commit ``before``."""
-        folders = self._folders(before)
-        folders = folders[(len(folders) - 1) // self.FULL_EVERY * self.FULL_EVERY :]
-        rows = self._scan(folders)
-        return self._newest(rows) if len(folders) > 1 else rows.select(*self.schema.names)
+        for epoch in map(self._epoch, self._epochs_backwards(before)):
+            if folders := epoch._folders(before):
+                rows = epoch._scan(folders)
+                return self._newest(rows) if len(folders) > 1 else rows.select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet()
+
+    def _epoch(self, number: int) -> _Table:
+        return _Table(self.spark, f"{self.path}/epoch={number}", self.schema)
+
+    def _epochs_backwards(self, before: int | None) -> Iterator[int]:
+        """Where to look for the last commit. The table is listed only if that is not where ``before`` suggests."""
+        likely = math.inf if before is None else (before - 1) // self.FULL_EVERY
+        if before:
+            yield likely
+        listed = (int(folder.rpartition("=")[2]) for folder in self._files.glob(f"{self.path}/epoch=*"))
+        yield from sorted((number for number in listed if number < likely), reverse=True)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.schema.names if name not in self.keys])

@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 
+from clickcast.distributed.files import Files
 from clickcast.distributed.frames import local_frame
 from clickcast.errors import UnusableInput
 from clickcast.layouts import CLICK
@@ -111,6 +112,25 @@ def test_upserts_keep_the_latest_row_and_a_short_history(spark, tmp_path, monkey
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_an_upsert_lists_only_its_own_epoch_and_the_one_before(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FULL_EVERY", 2)
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
+    for number in (0, 1, 8, 9):
+        table.upsert(local_frame(spark, [(number % 3, number)], table.schema), number)
+    listed, glob = set(), Files.glob
+
+    def noting_glob(files, pattern):
+        listed.add(pattern.removeprefix(f"{tmp_path}/").partition("/")[0])
+        return glob(files, pattern)
+
+    monkeypatch.setattr(Files, "glob", noting_glob)
+    for number in (10, 11, 10):
+        table.upsert(local_frame(spark, [(3, number)], table.schema), number)
+    assert dict(table.read(before=12).collect()) == {0: 9, 1: 1, 2: 8, 3: 11}
+    assert listed == {"epoch=4", "epoch=5"}
+    assert dict(table.read(before=7).collect()) == {0: 0, 1: 1}
+
+
 def test_a_journal_ignores_an_unfinished_entry(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     assert journal.latest() is None

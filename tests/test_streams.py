@@ -96,7 +96,7 @@ def test_online_learning_in_arrival_order_redoes_only_the_open_day(spark, tmp_pa
         result = streams.stream_online_logreg(spark, data_dir, output)
 
     assert_matches_sql(result, streams_sql.STREAM_ONLINE_LOGREG_SQL, data_dir, tolerance=1e-7)
-    assert spark.read.parquet(str(max(Path(output, "versions").iterdir()))).count() == 1
+    assert spark.read.parquet(str(max(Path(output, "versions").glob("epoch=0/commit=*")))).count() == 1
 
 
 @pytest.mark.parametrize(
