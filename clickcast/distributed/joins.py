@@ -41,9 +41,8 @@ class Lookup:
         """Inner-joins stored ``facts`` where a key may have very many rows on either side, or on both."""
         if self._is_small:
             return facts.join(F.broadcast(self._rows), self._keys)
-        hot = hot_keys(self._rows, self._keys)
-        dealt, copies = _salted(self._rows, own_id, facts, self._keys, hot, "_own_salt")
-        facts, rows = _salted(copies, stored_id, dealt, self._keys, hot_keys(facts, self._keys), "_salt")
+        of_own, of_facts = Salting(self._rows, self._keys, "_own_salt"), Salting(facts, self._keys, "_salt")
+        facts, rows = of_facts.deal(of_own.copy(facts), stored_id), of_facts.copy(of_own.deal(self._rows, own_id))
         return facts.join(rows.hint("merge"), [*self._keys, "_salt", "_own_salt"]).drop("_salt", "_own_salt")
 
 
@@ -83,20 +82,28 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _salted(
-    heavy: DataFrame, heavy_id: str, other: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """The heavy side with each row dealt to one of its key's salts, and the other with a copy for every one."""
+class Salting:
+    """Adds ``column`` to both sides of a join, as a further key that cuts the hot keys of ``rows`` into pieces."""
 
-    def salted(rows: DataFrame, salt_sql: str) -> DataFrame:
-        marked = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
-        return marked.withColumn(salt, F.expr(salt_sql)).drop("_key", "_salts")
+    def __init__(self, rows: DataFrame, keys: Sequence[str], column: str):
+        self._hot = hot_keys(rows, keys)
+        self._keys = keys
+        self._column = column
 
-    dealt = salted(heavy, f"pmod(xxhash64({heavy_id}), nvl(_salts, 1))")
-    return dealt, salted(other, "explode(sequence(0L, nvl(_salts, 1) - 1))")
+    def deal(self, heavy: DataFrame, row_id: str) -> DataFrame:
+        """Each row with one of its key's salts. ``row_id`` is an SQL expression, or several, in which rows differ."""
+        return self._salted(heavy, f"pmod(xxhash64({row_id}), nvl(_salts, 1))")
+
+    def copy(self, other: DataFrame) -> DataFrame:
+        """Each row once with every one of its key's salts."""
+        return self._salted(other, "explode(sequence(0L, nvl(_salts, 1) - 1))")
+
+    def _salted(self, rows: DataFrame, salt_sql: str) -> DataFrame:
+        marked = rows.withColumn("_key", F.xxhash64(*self._keys)).join(F.broadcast(self._hot), "_key", "left")
+        return marked.withColumn(self._column, F.expr(salt_sql)).drop("_key", "_salts")
 
 
 def _salted_join(facts: DataFrame, fact_id: str, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A shuffle join in which the facts of a hot key are dealt into pieces. Every fact is joined, hot or not."""
-    dealt, copies = _salted(facts, fact_id, lookup, keys, hot_keys(facts, keys), "_salt")
-    return dealt.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    salting = Salting(facts, keys, "_salt")
+    return salting.deal(facts, fact_id).join(salting.copy(lookup).hint("merge"), [*keys, "_salt"], "left").drop("_salt")
