@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcast.distributed.frames import union_all
+from clickcast.distributed.joins import Salting
 from clickcast.distributed.ordering import number_rows
 from clickcast.distributed.workspace import Scratch
 from clickcast.llm.frames import attach, settle
@@ -33,6 +35,7 @@ _NEEDS = """
         transform(coalesce(call.depends_on, array()), id -> CAST(array_position(tool_calls.id, id) AS int)),
         position -> position > 0))"""
 _LAST_LAYER = 2**31 - 1
+_PLACE = ("conv_id", "sent", "call_no")
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -59,7 +62,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         outline = settle(messages.drop("role", "text").distinct(), "outline", scratch)
         calls = scratch.stage(_calls(outline, tools), "calls")
         results = outline.where("is_result").withColumn("key", _key("tool_call_id"))
-        links = settle(_links(calls, results), "links", scratch).hint("shuffle_hash")
+        links = _Links(calls, results, scratch)
         events = _spoken(outline)
         for more in (_linked_calls(calls, links), _linked_results(results, links)):
             events = events.unionByName(more, allowMissingColumns=True)
@@ -139,12 +142,27 @@ def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     )
 
 
-def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
+def _needs(calls: DataFrame) -> DataFrame:
+    """The ``key`` of each identifier outside its own message that the call at a ``place`` depends on."""
+    needs = calls.select("conv_id", F.struct(*_PLACE).alias("place"), F.explode("outside").alias("needed"))
+    return needs.select("place", _key("needed").alias("key"))
+
+
+class _Links:
     """For each identifier, its first call and first result. They are reduced first, so a reused one pairs up once."""
-    call = F.min(F.struct("sent", "call_no", "layer", "tool")).alias("call")
-    first_calls = calls.where("key IS NOT NULL").groupBy("key").agg(call)
-    first_results = results.groupBy("key").agg(F.min("sent").alias("result"))
-    return first_calls.join(first_results.hint("shuffle_hash"), "key", "left")
+
+    def __init__(self, calls: DataFrame, results: DataFrame, scratch: Scratch):
+        call = F.min(F.struct("sent", "call_no", "layer", "tool")).alias("call")
+        first_calls = calls.where("key IS NOT NULL").groupBy("key").agg(call)
+        first_results = results.groupBy("key").agg(F.min("sent").alias("result"))
+        links = settle(first_calls.join(first_results.hint("shuffle_hash"), "key", "left"), "links", scratch)
+        mentions = union_all(rows.select("key") for rows in (calls, results, _needs(calls)))
+        self._salting = Salting(mentions, ["key"], "salt")
+        self._links = self._salting.copy(links).hint("shuffle_hash")
+
+    def attach(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Adds ``call`` and ``result``. Rows that lack an identifier, or share a very common one, are spread out."""
+        return self._salting.deal(rows, row_id).join(self._links, ["key", "salt"], "left").drop("salt")
 
 
 def _spoken(messages: DataFrame) -> DataFrame:
@@ -157,12 +175,9 @@ def _spoken(messages: DataFrame) -> DataFrame:
     )
 
 
-def _linked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
-    calls = calls.withColumn("place", F.struct("conv_id", "sent", "call_no"))
+def _linked_calls(calls: DataFrame, links: _Links) -> DataFrame:
     unmet = (
-        calls.select("conv_id", "place", F.explode("outside").alias("needed"))
-        .withColumn("key", _key("needed"))
-        .join(links, "key", "left")
+        links.attach(_needs(calls), "place")
         .where("call IS NULL OR call.sent > place.sent")
         .select("place", F.lit(True).alias("unmet"))
         .distinct()
@@ -175,7 +190,7 @@ def _linked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
         "unknown dependency": "unmet",
     }
     return (
-        calls.join(links, "key", "left")
+        links.attach(calls.withColumn("place", F.struct(*_PLACE)), "place")
         .join(unmet, "place", "left")
         .withColumns({"anchor": F.col("sent"), "step": F.lit(1), "kind": F.lit("call")})
         .withColumn("problems", F.concat(_problems(problems), "faults"))
@@ -183,13 +198,13 @@ def _linked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _linked_results(results: DataFrame, links: DataFrame) -> DataFrame:
+def _linked_results(results: DataFrame, links: _Links) -> DataFrame:
     problems = {
         "no call": "call IS NULL",
         "duplicate result": "result != sent",
         "before its call": "turn < call.sent.turn",
     }
-    return results.join(links, "key", "left").select(
+    return links.attach(results, "conv_id, sent").select(
         *["conv_id", "sent", "call.layer", "call.call_no", "call.tool"],
         F.coalesce("call.sent", "sent").alias("anchor"),
         F.lit(2).alias("step"),

@@ -2,10 +2,12 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickcast.distributed.joins import Salting
 from clickcast.llm.json_values import parse_strictly, violations
 from clickcast.llm.tool_calls import TOOL_CALLS, link_tool_calls
 from tests.llm.made_up import frame
@@ -96,6 +98,28 @@ def test_random_graphs_in_one_long_conversation_are_ordered(spark):
         assert position["call", call_id] < position["result", call_id]
 
 
+def test_missing_and_reused_identifiers_are_spread_over_tasks(spark, monkeypatch):
+    largest_pieces, deal = [], Salting.deal
+
+    def noting_deal(*arguments):
+        dealt = deal(*arguments)
+        largest_pieces.append(dealt.groupBy("key", "salt").count().agg(F.max("count")).first()[0])
+        return dealt
+
+    monkeypatch.setattr(Salting, "deal", noting_deal)
+    messages = [asks(1, turn, call("same")) for turn in range(300)]
+    messages += [asks(1, turn, call(None, "same")) for turn in range(300, 600)]
+    messages += [answers(1, turn, call_id) for turn in range(600, 900) for call_id in ("same", None)]
+    assert Counter(tuple(row.problems) for row in transcript(spark, messages)) == {
+        (): 602,
+        ("duplicate id",): 299,
+        ("missing id", "no result"): 300,
+        ("duplicate result",): 299,
+        ("no call",): 300,
+    }
+    assert len(largest_pieces) == 3 and max(largest_pieces) < 40
+
+
 def test_nulls_ties_repeats_long_texts_and_missing_or_extra_columns(spark):
     odd = [(None, None, None, None, None, None), asks(None, 1, call("a"), None), *[answers(None, 2, "a", None)] * 2]
     assert [(row.position, row.kind, row.call_id) for row in transcript(spark, odd)] == [
