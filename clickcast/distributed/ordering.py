@@ -7,7 +7,7 @@ The slices are checkpointed, because their bounds come from a sample and every r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,10 +23,16 @@ TIE_TOLERANCE = 1e-12
 _POSITION_MASK = (1 << 33) - 1
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Numbers the rows from 1 without gaps. The result's partitions, and the rows in them, are in that order."""
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Numbers the rows from 1 without gaps.
+
+    The result's partitions, and the rows in them, are in that order. Where only the numbers matter, ``store`` may keep
+    the slices as a table instead, which takes far less room than a checkpoint.
+    """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    sliced = materialize(
+    sliced = store(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({SLICE: F.spark_partition_id(), name: position})

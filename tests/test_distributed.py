@@ -26,6 +26,11 @@ def test_rows_are_numbered_in_order_by_many_tasks(skewed):
     assert max(Counter(row.task for row in rows).values()) < 750
 
 
+def test_numbers_hold_when_the_slices_are_stored_as_a_table(skewed):
+    rows = number_rows(skewed, ["key", "place"], "no", lambda slices: stage(slices, "slices")).collect()
+    assert [row.no for row in sorted(rows)] == list(range(1, 3001))
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_carry_across_slices(skewed, descending):
     groups = defaultdict(list)
