@@ -7,6 +7,7 @@ work on an outline without the texts, which are shuffled once, at the end. Execu
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ _NEEDS = """
         position -> position > 0))"""
 _LAST_LAYER = 2**31 - 1
 _PLACE = ("conv_id", "sent", "call_no")
+_TRANSCRIPT = ("conv_id", "position", "turn", "kind", "call_id", "tool", "problems", "json")
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -66,16 +68,27 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         events = _spoken(outline)
         for more in (_linked_calls(calls, links), _linked_results(results, links)):
             events = events.unionByName(more, allowMissingColumns=True)
-        order = ["conv_id", "anchor", "layer", "step", "call_no", "sent"]
-        numbered = number_rows(settle(events, "events", scratch), order, "number").withColumn("conv", _key())
+        placed = _with_positions(settle(events, "events", scratch))
+    worded = _with_texts(placed.where("kind != 'call'"), messages).withColumn("json", _json_with_text())
+    return union_all(rows.select(*_TRANSCRIPT) for rows in (worded, placed.where("kind = 'call'")))
+
+
+def _with_positions(events: DataFrame) -> DataFrame:
+    """Numbers all events in one sequence, which spreads a long conversation over tasks, and subtracts each start."""
+    order = ["conv_id", "anchor", "layer", "step", "call_no", "sent"]
+    numbered = number_rows(events, order, "number", partial(settle, name="numbered")).withColumn("conv", _key())
     starts = numbered.groupBy("conv").agg(F.min("number").alias("start"))
-    texts = messages.select(_key().alias("conv"), "sent", "role", "text").dropDuplicates(["conv", "sent"])
-    return (
-        attach(numbered, starts, ["conv"], "number")
-        .join(texts, ["conv", "sent"])
-        .withColumn("json", F.coalesce("json", _json_with_text()))
-        .selectExpr("conv_id", "number - start AS position", "sent.turn", "kind", "call_id", "tool", "problems", "json")
-    )
+    return attach(numbered, starts, ["conv"], "number").selectExpr("*", "sent.turn", "number - start AS position")
+
+
+def _with_texts(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Adds ``role`` and ``text``. One shuffle of the texts serves both to drop repeated rows and to join.
+
+    That needs scalar keys: a struct that was read back from Parquet is joined through a cast, which shuffles again.
+    """
+    keys = {"conv_turn": F.concat(_key(), F.to_json(F.array("sent.turn"))), "tie": F.col("sent.tie")}
+    texts = messages.withColumns(keys).select(*keys, "role", "text").dropDuplicates(list(keys))
+    return events.withColumns(keys).join(texts, list(keys))
 
 
 def _key(call_id: str | None = None) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcast.distributed.joins import Salting
+from clickcast.distributed.workspace import stage
 from clickcast.llm.json_values import parse_strictly, violations
 from clickcast.llm.tool_calls import TOOL_CALLS, link_tool_calls
 from tests.llm.made_up import frame
@@ -120,6 +121,14 @@ def test_missing_and_reused_identifiers_are_spread_over_tasks(spark, monkeypatch
     assert len(largest_pieces) == 3 and max(largest_pieces) < 40
 
 
+def test_texts_are_shuffled_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    messages = frame(spark, [asks(1, 0, call("a")), answers(1, 1, "a")], MESSAGES)
+    plan = link_tool_calls(stage(messages, "messages"), TOOLS)._jdf.queryExecution().executedPlan().toString()
+    # One exchange is that of the outline.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_nulls_ties_repeats_long_texts_and_missing_or_extra_columns(spark):
     odd = [(None, None, None, None, None, None), asks(None, 1, call("a"), None), *[answers(None, 2, "a", None)] * 2]
     assert [(row.position, row.kind, row.call_id) for row in transcript(spark, odd)] == [
