@@ -8,6 +8,7 @@ import numpy as np
 
 _MAX_STEPS = 50
 _TOLERANCE = 1e-6
+_ROWS_AT_ONCE = 1024
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -36,20 +37,21 @@ def fit_svm(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, ridge
 
 def _minimize(loss: Callable, features: np.ndarray, labels: np.ndarray, weights: np.ndarray, ridge: float):
     """``loss`` gives the value and the first two derivatives at each signed margin."""
-    signed = np.column_stack([features, np.ones(len(features))])
-    signed[labels == 0] *= -1
+    signs = np.where(labels == 0, -1.0, 1.0)
     penalties = np.append(np.full(features.shape[1], ridge), ridge / 100)
 
+    def margins(coefficients: np.ndarray) -> np.ndarray:
+        return signs * (features @ coefficients[:-1] + coefficients[-1])
+
     def objective(coefficients: np.ndarray) -> float:
-        return weights @ loss(signed @ coefficients)[0] + penalties @ coefficients**2 / 2
+        return weights @ loss(margins(coefficients))[0] + penalties @ coefficients**2 / 2
 
-    coefficients = np.zeros(signed.shape[1])
+    coefficients = np.zeros(len(penalties))
     for _ in range(_MAX_STEPS):
-        _, slopes, curvatures = loss(signed @ coefficients)
-        gradient = (weights * slopes) @ signed + penalties * coefficients
-        curved = signed[curvatures > 0]
-        curved *= np.sqrt(weights * curvatures)[curvatures > 0, None]
-        step = np.linalg.solve(curved.T @ curved + np.diag(penalties), gradient)
+        _, slopes, curvatures = loss(margins(coefficients))
+        pulls = weights * signs * slopes
+        gradient = np.append(pulls @ features, pulls.sum()) + penalties * coefficients
+        step = np.linalg.solve(_hessian(features, weights * curvatures, penalties), gradient)
         before = objective(coefficients)
         if gradient @ step <= _TOLERANCE * before:
             break
@@ -57,3 +59,12 @@ def _minimize(loss: Callable, features: np.ndarray, labels: np.ndarray, weights:
             step /= 2
         coefficients -= step
     return coefficients
+
+
+def _hessian(features: np.ndarray, curvatures: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Summed over blocks of rows, so that the features are never copied whole."""
+    hessian, curved = np.diag(penalties), np.flatnonzero(curvatures > 0)
+    for rows in np.array_split(curved, 1 + len(curved) // _ROWS_AT_ONCE):
+        block = np.column_stack([features[rows], np.ones(len(rows))]) * np.sqrt(curvatures[rows, None])
+        hessian += block.T @ block
+    return hessian

@@ -8,7 +8,7 @@ than three characters are left out, which makes the description linear in the le
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -74,6 +74,15 @@ def split_sentences(texts: Texts) -> Sentences:
     )
 
 
+def join_sentences(parts: Sequence[Sentences]) -> Sentences:
+    """The sentences of one or more runs of texts, over a single vocabulary."""
+    vocabularies, words, words_per_sentence, sentences_per_text = zip(*parts, strict=True)
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    numbers = np.split(merged.indices.to_numpy(), np.cumsum(list(map(len, vocabularies)))[:-1])
+    renumbered = [new[old] for new, old in zip(numbers, words, strict=True)]
+    return Sentences(merged.dictionary, *map(np.concatenate, (renumbered, words_per_sentence, sentences_per_text)))
+
+
 def subsequences(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Every occurrence of a subsequence, in parts: the number of its word, its slot and its weight."""
     for rows, characters, lengths in _marked(words):
@@ -104,8 +113,8 @@ class Landmarks:
         starts, repeats = runs(slots[order], numbers[order])
         self._numbers, self._slots = numbers[order[starts]], slots[order[starts]]
         self._weights = sums_of(weights[order], repeats)
-        self._slot_starts = np.zeros(SLOTS + 1, np.int32)
-        np.cumsum(np.bincount(self._slots, minlength=SLOTS), out=self._slot_starts[1:])
+        spacings = np.diff(self._slots, prepend=-1, append=SLOTS)
+        self._slot_starts = np.repeat(np.arange(len(spacings), dtype=np.int32), spacings)
         values, vectors = np.linalg.eigh(self.kernel(words).astype(np.float64))
         usable = values > 1e-4 * values[-1]
         self.whitening = vectors[:, usable] / np.sqrt(values[usable])

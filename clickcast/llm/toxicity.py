@@ -27,11 +27,12 @@ from clickcast.llm.string_kernel import (
     SLOTS,
     Landmarks,
     Sentences,
+    join_sentences,
     kernel_sums,
     split_sentences,
     subsequences,
 )
-from clickcast.llm.text import in_portions, utf8
+from clickcast.llm.text import Texts, in_portions, utf8
 
 SAMPLE_ROWS = 4000
 SAMPLE_BYTES = 12 << 20
@@ -47,6 +48,8 @@ _SVM_RIDGE = 1.5
 _CALIBRATION_RIDGE = 0.3
 _EVIDENCE_COLUMNS = 4
 _BYTES_AT_ONCE = 8 << 20
+_SAMPLE_BYTES_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -123,7 +126,7 @@ def fit_on_texts(
     texts: pa.Array, labels: np.ndarray, class_totals: tuple[int, int], landmarks: int = LANDMARKS
 ) -> ToxicityModel:
     """Fits the model on a sample in memory, drawn from this many clean and toxic texts."""
-    sentences = split_sentences(utf8(texts))
+    sentences = _sample_sentences(utf8(texts))
     in_toxic_text = np.repeat(labels == 1, sentences.sentences_per_text)
     suspicion = _suspicion(sentences, labels)
     if in_toxic_text.all() or not in_toxic_text.any() or not suspicion.any():
@@ -179,6 +182,12 @@ def _first_of_each_class(rows: DataFrame, count: int) -> DataFrame:
     return clean.union(toxic)
 
 
+def _sample_sentences(texts: Texts) -> Sentences:
+    """Splitting takes many times the room of its text, so the sample is split in portions."""
+    parts = [portion for _, portion in in_portions(texts, _SAMPLE_BYTES_AT_ONCE)] or [texts]
+    return join_sentences(list(map(split_sentences, parts)))
+
+
 def _margins(sentences: Sentences, of_words: np.ndarray, bias: float) -> np.ndarray:
     return sums_of(of_words[sentences.words], sentences.words_per_sentence) + bias
 
@@ -198,13 +207,18 @@ def _evidence(sentences: Sentences, margins: np.ndarray, false_alarms: float) ->
     return np.column_stack([np.minimum(insults, 2), np.log(insults + 0.1), -np.log(words + 50), highest])
 
 
+def _texts_with_each_word(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
+    """A row of counts for the clean texts and one for the toxic texts."""
+    lengths = sums_of(sentences.words_per_sentence, sentences.sentences_per_text)
+    counts = np.zeros((2, len(sentences.vocabulary)), np.int32)
+    for label, start, length in zip(labels, offsets_of(lengths)[:-1], lengths, strict=True):
+        counts[label, np.unique(sentences.words[start : start + length])] += 1
+    return counts
+
+
 def _suspicion(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
     """A first guess for each word: how strongly its subsequences favour toxic texts."""
-    texts = owners_of(sums_of(sentences.words_per_sentence, sentences.sentences_per_text))
-    uses = np.sort(texts.astype(np.int64) << 32 | sentences.words)
-    uses = uses[runs(uses)[0]]
-    size = len(sentences.vocabulary)
-    by_class = [np.bincount(uses[labels[uses >> 32] == label] & 0xFFFFFFFF, minlength=size) for label in (0, 1)]
+    by_class = _texts_with_each_word(sentences, labels)
     clean, toxic = np.zeros((2, SLOTS), np.float32)
     for words, slots, weights in subsequences(sentences.vocabulary):
         np.add.at(clean, slots, (weights * by_class[0][words]).astype(np.float32))
@@ -271,8 +285,8 @@ def _calibrate(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
 
 def _sentence_kernels(sentences: Sentences, chosen: np.ndarray, basis: Landmarks) -> np.ndarray:
     starts, lengths = offsets_of(sentences.words_per_sentence)[chosen], sentences.words_per_sentence[chosen]
-    kernels = []
-    for some in portions(lengths, 1 << 13):
+    kernels = np.empty((len(chosen), len(basis.whitening)), np.float32)
+    for some in portions(lengths, _WORDS_AT_ONCE):
         words = sentences.vocabulary.take(sentences.words[ranges(starts[some], lengths[some])])
-        kernels.append(np.add.reduceat(basis.kernel(words), offsets_of(lengths[some])[:-1]))
-    return np.concatenate(kernels)
+        kernels[some] = np.add.reduceat(basis.kernel(words), offsets_of(lengths[some])[:-1])
+    return kernels

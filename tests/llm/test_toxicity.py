@@ -8,7 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickcast.llm.string_kernel import DECAY, LENGTH, MAX_SKIPPED, Landmarks, kernel_sums, split_sentences
+from clickcast.llm.fitting import fit_svm
+from clickcast.llm.string_kernel import (
+    DECAY,
+    LENGTH,
+    MAX_SKIPPED,
+    Landmarks,
+    join_sentences,
+    kernel_sums,
+    split_sentences,
+)
 from clickcast.llm.text import utf8
 from clickcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.made_up import frame, prose
@@ -55,6 +64,22 @@ def test_a_run_of_one_letter_has_a_bounded_kernel_however_long_it_is():
     assert 0 < kernels[1, 0] < kernels[0, 0] < 20 and not kernels[:, 1].any()
 
 
+def test_texts_split_in_portions_give_the_same_sentences():
+    portions = [["one two. three", ""], [""], ["three four! one", "t w o"]]
+    joined = join_sentences([split_sentences(utf8(pa.array(texts))) for texts in portions])
+    whole = split_sentences(utf8(pa.array(sum(portions, []))))
+    assert [part.tolist() for part in joined] == [part.tolist() for part in whole]
+
+
+def test_the_machine_ends_where_the_gradient_of_its_objective_vanishes():
+    draw = np.random.default_rng(0)
+    features, weights = draw.standard_normal((5000, 6)), draw.uniform(0.5, 2, 5000)
+    signs = np.sign(features[:, 0] + draw.standard_normal(5000) - 0.5)
+    *slopes, intercept = fit_svm(features, signs > 0, weights, ridge=3.0)
+    pulls = weights * signs * np.maximum(1 - signs * (features @ slopes + intercept), 0)
+    assert pulls @ features == pytest.approx(3.0 * np.array(slopes), abs=weights.sum() / 1000)
+
+
 def test_sentences_end_at_marks_and_texts_and_spelled_out_words_are_joined():
     split = split_sentences(utf8(pa.array(["You I.D.I.O.T! a b\nso m o r o n", None, "x y", "", "end"])))
     assert split.vocabulary.take(split.words).cast("string").to_pylist() == "you idiot a b so moron x y end".split()
