@@ -12,7 +12,6 @@ from clickcast.distributed.workspace import releasing_scratch
 from clickcast.errors import UnusableInput
 from clickcast.functions.draws import DEFAULT_SEED
 from clickcast.layouts import Layout
-from clickcast.models.learners import MAX_FIT_ROWS
 from clickcast.operators.lines import invalid_lines, mark_headers
 from clickcast.sources.store import Journal, publish
 
@@ -28,16 +27,15 @@ class Options:
     * ``scale_on_train``: fit the scaler on the training split alone, so that no held-out line shapes the model.
     * ``isolate_trials``: run the trials of a grid one by one without sharing work, as those of a sweep always are.
       That is slower, but then each trial has seconds of its own.
-    * ``max_fit_rows``: trees are fitted on a random sample of about this many training examples if there are more,
-      since a deep tree grows with them and lies in the application's memory. 0 lifts the bound. Validation, test and
-      scoring always cover every line.
+    * ``max_fit_rows``: for a quick look, fit trees on a random sample of about this many training examples. 0 means
+      all of them. Validation, test and scoring always cover every line.
     """
 
     seed: int = DEFAULT_SEED
     max_malformed: float = 1.0
     scale_on_train: bool = False
     isolate_trials: bool = False
-    max_fit_rows: int = MAX_FIT_ROWS
+    max_fit_rows: int = 0
 
 
 def quarantine(lines: DataFrame, layout: Layout, output: str) -> dict[str, int]:

@@ -24,9 +24,7 @@ from clickcast.models.tree_analysis import depth_curve, node_traffic
 from clickcast.models.tree_fit import FITTED_SCHEMA, TreeSettings, cached_vectors, fit_vectors
 from clickcast.operators.evaluation import confusion
 
-MAX_FIT_ROWS = 2_000_000
-
-# Every partition sends a histogram for every node, which for deep trees outweighs reading the rows.
+# Every partition sends a histogram for every large node, so the partitions are few.
 _ROWS_PER_TREE_TASK = 500_000
 
 
@@ -77,16 +75,16 @@ class TreeLearner:
     A greedy tree is the top of any deeper tree with the same impurity and bins. So only the deepest tree of each
     such family is fitted, and one walk of the validation examples measures it at every depth.
 
-    If there are more than ``max_fit_rows`` training examples, about that many are drawn, and 0 means no bound. That
-    bounds the nodes, which ``pyspark.ml`` holds in the application. It also picks its bins from a sample that follows
-    the partitions, so those are laid out by the examples alone: a trial ends alike whatever runs beside it.
+    Trees are fitted on all training examples, unless ``max_fit_rows`` asks for a draw of about that many. Their bins
+    come from a sample that follows the partitions, so those are laid out by the examples alone: a trial ends alike
+    whatever runs beside it.
     """
 
     train: DataFrame
     validation: DataFrame
     folder: str
     seed: int = DEFAULT_SEED
-    max_fit_rows: int = MAX_FIT_ROWS
+    max_fit_rows: int = 0
 
     settings_type: ClassVar[type] = TreeSettings
 

@@ -8,11 +8,13 @@ from pyspark.mllib.regression import LabeledPoint
 from pyspark.mllib.tree import DecisionTree
 
 from clickcast.distributed import joins
-from clickcast.models import forest
+from clickcast.jobs.common import Options
+from clickcast.models import forest, tree_growth
 from clickcast.models.exact_tree import best_split_per_feature, grow_exact_tree
 from clickcast.models.forest import Forest, cut_at_depth
+from clickcast.models.learners import TreeLearner
 from clickcast.models.tree_analysis import describe
-from clickcast.models.tree_fit import TreeSettings, cached_vectors, fit_tree, import_rdd_tree, import_tree
+from clickcast.models.tree_fit import TreeSettings, cached_vectors, fit_and_save, fit_tree, import_rdd_tree, import_tree
 from clickcast.plans import extracts, trees
 from clickcast.plans.inputs import read_examples
 from clickcast.sources.store import Journal
@@ -78,6 +80,28 @@ def test_an_imported_tree_predicts_as_spark_ml_does_and_its_top_is_the_shallower
             assert predictions(Forest(cut_at_depth(nodes, depth)), examples) == expected
 
 
+@pytest.mark.parametrize("settings", [TreeSettings("gini", 25, 300), TreeSettings("entropy", 9, 10)])
+def test_a_tree_grown_by_many_tasks_is_that_of_spark_ml(spark, tmp_path, monkeypatch, settings):
+    # Enough rows that 10 bins are chosen from a sample.
+    examples = spark.range(0, 12_000, numPartitions=3).selectExpr(
+        "array(xxhash64(id, 1) / 1e19, double(xxhash64(id, 2) % 4), greatest(xxhash64(id, 3) / 1e19, 0), 7) features",
+        "double(features[0] + features[1] / 4 - features[2] + xxhash64(id, 4) / 1e19 > 0) AS label",
+    )
+    with cached_vectors(examples) as vectors:
+        fit_and_save(vectors, settings, str(tmp_path / "tree"))
+    expected = sorted(import_tree(spark, str(tmp_path / "tree"), model_id=1).collect())
+
+    held, local_frame = [], tree_growth.local_frame
+    monkeypatch.setattr(tree_growth, "MAX_SUBTREE_ROWS", 3000)
+    monkeypatch.setattr(tree_growth, "local_frame", lambda *args: held.extend(args[1]) or local_frame(*args))
+    assert sorted(fit_tree(examples, settings).collect()) == expected
+    assert 7 <= len(held) < len(expected) / 10
+
+
+def test_trees_are_fitted_on_every_example_unless_a_sample_is_asked_for():
+    assert Options().max_fit_rows == TreeLearner.max_fit_rows == 0
+
+
 def test_a_tree_saved_by_the_rdd_interface_can_be_taken_over(spark, small_dir, tmp_path):
     train, held_out = (brute_force.examples(small_dir, f"click_{role}_lines") for role in ("train", "score"))
     independent_tree(spark, train).save(spark.sparkContext, str(tmp_path / "tree"))
