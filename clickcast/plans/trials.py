@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcast.distributed.workspace import materialize, scratch_path
+from clickcast.distributed.workspace import scratch_path, stage
 from clickcast.functions.draws import split_name
 from clickcast.layouts import BOOKING, CLICK, Layout
 from clickcast.models.learners import LogisticLearner, TreeLearner
@@ -23,7 +23,7 @@ from clickcast.sources.tables import read_table
 
 def _train_and_validation(spark: SparkSession, data_dir: str, layout: Layout) -> tuple[DataFrame, DataFrame]:
     examples = read_examples(spark, data_dir, f"{layout.name}_train_lines")
-    examples = materialize(examples.select("line_id", "label", "features", split_name().alias("split")))
+    examples = stage(examples.select("line_id", "label", "features", split_name().alias("split")), "examples")
     return examples.where("split = 'train'"), examples.where("split = 'validation'")
 
 

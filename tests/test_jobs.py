@@ -375,6 +375,16 @@ def test_booking_trees_equal_independent_fits(spark, small_dir):
         assert row[3:7] == cells(validation.labels, independent_predictions(spark, train, validation.features, row[:3]))
 
 
+def test_a_booking_search_filters_its_splits_as_it_reads_them(spark, odd_dir, monkeypatch, capsys):
+    walks = count_calls(monkeypatch, learners, "node_traffic")
+    fits_in_the_application = count_calls(monkeypatch, DecisionTreeClassifier, "fit")
+    trials.train_evaluate(spark, odd_dir)
+    ((_, validation),) = walks
+    validation.explain("formatted")
+    assert "EqualTo(split,validation)" in capsys.readouterr().out
+    assert not fits_in_the_application
+
+
 def test_logistic_click_trials_equal_independent_descents(spark, small_dir):
     train, validation, _ = drawn_splits(spark, small_dir, "click_train_lines").values()
     x, held_out = (brute_force.standardized(part.features, by=train.features) for part in (train, validation))
