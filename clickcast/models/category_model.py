@@ -1,18 +1,20 @@
 """A logistic model with one further weight for every value of some categorical fields.
 
 A field may have any number of values, so their weights are a table. While they are few enough, the descent holds them
-in an array and an iteration is one pass over cached examples. Beyond that they stay a table that each iteration joins.
+in an array and an iteration is one pass over cached examples. Beyond that they stay a table, of which each part of the
+examples meets the rows that it needs, and an iteration sends the application only two norms.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcast.distributed.frames import arrow_frame
@@ -25,10 +27,12 @@ from clickcast.models.descent import DescentSettings
 from clickcast.models.linear import LinearModel, Scaler, newest_linear_model
 from clickcast.sources.store import Snapshot
 
-MAX_WEIGHTS_IN_MEMORY = 4_000_000
+# Weights in memory travel to the tasks and back in every iteration.
+MAX_WEIGHTS_IN_MEMORY = 50_000
+ROWS_PER_PART = 200_000
 
 # Up to this many partial sums are added by the application; more are added by a shuffle first.
-_MAX_COLLECTED_SUMS = 4_000_000
+_MAX_COLLECTED_SUMS = 100_000
 
 
 @dataclass(frozen=True)
@@ -74,13 +78,15 @@ def fit_category_model(
         seen = rows.selectExpr(f"stack({len(field_numbers)}, {cells}) AS (field_no, category)").distinct()
         # Every weight has a slot: first the features, then the categories.
         slots = number_rows(seen, seen.columns, "slot").withColumn("slot", F.col("slot") + (width - 1))
+        sizes = Counter(dict(slots.groupBy("field_no").count().collect()))
+        widest_first = sorted(field_numbers, key=lambda number: -sizes[number])
         coded = _look_up(rows, slots, field_numbers, "slot", stored_id="line_id").select(
             "line_id",
             "label",
             scaler.scaled().alias("scaled"),
-            array_of(f"slot_{number}" for number in field_numbers).alias("slots"),
+            array_of(f"slot_{number}" for number in widest_first).alias("slots"),
         )
-        size = width + slots.count()
+        size = width + sizes.total()
         descend = _descend_in_memory if size <= MAX_WEIGHTS_IN_MEMORY else _descend_by_joins
         weights = descend(scratch.stage(coded, "coded"), size, settings, scratch)
         dense = tuple(row.weight for row in sorted(weights.where(F.col("slot") < width).collect()))
@@ -142,22 +148,65 @@ def _descend_in_memory(coded: DataFrame, size: int, settings: DescentSettings, s
 
 
 def _descend_by_joins(coded: DataFrame, size: int, settings: DescentSettings, scratch: Scratch) -> DataFrame:
-    """The same descent, on a row for each value of an example that is not zero by construction."""
+    """The same descent on cached parts of the examples, with a copy of each weight for every part that uses it.
+
+    The parts are ranges of the first slot, that of the field with the most values, so most weights have one copy.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.concat_batches(batches)
+            slots, places = np.unique(rows["slots"].flatten().to_numpy(), return_inverse=True)
+            scaled = rows["scaled"].flatten().to_numpy().reshape(len(rows), -1).T
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "part": rows["part"][:1],
+                    "slots": [slots],
+                    "width": [len(scaled)],
+                    "labels": [rows["label"].to_numpy().astype(np.int8).tobytes()],
+                    "scaled": [pa.compress(scaled.tobytes(), "lz4", asbytes=True)],
+                    "places": [places.astype(np.int32).tobytes()],
+                }
+            )
+
+    def sum_gradients(packed: pa.Table, own: pa.Table) -> pa.Table:
+        (block,), own = packed.to_pylist(), own.sort_by("slot")
+        width, labels = block["width"], np.frombuffer(block["labels"], np.int8)
+        scaled = np.frombuffer(pa.decompress(block["scaled"], 8 * width * len(labels), "lz4")).reshape(width, -1)
+        places = np.frombuffer(block["places"], np.int32).reshape(len(labels), -1)
+        of_features, of_categories = np.split(own["weight"].to_numpy(), [width])
+        residuals = (np.tanh((of_features @ scaled + of_categories[places].sum(axis=1)) / 2) + 1) / 2 - labels
+        sums = scaled @ residuals, np.bincount(places.ravel(), np.repeat(residuals, places.shape[1]))
+        return own.append_column("total", pa.array(np.concatenate(sums)))
+
     spark, count = coded.sparkSession, coded.count()
-    of_features = "transform(scaled, (x, place) -> named_struct('slot', bigint(place), 'x', x))"
-    of_categories = "transform(slots, slot -> named_struct('slot', slot, 'x', 1D))"
-    values = coded.selectExpr("line_id", "label", f"inline(concat({of_features}, {of_categories}))")
-    weights = spark.range(size).selectExpr("id AS slot", "0D AS weight")
-    residual = "1 / (1 + exp(-sum(weight * x) OVER (PARTITION BY line_id))) - label"
-    for iteration in range(1, settings.num_iterations + 1 if count else 0):
-        with releasing_scratch(spark):
-            terms = lookup_join(values, weights, ["slot"], "line_id").selectExpr("slot", f"({residual}) * x AS term")
-            gradient = materialize(terms.groupBy("slot").agg((F.sum("term") / count).alias("gradient")))
-            change = settings.step_at(iteration) * (F.col("gradient") + settings.l2 * F.col("weight"))
-            moved = weights.join(gradient, "slot").withColumns({"weight": F.col("weight") - change, "change": change})
-            moved = scratch.stage(moved, "weights")
-        weights = moved.select("slot", "weight")
-        squares = moved.selectExpr("sum(change * change)", "sum(weight * weight)").first()
-        if settings.has_converged(iteration, *map(math.sqrt, squares)):
-            break
-    return weights
+    if not count:
+        return spark.range(size).selectExpr("id AS slot", "0D AS weight")
+    parts = math.ceil(count / ROWS_PER_PART)
+    dealt = coded.repartitionByRange(parts, F.get("slots", 0), "line_id").withColumn("part", F.spark_partition_id())
+    schema = "part int, slots array<bigint>, width bigint, labels binary, scaled binary, places binary"
+    copies, folders = Window.partitionBy("slot"), [scratch.path("weights"), scratch.path("weights")]
+    with releasing_scratch(spark):
+        packed = materialize(dealt.mapInArrow(pack, schema))
+        start = packed.selectExpr("part", "explode(concat(sequence(0L, width - 1), slots)) AS slot", "0D AS weight")
+        weights = scratch.stage(start, "weights")
+        blocks = packed.drop("slots").repartition(2 * parts, "part").sortWithinPartitions("part").persist()
+        try:
+            # Only a filled cache is known to be partitioned, which spares the examples a shuffle in every iteration.
+            blocks.count()
+            for iteration in range(1, settings.num_iterations + 1):
+                paired = blocks.groupBy("part").cogroup(weights.groupBy("part"))
+                sums = paired.applyInArrow(sum_gradients, "part int, slot bigint, weight double, total double")
+                gradient = F.sum("total").over(copies) / count + settings.l2 * F.col("weight")
+                moved = sums.withColumns(
+                    {"change": settings.step_at(iteration) * gradient, "copies": F.count("*").over(copies)}
+                ).withColumn("weight", F.expr("weight - change"))
+                norms, folder = Observation(), folders[iteration % 2]
+                measures = [F.expr(f"sqrt(sum({name} * {name} / copies)) AS {name}") for name in ("change", "weight")]
+                moved.observe(norms, *measures).select(weights.columns).write.parquet(folder, mode="overwrite")
+                weights = spark.read.schema(weights.schema).parquet(folder)
+                if settings.has_converged(iteration, norms.get["change"], norms.get["weight"]):
+                    break
+        finally:
+            blocks.unpersist()
+    return weights.drop("part").dropDuplicates(["slot"])

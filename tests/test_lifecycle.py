@@ -137,6 +137,26 @@ def test_weights_too_many_for_memory_descend_alike(spark, odd_dir, monkeypatch):
     assert [row.probability for row in rows] == pytest.approx(indicator_probabilities(odd_dir, 2))
 
 
+def test_the_weights_of_many_categories_never_pass_through_the_application(spark, monkeypatch):
+    examples = spark.range(90_000).selectExpr(
+        "id AS line_id",
+        "double(id % 7 < 3) AS label",
+        "array(double(id % 7), double(id % 5)) AS features",
+        "concat_ws(',', id % 3, if(id < 60000, id, 0)) AS line_text",
+    )
+
+    def fit():
+        model = category_model.fit_category_model(examples, 2, [0, 1], DescentSettings(6, 1.0, tolerance=0.2))
+        return [*model.linear.weights, *(row.weight for row in sorted(model.categories.collect()))]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(category_model, "MAX_WEIGHTS_IN_MEMORY", 100_000)
+        expected = fit()
+    monkeypatch.setattr(category_model, "ROWS_PER_PART", 20_000)
+    monkeypatch.setattr(type(examples), "toArrow", lambda rows: pytest.fail("gradients were fetched"))
+    np.testing.assert_allclose(fit(), expected, rtol=1e-9, atol=1e-12)
+
+
 def test_calibration_is_the_least_squares_rising_map(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(isotonic, "SLICES_POOLED_AT_ONCE", 3)
     logged = {
