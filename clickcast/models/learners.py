@@ -6,7 +6,8 @@ import math
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any, ClassVar, Protocol
@@ -61,6 +62,9 @@ class Learner(Protocol):
     def run(self, pending: Sequence, finished: Sequence[Trial], record: Recorder) -> None:
         """Runs a trial for each of the pending settings, and passes trials to ``record`` as soon as they end."""
 
+    def run_each(self, pending: Sequence, record: Recorder) -> None:
+        """Like ``run``, but one trial after the other. They share only the cached examples, which no trial times."""
+
 
 def _validation(row: Row | None) -> dict:
     if row is None:
@@ -92,17 +96,30 @@ class TreeLearner:
         families = defaultdict(list)
         for settings in pending:
             families[settings.impurity, settings.max_bins].append(settings)
-        spark, available = self.train.sparkSession, self.train.count()
+        spark = self.train.sparkSession
+        with self._vectors() as (vectors, tasks):
+            # Each fit caches its own binned copy, so only as many run at once as it takes to keep the cores busy.
+            fits = [partial(self._run_family, vectors, family, record) for family in families.values()]
+            concurrently(spark, fits, at_once=4 + 2 * spark.sparkContext.defaultParallelism // tasks)
+
+    def run_each(self, pending: Sequence[TreeSettings], record: Recorder) -> None:
+        with self._vectors() as (vectors, _):
+            for settings in pending:
+                with releasing_scratch(self.train.sparkSession):
+                    self._run_family(vectors, [settings], record)
+
+    @contextmanager
+    def _vectors(self) -> Iterator[tuple[DataFrame, int]]:
+        """The cached training examples and the number of their partitions."""
+        available = self.train.count()
         rows = min(available, self.max_fit_rows or available)
         sample = self.train if rows == available else self.train.where(
             is_drawn(rows / available, "fit", seed=self.seed)
         )
         tasks = max(math.ceil(rows / _ROWS_PER_TREE_TASK), 1)
         laid_out = sample.repartition(tasks, "line_id").sortWithinPartitions("line_id")
-        with releasing_scratch(spark), cached_vectors(laid_out) as vectors:
-            # Each fit caches its own binned copy, so only as many run at once as it takes to keep the cores busy.
-            fits = [partial(self._run_family, vectors, family, record) for family in families.values()]
-            concurrently(spark, fits, at_once=4 + 2 * spark.sparkContext.defaultParallelism // tasks)
+        with releasing_scratch(self.train.sparkSession), cached_vectors(laid_out) as vectors:
+            yield vectors, tasks
 
     def _run_family(self, vectors: DataFrame, family: Sequence[TreeSettings], record: Recorder) -> None:
         started = time.perf_counter()
@@ -163,6 +180,10 @@ class LogisticLearner:
                 ended = self._validate([(descents[path], seconds[path]) for path in paths if stop in stops[path]])
                 record([replace(trial, is_shared=len(pending) + len(finished) > 1) for trial in ended])
 
+    def run_each(self, pending: Sequence[DescentSettings], record: Recorder) -> None:
+        for settings in pending:
+            self.run([settings], [], record)
+
     def _validate(self, arrivals: Sequence[tuple[Descent, float]]) -> list[Trial]:
         started = time.perf_counter()
         scored = score_with_each(self.validation, dict(enumerate(descent.model for descent, _ in arrivals)))

@@ -112,9 +112,8 @@ def run_trials(
                 log.info("%s: validation AUC %s in %.1f s", trial.settings, trial.validation["auc"], trial.seconds)
 
     pending = [settings for settings in dict.fromkeys(candidates) if settings not in trials]
-    if isolated:
-        for settings in pending:
-            learner.run([settings], [], record)
+    if pending and isolated:
+        learner.run_each(pending, record)
     elif pending:
         learner.run(pending, list(trials.values()), record)
     return [trials[settings] for settings in candidates]

@@ -33,6 +33,7 @@ from clickcast.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_matches_sql
 from tests.test_trees import independent_predictions
+from tests.toy import POINTS, examples_of
 
 
 def csv_rows(folder):
@@ -290,6 +291,14 @@ def test_a_sweep_fits_and_times_each_trial_on_its_own_with_the_results_of_a_grid
     assert isolated[0].seconds != isolated[1].seconds
 
 
+def test_a_tree_sweep_lays_out_its_examples_once(spark, tmp_path, monkeypatch):
+    examples, depths = examples_of(spark, POINTS), grid(TreeSettings(), max_depth=(1, 2))
+    layouts, fits = (count_calls(monkeypatch, learners, name) for name in ("cached_vectors", "fit_vectors"))
+    swept = run_trials(TreeLearner(examples, examples, str(tmp_path)), depths, isolated=True)
+    assert (len(layouts), len(fits)) == (1, 2)
+    assert not any(trial.is_shared for trial in swept)
+
+
 def test_a_deep_trial_ends_alike_alone_and_among_others_on_a_bounded_sample(spark, tmp_path):
     # Enough rows that Spark samples them to choose its bins.
     examples = spark.range(40_000).selectExpr(
