@@ -6,6 +6,8 @@ sorted scores is pooled on its own, and then the few blocks that remain are pool
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +28,26 @@ def fit_isotonic(scored: DataFrame) -> DataFrame:
     A block reaches from ``lowest`` to ``highest``. Rates rise from block to block, with the least squared error.
     """
 
-    def pool(blocks: pa.Table) -> pa.Table:
-        blocks, pooled = blocks.sort_by([("model_name", "ascending"), ("lowest", "ascending")]), []
-        for number, model, lowest, highest, count, positives in zip(*blocks.to_pydict().values(), strict=True):
-            while pooled and pooled[-1][1] == model and pooled[-1][5] * count >= positives * pooled[-1][4]:
-                *_, lowest, _, more, more_positives = pooled.pop()
-                count, positives = count + more, positives + more_positives
-            pooled.append((number, model, lowest, highest, count, positives))
-        return pa.table(list(zip(*pooled, strict=True)), blocks.schema)
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Reads sorted blocks as a stream, and holds only the pooled ones of the current slice and model."""
+        pooled = []
+        for batch in batches:
+            ended = []
+            for number, model, lowest, highest, count, positives in zip(*batch.to_pydict().values(), strict=True):
+                if pooled and pooled[-1][:2] != (number, model):
+                    ended += pooled
+                    pooled = []
+                while pooled and pooled[-1][5] * count >= positives * pooled[-1][4]:
+                    *_, lowest, _, more, more_positives = pooled.pop()
+                    count, positives = count + more, positives + more_positives
+                pooled.append((number, model, lowest, highest, count, positives))
+            if ended:
+                yield pa.record_batch(list(zip(*ended, strict=True)), schema=batch.schema)
+        if pooled:
+            yield pa.record_batch(list(zip(*pooled, strict=True)), schema=batch.schema)
+
+    def pool_slices(blocks: DataFrame) -> DataFrame:
+        return blocks.sortWithinPartitions("slice_no", "model_name", "lowest").mapInArrow(pool, _BLOCKS)
 
     levels = scored.groupBy("model_name", "score").agg(
         F.expr("count(*) AS row_count"), F.expr("count_if(label = 1) AS positives")
@@ -46,13 +60,12 @@ def fit_isotonic(scored: DataFrame) -> DataFrame:
         "row_count",
         "positives",
     )
-    blocks = materialize(sliced)
+    blocks = materialize(pool_slices(sliced))
     slices = blocks.rdd.getNumPartitions()
-    blocks = blocks.groupBy("slice_no").applyInArrow(pool, _BLOCKS)
     while slices > 1:
         slices = -(-slices // SLICES_POOLED_AT_ONCE)
         wider = blocks.withColumn("slice_no", F.expr(f"int(slice_no div {SLICES_POOLED_AT_ONCE})"))
-        blocks = wider.groupBy("slice_no").applyInArrow(pool, _BLOCKS)
+        blocks = pool_slices(wider.repartition("slice_no"))
     return blocks.selectExpr("* EXCEPT (slice_no)", "positives / row_count AS rate")
 
 

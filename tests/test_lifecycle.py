@@ -185,6 +185,20 @@ def test_calibration_is_the_least_squares_rising_map(spark, odd_dir, monkeypatch
         assert row.calibrated_rate == pytest.approx(expected)
 
 
+def test_calibration_pools_across_batches_without_holding_a_whole_slice(spark, configure, capsys):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    # Each run of ten scores begins with its positives, and has one more of them than the run before.
+    scored = spark.range(100).selectExpr(
+        "explode(array('a', 'b', 'c')) AS model_name", "id / 100 AS score", "int(id % 10 < id div 10) AS label"
+    )
+    blocks = isotonic.fit_isotonic(scored)
+    assert sorted(blocks.select("model_name", "lowest", "row_count", "positives").collect()) == [
+        (model, run / 10, 10, run) for model in "abc" for run in range(10)
+    ]
+    blocks.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "query", [lifecycle.click_tree_release_job, lifecycle.click_category_model_job, lifecycle.score_recalibration_job]
 )
