@@ -16,13 +16,14 @@ from pyspark import cloudpickle
 BLOCK_SCHEMA = "group_no int, pivot binary, features binary, labels binary, keys binary"
 
 _PIVOT_STRIDE = 16
+_DIVISORS = (1, 10, 100, 1000, 10_000)
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One block for each run of rows with the same ``group_no``.
 
-    Features are stored relative to a typical value, the pivot, so that a large offset costs no precision when a
-    model's scaler is folded into its weights. They are compressed feature by feature, since moving a block from
+    Features are used relative to a typical value, the pivot, so that a large offset costs no precision when a
+    model's scaler is folded into its weights. They are encoded feature by feature, since moving a block from
     the cache to Python takes longer than the arithmetic on it.
     """
     for batch in batches:
@@ -35,18 +36,52 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 {
                     "group_no": groups[rows][:1],
                     "pivot": [pivot.tobytes()],
-                    "features": [pa.compress((features[rows] - pivot).T.tobytes(), "lz4", asbytes=True)],
+                    "features": [encode(features[rows].T)],
                     "labels": [labels[rows].astype(np.int8).tobytes()],
                     "keys": [keys[rows].astype(np.uint32).tobytes()],
                 }
             )
 
 
+def encode(features: np.ndarray) -> bytes:
+    """A row of doubles for each feature, without loss, after the divisor and the length in bytes of each."""
+    divisors, parts = zip(*map(_encode_feature, np.ascontiguousarray(features)), strict=True)
+    return np.array([divisors, list(map(len, parts))], np.int64).tobytes() + b"".join(parts)
+
+
+def _encode_feature(values: np.ndarray) -> tuple[int, bytes]:
+    """Short decimals become narrow integers, which are far quicker to read. Others are compressed, with divisor 0."""
+    largest = np.abs(values).max()
+    for divisor in _DIVISORS:
+        if largest < 2**30 / divisor:
+            whole = np.rint(values * divisor)
+            if np.array_equal(whole / divisor, values):
+                return divisor, whole.astype(np.min_scalar_type(-1 - int(np.abs(whole).max()))).tobytes()
+    return 0, pa.compress(values.tobytes(), "lz4", asbytes=True)
+
+
+def decode(encoded: pa.Buffer | bytes, width: int, rows: int) -> np.ndarray:
+    """The features that ``encode`` was given."""
+    features, encoded = np.empty((width, rows)), memoryview(encoded)
+    head = np.frombuffer(encoded, np.int64, 2 * width).reshape(2, width)
+    start = head.nbytes
+    for values, divisor, length in zip(features, *head.tolist(), strict=True):
+        part, start = encoded[start : start + length], start + length
+        if divisor:
+            values[:] = np.frombuffer(part, f"i{length // rows}")
+        else:
+            values[:] = np.frombuffer(pa.decompress(part, values.nbytes, "lz4"))
+        if divisor > 1:
+            values /= divisor
+    return features
+
+
 def _unpack(pivot, features, labels, keys) -> tuple[np.ndarray, ...]:
-    """A block's binary values as arrays. The features have one row per feature."""
+    """A block's binary values as arrays. The features have one row per feature, and are relative to the pivot."""
     pivot, labels = np.frombuffer(pivot.as_buffer()), np.frombuffer(labels.as_buffer(), np.int8)
-    features = np.frombuffer(pa.decompress(features.as_buffer(), pivot.nbytes * len(labels), "lz4"))
-    return pivot, features.reshape(len(pivot), -1), labels, np.frombuffer(keys.as_buffer(), np.uint32)
+    features = decode(features.as_buffer(), len(pivot), len(labels))
+    features -= pivot[:, None]
+    return pivot, features, labels, np.frombuffer(keys.as_buffer(), np.uint32)
 
 
 def batch_draws(keys: np.ndarray, iteration: int) -> np.ndarray:

@@ -156,6 +156,17 @@ class LogisticLearner:
     settings_type: ClassVar[type] = DescentSettings
 
     def run(self, pending: Sequence[DescentSettings], finished: Sequence[Trial], record: Recorder) -> None:
+        with releasing_scratch(self.train.sparkSession), TrainingSet(self.train, seed=self.seed) as training_set:
+            self._run_together(training_set, pending, finished, record)
+
+    def run_each(self, pending: Sequence[DescentSettings], record: Recorder) -> None:
+        with releasing_scratch(self.train.sparkSession), TrainingSet(self.train, seed=self.seed) as training_set:
+            for settings in pending:
+                self._run_together(training_set, [settings], [], record)
+
+    def _run_together(
+        self, training_set: TrainingSet, pending: Sequence[DescentSettings], finished: Sequence[Trial], record: Recorder
+    ) -> None:
         stops = defaultdict(set)
         for settings in pending:
             stops[_path(settings)].add(settings.num_iterations)
@@ -166,23 +177,18 @@ class LogisticLearner:
             if path in stops and trial.settings.num_iterations < min(stops[path]):
                 descents[path], seconds[path] = descents[path].resumed(trial.model), trial.seconds
 
-        with releasing_scratch(self.train.sparkSession), TrainingSet(self.train, seed=self.seed) as training_set:
-            for stop in sorted(set().union(*stops.values())):
-                paths = [path for path in stops if max(stops[path]) >= stop]
-                for path in paths:
-                    descents[path] = replace(descents[path], settings=replace(path, num_iterations=stop))
-                clock = time.perf_counter()
-                for advanced in training_set.iterate([descents[path] for path in paths]):
-                    elapsed, clock = time.perf_counter() - clock, time.perf_counter()
-                    for path, descent in zip(paths, advanced, strict=True):
-                        seconds[path] += elapsed if descent is not descents[path] else 0.0
-                        descents[path] = descent
-                ended = self._validate([(descents[path], seconds[path]) for path in paths if stop in stops[path]])
-                record([replace(trial, is_shared=len(pending) + len(finished) > 1) for trial in ended])
-
-    def run_each(self, pending: Sequence[DescentSettings], record: Recorder) -> None:
-        for settings in pending:
-            self.run([settings], [], record)
+        for stop in sorted(set().union(*stops.values())):
+            paths = [path for path in stops if max(stops[path]) >= stop]
+            for path in paths:
+                descents[path] = replace(descents[path], settings=replace(path, num_iterations=stop))
+            clock = time.perf_counter()
+            for advanced in training_set.iterate([descents[path] for path in paths]):
+                elapsed, clock = time.perf_counter() - clock, time.perf_counter()
+                for path, descent in zip(paths, advanced, strict=True):
+                    seconds[path] += elapsed if descent is not descents[path] else 0.0
+                    descents[path] = descent
+            ended = self._validate([(descents[path], seconds[path]) for path in paths if stop in stops[path]])
+            record([replace(trial, is_shared=len(pending) + len(finished) > 1) for trial in ended])
 
     def _validate(self, arrivals: Sequence[tuple[Descent, float]]) -> list[Trial]:
         started = time.perf_counter()

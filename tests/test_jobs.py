@@ -20,7 +20,8 @@ from clickcast.jobs.train import BookingJob, ClickJob, Mode
 from clickcast.layouts import BOOKING, CLICK
 from clickcast.models import learners
 from clickcast.models.descent import DescentSettings, TrainingSet
-from clickcast.models.learners import TreeLearner, Trial
+from clickcast.models.learners import LogisticLearner, TreeLearner, Trial
+from clickcast.models.linear import Scaler
 from clickcast.models.tree_fit import TreeSettings, cached_vectors
 from clickcast.models.tuning import LOGISTIC_SPACE, TREE_SPACE, best_trial_no, grid, run_trials
 from clickcast.operators.evaluation import evaluate
@@ -299,6 +300,15 @@ def test_a_tree_sweep_lays_out_its_examples_once(spark, tmp_path, monkeypatch):
     assert not any(trial.is_shared for trial in swept)
 
 
+def test_a_logistic_sweep_packs_its_examples_once_and_starts_every_trial_from_zero(spark, monkeypatch):
+    examples, lengths = examples_of(spark, POINTS), grid(DescentSettings(), num_iterations=(2, 3))
+    packings, passes = (count_calls(monkeypatch, TrainingSet, name) for name in ("__enter__", "gradients"))
+    swept = run_trials(LogisticLearner(examples, examples, Scaler.identity(2)), lengths, isolated=True)
+    assert len(packings) == 1
+    assert [descent.iteration for _, (descent,) in passes] == [0, 1, 0, 1, 2]
+    assert not any(trial.is_shared for trial in swept)
+
+
 def test_a_deep_trial_ends_alike_alone_and_among_others_on_a_bounded_sample(spark, tmp_path):
     # Enough rows that Spark samples them to choose its bins.
     examples = spark.range(40_000).selectExpr(

@@ -148,6 +148,14 @@ def test_the_classifier_says_what_is_wrong_with_a_row(spark, point, complaint):
         GradientDescentClassifier().fit(examples_of(spark, [*POINTS, point]))
 
 
+def test_blocks_keep_every_value_exactly_and_short_decimals_in_few_bytes():
+    features = np.array(
+        [[0, 127, -127], [128, -128, 1], [0.1, 3276.8, -2.25], [1 / 3, 0.1 + 0.2, 5e-324], [2**31, 1e308, np.nan]]
+    )
+    np.testing.assert_array_equal(blocks.decode(blocks.encode(features), *features.shape), features)
+    assert len(blocks.encode(np.arange(1000)[None] / 100)) == 16 + 2 * 1000
+
+
 def test_a_lost_cache_is_rebuilt(spark):
     start = Descent.start(Scaler.identity(2), DescentSettings(3, batch_fraction=0.8))
     with TrainingSet(examples_of(spark, POINTS)) as training_set:
