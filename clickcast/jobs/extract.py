Format the lines of log_extract_export_job once

Symptom: The click and booking exports each turned the same times and numbers into text, then sorted and wrote them as 22 or 23 separate columns.
Evidence: On 2.2 million impressions the two CSV writes were the costliest stages, at 13 and 14 task seconds and 168 MB in a task; the log and its updates were already scanned only once.
Fix: The fields are formatted once, before staging. Each layout only joins the stored pieces and writes a line as one column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1205 -> 912 s, shuffle 3.73 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 6.96 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 6098 -> 4297 s, shuffle 22.27 -> 22.29 GB, spill 30.24 -> 7.01 GB, read 37.88 -> 43.49 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 1476 -> 1107 MB; with hot keys, at 1 GB of input CPU 1280 -> 906 s, shuffle 3.70 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.97 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 638 -> 537 MB.

@@ -20,11 +20,21 @@ from clickcast.sources.store import Snapshot
 
 LAYOUTS = (CLICK, BOOKING)
 
-# Fields hold no comma or line break, so with these options the writer neither quotes nor trims any.
+# Runs of neighbouring fields, from left to right. A layout has either all fields of a run or none.
+_RUNS = {
+    "search": BOOKING.leading,
+    "channel": ("channel",),
+    "features": CLICK.features,
+    "clicked": ("clicked",),
+    "booked": ("booked",),
+    "revenue": ("revenue",),
+}
+
+# A line is written as one column, named by the header. No line holds a vertical tab, so none is quoted or trimmed.
 _VERBATIM = {
     "header": True,
+    "sep": "\v",
     "escapeQuotes": False,
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "quote": "\0",
@@ -40,15 +50,16 @@ def export_extracts(impressions: DataFrame, updates: DataFrame, output: str) ->
     """
     spark, logged = impressions.sparkSession, [name for name in CLICK.fields if name not in LABELS]
 
-    def export(settled: DataFrame, layout: Layout) -> None:
-        month = F.trunc(F.to_date("searched_at"), "month").alias("search_month")
-        lines = settled.where(is_known(layout.label)).select(month, *[_field(settled, name) for name in layout.fields])
+    def export(texts: DataFrame, layout: Layout) -> None:
+        line = F.concat_ws(",", *[run for run, names in _RUNS.items() if names[0] in layout.fields])
+        lines = texts.where(F.col(layout.label) != MISSING).select("search_month", line.alias(",".join(layout.fields)))
         writer = lines.write.options(**_VERBATIM).partitionBy("search_month")
         Snapshot(spark, f"{output}/{layout.name}").replace_with(writer.csv)
 
     with Scratch(spark, "extracts") as scratch:
-        settled = scratch.stage(settle_labels(impressions.where("searched_at IS NOT NULL"), updates, logged), "log")
-        concurrently(spark, [partial(export, settled, layout) for layout in LAYOUTS])
+        settled = settle_labels(impressions.where("searched_at IS NOT NULL"), updates, logged)
+        texts = scratch.stage(_as_text(settled), "log")
+        concurrently(spark, [partial(export, texts, layout) for layout in LAYOUTS])
 
 
 def profile_extracts(spark: SparkSession, output: str, layout: Layout) -> DataFrame:
@@ -68,6 +79,13 @@ def profile_extracts(spark: SparkSession, output: str, layout: Layout) -> DataFr
     )
 
 
+def _as_text(settled: DataFrame) -> DataFrame:
+    """The month and the text of each of ``_RUNS`` for impressions with a label, formatted once for all layouts."""
+    month = F.trunc(F.to_date("searched_at"), "month").alias("search_month")
+    texts = [F.concat_ws(",", *[_field(settled, name) for name in names]).alias(run) for run, names in _RUNS.items()]
+    return settled.where(is_known("clicked") | is_known("booked")).select(month, *texts)
+
+
 def _field(settled: DataFrame, name: str) -> Column:
     value, kind = F.col(name), dict(settled.dtypes).get(name)
     if kind is None:

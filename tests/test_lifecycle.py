@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -9,20 +10,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrameWriter
 
 from clickcast import cli
 from clickcast.functions.draws import is_drawn
 from clickcast.jobs.common import Options
 from clickcast.jobs.prepare import prepare
 from clickcast.jobs.release import TreeRelease
-from clickcast.layouts import CLICK
+from clickcast.layouts import BOOKING, CLICK
 from clickcast.models import category_model, isotonic
 from clickcast.models.descent import DescentSettings
 from clickcast.plans import lifecycle
 from clickcast.plans.inputs import read_examples
 from clickcast.sources.csv_lines import read_lines
 from clickcast.sources.tables import read_table
-from tests import brute_force
+from tests import brute_force, odd_tables
 from tests.test_trees import independent_predictions
 
 
@@ -39,6 +41,51 @@ def test_exported_extracts_are_valid_input_and_a_rerun_replaces_them(spark, smal
     assert report["lines"]["valid_lines"] == sum(len(lines) - 1 for lines in files) == expected
 
 
+def test_the_log_is_formatted_once_for_both_layouts(spark, odd_dir, tmp_path, monkeypatch, capsys):
+    def explained_writer(rows):
+        rows.explain(mode="formatted")
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(explained_writer))
+    lifecycle.log_extract_export_job(spark, odd_dir, str(tmp_path))
+    assert capsys.readouterr().out.count("date_format") == 1
+
+
+def test_awkward_impressions_are_exported_verbatim(spark, tmp_path):
+    # Made up for the test: a copy, an id with two different rows, a null id, and channels that invite quoting.
+    march = {"searched_at": datetime(2024, 3, 9, 17, 5, 0, 999), "clicked": 1}
+    first = march | {"impression_id": 1, "search_id": 7, "channel": ' "a,\v\n\\ ', "list_slot": 2, "price": 1e21}
+    impressions = [
+        first,
+        first,
+        first | {"channel": "", "price": float("nan")},
+        march | {"impression_id": None, "clicked": 2, "booked": 1},
+        march | {"impression_id": 2, "searched_at": None},
+        march | {"impression_id": 3, "searched_at": datetime(2024, 4, 1), "price": float("-inf")},
+        march | {"impression_id": 4, "searched_at": datetime(2024, 5, 1), "clicked": None},
+    ]
+    updates = [{"update_id": 1, "impression_id": 1, "updated_at": datetime(2024, 6, 1), "booked": 0}]
+    data_dir = odd_tables.write({"impressions": impressions, "label_updates": updates}, tmp_path / "data")
+    lifecycle.log_extract_export_job(spark, data_dir, str(tmp_path))
+
+    written = defaultdict(list)
+    for layout in (CLICK, BOOKING):
+        for path in (tmp_path / layout.name).glob("search_month=*/part-*.csv"):
+            header, *lines = path.read_text().splitlines()
+            assert header == ",".join(layout.fields)
+            written[layout.name, path.parent.name[-10:]] += lines
+    time, rest = "2024-03-09 17:05:00", ",".join("?" * 14)
+    assert {folder: sorted(lines) for folder, lines in written.items()} == {
+        ("click", "2024-03-01"): [f'7,{time},?,?, "a   \\ ,2,1.0E21,{rest},1', f"7,{time},?,?,,2,?,{rest},1"],
+        ("click", "2024-04-01"): [f"?,2024-04-01 00:00:00,?,?,?,?,?,{rest},1"],
+        ("booking", "2024-03-01"): [
+            f"7,{time},?,?,2,1.0E21,{rest},1,0,?",
+            f"7,{time},?,?,2,?,{rest},1,0,?",
+            f"?,{time},?,?,?,?,{rest},?,1,?",
+        ],
+    }
+
+
 def test_files_of_several_widths_are_loaded_side_by_side(spark, tmp_path):
     # Made up for the test: a joined export with a second byte-order mark, a cut-off line and a file without features.
     files = {
