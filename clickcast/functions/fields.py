Find the bad lines of csv_folder_load while counting

Symptom: A folder load read every file three times and parsed every line twice: it counted lines, built the records and then looked for malformed lines.
Evidence: On 1.0 million lines the third pass read and parsed all 1,010,930 of them again, for 9 task seconds, only to fill the quarantine.
Fix: The counting pass keeps the lines that are not plainly valid, and only those are parsed for the quarantine. number_lines now returns them beside all lines.
Effect: at 1 GB of input CPU 1040 -> 935 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.44 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3718 -> 3220 s, shuffle 6.60 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 21.42 -> 14.91 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1005 -> 992 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.46 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -13,6 +13,9 @@ MISSING = "?"
 
 _BYTE_ORDER_MARK = "\ufeff"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# With so few digits before the point and in the exponent, a number is finite whatever they are.
+_SHORT_NUMBER = r" *+[+-]?+(?:[0-9]{1,200}+(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+0?[0-9]{1,2}+)?+ *+"
+_ZERO_OR_ONE = r" *+\+?+0*[01](?:\.0*+)?+(?:[eE][+-]?+0++)?+ *+"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
@@ -56,3 +59,16 @@ def model_tokens(layout: Layout, line: Column | str = "line_text") -> Column:
     # Neighbouring markers share a comma, so one replacement reaches only every other one.
     span = F.replace(F.replace(span, marker, not_a_number), marker, not_a_number)
     return F.slice(split_line(span), 2, layout.width + 2)
+
+
+def is_plainly_valid(layout: Layout, line: Column | str = "line_text") -> Column:
+    """Whether its spelling alone shows that a line is valid, which is much cheaper than converting its numbers.
+
+    No invalid line passes. Nor do the few valid ones with a feature like ``1e300`` or a label like ``.1e1``.
+    """
+    markers = "|".join(map(re.escape, (*layout.also_missing, MISSING)))
+    missing = f"(?:{markers})(?=,)"
+    # As in model_tokens, a missing marker wins over any other reading of a field.
+    ignored, feature, label = f"(?>{missing}|[^,]*+)", f"(?>{missing}|{_SHORT_NUMBER})", f"(?!{missing}){_ZERO_OR_ONE}"
+    leading, trailing = f"(?:{ignored},){{{len(layout.leading)}}}+", f"(?:,{ignored}){{{len(layout.trailing)}}}+"
+    return F.rlike(line, F.lit(rf"\A{leading}(?:{feature},){{{layout.width}}}+{label}{trailing}\z"))

@@ -10,13 +10,15 @@ import hashlib
 import logging
 import re
 import statistics
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from clickcast.distributed.files import Files
-from clickcast.distributed.joins import lookup_join
+from clickcast.distributed.joins import Lookup
+from clickcast.distributed.workspace import materialize
 from clickcast.functions.fields import without_byte_order_marks
 from clickcast.sources.tables import LINES_SCHEMA
 
@@ -29,6 +31,13 @@ _WILDCARD = re.compile(r"[\\*?\[\]{}]")
 _BOOKKEEPING = re.compile(r"(/(_SUCCESS|_VERSION)|\.crc)$")
 
 
+class NumberedLines(NamedTuple):
+    """All lines, and a stored copy of those that were picked, if any were asked for."""
+
+    lines: DataFrame
+    picked: DataFrame | None
+
+
 def is_line_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
@@ -43,7 +52,7 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         return spark.read.schema(LINES_SCHEMA).parquet(location)
     warn_of_hidden_files(spark, location)
     scanned = scan_text(spark.read, location)
-    lines = number_lines(scanned, len(scanned.inputFiles()))
+    lines = number_lines(scanned, len(scanned.inputFiles())).lines
     relative_path = F.substr("file_name", F.lit(len(_root(spark, location)) + 1))
     return lines.select((F.shiftright(F.xxhash64(relative_path), 1) + F.col("line_no")).alias("line_id"), "*")
 
@@ -93,35 +102,51 @@ def scan_text(reader: DataFrameReader | DataStreamReader, location: str) -> Data
     )
 
 
-def number_lines(scanned: DataFrame, file_count: int | None = None) -> DataFrame:
+def number_lines(scanned: DataFrame, file_count: int | None = None, pick: Column | None = None) -> NumberedLines:
     """Turns a batch of ``scan_text`` into ``(file_name, line_no, landed_at, line_text)``.
 
-    If ``file_count`` shows that the splits are few enough to broadcast, nothing is read until the result is used.
+    The counting pass keeps the lines that meet ``pick``, so they need no pass of their own. Without it, and if
+    ``file_count`` shows that the splits are few enough to broadcast, nothing is read until the result is used.
     """
     spark, positioned = scanned.sparkSession, scanned.withColumn("position", F.monotonically_increasing_id())
     # Planning the scan again could cut the files differently. Its RDD, which stays in the JVM, keeps the cuts.
     pinned = positioned._jdf.javaRDD()
     positioned = DataFrame(spark._jsparkSession.createDataFrame(pinned, positioned._jdf.schema()), spark)
     keys = ["file_uri", "split_start"]
+    counted = positioned.withColumn("lines", F.lit(1)) if pick is None else _count_and_pick(positioned, pick)
     earlier_splits = Window.partitionBy("file_uri").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        positioned.groupBy(*keys)
-        .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
+        counted.groupBy(*keys)
+        .agg(F.sum("lines").alias("lines"), F.min("position").alias("first_position"))
         .select(
             *keys,
             F.expr("url_decode(replace(file_uri, '+', '%2B')) AS file_name"),
             (F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)) + 1 - F.col("first_position")).alias("shift"),
         )
     )
-    if file_count is not None and file_count + pinned.getNumPartitions() <= _MAX_BROADCAST_SPLITS:
-        shifted = positioned.join(F.broadcast(splits), keys, "left")
-    else:
-        shifted = lookup_join(positioned, splits, keys, stored_id="position")
-    return shifted.selectExpr(
-        "file_name",
-        "position + shift AS line_no",
-        "convert_timezone('UTC', cast(modified_at AS timestamp_ntz)) AS landed_at",
-        "line_text",
+    are_few = file_count is not None and file_count + pinned.getNumPartitions() <= _MAX_BROADCAST_SPLITS
+    shifts = None if are_few else Lookup(splits, keys)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        shifted = rows.join(F.broadcast(splits), keys, "left") if are_few else shifts.attach(rows, "position")
+        return shifted.selectExpr(
+            "file_name",
+            "position + shift AS line_no",
+            "convert_timezone('UTC', cast(modified_at AS timestamp_ntz)) AS landed_at",
+            "line_text",
+        )
+
+    picked = None if pick is None else numbered(counted.where("line_text IS NOT NULL"))
+    return NumberedLines(numbered(positioned), picked)
+
+
+def _count_and_pick(positioned: DataFrame, pick: Column) -> DataFrame:
+    """Stores each picked line, and one row without text for the other ``lines`` of a split, from ``position`` on."""
+    own_group = F.when(pick, F.col("position")).alias("picked"), F.when(pick, F.col("line_text")).alias("line_text")
+    return materialize(
+        positioned.groupBy("file_uri", "split_start", "modified_at", *own_group)
+        .agg(F.count("*").alias("lines"), F.min("position").alias("position"))
+        .drop("picked")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickcast.distributed.frames import concurrently, local_frame
 from clickcast.errors import UnusableInput
+from clickcast.functions.fields import is_plainly_valid
 from clickcast.jobs.common import write_report
 from clickcast.layouts import Layout
 from clickcast.operators.lines import invalid_lines, malformed_lines, typed_records
@@ -81,14 +82,14 @@ class FolderLoad(StreamJob):
         return self._each_batch(scanned, self._load_files)
 
     def _load_files(self, scanned: DataFrame, batch_no: int) -> None:
-        lines = number_lines(scanned)
+        lines, doubtful = number_lines(scanned, pick=~is_plainly_valid(self._layout))
         # Rebalancing gives each date few files, and still cuts a dominant date into several tasks.
         records = self._dated(lines).hint("rebalance", "search_date")
         concurrently(
             self.spark,
             [
                 lambda: self.records.append(records, batch_no),
-                lambda: self.quarantine.append(malformed_lines(lines, self._layout).hint("rebalance"), batch_no),
+                lambda: self.quarantine.append(malformed_lines(doubtful, self._layout), batch_no),
             ],
         )
 

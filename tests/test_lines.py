@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickcast.distributed.frames import local_frame
 from clickcast.functions.draws import fold_number, split_name
-from clickcast.functions.fields import parse_number, parse_timestamp
+from clickcast.functions.fields import is_plainly_valid, parse_number, parse_timestamp
 from clickcast.layouts import BOOKING, CLICK, Layout
 from clickcast.operators.lines import first_in_input_order, malformed_lines, typed_records, valid_examples
 from clickcast.sources.tables import LINES_SCHEMA
@@ -29,6 +29,8 @@ def assert_parsed_by_definition(spark, texts, layout):
     found = {row.line_no: (row.label, row.features) for row in valid_examples(lines_of(spark, texts), layout).collect()}
     for line_no, text in enumerate(texts, start=1):
         assert found.get(line_no) == brute_force.example(text, layout), repr(text)
+    for row in lines_of(spark, texts).where(is_plainly_valid(layout)).collect():
+        assert row.line_no in found, repr(row.line_text)
 
 
 def test_both_layouts_slice_the_same_lines_differently(spark):
@@ -67,6 +69,19 @@ def test_further_missing_markers_must_fill_a_feature_field_and_never_stand_for_a
     assert sorted(found.select("reason", "field_text").collect()) == [("bad_feature", "x"), ("bad_label", "NULL")]
 
 
+def test_usual_spellings_are_plainly_valid_and_numbers_that_may_overflow_are_not(spark):
+    def plain(texts, layout):
+        return [row.line_text for row in lines_of(spark, texts).where(is_plainly_valid(layout)).collect()]
+
+    usual = ["x,-1.5,?,0,y", ", .5 ,5.,1.0,", ",1.0E-5,2e+007,1.000e+00,", ",NULL,NULL,1,", f",{'9' * 200}e99,1,1,"]
+    others = [None, "", ",1e300,1,1,", ",1e999,1,1,", f",{'9' * 300}e99,1,1,", ",1,1,10,", ",1,1,1e1,", ",1,1,1"]
+    assert plain(usual + others, replace(NARROW, also_missing=("NULL",))) == usual
+    assert_parsed_by_definition(spark, usual + others[1:], NARROW)
+    assert plain([",2,2,0,", ",3,3,1,", ",0,2,1,"], replace(NARROW, also_missing=("0", "3,3"))) == [",0,2,1,"]
+    wide = ",".join("1" * 20_000)
+    assert plain([wide], CLICK.with_field_count(20_000)) == [wide]
+
+
 FIELD = st.sampled_from(["0", "1", "?"]) | st.floats().map(repr) | st.text("01.e-+? \"'\\", max_size=4) | st.text()
 
 

@@ -7,12 +7,15 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickcast import cli
+from clickcast.distributed import joins
 from clickcast.layouts import CLICK
 from clickcast.plans import streams, streams_sql
+from clickcast.sources.csv_lines import scan_text
 from clickcast.sources.store import KeyedTable
-from clickcast.sources.tables import stream_table
+from clickcast.sources.tables import file_stream, stream_table
 from clickcast.streaming.ingest import FolderLoad
 from clickcast.streaming.monitors import DailyConfusion
 from tests import odd_tables
@@ -140,3 +143,59 @@ def test_a_folder_is_loaded_file_by_file_and_only_once(spark, tmp_path):
     rejected = job.quarantine.read().selectExpr("right(file_name, 5)", "line_no", "reason", "line_text")
     assert rejected.collect() == [("a.csv", 4, "field_count", "1,2024-03")]
     assert len(list(Path(job.output, "records").glob("*/search_date=2024-03-09"))) == 2
+
+
+def test_a_load_reads_its_files_only_to_count_and_to_parse_them(spark, tmp_path):
+    folder, job = tmp_path / "in", FolderLoad(spark, str(tmp_path / "out"), CLICK)
+    folder.mkdir()
+    # Made up for the test: a header, a valid line and a cut-off one.
+    (folder / "a.csv").write_text("\n".join([",".join(CLICK.fields), ",".join("1" * 22), "1,2024-03"]))
+    lines_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        lines_read.add(1)
+        return text
+
+    records = job.catch_up(scan_text(file_stream(spark), str(folder)).withColumn("line_text", counted("line_text")))
+    assert records.count() == job.quarantine.read().count() == 1
+    assert lines_read.value == 2 * 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_split_files_keep_every_repeated_line_under_its_number(
+    spark, configure, monkeypatch, tmp_path, broadcast_bytes
+):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    configure("spark.sql.files.openCostInBytes", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    folder, job = tmp_path / "in", FolderLoad(spark, str(tmp_path / "out"), CLICK)
+    folder.mkdir()
+    # Made up for the test: valid lines in usual and unusual spelling, blank lines, overflows and a bad label.
+    header, start = ",".join(CLICK.fields), ",".join("1" * 20)
+    valid, malformed = [f"{start},?,0", f"{start},1e300,.1e1"], ["", "", f"{start},1e999,1", f"{start},1,2"]
+    files = {
+        "a+1%.csv": [header, *valid, *malformed] * 8,
+        "headless.csv": [*reversed(valid), header, *malformed],
+        "unusable.csv": [header, *malformed * 9],
+        "clean.csv": valid[:1] * 30,
+        "empty.csv": [],
+    }
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines))
+
+    def places(rows):
+        return sorted((Path(row.file_name).name, row.line_no) for row in rows.collect())
+
+    texts = sorted(((name, no), text) for name, lines in files.items() for no, text in enumerate(lines, 1))
+    assert places(job.load(str(folder))) == [place for place, text in texts if text in valid]
+    rejected = [(place, text) for place, text in texts if text not in (*valid, files[place[0]][0])]
+    quarantine = job.quarantine.read().orderBy("file_name", "line_no")
+    assert list(zip(places(quarantine), [row.line_text for row in quarantine.collect()], strict=True)) == rejected
+
+
+def test_a_folder_of_empty_files_loads_nothing(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "empty.csv").touch()
+    job = FolderLoad(spark, str(tmp_path / "out"), CLICK)
+    assert job.load(str(tmp_path / "in")).count() == job.quarantine.read().count() == 0
