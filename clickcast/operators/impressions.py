Shuffle the properties of click_rate_features once

Symptom: The log was shuffled to drop copies and twice more for daily property totals, which were then broadcast or joined back.
Evidence: On 2.2 million impressions those totals had 1,545,596 rows, so they saved little; the query shuffled 78 MB for 0.03 GB of input and broadcast 191 MB.
Fix: One shuffle and sort by property now drops the copies and counts the earlier days. Hot properties, found by a scan of that column alone, and destinations still go through daily totals.
Effect: at 1 GB of input CPU 471 -> 339 s, shuffle 1.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.33 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 2286 -> 1262 s, shuffle 11.85 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 1.99 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 407 -> 411 MB; with hot keys, at 1 GB of input CPU 504 -> 396 s, shuffle 1.37 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.34 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -1,7 +1,8 @@
 """Features and base rates from the typed impression log.
 
 The log delivers some rows twice. Rows with the same ``impression_id`` are exact copies, so they are dropped
-after the columns are narrowed, by a hash aggregate that collapses most copies before the shuffle.
+after the columns are narrowed, by a hash aggregate that collapses most copies before the shuffle, or within a sort
+that the next step needs anyway.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcast.distributed.joins import lookup_join
+from clickcast.distributed.joins import hot_keys, lookup_join
+from clickcast.distributed.workspace import materialize
 from clickcast.functions.arrays import array_of
 
 # The counts from which rates follow, and the impressions that each one counts.
@@ -25,10 +27,22 @@ TALLIES = {
     "after_click_known": "clicked = 1 AND booked IN (0, 1)",
 }
 
+# The share of the log in which hot ids are looked for. It only decides how rows are dealt.
+_SAMPLED_FOR_HOT_IDS = 0.01
 
-def distinct_impressions(impressions: DataFrame, *columns: Column | str) -> DataFrame:
-    """``impression_id`` and the given columns, once for each impression."""
-    return impressions.select("impression_id", *columns).distinct()
+
+def distinct_impressions(impressions: DataFrame, *columns: Column | str, sorted_by: Sequence[str] = ()) -> DataFrame:
+    """``impression_id`` and the given columns, once for each impression.
+
+    With ``sorted_by``, the rows are dealt by the first of those columns, which should have no hot value, and sorted by
+    all of them. A window in that order then needs no shuffle or sort of its own.
+    """
+    narrowed = impressions.select("impression_id", *columns)
+    if not sorted_by:
+        return narrowed.distinct()
+    copies = Window.partitionBy(*sorted_by, *narrowed.drop(*sorted_by).columns).orderBy("impression_id")
+    numbered = narrowed.repartition(sorted_by[0]).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where("_copy = 1").drop("_copy")
 
 
 def feature_vector(sources_sql: Sequence[str]) -> Column:
@@ -107,3 +121,29 @@ def with_click_history(impressions: DataFrame, subjects: Sequence[str]) -> DataF
         stored_id = "impression_id" if enriched is impressions else None
         enriched = lookup_join(enriched, history, keys, stored_id).fillna({f"{subject}_shown": 0})
     return enriched
+
+
+def distinct_with_click_history(impressions: DataFrame, subject: str, *kept: str) -> DataFrame:
+    """Each logged impression once, with ``search_date``, ``clicked``, ``kept`` and one subject's click history.
+
+    For a subject whose ids are shown so seldom that its daily totals would be nearly as large as the log. Its ordinary
+    ids are shuffled once, both to drop copies and to count earlier days. Only hot ids go through daily totals.
+    """
+    key = f"{subject}_id"
+    columns = [key, search_date(), "clicked", *kept]
+    hot = hot_keys(materialize(impressions.select(key).sample(_SAMPLED_FOR_HOT_IDS, seed=0)), [key])
+    keyed = impressions.withColumn("_key", F.xxhash64(key))
+
+    def on_earlier_days(condition: str) -> Column:
+        return F.expr(f"""
+            count_if({condition} AND {key} IS NOT NULL AND search_date IS NOT NULL)
+            OVER (PARTITION BY {key} ORDER BY search_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")
+
+    known, clicks = on_earlier_days(TALLIES["click_known"]), on_earlier_days(TALLIES["click_count"])
+    history = {f"{subject}_shown": known, f"{subject}_click_rate": F.try_divide(clicks, known)}
+    ordinary = keyed.join(F.broadcast(hot), "_key", "left_anti")
+    enriched = distinct_impressions(ordinary, *columns, sorted_by=[key, "search_date"]).withColumns(history)
+    if not hot.isEmpty():
+        of_hot_ids = materialize(distinct_impressions(keyed.join(F.broadcast(hot), "_key", "left_semi"), *columns))
+        enriched = enriched.unionByName(with_click_history(of_hot_ids, [subject]))
+    return enriched.drop(key)

@@ -15,7 +15,7 @@ from clickcast.models.linear import Scaler
 from clickcast.models.tree_fit import TreeSettings
 from clickcast.operators.categories import estimate_distinct
 from clickcast.operators.feature_stats import correlations, drift, moments, quantile_bins
-from clickcast.operators.impressions import base_rates, distinct_impressions, search_date, with_click_history
+from clickcast.operators.impressions import base_rates, distinct_with_click_history, with_click_history
 from clickcast.operators.lines import INPUT_ORDER
 from clickcast.plans.inputs import read_examples
 from clickcast.sources.tables import read_table
@@ -88,8 +88,8 @@ def click_booking_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives each impression the click rates that its property and destination had before the day of the search."""
     impressions = read_table(spark, data_dir, "impressions")
-    distinct = materialize(distinct_impressions(impressions, search_date(), "property_id", "destination_id", "clicked"))
-    return with_click_history(distinct, ["property", "destination"]).select(
+    distinct = materialize(distinct_with_click_history(impressions, "property", "destination_id"))
+    return with_click_history(distinct, ["destination"]).select(
         "impression_id", "property_shown", "property_click_rate", "destination_shown", "destination_click_rate"
     )
 
